@@ -1,0 +1,95 @@
+"""Follow one pool's reservation log, and answer every load alert with moves made at once."""
+
+from bisect import bisect_left, insort
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from fleetfit.kernels.pool import Guest, Pool, bottleneck
+from fleetfit.kernels.rack import NOTHING, Amounts, Machine, less, negated
+
+
+class Claim(NamedTuple):
+    """A VM's reservation, known by the host that the log names for it."""
+
+    vm_id: object
+    logged_host_id: object
+    movable: bool
+
+
+class Bookings:
+    """Where each claim is now and how large, with every host's movable claims in order of size."""
+
+    def __init__(self, pool: Pool):
+        self.pool = pool
+        self.current: dict[Claim, tuple[Machine, Amounts]] = {}
+        self._by_size = defaultdict(lambda: ([], [], []))
+
+    def locate(self, claim: Claim) -> tuple[Machine, Amounts]:
+        return self.current.get(claim) or (self.pool.hosts[claim.logged_host_id], NOTHING)
+
+    def book(self, claim: Claim, host: Machine, size: Amounts) -> None:
+        old_host, old_size = self.locate(claim)
+        for entries, amount in self._entries(claim, old_host, old_size):
+            del entries[bisect_left(entries, (amount, claim))]
+        for entries, amount in self._entries(claim, host, size):
+            insort(entries, (amount, claim))
+        if host is not old_host:
+            self.pool.charge(old_host, negated(old_size))
+        self.pool.charge(host, less(size, old_size) if host is old_host else size)
+        self.current[claim] = host, size
+        if size == NOTHING and host.id == claim.logged_host_id:
+            del self.current[claim]
+
+    def guests(self, host: Machine, resource: int) -> Iterator[Guest]:
+        return (Guest(c, self.current[c][1]) for _, c in self._by_size[host.id][resource])
+
+    def _entries(self, claim: Claim, host: Machine, size: Amounts) -> Iterator[tuple]:
+        can_move = claim.movable and min(size) >= 0 and size != NOTHING
+        return zip(self._by_size[host.id], size if can_move else ())
+
+
+def answer_alerts(
+    hosts: list[tuple], claims: list[tuple], events: Iterator[tuple], low: float, high: float
+) -> Iterator[tuple]:
+    """Yield ``(answer, None)`` per move or unanswered alert, then ``(None, claim)`` per claim.
+
+    Claims are ``(*claim, host_id, *size)`` and events ``(*claim, ts, seq, kind, *step)``.
+    """
+    pool = Pool(hosts, low, high)
+    bookings = Bookings(pool)
+    for row in claims:
+        bookings.book(Claim(*row[:3]), pool.hosts[row[3]], row[4:])
+    for row in events:
+        claim, (ts, seq, kind) = Claim(*row[:3]), row[3:6]
+        host, size = bookings.locate(claim)
+        bookings.book(claim, host, less(size, negated(row[6:])))
+        if kind == "ALLOCATE" and pool.is_overloaded(host):
+            alert, (outcome, moves) = "OVERLOADED", _relief(bookings, host)
+        elif kind == "FREE" and pool.is_underloaded(host):
+            alert, (outcome, moves) = "UNDERLOADED", _consolidation(bookings, host)
+        else:
+            continue
+        for step, (guest, target) in enumerate(moves, 1):
+            bookings.book(guest.id, target, guest.size)
+            yield (seq, step, ts, host.id, alert, outcome, guest.id.vm_id, target.id), None
+        if not moves:
+            yield (seq, 0, ts, host.id, alert, outcome, None, None), None
+    for claim, (host, size) in bookings.current.items():
+        yield None, (*claim, host.id, *size)
+
+
+def _relief(bookings: Bookings, host: Machine) -> tuple[str, list]:
+    guest = next(bookings.guests(host, bottleneck(host)), None)
+    if host.state == "DEAD" or guest is None:
+        return "HOST_DEAD" if host.state == "DEAD" else "NO_VM", []
+    status, target = bookings.pool.place(guest.size, host.id, "projected")
+    return status, [(guest, target)] if target else []
+
+
+def _consolidation(bookings: Bookings, host: Machine) -> tuple[str, list]:
+    if host.state == "DEAD":
+        return "HOST_DEAD", []
+    resource = bottleneck(bookings.pool.total)
+    verdict, moves = bookings.pool.plan_emptying(host.id, bookings.guests(host, resource), resource)
+    return verdict, moves if verdict == "ACCEPT" else []
