@@ -69,7 +69,7 @@ class SharedPath:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``size`` of every file under a folder, even those that scans pass over.
+    """``path`` and ``size`` of every file under a folder, even those that scans pass over.
 
     Spark's readers never show an empty file or one whose name starts with a dot or an underscore.
     """
@@ -78,10 +78,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     def listing(_: Iterator[tuple]) -> Iterator[tuple]:
         files, root = arrow_fs.FileSystem.from_uri(uri)
         entries = files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+        return ((entry.path, entry.size) for entry in entries if entry.is_file)
 
     one_task = spark.range(1, numPartitions=1).selectExpr("id", "0 AS part")
-    return walk_groups(one_task, ["id"], [], listing, "file_name string, size bigint").drop("id")
+    return walk_groups(one_task, ["id"], [], listing, "path string, size bigint").drop("id")
 
 
 def write_text_files(

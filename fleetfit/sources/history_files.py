@@ -21,6 +21,9 @@ from fleetfit.sources.files import SharedPath, list_files, write_text_files
 
 SAMPLE_COLUMNS = ("user_id", "resource", "ts", "usage")
 LINES_PER_BLOCK = 256
+LONGEST_NAME = 200
+
+_CONTINUED = "%/%"
 _CUT_LINES = r"posexplode(split(string(content), '\r?\n')) AS (offset, line)"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,19 +43,23 @@ def unpack_archive(files: DataFrame, folder: str, subfolder: str = "NULL") -> No
     """Turn rows of ``file_name`` and ``content`` into files; ``subfolder`` is SQL for where.
 
     Names come from the data, so anything that could leave the folder, hide a file or upset Hadoop
-    is percent-encoded. :func:`folder_listing` gives the original names back.
+    is percent-encoded, and a name too long for a file system continues in a subfolder.
+    :func:`folder_listing` gives the original names back.
     """
-    safe_name = r"regexp_replace(url_encode(file_name), r'\A\.', '%2E')"
-    safe_name = f"coalesce(nullif(replace({safe_name}, '*', '%2A'), ''), '%')"
-    path = f"concat_ws('/', {subfolder}, replace({safe_name}, '+', '%20'))"
+    name = "replace(replace(url_encode(file_name), '*', '%2A'), '+', '%20')"
+    name = rf"regexp_replace(regexp_replace({name}, r'\A\.', '%2E'), r'\A_', '%5F')"
+    name = f"regexp_replace({name}, '.{{{LONGEST_NAME}}}', '$0{_CONTINUED}')"
+    path = f"concat_ws('/', {subfolder}, IF(file_name = '', '{_CONTINUED}', {name}))"
     write_text_files(files.select(*named(path=path, text="coalesce(content, '')")), folder)
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``size`` of every file under a folder."""
-    decoded = "coalesce(try_url_decode(replace(file_name, '+', '%2B')), file_name)"
-    finished = list_files(spark, folder).where(r"file_name NOT RLIKE r'\A\..*\.(tmp|crc)\z'")
-    return derive(finished, file_name=f"IF(file_name = '%', '', {decoded})")
+    name = f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1) AS name"
+    files = list_files(spark, folder).selectExpr(name, "size")
+    return files.where(r"name NOT RLIKE r'\A\..*\.(tmp|crc)\z'").selectExpr(
+        "coalesce(try_url_decode(replace(name, '+', '%2B')), name) AS file_name", "size"
+    )
 
 
 def read_history_lines(
@@ -67,8 +74,7 @@ def read_history_lines(
 
     def scan(file_format: str, schema: str, size: str) -> DataFrame:
         reader = spark.readStream if streaming else spark.read
-        options = {"pathGlobFilter": "*_history.txt", "recursiveFileLookup": "true", "lineSep": "\n"}
-        files = reader.load(folder, file_format, schema, **options)
+        files = reader.load(folder, file_format, schema, recursiveFileLookup=True, lineSep="\n")
         files = files.where(f"_metadata.file_size {size} {WHOLE_FILE_BYTES.of(spark)}")
         files = files.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split")
         return files.where(accepted(name_pattern))

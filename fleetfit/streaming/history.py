@@ -15,6 +15,17 @@ from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
 SUMMARY = "history_file_summary"
+SUMMARY_DDL = (
+    "file_name string, status string, n_valid bigint, n_bad bigint, first_ts timestamp_ntz, "
+    "last_ts timestamp_ntz"
+)
+
+
+def file_summary(store: Store) -> DataFrame:
+    """One row per file seen so far: LOADED, with its counts and time span, or SKIPPED."""
+    if store.has(SUMMARY):
+        return store.table(SUMMARY)
+    return store.spark.createDataFrame([], SUMMARY_DDL)
 
 
 def start_history_ingest(folder: str, store: Store, trigger: Trigger = None) -> StreamingQuery:
