@@ -20,10 +20,9 @@ def is_finite(value: str) -> str:
 def time_text(ts: str) -> str:
     """The shortest of minute, second, millisecond and microsecond precision that loses nothing."""
     text = f"replace(CAST({ts} AS string), ' ', 'T')"
-    second = f"extract(SECOND FROM {ts})"
     width = (
-        f"CASE WHEN {second} = 0 THEN 16 WHEN {second} % 1 = 0 THEN 19 "
-        f"WHEN {second} % 0.001 = 0 THEN 23 ELSE 26 END"
+        f"CASE WHEN length({text}) > 23 THEN 26 WHEN length({text}) > 19 THEN 23 "
+        f"WHEN endswith({text}, ':00') THEN 16 ELSE 19 END"
     )
     return f"rpad({text}, {width}, '0')"
 

@@ -56,7 +56,7 @@ def answer_alerts(
 
     Claims are ``(*claim, host_id, *size)`` and events ``(*claim, ts, seq, kind, *step)``.
     """
-    pool = Pool(hosts, low, high)
+    pool = Pool(hosts, "projected", low, high)
     bookings = Bookings(pool)
     for row in claims:
         bookings.book(Claim(*row[:3]), pool.hosts[row[3]], row[4:])
@@ -83,7 +83,7 @@ def _relief(bookings: Bookings, host: Machine) -> tuple[str, list]:
     guest = next(bookings.guests(host, bottleneck(host)), None)
     if host.state == "DEAD" or guest is None:
         return "HOST_DEAD" if host.state == "DEAD" else "NO_VM", []
-    status, target = bookings.pool.place(guest.size, host.id, "projected")
+    status, target = bookings.pool.place(guest.size, host.id)
     return status, [(guest, target)] if target else []
 
 

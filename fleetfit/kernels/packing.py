@@ -12,9 +12,9 @@ from fleetfit.kernels.rack import negated
 
 
 def reserve_in_order(hosts: list[tuple], requests: Iterator[tuple], high: float) -> Iterator[tuple]:
-    """Place requests ``(ts, request_id, *need)`` as if every new VM stayed busy."""
-    pool = Pool(hosts, high=high)
-    for position, (_, request_id, *need) in enumerate(requests, 1):
+    """Place requests ``(request_id, *need)`` as if every new VM stayed busy."""
+    pool = Pool(hosts, "size", high=high)
+    for position, (request_id, *need) in enumerate(requests, 1):
         status, host = pool.place(need)
         yield request_id, position, status, host and host.id, bool(host and host.state == "IDLE")
         if host:
@@ -22,10 +22,10 @@ def reserve_in_order(hosts: list[tuple], requests: Iterator[tuple], high: float)
 
 
 def empty_each_source(hosts: list[tuple], vms: Iterator[tuple], fit: str) -> Iterator[tuple]:
-    """Plan each source alone, from VMs ``(source_id, resource, rank, vm_id, *size)``."""
+    """Plan each source alone, from VMs ``(source_id, resource, vm_id, *size)``."""
     pool = Pool(hosts)
     for (source_id, resource), own_vms in groupby(vms, itemgetter(0, 1)):
-        guests = (Guest(vm[3], vm[4:]) for vm in own_vms)
+        guests = (Guest(vm[2], vm[3:]) for vm in own_vms)
         _, moves = pool.plan_emptying(source_id, guests, resource, fit)
         for step, (guest, target) in enumerate(moves, 1):
             yield source_id, step, guest.id, target.id, target.state, *guest.size
@@ -33,7 +33,7 @@ def empty_each_source(hosts: list[tuple], vms: Iterator[tuple], fit: str) -> Ite
 
 def evacuate_each_host(hosts: list[tuple], vms: Iterator[tuple], high: float) -> Iterator[tuple]:
     """Place VMs ``(host_id, vm_id, *size)`` elsewhere, restoring the pool after each host."""
-    pool = Pool(hosts, high=high)
+    pool = Pool(hosts, "size", high=high)
     for host_id, own_vms in groupby(vms, itemgetter(0)):
         stored = {}
         for _, vm_id, *size in own_vms:
@@ -47,14 +47,14 @@ def evacuate_each_host(hosts: list[tuple], vms: Iterator[tuple], high: float) ->
 
 
 def first_fit(hosts: list[tuple], vms: Iterator[tuple], high: float) -> Iterator[tuple]:
-    """Put VMs ``(vm_id, source_id, *size, ...)`` on the largest host ``(id, *size)`` with room."""
+    """Put VMs ``(vm_id, source_id, *size)`` on the largest host ``(id, *size)`` with room."""
     hosts.sort(key=lambda host: (negated(host[1:]), host[0]))
     share = Fraction(str(high))
     limits = [[size * share.numerator // share.denominator for size in host[1:]] for host in hosts]
     room = np.array(limits, np.int64).T.copy()
     last_size, first = None, 0
     for vm in vms:
-        size = vm[2:5]
+        size = vm[2:]
         # Hosts that had no room for the VM before have none for another of the same size.
         first, last_size = first if size == last_size else 0, size
         cpu, ram, disk = room[:, first:]

@@ -27,9 +27,17 @@ def moving_order(guests: Iterable[Guest], resource: int) -> list[Guest]:
 
 
 class Pool:
-    def __init__(self, hosts: list[tuple], low: float = LOW_LOAD, high: float = HIGH_LOAD):
-        self.rack, self.low, self.high = Rack(hosts), low, high
-        self.hosts = {host.id: host for host in sorted(self.rack.machines, key=lambda h: h.id)}
+    """Hosts by ascending id, with ``total`` as one machine that sums them up."""
+
+    def __init__(
+        self,
+        hosts: list[tuple],
+        guard: str | None = None,
+        low: float = LOW_LOAD,
+        high: float = HIGH_LOAD,
+    ):
+        self.rack, self.low, self.high = Rack(hosts, guard, high), low, high
+        self.hosts = {host.id: host for host in self.rack.machines}
         self.total = Machine((None, None, *(sum(host[n] for host in hosts) for n in range(2, 8))))
 
     def is_overloaded(self, host: Machine) -> bool:
@@ -38,15 +46,13 @@ class Pool:
     def is_underloaded(self, host: Machine) -> bool:
         return any(share < self.low for share in host.utilisation().values())
 
-    def place(
-        self, need: Amounts, exclude: object = None, guard: str = "size"
-    ) -> tuple[str, Machine | None]:
+    def place(self, need: Amounts, exclude: object = None) -> tuple[str, Machine | None]:
         """The status of a request and, if it is PLACED, its host."""
         if None in need or min(need) < 0:
             return "INVALID", None
         importance = [n / free if free else EXHAUSTED for n, free in zip(need, self.total.free)]
         dominant = importance.index(max(importance))
-        host, guarded = self.rack.tightest(need, dominant, exclude, guard, self.high)
+        host, guarded = self.rack.tightest(need, dominant, exclude)
         if host and not guarded:
             return "PLACED", host
         return "GUARDED" if guarded else "NO_CAPACITY", None

@@ -1,14 +1,22 @@
-"""The machines of one group, kept sorted by free capacity so that no choice has to try them all."""
+"""The machines of one group, sorted by free capacity so that a choice rarely tries them all."""
 
-from bisect import bisect_left, insort
+import math
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+
+import numpy as np
 
 from fleetfit.functions.resources import HIGH_LOAD, USABLE_STATES
 
 Amounts = Sequence[int]
 NOTHING = (0, 0, 0)
 
+# The most promising machines are tried one by one, the rest with NumPy in ever longer stretches.
+PROBE_LENGTH = 48
+SCAN_GROWTH = 6
+
 
 def negated(amounts: Amounts) -> Amounts:
     return -amounts[0], -amounts[1], -amounts[2]
@@ -18,97 +26,140 @@ def less(amounts: Amounts, taken: Amounts) -> Amounts:
     return amounts[0] - taken[0], amounts[1] - taken[1], amounts[2] - taken[2]
 
 
+def covers(amounts: Amounts, need: Amounts) -> bool:
+    return amounts[0] >= need[0] and amounts[1] >= need[1] and amounts[2] >= need[2]
+
+
+def _largest_load_below(share: float, size: int) -> float:
+    if size <= 0:
+        return math.inf
+    load = math.ceil(share * size)
+    while load / size >= share:
+        load -= 1
+    return load
+
+
 class Machine:
-    """A host or VM, from a row of id, state, three sizes and three free amounts."""
+    """A host or VM, from a row of id, state, three sizes and three free amounts.
 
-    def __init__(self, row: tuple):
-        self.id, self.state, self.size, self.free = row[0], row[1], row[2:5], row[5:8]
+    ``room`` is the largest need that it covers and that its rack's guard lets through.
+    """
 
-    def covers(self, need: Amounts) -> bool:
-        free = self.free
-        return free[0] >= need[0] and free[1] >= need[1] and free[2] >= need[2]
+    def __init__(self, row: tuple, index: int = 0):
+        self.id, self.state, self.size, self.free = row[0], row[1], row[2:5], row[5:8]
+        self.index, self.room = index, self.free
 
     def utilisation(self) -> dict[int, float]:
         """By resource index, for positive capacities only."""
         amounts = enumerate(zip(self.size, self.free))
         return {index: (size - free) / size for index, (size, free) in amounts if size > 0}
 
-    def is_guarded(self, need: Amounts, guard: str | None, high: float) -> bool:
-        return guard is not None and any(
-            size > 0 and (amount + (size - free if guard == "projected" else 0)) / size >= high
-            for amount, size, free in zip(need, self.size, self.free)
-        )
+
+class _Order:
+    """Machine indices, sorted by one free amount and then by index."""
+
+    def __init__(self, entries: Iterable[tuple[int, int]] = ()):
+        self.entries = sorted(entries)
+        self.indices = array("q", [index for _, index in self.entries])
+
+    def add(self, free: int, index: int) -> None:
+        place = bisect_left(self.entries, (free, index))
+        self.entries.insert(place, (free, index))
+        self.indices.insert(place, index)
+
+    def remove(self, free: int, index: int) -> None:
+        place = bisect_left(self.entries, (free, index))
+        del self.entries[place], self.indices[place]
 
 
 class Rack:
-    """Machines by state, each state in three lists sorted by one free amount and then id."""
-
-    def __init__(self, rows: Iterable[tuple]):
-        self.machines = [Machine(row) for row in rows]
-        self._lists = defaultdict(lambda: ([], [], []))
-        for machine in self.machines:
-            for entries, free in zip(self._lists[machine.state], machine.free):
-                entries.append((free, machine.id, machine))
-        for lists in self._lists.values():
-            for entries in lists:
-                entries.sort()
+    """Machines by ascending id and, within each state, in one order per resource."""
+
+    def __init__(self, rows: Iterable[tuple], guard: str | None = None, high: float = HIGH_LOAD):
+        self.machines = [Machine(row, index) for index, row in enumerate(sorted(rows))]
+        self._guard, self._high = guard, high
+        self._orders: dict[str, dict[int, _Order]] = defaultdict(dict)
+        self._matrices: dict[str, np.ndarray] = {}
+        for machine in self.machines if guard else ():
+            machine.room = self._room(machine)
 
     def reset(self, machine: Machine, free: Amounts, state: str) -> None:
-        for entries, old in zip(self._lists[machine.state], machine.free):
-            del entries[bisect_left(entries, (old, machine.id))]
+        for resource, order in self._orders[machine.state].items():
+            order.remove(machine.free[resource], machine.index)
+        for resource, order in self._orders[state].items():
+            order.add(free[resource], machine.index)
         machine.free, machine.state = free, state
-        for entries, new in zip(self._lists[state], free):
-            insort(entries, (new, machine.id, machine))
+        machine.room = self._room(machine) if self._guard else free
+        for offer, matrix in self._matrices.items():
+            matrix[:, machine.index] = getattr(machine, offer)
 
     def charge(self, machine: Machine, amounts: Amounts, state: str | None = None) -> None:
         self.reset(machine, less(machine.free, amounts), state or machine.state)
 
-    def fitting(self, state: str, need: Amounts, resource: int) -> Iterator[Machine]:
-        """The machines of a state that cover ``need``, by free ``resource`` and then id.
-
-        Each list rules out a prefix. The wanted list is followed only as far as the shortest
-        remainder is long; after that it is cheaper to filter and sort that remainder.
-        """
-        lists = self._lists[state]
-        starts = [bisect_left(entries, (amount,)) for entries, amount in zip(lists, need)]
-        wanted, latest = lists[resource], max(starts)
-        stop = starts[resource] + len(wanted) - latest
-        for index in range(starts[resource], stop):
-            if (machine := wanted[index][2]).covers(need):
-                yield machine
-        if stop < len(wanted):
-            shortest = lists[starts.index(latest)][latest:]
-            rest = sorted((m.free[resource], m.id, m) for _, _, m in shortest if m.covers(need))
-            yield from (entry[2] for entry in rest[bisect_left(rest, wanted[stop][:2]) :])
-
     def tightest(
         self,
         need: Amounts,
         resource: int,
         exclude: object = None,
-        guard: str | None = None,
-        high: float = HIGH_LOAD,
         states: Sequence[str] = USABLE_STATES,
     ) -> tuple[Machine | None, bool]:
-        """The best fit in the first state that has room, and whether the guard bars even that."""
+        """The best fit in the first state that covers the need, and whether the guard bars it."""
         for state in states:
-            barred = None
-            for machine in self.fitting(state, need, resource):
-                if machine.id != exclude:
-                    if not machine.is_guarded(need, guard, high):
-                        return machine, False
-                    barred = barred or machine
-            if barred:
-                return barred, True
+            if best := self._first(state, "room", need, resource, exclude):
+                return best, False
+            if self._guard and (best := self._first(state, "free", need, resource, exclude)):
+                return best, True
         return None, False
 
     def emptiest(self, need: Amounts, resource: int, exclude: object = None) -> Machine | None:
-        """The machine with most free ``resource`` in the first state that has room."""
+        """The machine with most free ``resource`` in the first state that covers the need."""
         for state in USABLE_STATES:
-            for free, _, machine in reversed(self._lists[state][resource]):
-                if free < need[resource]:
-                    break
-                if machine.id != exclude and machine.covers(need):
-                    as_free = [*need[:resource], free, *need[resource + 1 :]]
-                    return self.tightest(as_free, resource, exclude, states=[state])[0]
+            if last := self._first(state, "free", need, resource, exclude, direction=-1):
+                as_free = [*need[:resource], last.free[resource], *need[resource + 1 :]]
+                return self._first(state, "free", as_free, resource, exclude)
+        return None
+
+    def _room(self, machine: Machine) -> Amounts:
+        counted = less(machine.size, machine.free) if self._guard == "projected" else NOTHING
+        allowed = less([_largest_load_below(self._high, size) for size in machine.size], counted)
+        return tuple(map(min, machine.free, allowed))
+
+    def _first(
+        self,
+        state: str,
+        offer: str,
+        need: Amounts,
+        resource: int,
+        exclude: object,
+        direction: int = 1,
+    ) -> Machine | None:
+        """The first machine in an order whose ``offer``, free or room, covers the need."""
+        order = self._order(state, resource)
+        places = range(bisect_left(order.entries, (need[resource],)), len(order.entries))
+        for place in places[::direction][:PROBE_LENGTH]:
+            machine = self.machines[order.indices[place]]
+            if covers(getattr(machine, offer), need) and machine.id != exclude:
+                return machine
+        done = PROBE_LENGTH
+        while done < len(places):
+            stretch = np.frombuffer(order.indices, np.int64)[places.start :][::direction]
+            found, done = stretch[done : done * SCAN_GROWTH], done * SCAN_GROWTH
+            for amounts, amount in zip(self._matrix(offer), need):
+                found = found[amounts[found] >= amount]
+            for index in found:
+                if self.machines[index].id != exclude:
+                    return self.machines[index]
         return None
+
+    def _order(self, state: str, resource: int) -> _Order:
+        orders = self._orders[state]
+        if resource not in orders:
+            members = (machine for machine in self.machines if machine.state == state)
+            orders[resource] = _Order((member.free[resource], member.index) for member in members)
+        return orders[resource]
+
+    def _matrix(self, offer: str) -> np.ndarray:
+        if offer not in self._matrices:
+            rows = [getattr(machine, offer) for machine in self.machines]
+            self._matrices[offer] = np.array(rows).T.copy()
+        return self._matrices[offer]

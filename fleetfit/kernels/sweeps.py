@@ -20,8 +20,8 @@ def _guests_by_host(vms: Iterator[tuple]) -> dict[object, list[Guest]]:
 
 def relieve(hosts: list[tuple], vms: Iterator[tuple], high: float) -> Iterator[tuple]:
     """Every overloaded host gives up one VM per sweep. No VM moves twice, so this ends."""
-    pool, guests = Pool(hosts, high=high), _guests_by_host(vms)
-    sources = [host for host in pool.hosts.values() if host.id in guests]
+    pool, guests = Pool(hosts, "projected", high=high), _guests_by_host(vms)
+    sources = [host for host in pool.hosts.values() if host.id in guests and host.state != "DEAD"]
     queues, moved = {}, set()
     for sweep in count(1):
         moved_before = len(moved)
@@ -34,7 +34,7 @@ def relieve(hosts: list[tuple], vms: Iterator[tuple], high: float) -> Iterator[t
             queue = queues[source.id, resource]
             while queue and queue[-1].id in moved:
                 queue.pop()
-            if queue and (target := pool.place(queue[-1].size, source.id, "projected")[1]):
+            if queue and (target := pool.place(queue[-1].size, source.id)[1]):
                 guest = queue.pop()
                 pool.move(guest, source, target)
                 moved.add(guest.id)
@@ -47,7 +47,7 @@ def consolidate(
     hosts: list[tuple], vms: Iterator[tuple], low: float, high: float
 ) -> Iterator[tuple]:
     """Empty every host whose plan is accepted. No host is emptied twice, so this ends."""
-    pool, guests = Pool(hosts, low, high), _guests_by_host(vms)
+    pool, guests = Pool(hosts, low=low, high=high), _guests_by_host(vms)
     resource = bottleneck(pool.total)
     emptied, move_numbers = set(), count(1)
     for sweep in count(1):

@@ -25,7 +25,7 @@ from fleetfit.functions.sql import derive, double, named, one_of, type_of
 from fleetfit.kernels.rack import Rack
 from fleetfit.partitioning.joins import lookup, split_into_lanes
 from fleetfit.partitioning.walk import walk_groups
-from fleetfit.runtime import SHARD_MACHINES, SHELF_MACHINES, pin
+from fleetfit.runtime import JOIN_MACHINES, SHARD_MACHINES, pin
 
 GUARDS = (None, "size", "projected")
 
@@ -77,47 +77,59 @@ def best_fit(
 ) -> DataFrame:
     """Add ``fit``, each need's best machine among those with its ``keys``; null if none has room.
 
-    ``needs`` have three amounts and a ``dominant`` resource, without which they get no machine.
-    ``machines`` come from :func:`machine_rows`. ``fit`` is the least ``(tier, guarded, free,
-    machine_id)``: the rule's earliest state, unguarded if possible, with least free of the
-    dominant resource.
+    ``needs`` are distinct rows with three amounts and a ``dominant`` resource, without which they
+    get no machine. ``machines`` come from :func:`machine_rows`. ``fit`` has the ``tier``,
+    ``guarded`` and ``machine_id`` of the machine in the rule's earliest state, unguarded if
+    possible, with least free of the dominant resource.
 
-    Pairs of need and machine never become rows. A group's machines form one array of checked
-    length, which each need reads in place. Larger groups are searched through a sorted index.
+    Group sizes are checked first. In a group of few machines, a need is compared with each of them
+    inside a join and reduced before any shuffle. A crowded group is searched through a sorted
+    index instead, so the work never grows with needs times machines.
     """
     keys = list(keys)
     machines = machines.where(one_of("state", rule.states))
     sizes = machines.groupBy(*keys).agg(*named(_machines="count(*)"))
-    crowded = sizes.where(f"_machines > {SHELF_MACHINES.of(needs.sparkSession)}")
+    crowded = sizes.where(f"_machines > {JOIN_MACHINES.of(needs.sparkSession)}")
     if crowded.isEmpty():
-        return _fit_from_shelves(needs, machines, keys, rule)
+        return _fit_by_join(needs, machines, keys, rule)
     crowded = pin(crowded)
     needs, machines = pin(lookup(needs, crowded, keys)), lookup(machines, crowded, keys)
     few, many = "_machines IS NULL", "_machines IS NOT NULL"
-    from_shelves = _fit_from_shelves(needs.where(few), machines.where(few), keys, rule)
-    from_index = _fit_from_index(needs.where(many), machines.where(many), keys, rule)
-    return from_shelves.unionByName(from_index).drop("_machines")
+    by_join = _fit_by_join(needs.where(few), machines.where(few), keys, rule)
+    by_index = _fit_by_index(needs.where(many), machines.where(many), keys, rule)
+    return by_join.unionByName(by_index).drop("_machines")
 
 
-def _fit_from_shelves(
+def _fit_by_join(
     needs: DataFrame, machines: DataFrame, keys: list[str], rule: FitRule
 ) -> DataFrame:
-    entry = f"struct(machine_id, {tier(rule.states)} AS tier, {', '.join(RESOURCES + FREE)})"
-    shelves = machines.groupBy(*keys).agg(*named(_shelf=f"collect_list({entry})"))
-    has_room = all_of("m.free_$r >= $r")
+    """Rank the machines once, so that a preference is one number and its minimum needs no sort."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY free_$r, machine_id)"
+    offers = machines.selectExpr(
+        *keys,
+        "machine_id AS _machine_id",
+        f"{tier(rule.states)} AS _tier",
+        *each("$r AS _size_$r"),
+        *each("free_$r AS _free_$r"),
+        *each(f"{rank} AS _rank_$r"),
+    )
+    has_room = f"dominant IS NOT NULL AND {all_of('_free_$r >= $r')}"
     if rule.exclude:
-        has_room += f" AND NOT m.machine_id <=> {rule.exclude}"
-    guarded = guard_trips(rule.guard, rule.high, "m.$r", "m.free_$r")
-    rank = (
-        f"struct(m.tier AS tier, {guarded} AS guarded, "
-        f"{value_for('dominant', 'm.free_$r')} AS free, m.machine_id AS machine_id)"
+        has_room += f" AND NOT _machine_id <=> {rule.exclude}"
+    guarded = guard_trips(rule.guard, rule.high, "_size_$r", "_free_$r")
+    # Bits 0 to 31 hold the rank, bit 32 the guard's verdict, and the bits above it the tier.
+    preference = f"shiftleft(2 * _tier + int({guarded}), 32) + {value_for('dominant', '_rank_$r')}"
+    best = (
+        derive(lookup(needs, offers, keys, where=has_room), _preference=preference)
+        .groupBy(*needs.columns)
+        .agg(*named(_best="min(_preference)", _machine_id="min_by(_machine_id, _preference)"))
     )
-    best = f"array_min(transform(filter(_shelf, m -> {has_room}), m -> {rank}))"
-    fitted = derive(lookup(needs, shelves, keys), fit=f"IF(dominant IS NULL, NULL, {best})")
-    return fitted.drop("_shelf")
+    fit = """struct(shiftright(_best, 33) AS tier, getbit(_best, 32) = 1 AS guarded,
+                    _machine_id AS machine_id)"""
+    return best.selectExpr(*needs.columns, f"IF(_best IS NULL, NULL, {fit}) AS fit")
 
 
-def _fit_from_index(
+def _fit_by_index(
     needs: DataFrame, machines: DataFrame, keys: list[str], rule: FitRule
 ) -> DataFrame:
     """Ask each distinct question of every shard of its group, and keep the best answer."""
@@ -138,22 +150,22 @@ def _fit_from_index(
     answers = walk_groups(
         questions,
         keys=[*shard, "_lane"],
-        order=[],
+        fields=["resource", "excluded", *RESOURCES],
         decide=partial(_search, rule=rule),
         output=f"_question {type_of(needs, '_question')}, tier bigint, guarded boolean, "
         f"free bigint, machine_id {id_type}",
         context=[machines],
     )
     best = answers.groupBy(*keys, "_question").agg(
-        *named(fit="min(struct(tier, guarded, free, machine_id))")
+        *named(fit="min_by(struct(tier, guarded, machine_id), (tier, guarded, free, machine_id))")
     )
     return lookup(needs, best, [*keys, "_question"]).drop("_question")
 
 
 def _search(machines: list[tuple], questions: Iterator[tuple], rule: FitRule) -> Iterator[tuple]:
-    rack = Rack(machines)
+    rack = Rack(machines, rule.guard, rule.high)
     for question in questions:
         resource, excluded, *need = question
-        best, guarded = rack.tightest(need, resource, excluded, rule.guard, rule.high, rule.states)
+        best, guarded = rack.tightest(need, resource, excluded, rule.states)
         if best:
             yield question, rule.states.index(best.state), guarded, best.free[resource], best.id

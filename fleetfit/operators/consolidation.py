@@ -53,19 +53,12 @@ def consolidation_plan(
     scarcest = fleet_bottleneck(hosts).selectExpr("pool_id", "coalesce(bottleneck, 'cpu') AS r")
     leaving = guests_of(underloaded_hosts(hosts, low), vms.where(BUSY))
     leaving, targets = split_into_lanes(leaving, pool_hosts(hosts), ["pool_id"], ["host_id"])
-    leaving = lookup(leaving, scarcest, ["pool_id"]).selectExpr(
-        *LANE,
-        "host_id",
-        f"{resource_index('r')} AS resource",
-        f"{value_for('r', '$r')} AS rank",
-        "vm_id",
-        *RESOURCES,
-    )
     host_id = type_of(hosts, "host_id")
     return walk_groups(
-        leaving,
+        lookup(leaving, scarcest, ["pool_id"]),
         keys=LANE,
-        order=["host_id", "rank", "vm_id"],
+        fields=["host_id", resource_index("r"), "vm_id", *RESOURCES],
+        order=["host_id", value_for("r", "$r"), "vm_id"],
         decide=partial(packing.empty_each_source, fit=fit),
         output=f"source_id {host_id}, step bigint, vm_id {type_of(vms, 'vm_id')}, "
         f"target_id {host_id}, target_state string, {', '.join(each('$r bigint'))}",
@@ -131,11 +124,11 @@ def consolidate_until_stable(
 def evacuation_check(hosts: DataFrame, vms: DataFrame, high: float = HIGH_LOAD) -> DataFrame:
     """Per host with busy VMs, whether the rest of its pool could take them all."""
     leaving = guests_of(hosts.where(ALIVE), vms.where(BUSY))
-    leaving = leaving.select("pool_id", "host_id", "vm_id", *RESOURCES)
     leaving, targets = split_into_lanes(leaving, pool_hosts(hosts), ["pool_id"], ["host_id"])
     tried = walk_groups(
         leaving,
         keys=LANE,
+        fields=["host_id", "vm_id", *RESOURCES],
         order=["host_id", "vm_id"],
         decide=partial(packing.evacuate_each_host, high=high),
         output=f"host_id {type_of(hosts, 'host_id')}, vm_id {type_of(vms, 'vm_id')}, "
@@ -158,13 +151,12 @@ def repack_pools(hosts: DataFrame, vms: DataFrame, high: float = HIGH_LOAD) -> D
     ``target_id`` is null for a VM that is left over.
     """
     usable = hosts.where(USABLE)
-    largest_first = per_resource("minus_$r", "-$r")
-    busy = guests_of(usable, vms.where(f"{BUSY} AND {VALID_AMOUNTS}"))
     host_id = type_of(hosts, "host_id")
     return walk_groups(
-        busy.select("pool_id", "vm_id", "host_id", *RESOURCES, *named(**largest_first)),
+        guests_of(usable, vms.where(f"{BUSY} AND {VALID_AMOUNTS}")),
         keys=["pool_id"],
-        order=[*largest_first, "vm_id"],
+        fields=["vm_id", "host_id", *RESOURCES],
+        order=[*each("$r DESC"), "vm_id"],
         decide=partial(packing.first_fit, high=high),
         output=f"vm_id {type_of(vms, 'vm_id')}, source_id {host_id}, target_id {host_id}",
         context=[usable.select("pool_id", "host_id", *RESOURCES)],

@@ -99,11 +99,10 @@ def backlog_drain_waves(tasks: DataFrame, vms: DataFrame) -> DataFrame:
 
 def _assign(waiting: DataFrame, vms: DataFrame, place: str, drain: bool) -> DataFrame:
     """Queues of different pools share no VM, so a user's queue is walked pool by pool."""
-    dominant = f"coalesce({resource_index('dominant')}, 0) AS dominant"
-    queue = task_dominant_resource(waiting, vms)
     return walk_groups(
-        queue.selectExpr(*OWNER, "task_id", place, dominant, *RESOURCES),
+        task_dominant_resource(waiting, vms),
         keys=OWNER,
+        fields=["task_id", place, f"coalesce({resource_index('dominant')}, 0)", *RESOURCES],
         order=[place, "task_id"],
         decide=partial(assign_backlog, drain=drain),
         output=f"task_id {type_of(waiting, 'task_id')}, {place} bigint, wave bigint, "

@@ -33,7 +33,7 @@ def mark_dead(machines: DataFrame, failed: DataFrame, key: str) -> DataFrame:
 
 
 def drop_tasks_on(tasks: DataFrame, vms: DataFrame) -> DataFrame:
-    """The tasks that are not on the given VMs. Waiting tasks, all with a null key, skip the join."""
+    """The tasks not on the given VMs. Waiting tasks, which share a null key, skip the join."""
     running = lookup(tasks.where("vm_id IS NOT NULL"), vms.select("vm_id"), ["vm_id"], "anti")
     return tasks.where("vm_id IS NULL").unionByName(running)
 
@@ -85,7 +85,8 @@ def vm_failure_impact(reports: DataFrame, inventory: Inventory) -> Impact:
     refunds = hit.where("releases").selectExpr("host_id", *each("-$r AS $r"))
     after = bury_vms(inventory, hit)._replace(hosts=charge(hosts, refunds, "host_id"))
     released = each("IF(releases, $r, 0) AS released_$r")
-    return Impact(after, with_lost_tasks(hit, tasks).selectExpr(*notice, "lost_task_ids", *released))
+    losses = with_lost_tasks(hit, tasks).selectExpr(*notice, "lost_task_ids", *released)
+    return Impact(after, losses)
 
 
 def reconcile(reports: DataFrame, inventory: Inventory) -> Impact:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetfit.functions.history_format import is_finite
 from fleetfit.functions.sql import derive, named
+from fleetfit.partitioning.timeline import Timeline, position
 
 SERIES = ["user_id", "resource"]
 
@@ -65,19 +66,20 @@ def lag_features(usage: DataFrame, lags: int = LAGS, max_samples: int = MAX_SAMP
     return frames(clean_samples(usage), SERIES, lags, max_samples)
 
 
-def series_windows(samples: DataFrame, count: int = MAX_SAMPLES) -> DataFrame:
-    """One row per series of clean samples: its whole length and a ``window`` of its newest.
+def series_windows(usage: DataFrame, count: int = MAX_SAMPLES) -> DataFrame:
+    """One row per series: its whole length, ``n_samples``, and a ``window`` of its newest samples.
 
     The window holds at most ``count`` structs of ``ts``, ``seq`` and ``usage``, newest first.
     """
-    lengths = samples.groupBy(*SERIES).agg(*named(n_samples="count(*)"))
-    window = "sort_array(collect_list(struct(ts, seq, usage)), false)"
-    windows = newest(samples, count).groupBy(*SERIES).agg(*named(window=window))
-    return lengths.join(windows, SERIES)
+    newest_first = Timeline.of(usage, SERIES).reversed()
+    aged = newest_first.scan(readings(usage), distinct=True, age=position())
+    kept = f"collect_list(struct(ts, seq, usage)) FILTER (WHERE age <= {count})"
+    summary = named(n_samples="count(*)", window=f"sort_array({kept}, false)")
+    return aged.groupBy(*SERIES).agg(*summary)
 
 
 def latest_features(usage: DataFrame, lags: int = LAGS) -> DataFrame:
     """Each series' scoring row: its length and its newest values, null beyond its length."""
     values = {name: f"get(window, {n}).usage" for n, name in enumerate(lag_columns(lags))}
-    windows = series_windows(clean_samples(usage), lags)
+    windows = series_windows(usage, lags)
     return windows.select(*SERIES, "n_samples", *named(last_ts="window[0].ts", **values))

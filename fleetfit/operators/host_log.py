@@ -41,7 +41,7 @@ def _on_known_hosts(rows: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def _running_loads(host_events: DataFrame, hosts: DataFrame, by_host: Timeline) -> DataFrame:
     known = _on_known_hosts(reservations(host_events).drop("vm_id"), hosts)
-    return by_host.scan(by_host.gather(known).distinct(), **_LOADS)
+    return by_host.scan(known, distinct=True, **_LOADS)
 
 
 def load_alerts(
@@ -154,7 +154,7 @@ def migration_history(host_events: DataFrame) -> DataFrame:
     allocations = host_events.where("kind = 'ALLOCATE'")
     allocations = allocations.selectExpr("seq", "vm_id", "ts", "host_id AS target_id")
     by_vm = Timeline.of(host_events, ["vm_id"])
-    visits = by_vm.scan(by_vm.gather(allocations).distinct(), source_id=previous("target_id"))
+    visits = by_vm.scan(allocations, distinct=True, source_id=previous("target_id"))
     moves = by_vm.scan(
         visits.where("source_id <> target_id"),
         move_no=position(),

@@ -23,7 +23,6 @@ from fleetfit.functions.resources import (
     underloaded,
 )
 from fleetfit.functions.sql import derive, double, named
-from fleetfit.partitioning.joins import lookup
 from fleetfit.schemas import Inventory
 
 

@@ -39,12 +39,11 @@ def sweep_pools(
     hosts: DataFrame, sources: DataFrame, vms: DataFrame, sweep: Callable[..., Iterator[tuple]]
 ) -> DataFrame:
     """The numbered moves that ``sweep`` makes with the VMs of ``sources``, pool by pool."""
-    movable = guests_of(sources, vms)
     host_id = type_of(hosts, "host_id")
     return walk_groups(
-        movable.selectExpr("pool_id", "host_id", "vm_id", "state = 'ACTIVE' AS busy", *RESOURCES),
+        guests_of(sources, vms),
         keys=["pool_id"],
-        order=[],
+        fields=["host_id", "vm_id", "state = 'ACTIVE'", *RESOURCES],
         decide=sweep,
         output=f"move_no bigint, sweep bigint, vm_id {type_of(vms, 'vm_id')}, "
         f"source_id {host_id}, target_id {host_id}",

@@ -85,8 +85,9 @@ def host_candidates(
 def reserve_hosts(requests: DataFrame, hosts: DataFrame, high: float = HIGH_LOAD) -> DataFrame:
     """Place each pool's requests in arrival order, as if every new VM stayed busy."""
     return walk_groups(
-        requests.select("pool_id", "ts", "request_id", *RESOURCES),
+        requests,
         keys=["pool_id"],
+        fields=["request_id", *RESOURCES],
         order=["ts", "request_id"],
         decide=partial(reserve_in_order, high=high),
         output=f"request_id {type_of(requests, 'request_id')}, position bigint, status string, "

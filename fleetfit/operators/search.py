@@ -73,6 +73,6 @@ def _restrict(rows: DataFrame, column: str, values: Values, keep: bool) -> DataF
         return rows
     if isinstance(values, DataFrame):
         ids = values.toDF(column).where(f"{column} IS NOT NULL").distinct()
-        return lookup(rows, ids, [column], "semi" if keep else "anti").select(*rows.columns)
+        return lookup(rows, ids, [column], "semi" if keep else "anti")
     listed = F.col(column).isin([values] if isinstance(values, (int, str)) else list(values))
     return rows.where(listed if keep else ~listed)

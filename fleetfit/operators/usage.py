@@ -27,7 +27,8 @@ def task_runs(task_events: DataFrame, by_user: Timeline | None = None) -> DataFr
     events = task_events.where(f"({opens}) OR {one_of('kind', TASK_ENDS)}")
     events = events.select("seq", "ts", "user_id", "task_id", "kind", "duration_s", *RESOURCES)
     events = by_task.scan(
-        by_task.gather(events).distinct(),
+        events,
+        distinct=True,
         was_open=previous("kind = 'SUBMITTED'"),
         closing=following("IF(kind = 'SUBMITTED', NULL, struct(kind, ts, seq))"),
     )
@@ -86,7 +87,7 @@ def vm_transitions(vm_events: DataFrame, by_user: Timeline | None = None) -> Dat
     events = vm_events.where(COUNTED_VM_EVENT).selectExpr(
         "seq", "user_id", "vm_id", "ts", "IF(kind = 'CREATED', 1L, -1L) AS change"
     )
-    events = by_vm.scan(by_vm.gather(events).distinct(), last_change=previous("change"))
+    events = by_vm.scan(events, distinct=True, last_change=previous("change"))
     return events.where("change <> coalesce(last_change, -1)").drop("last_change")
 
 

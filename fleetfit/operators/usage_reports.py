@@ -32,11 +32,8 @@ def usage_daily_profile(usage: DataFrame) -> DataFrame:
 
     A sample holds until the next, across days without samples; the last holds until midnight.
     """
-    timeline = Timeline.of(usage, SERIES, ["ts"])
-    instants = timeline.gather(readings(usage)).groupBy(*SERIES, "ts")
-    samples = instants.agg(*named(usage="max_by(usage, seq)"))
-    spans = timeline.scan(samples, until=following("ts"))
-    spans = derive(spans, until=f"coalesce(until, {day_end('ts')})")
+    spans = Timeline.of(usage, SERIES).scan(readings(usage), distinct=True, until=following("ts"))
+    spans = derive(spans, until=f"coalesce(until, {day_end('ts')})").where("until > ts")
     last_day = day_of("until - INTERVAL 1 MICROSECOND")
     days = derive(spans, later=f"explode(sequence(0, datediff({last_day}, {day_of('ts')})))")
     days = derive(days, day=f"date_add({day_of('ts')}, later)")

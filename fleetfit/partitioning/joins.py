@@ -13,17 +13,22 @@ MAX_SPLIT_GROUPS = 8_192
 LANES_PER_PARTITION = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``table`` by key, such that Spark can split a hot key.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` by key and the SQL ``where``, so that hot keys get split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step relies on that shuffle. A side just aggregated on the join keys, or an aggregation
     on them afterwards, silently rules this out. One more join column, derived from the keys, gives
     the join a shuffle of its own. Spark still broadcasts a side that it measures to be small.
     """
-    own_key = f"hash(CAST({keys[0]} AS string))"
-    rows, table = derive(rows, _own_key=own_key), derive(table, _own_key=own_key)
-    return rows.join(table, [*keys, "_own_key"], how).drop("_own_key")
+    extra = f"hash(CAST({keys[0]} AS string)) AS _extra_key"
+    theirs = {key: f"_their_{key}" for key in (*keys, "_extra_key")}
+    table = table.selectExpr("*", extra).withColumnsRenamed(theirs)
+    condition = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({where})"])
+    joined = rows.selectExpr("*", extra).join(table, F.expr(condition), how)
+    return joined.drop("_extra_key", *theirs.values())
 
 
 def split_into_lanes(

@@ -9,7 +9,8 @@ plain window, which is what runs when no key needs cutting.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from string import Template
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ class Measure(NamedTuple):
 
     ``within`` is its value inside a slice, ``summary`` aggregates a slice to one value, ``carry``
     combines the summaries of the other slices, and ``merged`` corrects ``$own`` by ``$carry``.
+    ``$first`` and ``$last`` pick a value by ``$order``, in the direction of the scan.
     """
 
     within: str
@@ -54,12 +56,12 @@ def position() -> Measure:
 
 def previous(value: str) -> Measure:
     """The nearest non-null ``value`` before the row."""
-    return _nearest(value, "lag", "max_by")
+    return _nearest(value, "lag", "$last")
 
 
 def following(value: str) -> Measure:
     """The nearest non-null ``value`` after the row."""
-    return _nearest(value, "lead", "min_by")
+    return _nearest(value, "lead", "$first")
 
 
 def _nearest(value: str, offset: str, edge: str) -> Measure:
@@ -81,7 +83,7 @@ def recent(value: str, count: int) -> Measure:
     newest = f"slice(array_prepend($own, {value}), 1, {count})"
     return Measure(
         within=lags(value),
-        summary=f"max_by({newest}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
+        summary=f"$last({newest}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
         carry=f"slice(flatten({lags('$carry')}), 1, {count})",
         merged=f"coalesce(slice(concat($own, $carry), 1, {count}), $own)",
     )
@@ -90,15 +92,18 @@ def recent(value: str, count: int) -> Measure:
 class _Cuts(NamedTuple):
     points: Column
     count: int
+    is_hot: str
+    has_hot_copies: bool
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by non-null ``keys`` and ordered by ``order``, which must leave no ties."""
+    """Rows grouped by non-null ``keys`` and ordered by ``order``, in which only copies may tie."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: _Cuts | None = None
+    backwards: bool = False
     coarser_keys: tuple[str, ...] = ()
 
     @classmethod
@@ -113,58 +118,76 @@ class Timeline:
         return cls(tuple(keys), tuple(order), _find_cuts(rows, keys, order))
 
     def split_by(self, rows: DataFrame, key: str) -> "Timeline":
-        """The timeline of a finer grouping, which can have hot keys only if this one has."""
+        """The timeline of a finer grouping, which can have hot keys only if this one has.
+
+        If it has none, the two timelines share one shuffle.
+        """
         keys = (*self.keys, key)
         if self.cuts:
             return Timeline.of(rows, keys, self.order)
         return Timeline(keys, self.order, coarser_keys=self.keys)
 
+    def reversed(self) -> "Timeline":
+        return replace(self, backwards=not self.backwards)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key now if no key is hot; later steps on these keys then shuffle no more."""
         return rows if self.cuts else rows.repartition(*(self.coarser_keys or self.keys))
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
+    def scan(self, rows: DataFrame, distinct: bool = False, **measures: Measure) -> DataFrame:
+        """Add one column per measure. With ``distinct``, copies are dropped first.
+
+        Copies lie side by side once sorted, so dropping them needs no shuffle of its own. Only a
+        record with a whole slice of copies, which no cut can divide, is thinned out beforehand.
+        """
         if not self.cuts:
-            return self._within(rows, self.keys, measures)
+            rows = self.gather(rows) if self.coarser_keys else rows
+            return self._within(rows, self.keys, distinct, measures)
+        if distinct and self.cuts.has_hot_copies:
+            rows, distinct = rows.distinct(), False
         slices = [*self.keys, "_slice"]
-        rows = rows.withColumn("_slice", self._slice_number())
-        # The explicit shuffle keeps Spark from reusing an earlier partitioning by key alone.
-        scanned = self._within(rows.repartition(*slices), slices, measures)
-        scanned = scanned.join(F.broadcast(self._carries(rows, measures)), slices, "left")
-        merged = {name: _fill(measure.merged, name) for name, measure in measures.items()}
-        return scanned.select(*rows.drop("_slice").columns, *named(**merged))
+        scanned = self._within(self._sliced(rows), slices, distinct, measures)
+        hot_rows = rows.where(self.cuts.is_hot)
+        hot_slices = self._within(self._sliced(hot_rows), slices, distinct, measures)
+        scanned = scanned.join(F.broadcast(self._carries(hot_slices, measures)), slices, "left")
+        merged = {name: self._fill(measure.merged, name) for name, measure in measures.items()}
+        return scanned.select(*rows.columns, *named(**merged))
 
     def _within(
-        self, rows: DataFrame, partition: Sequence[str], measures: dict[str, Measure]
+        self, rows: DataFrame, keys: Sequence[str], distinct: bool, measures: dict[str, Measure]
     ) -> DataFrame:
-        window = _window(partition, self.order)
-        return derive(rows, **{name: _fill(m.within, name, window) for name, m in measures.items()})
-
-    def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a hot key inherits: at most two rows per cut."""
-        slices = [*self.keys, "_slice"]
-        cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self.cuts.points))
-        hot_rows = rows.join(F.broadcast(cuts), list(self.keys), "left_semi")
-        order = f"struct({', '.join(self.order)})"
-        across = _window(self.keys, ["_slice"])
-        summaries, carries = {}, {}
-        for name, measure in measures.items():
-            summaries[_carry_of(name)] = _fill(measure.summary, name).replace("$order", order)
-            carries[_carry_of(name)] = _fill(measure.carry, name, across)
-        per_slice = self._within(hot_rows, slices, measures).groupBy(*slices)
-        return derive(per_slice.agg(*named(**summaries)), **carries)
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search."""
+        window = _window(keys, self.order, self.backwards)
+        if distinct:
+            is_first = f"rank() OVER ({window}) = row_number() OVER ({window})"
+            rows = derive(rows, _is_first=is_first).where("_is_first").drop("_is_first")
+        values = {name: self._fill(m.within, name, window) for name, m in measures.items()}
+        return derive(rows, **values)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by key and ``_slice``: for a hot key, the number of cuts at or before the row."""
         row = F.struct(*self.keys, *self.order)
-        steps = F.lit([1 << bit for bit in reversed(range(self.cuts.count.bit_length()))])
+        rows = derive(rows, _slice="0", _is_hot=self.cuts.is_hot)
+        # A binary search, with one projection per step so that it stays in generated code.
+        for bit in reversed(range(self.cuts.count.bit_length())):
+            further = F.expr(f"_slice + {1 << bit}")
+            reached = F.col("_is_hot") & (F.get(self.cuts.points, further - 1) <= row)
+            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        # The explicit shuffle keeps Spark from reusing an earlier partitioning by key alone.
+        return rows.drop("_is_hot").repartition(*self.keys, "_slice")
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts.points, passed + step - 1) <= row
-            return F.when(reached, passed + step).otherwise(passed)
+    def _carries(self, hot_slices: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice of a hot key inherits: at most two rows per cut."""
+        across = _window(self.keys, ["_slice"], self.backwards)
+        summaries = {f"_carry_{name}": self._fill(m.summary, name) for name, m in measures.items()}
+        carries = {f"_carry_{n}": self._fill(m.carry, n, across) for n, m in measures.items()}
+        return derive(hot_slices.groupBy(*self.keys, "_slice").agg(*named(**summaries)), **carries)
 
-        return F.aggregate(steps, F.lit(0), advance)
+    def _fill(self, template: str, name: str, window: str = "") -> str:
+        first, last = ("max_by", "min_by") if self.backwards else ("min_by", "max_by")
+        order = f"struct({', '.join(self.order)})"
+        return Template(template).safe_substitute(
+            own=name, carry=f"_carry_{name}", window=window, order=order, first=first, last=last
+        )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -174,17 +197,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return derive(numbered, **{name: f"_position + {after}L"}).drop("_sequence", "_position")
 
 
-def _carry_of(name: str) -> str:
-    return f"_carry_{name}"
-
-
-def _fill(template: str, name: str, window: str = "") -> str:
-    filled = template.replace("$own", name).replace("$carry", _carry_of(name))
-    return filled.replace("$window", window)
-
-
-def _window(partition: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+def _window(keys: Sequence[str], order: Sequence[str], backwards: bool = False) -> str:
+    terms = (f"{column} DESC" if backwards else column for column in order)
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(terms)}"
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
@@ -197,12 +212,21 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     points = rows.select(*keys, *order)
     sample = points.sample(stride / slice_rows, seed=0)
-    ranked = derive(sample, _rank=f"row_number() OVER ({_window(keys, order)})")
+    window = _window(keys, order)
+    ranked = derive(sample, _row=f"row_number() OVER ({window})", _tie=f"rank() OVER ({window})")
     # As JSON the cuts become a single constant, with no conversion of times through Python.
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     listed = F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order))), exact_times)
-    text, count = ranked.where(f"_rank % {stride} = 0").agg(listed, F.count("*")).first()
+    key_hash = f"xxhash64({', '.join(keys)})"
+    facts = named(
+        count="count(*)",
+        hot_keys=f"collect_set({key_hash})",
+        hot_copies=f"bool_or(_row - _tie >= {stride})",
+    )
+    cuts = ranked.where(f"_row % {stride} = 0").agg(listed, *facts)
+    text, count, hot_keys, hot_copies = cuts.first()
     if count == 0:
         return None
     schema = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in points.dtypes)}>>"
-    return _Cuts(F.from_json(F.lit(text), schema, exact_times), count)
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})"
+    return _Cuts(F.from_json(F.lit(text), schema, exact_times), count, is_hot, hot_copies)

@@ -24,41 +24,43 @@ OUTPUT_BATCH_ROWS = 10_000
 def walk_groups(
     items: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    fields: Sequence[str],
     decide: Callable[..., Iterable[tuple]],
     output: str,
+    order: Sequence[str] = (),
     context: Sequence[DataFrame] = (),
-    descending: bool = False,
 ) -> DataFrame:
     """Run ``decide(*context_rows, items)`` on every group that has items.
 
-    Rows reach ``decide`` as tuples of their columns other than ``keys``: a list for each frame of
-    ``context``, then an iterator over the items by ``order``. The tuples that it yields have the
-    columns of the DDL ``output``; the result has the keys before them.
+    ``decide`` gets a list per frame of ``context``, with tuples of its columns other than ``keys``,
+    and an iterator over the items' ``fields``, sorted by ``order``. Fields and order are SQL, the
+    latter optionally followed by DESC. The tuples that it yields have the columns of the DDL
+    ``output``; the result has the keys before them.
     """
-    sides = [*context, items]
-    tagged = [
-        side.selectExpr(
-            *keys,
-            f"{index} AS _side",
-            f"struct({', '.join(c for c in side.columns if c not in keys)}) AS _row{index}",
-        )
-        for index, side in enumerate(sides)
-    ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    n_keys, n_context = len(keys), len(context)
+
+    def tagged(rows: DataFrame, side: int, columns: Sequence[str], *more: str) -> DataFrame:
+        row = f"struct({', '.join(columns)}) AS _row{side}"
+        return rows.selectExpr(*keys, f"{side} AS _side", row, *more)
+
+    sort_terms = {f"_order{index}": term for index, term in enumerate(order)}
+    sort_values = (f"{term.removesuffix(' DESC')} AS {name}" for name, term in sort_terms.items())
+    sides = [tagged(rows, side, rows.drop(*keys).columns) for side, rows in enumerate(context)]
+    sides.append(tagged(items, n_context, fields, *sort_values))
+    ascending = [True] * (n_keys + 1) + [not term.endswith(" DESC") for term in order]
     schema = StructType.fromDDL(", ".join([*(f"{k} {type_of(items, k)}" for k in keys), output]))
-    arrow_schema, n_keys, n_context = to_arrow_schema(schema), len(keys), len(context)
+    arrow_schema = to_arrow_schema(schema)
 
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decisions = _decide_groups(_tagged_rows(batches, n_keys), n_context, decide)
         while chunk := list(islice(decisions, OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    sort_by = [*keys, "_side", *(f"_row{n_context}.{column}" for column in order)]
-    ascending = [True] * (n_keys + 1) + [not descending] * len(order)
     return (
-        rows.repartition(shuffle_partitions(items.sparkSession), *keys)
-        .sortWithinPartitions(*sort_by, ascending=ascending)
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
+        .repartition(shuffle_partitions(items.sparkSession), *keys)
+        .sortWithinPartitions(*keys, "_side", *sort_terms, ascending=ascending)
+        .drop(*sort_terms)
         .mapInArrow(walk_partition, schema)
     )
 

@@ -80,7 +80,8 @@ def _start_or_resume(run: Workspace, low: float, high: float) -> datetime:
     That time is the input's newest, not the clock's, so that the same input gives the same orders.
     """
     if "cycle" not in run.marks:
-        times = run.table("failure_reports").select("ts").union(run.table("vm_requests").select("ts"))
+        reports, requests = run.table("failure_reports"), run.table("vm_requests")
+        times = reports.select("ts").union(requests.select("ts"))
         as_of = times.selectExpr(f"coalesce(max(ts), {EPOCH})").first()[0]
         with run.publish() as draft:
             draft.marks["cycle"] = {"thresholds": [low, high], "as_of": as_of.isoformat()}

@@ -41,7 +41,7 @@ def task_dispatch(spark: SparkSession, data_dir: Data, out_dir: str | None = Non
         draft.write(
             replace={
                 "proposed_assignments": run.select("task_id", "user_id", "vm_id"),
-                "queued_tasks": queued.select(*TASKS.columns).sortWithinPartitions("seq", "task_id"),
+                "queued_tasks": queued.select(*TASKS.columns).sortWithinPartitions("seq"),
                 "rejection_notices": rejected.select("user_id", "task_id", "pool_id", *RESOURCES),
             }
         )

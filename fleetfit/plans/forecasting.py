@@ -87,7 +87,7 @@ def compare_forecasters(
 def linear_forecaster(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Fit a least-squares model on ten lags for every long series, and forecast its next sample."""
     tables = Workspace(spark, data_dir, out_dir)
-    windows = features.series_windows(features.clean_samples(tables.table("usage_samples")))
+    windows = features.series_windows(tables.table("usage_samples"))
     fits = series_models.fit_series_lines(windows)
     fits = fits.select(*SERIES, "n_frames", "intercept", "weights", "train_rmse", "forecast")
     with tables.publish() as draft:
@@ -101,7 +101,7 @@ def history_model_training(
     tables = Workspace(spark, data_dir, out_dir)
     lines = pin(archived_lines(tables.table("history_files")))
     # History files have no record numbers, so samples of one instant are ordered by value.
-    samples = derive(valid_samples(lines).distinct(), seq="usage")
+    samples = derive(valid_samples(lines), seq="usage")
     models = series_models.fit_series_trees(features.series_windows(samples))
     with tables.publish() as draft:
         errors = draft.replace("history_models", models.drop("window")).selectExpr(

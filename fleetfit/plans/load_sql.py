@@ -14,7 +14,7 @@ from fleetfit.plans.shared_sql import (
 
 
 def recounted(machines: str, tenants: str, key: str) -> str:
-    """``machines`` with counters and state from ``tenants``, their number ``n``, and ``drifted``."""
+    """``machines`` with counters and state from their ``n`` ``tenants``, and ``drifted``."""
     return f"""
     WITH used AS (SELECT {key}, count(*) AS n, {triple("sum($r) AS used_$r")}
                   FROM ({tenants}) GROUP BY {key}),

@@ -57,7 +57,7 @@ def _hosts_after(ends: str) -> str:
              FROM moved GROUP BY host_id),
     counted AS (
         SELECT h.* REPLACE (
-                   {triple("free_$r + coalesce(g.load_$r, 0) - coalesce(a.load_$r, 0) AS free_$r")}),
+                   {triple("free_$r + ifnull(g.load_$r, 0) - ifnull(a.load_$r, 0) AS free_$r")}),
                coalesce(a.n, 0) AS vms_in, coalesce(g.n, 0) AS vms_out
         FROM ({HOSTS_AS_REPORTED}) h
         LEFT JOIN arrived a ON a.end_id = h.host_id LEFT JOIN gone g ON g.host_id = h.host_id

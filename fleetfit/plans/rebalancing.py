@@ -96,7 +96,7 @@ def consolidation_verdict(
     high: float = HIGH_LOAD,
     ordered_at: datetime | None = None,
 ) -> DataFrame:
-    """Plan to empty every underloaded host; accept only plans that leave all targets well loaded."""
+    """Plan to empty every underloaded host; accept the plans that leave all targets well loaded."""
     tables = Workspace(spark, data_dir, out_dir)
     hosts, vms = _fleet(tables)
     plan = pin(consolidation.consolidation_plan(hosts, vms, low=low))

@@ -20,7 +20,9 @@ def task_turnaround_percentiles(
     return task_reports.turnaround_percentiles(tables.table("task_events"))
 
 
-def fleet_demand_peaks(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
+def fleet_demand_peaks(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
     """Find the hourly peak of all users' concurrent demand, which the fleet must be sized for."""
     return task_reports.fleet_demand_peaks(Workspace(spark, data_dir, out_dir).table("task_events"))
 
@@ -74,7 +76,9 @@ def vm_migration_history(
     return host_log.migration_history(Workspace(spark, data_dir, out_dir).table("host_events"))
 
 
-def woken_vms_estimate(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
+def woken_vms_estimate(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
     """Estimate how many different VMs claimed capacity in each pool, per day and trailing week."""
     tables = Workspace(spark, data_dir, out_dir)
     return host_log.woken_vms(tables.table("host_events"), tables.table("hosts"))

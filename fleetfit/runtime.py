@@ -1,4 +1,4 @@
-"""What jobs need from the Spark session: shared scratch space, tuning limits and parallel actions."""
+"""What jobs need from the session: shared scratch space, tuning limits and parallel actions."""
 
 import tempfile
 import uuid
@@ -26,7 +26,7 @@ class Limit(NamedTuple):
 
 
 SLICE_ROWS = Limit("spark.fleetfit.sliceRows", 500_000)
-SHELF_MACHINES = Limit("spark.fleetfit.shelfMachines", 1_024)
+JOIN_MACHINES = Limit("spark.fleetfit.joinMachines", 1_024)
 SHARD_MACHINES = Limit("spark.fleetfit.shardMachines", 100_000)
 LANE_PAIRS = Limit("spark.fleetfit.lanePairs", 2_000_000)
 WHOLE_FILE_BYTES = Limit("spark.fleetfit.wholeFileBytes", 16 * 1024 * 1024)

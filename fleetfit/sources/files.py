@@ -6,13 +6,16 @@ because Spark's own writers cannot give files chosen names.
 
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import chain
-from urllib.parse import quote
+from functools import cached_property
+from itertools import batched, chain
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.partitioning.walk import walk_groups
+from fleetfit.partitioning.walk import OUTPUT_BATCH_ROWS, walk_groups
+
+PIECES_PER_WRITE = 1_000
 
 
 class SharedPath:
@@ -75,18 +78,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri = SharedPath(spark, folder).arrow_uri()
 
-    def listing(_: Iterator[tuple]) -> Iterator[tuple]:
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_fs.FileSystem.from_uri(uri)
         entries = files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        return ((entry.path, entry.size) for entry in entries if entry.is_file)
+        for found in batched((entry for entry in entries if entry.is_file), OUTPUT_BATCH_ROWS):
+            paths, sizes = [entry.path for entry in found], [entry.size for entry in found]
+            yield pa.record_batch({"path": paths, "size": sizes})
 
-    one_task = spark.range(1, numPartitions=1).selectExpr("id", "0 AS part")
-    return walk_groups(one_task, ["id"], [], listing, "path string, size bigint").drop("id")
+    return spark.range(1, numPartitions=1).mapInArrow(listing, "path string, size bigint")
 
 
-def write_text_files(
-    pieces: DataFrame, folder: str, order: Sequence[str] = (), descending: bool = False
-) -> None:
+def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write one file per relative ``path``, holding its pieces of ``text`` in the given order.
 
     Each file is written under a hidden name and renamed when whole, so a retried task leaves
@@ -94,19 +96,34 @@ def write_text_files(
     """
     destination = SharedPath(pieces.sparkSession, folder)
     destination.make_folder()
-    uri = destination.arrow_uri()
+    writer = _FileWriter(destination.arrow_uri())
+    written = walk_groups(pieces, ["path"], ["path", "text"], writer.write, "size bigint", order)
+    written.write.format("noop").mode("append").save()
+
+
+class _FileWriter:
+    """Writes files under one folder, over a connection that each task opens once."""
 
-    def write_file(rows: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(rows)
-        files, target = arrow_fs.FileSystem.from_uri(f"{uri}/{quote(first[0])}")
+    def __init__(self, uri: str):
+        self._uri = uri
+        self._folders_made = set()
+
+    @cached_property
+    def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(self._uri)
+
+    def write(self, pieces: Iterator[tuple]) -> Iterator[tuple]:
+        (files, root), first = self._connection, next(pieces)
+        target = f"{root}/{first[0]}"
         parent = target.rpartition("/")[0]
+        if parent not in self._folders_made:
+            files.create_dir(parent)
+            self._folders_made.add(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        files.create_dir(parent)
-        with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            size = sum(stream.write(row[1].encode()) for row in chain([first], rows))
+        with files.open_output_stream(draft, compression=None) as stream:
+            size = sum(
+                stream.write("".join(text for _, text in some).encode())
+                for some in batched(chain([first], pieces), PIECES_PER_WRITE)
+            )
         files.move(draft, target)
         yield (size,)
-
-    rows = pieces.selectExpr("path AS _file", "path", "text", *order)
-    written = walk_groups(rows, ["_file"], order, write_file, "size bigint", descending=descending)
-    written.write.format("noop").mode("append").save()

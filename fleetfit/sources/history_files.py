@@ -92,7 +92,8 @@ def read_history_lines(
 def archived_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of history files that are kept as rows of ``file_name`` and ``content``."""
     # An archive compresses so well that its own splits would leave most cores without work.
-    spread = files.where(accepted()).repartition(shuffle_partitions(files.sparkSession), "file_name")
+    partitions = shuffle_partitions(files.sparkSession)
+    spread = files.where(accepted()).repartition(partitions, "file_name")
     return _parse(spread.selectExpr("file_name", _CUT_LINES))
 
 
@@ -152,7 +153,7 @@ def write_usage_history(samples: DataFrame, folder: str, mode: str = "overwrite"
             *named(path="file_name", text=r"line || '\n'", is_new="false", seq="-line_no"), "ts"
         )
         lines = lines.unionByName(lookup(old, lines.select("path").distinct(), ["path"], "semi"))
-    write_text_files(_in_blocks(pin(lines), order), folder, order, descending=True)
+    write_text_files(_in_blocks(pin(lines), order), folder, [f"{column} DESC" for column in order])
 
 
 def _in_blocks(lines: DataFrame, order: list[str]) -> DataFrame:

@@ -24,7 +24,7 @@ VERSIONS_FOLDER = "_versions"
 
 
 class Store:
-    """The tables published under ``root``; without one, under a new folder in the shared scratch."""
+    """The tables published under ``root``, which defaults to a new shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -57,7 +57,7 @@ class Store:
         """The rows that no earlier run has recorded in the table ``ledger``."""
         if not self.has(ledger):
             return rows
-        return lookup(rows, self.table(ledger), keys, "left_anti").select(*rows.columns)
+        return lookup(rows, self.table(ledger).select(*keys), keys, "anti")
 
     def new_folder(self, name: str) -> str:
         """An unused folder in the store, for output that is not a table."""

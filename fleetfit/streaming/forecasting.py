@@ -20,7 +20,9 @@ from fleetfit.streaming.sink import Trigger, publish_batches
 RECOMMENDATION = ["request_id", "user_id", "live_vms", *each("adjusted_$r"), "status", "host_id"]
 
 
-def start_forecast_refresh(usage: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
+def start_forecast_refresh(
+    usage: DataFrame, store: Store, trigger: Trigger = None
+) -> StreamingQuery:
     """Refit the trees of every series that a batch adds to, and upsert its forecast.
 
     ``series_models`` keeps each series' length, newest 1,000 samples and trees, so no batch reads

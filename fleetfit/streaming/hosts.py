@@ -72,14 +72,11 @@ def stream_alert_rebalancing(
         if claims is None:
             claims = hosts.selectExpr("pool_id", f"CAST(NULL AS struct<{claim}>) AS claim")
             claims = claims.limit(0).select("pool_id", "claim.*")
-        steps = lookup(guests_of(hosts, reservations(events).distinct()), living, ["vm_id"])
-        steps = steps.selectExpr(
-            "pool_id", "vm_id", "host_id", "movable IS TRUE AS movable", "ts", "seq", "kind",
-            *each("step_$r"),
-        )
+        steps = guests_of(hosts, reservations(events).distinct())
         walked = walk_groups(
-            steps,
+            lookup(steps, living, ["vm_id"]),
             keys=["pool_id"],
+            fields=["vm_id", "host_id", "movable IS TRUE", "ts", "seq", "kind", *each("step_$r")],
             order=["ts", "seq"],
             decide=partial(answer_alerts, low=low, high=high),
             output=f"answer struct<{answer}>, claim struct<{claim}>",

@@ -75,7 +75,8 @@ def pools(hosts):
 def vm_placement_reserving(hosts, vm_requests):
     by_pool = pools(hosts)
     for pool_id in {request["pool_id"] for request in vm_requests}:
-        queue = sorted(where(vm_requests, pool_id=pool_id), key=lambda q: (q["ts"], q["request_id"]))
+        queue = where(vm_requests, pool_id=pool_id)
+        queue.sort(key=lambda request: (request["ts"], request["request_id"]))
         for position, request in enumerate(queue, 1):
             status, host = place(request, by_pool.get(pool_id, []))
             woke = bool(host) and host["state"] == "IDLE"
@@ -131,7 +132,8 @@ def task_completion(tasks, task_events, vms):
             take(vm, task, -1)
         if where(finished, vm_id=vm["vm_id"]) and vm["state"] == "ACTIVE" and not in_use(vm):
             vm["state"] = "IDLE"
-    queue = [t for t in _queue(tasks) if where(finished, pool_id=t["pool_id"], user_id=t["user_id"])]
+    owners = {(task["pool_id"], task["user_id"]) for task in finished}
+    queue = [task for task in _queue(tasks) if (task["pool_id"], task["user_id"]) in owners]
     started = list(_start_tasks(queue, freed, deepcopy(freed)).values())
     effects = {("ACTIVE", "IDLE"): "RELEASE", ("IDLE", "ACTIVE"): "RESERVE"}
     for before, vm in zip(vms, freed):
@@ -180,7 +182,8 @@ def consolidation_verdict(hosts, vms):
     for source, verdict, moves in _consolidations(hosts, vms):
         states = list({target["host_id"]: target["state"] for _, target in moves}.values())
         n_vms = len(where(vms, host_id=source["host_id"], state="ACTIVE"))
-        yield source["host_id"], source["pool_id"], n_vms, verdict, len(states), states.count("IDLE")
+        targets = len(states), states.count("IDLE")
+        yield source["host_id"], source["pool_id"], n_vms, verdict, *targets
 
 
 def relieve_host(source, pool, vms, projected=False):

@@ -10,7 +10,7 @@ from tests.tables import write_tables
 # Limits so low that a few dozen rows take the paths meant for hot keys and huge pools.
 TIGHT_LIMITS = {
     runtime.SLICE_ROWS.setting: "3",
-    runtime.SHELF_MACHINES.setting: "8",
+    runtime.JOIN_MACHINES.setting: "8",
     runtime.SHARD_MACHINES.setting: "10",
     runtime.LANE_PAIRS.setting: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

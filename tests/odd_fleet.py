@@ -105,7 +105,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def vm() -> dict:
         host_id = dice.maybe(dice.mostly([dice.randint(1, n_hosts)], [1, n_hosts + 1]), 0.15)
-        return dice.machine([2, 3, 4], vm_states) | {"user_id": dice.id(n_users), "host_id": host_id}
+        owner = {"user_id": dice.id(n_users), "host_id": host_id}
+        return dice.machine([2, 3, 4], vm_states) | owner
 
     def change() -> dict:
         row = vm() | task() | {"host_id": dice.id(n_hosts + 9), "task_id": dice.id(n_tasks + 60)}
@@ -160,10 +161,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def failure_report() -> dict:
         ids = {"host_id": dice.id(n_hosts), "vm_id": dice.id(n_vms), "detail": "no\nanswer"}
-        return {"ts": dice.time()} | {column: dice.maybe(value, 0.4) for column, value in ids.items()}
+        return {"ts": dice.time()} | {name: dice.maybe(value, 0.4) for name, value in ids.items()}
 
     def migration_order() -> dict:
-        return {"ts": dice.time(), "vm_id": dice.id(n_vms), "target_id": dice.maybe(dice.id(n_hosts))}
+        target_id = dice.maybe(dice.id(n_hosts))
+        return {"ts": dice.time(), "vm_id": dice.id(n_vms), "target_id": target_id}
 
     def history_file(name: str) -> dict:
         lines = [f"{dice.time().isoformat()};{dice.randrange(40)}.0" for _ in range(70)]

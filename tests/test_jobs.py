@@ -31,7 +31,8 @@ def runs(request, spark, tight_spark, sample_dir, odd_dir):
         session, data_dir = setups[data]
         return data_dir, JOBS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
     threads = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): threads.submit(run, **case) for case in selected}
     threads.shutdown(cancel_futures=True)
