@@ -111,6 +111,26 @@ def _assign(waiting: DataFrame, vms: DataFrame, place: str, drain: bool) -> Data
     )
 
 
+def start_backlog(inventory: Inventory) -> tuple[Inventory, DataFrame]:
+    """The inventory once the backlog plan is carried out, and each waiting task's ``outcome``.
+
+    A task is STARTED, stays QUEUED, or is REJECTED and deleted if no VM could ever hold it.
+    """
+    hosts, vms, tasks = inventory
+    starts = _assign(tasks.where(WAITING), vms, "seq", drain=False).select("task_id", "vm_id")
+    outcome = "IF(vm_id IS NOT NULL, 'STARTED', IF(decision = 'REJECT', 'REJECTED', 'QUEUED'))"
+    outcomes = pin(derive(task_admission(tasks, vms).join(starts, "task_id"), outcome=outcome))
+    started = outcomes.where("outcome = 'STARTED'")
+    woken = vms.where("state = 'IDLE'").join(started.select("vm_id").distinct(), "vm_id")
+    kept = outcomes.where("outcome <> 'REJECTED'").select(*tasks.columns)
+    after = Inventory(
+        charge(hosts, woken, "host_id"),
+        charge(vms, started, "vm_id", "'ACTIVE'"),
+        tasks.where(f"NOT {WAITING}").union(kept),
+    )
+    return after, outcomes
+
+
 def complete_tasks(inventory: Inventory, task_events: DataFrame) -> Completion:
     """Delete the running tasks reported FINISHED, and start what their owners have waiting.
 

@@ -38,10 +38,13 @@ def drop_tasks_on(tasks: DataFrame, vms: DataFrame) -> DataFrame:
     return tasks.where("vm_id IS NULL").unionByName(running)
 
 
+def tasks_on(tasks: DataFrame, vms: DataFrame) -> DataFrame:
+    return lookup(tasks.where("vm_id IS NOT NULL"), vms.select("vm_id"), ["vm_id"], "semi")
+
+
 def with_lost_tasks(vms: DataFrame, tasks: DataFrame) -> DataFrame:
     """Add ``lost_task_ids``, ascending and never null, and the demand lost, ``lost_<r>``."""
-    doomed = lookup(tasks.where("vm_id IS NOT NULL"), vms.select("vm_id"), ["vm_id"], "semi")
-    per_vm = doomed.groupBy("vm_id").agg(
+    per_vm = tasks_on(tasks, vms).groupBy("vm_id").agg(
         *named(
             lost_task_ids="sort_array(collect_list(task_id))", **per_resource("lost_$r", "sum($r)")
         )
@@ -92,7 +95,8 @@ def vm_failure_impact(reports: DataFrame, inventory: Inventory) -> Impact:
 def reconcile(reports: DataFrame, inventory: Inventory) -> Impact:
     """Bury all that is unreachable or on a DEAD host, then rebuild every counter from the rows.
 
-    ``losses`` has every VM that ends DEAD, with ``newly_dead`` for those that were not before.
+    ``losses`` has every VM that ends DEAD, with its number of ``deleted_tasks`` and ``newly_dead``
+    for those that were alive before.
     """
     hosts = mark_dead(inventory.hosts, reports, "host_id")
     vms = mark_dead(derive(inventory.vms, newly_dead=ALIVE), reports, "vm_id")
@@ -101,7 +105,8 @@ def reconcile(reports: DataFrame, inventory: Inventory) -> Impact:
     tasks = drop_tasks_on(inventory.tasks, dead)
     vms = vm_load(vms, tasks).select(*inventory.vms.columns)
     after = Inventory(host_load(hosts, vms).select(*hosts.columns), vms, tasks)
-    return Impact(after, with_lost_tasks(dead, inventory.tasks))
+    deleted = tasks_on(inventory.tasks, dead).groupBy("vm_id").agg(*named(deleted_tasks="count(*)"))
+    return Impact(after, dead.join(deleted, "vm_id", "left").fillna(0, ["deleted_tasks"]))
 
 
 def first_hits(reports: DataFrame, hosts: DataFrame, vms: DataFrame) -> DataFrame:

@@ -134,6 +134,21 @@ def apply_plan(moves: DataFrame, fleet: Fleet) -> Fleet:
     return relocate(fleet, changes, STATE_BY_LOAD)
 
 
+def attach_vms(hosts: DataFrame, vms: DataFrame) -> DataFrame:
+    """The CREATED VMs, each ATTACHED to its living host or else left as it is with HOST_DOWN.
+
+    Rows have the VM's new ``state`` and all else that :func:`relocate` needs.
+    """
+    up = hosts.where(ALIVE).selectExpr("host_id", "true AS up")
+    return derive(
+        lookup(vms.where("state = 'CREATED'"), up, ["host_id"]),
+        outcome="IF(up, 'ATTACHED', 'HOST_DOWN')",
+        state=f"IF(up, {STATE_BY_LOAD}, state)",
+        source_id="IF(up, NULL, host_id)",
+        busy=IN_USE,
+    ).drop("up")
+
+
 def recovery_plan(vms: DataFrame, hosts: DataFrame, high: float = HIGH_LOAD) -> DataFrame:
     """The stranded VMs, each PLACED on a ``target_id`` by its full size or else LOST."""
     placed = recommend_host(vms.where(STRANDED).drop("host_id"), hosts, high=high)

@@ -1,12 +1,17 @@
 """Relief and consolidation taken together. Each plan is made alone, so plans can clash."""
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import ALIVE, HIGH_LOAD, IN_USE, LOW_LOAD, overloaded, underloaded
-from fleetfit.functions.sql import named
+from fleetfit.functions.sql import named, type_of
 from fleetfit.operators.consolidation import accepted_moves, consolidation_plan, judge_plans
 from fleetfit.operators.relief import overload_relief_plan
 from fleetfit.partitioning.joins import lookup
+from fleetfit.partitioning.walk import walk_groups
 from fleetfit.runtime import concurrently, pin
 
 MOVE = ["source_id", "pool_id", "vm_id", "target_id"]
@@ -48,6 +53,32 @@ def plan_conflicts(moves: DataFrame) -> DataFrame:
     )
 
 
+def compatible_moves(moves: DataFrame) -> DataFrame:
+    """The moves of a set of plans that share no host, and to which no further plan can be added.
+
+    Relief goes before consolidation, and then the lower ``source_id``.
+    """
+    plan = ["source_id", "plan_kind"]
+    chosen = walk_groups(
+        moves.select("pool_id", *plan, "target_id").distinct(),
+        keys=["pool_id"],
+        fields=[*plan, "target_id"],
+        order=["plan_kind = 'RELIEF' DESC", "source_id"],
+        decide=_disjoint_plans,
+        output=f"source_id {type_of(moves, 'source_id')}, plan_kind string",
+    )
+    return lookup(moves, chosen.select(*plan), plan, "semi")
+
+
+def _disjoint_plans(targets: Iterator[tuple]) -> Iterator[tuple]:
+    taken = set()
+    for (source_id, kind), own in groupby(targets, itemgetter(0, 1)):
+        hosts = {source_id, *map(itemgetter(2), own)}
+        if taken.isdisjoint(hosts):
+            taken |= hosts
+            yield source_id, kind
+
+
 def one_move_per_vm(moves: DataFrame) -> DataFrame:
     """Where both kinds of plan would move a VM, relief wins: overload hurts more than waste."""
     preferred = "max_by(target_id, plan_kind = 'RELIEF')"

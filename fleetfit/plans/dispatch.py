@@ -62,6 +62,16 @@ def backlog_drain_waves(
     return dispatch.backlog_drain_waves(tables.table("tasks"), tables.table("vms"))
 
 
+def backlog_start(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
+    """Start all waiting tasks that fit, drop those that never can, and update VMs and hosts."""
+    tables = Workspace(spark, data_dir, out_dir)
+    after, outcomes = dispatch.start_backlog(tables.inventory())
+    rejected = outcomes.where("outcome = 'REJECTED'").select(*TASKS.columns)
+    with tables.publish() as draft:
+        draft.write(replace=after._asdict(), append={"rejected_tasks": rejected})
+    return outcomes.select("task_id", "user_id", "outcome", "vm_id")
+
+
 def task_completion(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Delete finished tasks, start their owners' waiting ones, and update VMs and hosts.
 

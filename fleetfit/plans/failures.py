@@ -40,13 +40,19 @@ def restart_reconciliation(
 ) -> DataFrame:
     """Make the inventory consistent again: bury everything unreachable and rebuild all counters."""
     tables = Workspace(spark, data_dir, out_dir)
-    after, losses = failures.reconcile(tables.table("failure_reports"), tables.inventory())
+    before = tables.inventory()
+    after, losses = failures.reconcile(tables.table("failure_reports"), before)
     losses = pin(losses)
     with tables.publish() as draft:
-        notices = losses.where("newly_dead").drop("newly_dead")
-        draft.write(replace=after._asdict(), append={"reconciliation_notices": notices})
+        draft.write(
+            replace=after._asdict(),
+            append={
+                "reconciliation_notices": losses.where("newly_dead").drop("newly_dead"),
+                "deleted_tasks": failures.tasks_on(before.tasks, losses),
+            },
+        )
     toll = losses.groupBy("host_id").agg(
-        *named(newly_dead_vms="count_if(newly_dead)", deleted_tasks="sum(size(lost_task_ids))")
+        *named(newly_dead_vms="count_if(newly_dead)", deleted_tasks="sum(deleted_tasks)")
     )
     hosts = tables.table("hosts").select("host_id", "pool_id", "state", *FREE)
     return hosts.join(toll, "host_id", "left").fillna(0)

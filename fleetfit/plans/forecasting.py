@@ -35,21 +35,22 @@ def train_forecaster(spark: SparkSession, data_dir: Data, out_dir: str | None =
     The errors are those of the models as reloaded from the store.
     """
     tables = Workspace(spark, data_dir, out_dir)
-    frames = pin(features.lag_features(tables.table("usage_samples")))
-    _train_and_save(tables, frames)
-    return forecast.training_error(frames, _saved_models(tables))
+    training = _train_and_save(tables)
+    return training.errors(_saved_models(tables))
 
 
-def _train_and_save(tables: Workspace, frames: DataFrame) -> None:
+def _train_and_save(tables: Workspace) -> forecast.TrainingSets:
+    training = forecast.TrainingSets(features.lag_features(tables.table("usage_samples")))
     with tables.publish() as draft:
         draft.marks[POOLED_MODELS] = tables.new_folder("models")
-        forecast.train_forecaster(frames).save(tables.spark, draft.marks[POOLED_MODELS])
+        training.fit().save(tables.spark, draft.marks[POOLED_MODELS])
+    return training
 
 
 def _saved_models(tables: Workspace) -> forecast.Forecasters:
     """The store's pooled models, which are trained first if it has none."""
     if POOLED_MODELS not in tables.marks:
-        _train_and_save(tables, features.lag_features(tables.table("usage_samples")))
+        _train_and_save(tables)
     return forecast.Forecasters.load(tables.spark, tables.marks[POOLED_MODELS])
 
 
@@ -94,6 +95,17 @@ def linear_forecaster(spark: SparkSession, data_dir: Data, out_dir: str | None =
         return draft.replace("linear_models", fits)
 
 
+def forecast_usage_per_series(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast the next sample of every series with boosted trees fitted to that series alone."""
+    tables = Workspace(spark, data_dir, out_dir)
+    models = series_models.fit_series_trees(features.series_windows(tables.table("usage_samples")))
+    with tables.publish() as draft:
+        saved = draft.replace("own_models", models)
+        return draft.replace("own_forecasts", series_models.series_forecasts(saved))
+
+
 def history_model_training(
     spark: SparkSession, data_dir: Data, out_dir: str | None = None
 ) -> DataFrame:

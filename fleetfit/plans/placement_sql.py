@@ -1,6 +1,8 @@
 """The placement jobs' results in DuckDB SQL."""
 
 from fleetfit.plans.shared_sql import (
+    HOSTS_AS_REPORTED,
+    IN_USE,
     REQUESTS,
     SAMPLES,
     VALID_AMOUNTS,
@@ -40,6 +42,15 @@ SELECT request_id, pool_id, user_id, status, host_id, host_state
 FROM ({placed(REQUESTS, "request_id")})
 """
 
+VM_ATTACHMENT = f"""
+SELECT vm_id, user_id, host_id,
+       CASE WHEN host_id IN (SELECT host_id FROM ({HOSTS_AS_REPORTED}) WHERE state <> 'DEAD')
+            THEN 'ATTACHED' ELSE 'HOST_DOWN' END AS outcome,
+       CASE WHEN outcome = 'HOST_DOWN' THEN 'CREATED' WHEN {IN_USE} THEN 'ACTIVE' ELSE 'IDLE' END
+           AS state
+FROM vms WHERE vms.state = 'CREATED'
+"""
+
 VM_PLACEMENT_PROJECTED = f"""
 SELECT request_id, p.status, p.host_id,
        p.status <> s.status OR p.host_id IS DISTINCT FROM s.host_id AS changed

@@ -152,6 +152,23 @@ def plan_conflicts(
     return rebalance.plan_conflicts(rebalance.planned_moves(*fleet, low, high))
 
 
+def conflict_free_moves(
+    spark: SparkSession,
+    data_dir: Data,
+    out_dir: str | None = None,
+    low: float = LOW_LOAD,
+    high: float = HIGH_LOAD,
+    ordered_at: datetime | None = None,
+) -> DataFrame:
+    """Choose relief and consolidation plans that can safely run together, and order their moves."""
+    tables = Workspace(spark, data_dir, out_dir)
+    moves = rebalance.compatible_moves(rebalance.planned_moves(*_fleet(tables), low, high))
+    with tables.publish() as draft:
+        moves = draft.replace("conflict_free_moves", moves)
+        draft.replace("conflict_free_orders", as_orders(moves, ordered_at or datetime.now()))
+    return moves
+
+
 def rebalance_round(
     spark: SparkSession,
     data_dir: Data,

@@ -33,11 +33,14 @@ WHOLE_FILE_BYTES = Limit("spark.fleetfit.wholeFileBytes", 16 * 1024 * 1024)
 CONCURRENT_ACTIONS = Limit("spark.fleetfit.concurrentActions", 16)
 
 
-def build_session(app_name: str = "fleetfit", settings: dict[str, str] | None = None):
+def build_session(
+    app_name: str = "fleetfit", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get a session with the settings that these jobs run best on; ``settings`` overrides them."""
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

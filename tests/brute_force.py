@@ -123,6 +123,15 @@ def backlog_drain_waves(tasks, vms):
         yield task["task_id"], task["pool_id"], task["user_id"], *start
 
 
+def backlog_start(tasks, vms):
+    started = _start_tasks(_queue(tasks), deepcopy(vms), vms)
+    for task in _queue(tasks):
+        own = where(vms, pool_id=task["pool_id"], user_id=task["user_id"])
+        may_wait = candidates(task, own) or any(all(vm[r] >= task[r] for r in R) for vm in own)
+        outcome = "STARTED" if task["task_id"] in started else "QUEUED" if may_wait else "REJECTED"
+        yield task["task_id"], task["user_id"], outcome, started.get(task["task_id"])
+
+
 def task_completion(tasks, task_events, vms):
     ends = {(event["task_id"], event["user_id"]) for event in where(task_events, kind="FINISHED")}
     finished = [t for t in tasks if t["vm_id"] is not None and (t["task_id"], t["user_id"]) in ends]
@@ -216,6 +225,17 @@ def plan_conflicts(hosts, vms):
         yield kind, source["host_id"], source["pool_id"], len(own), bool(shared), shared
 
 
+def conflict_free_moves(hosts, vms):
+    taken = set()
+    plans = sorted(_plans(hosts, vms), key=lambda plan: (plan[0] != "RELIEF", plan[1]["host_id"]))
+    for kind, source, moves in plans:
+        own = {source["host_id"], *(target["host_id"] for _, target in moves)}
+        if not own & taken:
+            taken |= own
+            for vm, target in moves:
+                yield kind, source["host_id"], source["pool_id"], vm["vm_id"], target["host_id"]
+
+
 def _move(vm, source, target):
     vm["host_id"] = target["host_id"]
     if vm["state"] == "ACTIVE":

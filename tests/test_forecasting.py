@@ -79,7 +79,7 @@ def test_pooled_trees_fit_the_sine(trained):
 
 def test_a_fresh_fit_on_shuffled_rows_equals_the_saved_one(spark, sine_dir, trained):
     frames = features.lag_features(Workspace(spark, sine_dir).table("usage_samples")).repartition(5)
-    fresh = forecast.training_error(frames, forecast.train_forecaster(frames)).first()
+    fresh = forecast.TrainingSets(frames).errors(forecast.train_forecaster(frames)).first()
     assert fresh.train_rmse == pytest.approx(trained[1][0].train_rmse, rel=1e-12)
 
 
@@ -203,9 +203,7 @@ def test_history_files_train_one_model_per_long_series(tight_spark, odd_dir):
 
 def test_streamed_forecasts_equal_one_fit_on_everything(spark, tight_spark, odd_dir):
     streamed = values(streams.stream_forecast_refresh(tight_spark, odd_dir))
-    windows = features.series_windows(Workspace(spark, odd_dir).table("usage_samples"))
-    models = series_models.fit_series_trees(windows)
-    assert streamed == values(series_models.series_forecasts(models))
+    assert streamed == values(forecasting.forecast_usage_per_series(spark, odd_dir))
     assert [row[:5] for row in streamed] == sorted(
         (*key, len(usages), usages[-1], "MODEL" if len(usages) >= 50 else "LAST_VALUE")
         for key, usages in histories(odd_dir, SAMPLES, "ts, seq").items()

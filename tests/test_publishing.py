@@ -91,6 +91,12 @@ PUBLISHED = {
         ("tasks WHERE task_id IN (1, 7, 8)", "task_id", "vm_id"): [(7, 4), (8, None)],
         ("completion_notices", "task_id"): [(1,)],
     },
+    dispatch.backlog_start: {
+        HOST_LOAD: [(1, "ACTIVE", 0), (2, "ACTIVE", 12), (3, "ACTIVE", 8)],
+        ("vms WHERE vm_id = 4", "state", "free_cpu"): [("ACTIVE", 1)],
+        ("tasks WHERE task_id >= 7", "task_id", "vm_id"): [(7, 4)],
+        ("rejected_tasks", "task_id"): [(8,)],
+    },
     migration.migration_apply: {
         HOST_LOAD: [(1, "ACTIVE", 4), (2, "ACTIVE", 16), (3, "IDLE", 10)],
         ("vms WHERE vm_id IN (1, 3)", "host_id", "state"): [(2, "ACTIVE"), (None, "MIGRATING")],
@@ -122,7 +128,8 @@ PUBLISHED = {
     },
     failures.restart_reconciliation: {
         HOST_LOAD: [(1, "ACTIVE", 6), (2, "IDLE", 20), (3, "DEAD", 10)],
-        ("reconciliation_notices", "vm_id", "lost_task_ids"): [(2, [2]), (3, [3])],
+        ("reconciliation_notices", "vm_id", "deleted_tasks"): [(2, 1), (3, 1)],
+        ("deleted_tasks", "vm_id", "task_id"): [(2, 2), (3, 3)],
     },
     inventory.inventory_registration: {
         ("hosts", "host_id"): [(1,), (2,), (3,), (4,)],
@@ -162,6 +169,17 @@ def test_planned_orders_can_be_applied_in_the_same_store(spark, fleet_dir, tmp_p
     assert values(outcomes, "vm_id", "target_id", "outcome") == [(1, 3, "RETURNED")]
 
 
+def test_a_requested_vm_is_created_attached_and_given_work(spark, tmp_path):
+    tables = {"hosts": [host(1, 10)], "vm_requests": [request(1, 7)], "tasks": [task(1, 2)]}
+    data_dir, out_dir = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
+    for job in (placement.vm_placement, placement.vm_attachment, dispatch.backlog_start):
+        job(spark, data_dir, out_dir)
+    store = Store(spark, out_dir)
+    assert values(store.table("hosts"), "state", "free_cpu") == [("ACTIVE", 3)]
+    assert values(store.table("vms"), "vm_id", "state", "free_cpu") == [(1, "ACTIVE", 5)]
+    assert values(store.table("tasks"), "vm_id") == values(store.table("creation_notices"), "vm_id")
+
+
 def test_daily_loads_resume_and_end_at_the_full_history(spark, odd_dir, tmp_path):
     history.usage_history_incremental(spark, odd_dir, str(tmp_path), until=date(2025, 3, 9))
     loads = history.usage_history_incremental(spark, odd_dir, str(tmp_path))
