@@ -12,11 +12,6 @@ VALUE = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 LINE = rf"\A{TIME};{VALUE}\z"
 
 
-def is_finite(value: str) -> str:
-    """Whether a double is neither infinite nor NaN, which Spark ranks above infinity."""
-    return f"({value} > double('-Infinity') AND {value} < double('Infinity'))"
-
-
 def time_text(ts: str) -> str:
     """The shortest of minute, second, millisecond and microsecond precision that loses nothing."""
     text = f"replace(CAST({ts} AS string), ' ', 'T')"

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetfit.functions.history_format import is_finite
-from fleetfit.functions.sql import derive, named
+from fleetfit.functions.sql import derive, is_finite, named
 from fleetfit.partitioning.timeline import Timeline, position
 
 SERIES = ["user_id", "resource"]

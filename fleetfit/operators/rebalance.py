@@ -12,7 +12,7 @@ from fleetfit.operators.consolidation import accepted_moves, consolidation_plan,
 from fleetfit.operators.relief import overload_relief_plan
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.walk import walk_groups
-from fleetfit.runtime import concurrently, pin
+from fleetfit.runtime import pin, side_by_side
 
 MOVE = ["source_id", "pool_id", "vm_id", "target_id"]
 
@@ -31,7 +31,7 @@ def planned_moves(
         moves = accepted_moves(plan, judge_plans(plan, hosts, low, high))
         return pin(moves.selectExpr("'CONSOLIDATION' AS plan_kind", *MOVE))
 
-    relieving, emptying = concurrently(hosts.sparkSession, lambda f: f(), [relief, consolidation])
+    relieving, emptying = side_by_side(hosts.sparkSession, relief, consolidation)
     return relieving.unionByName(emptying)
 
 

@@ -75,16 +75,24 @@ def _nearest(value: str, offset: str, edge: str) -> Measure:
 
 def recent(value: str, count: int) -> Measure:
     """An array of the up to ``count`` non-null values before the row, nearest first."""
+    return _several_nearest(value, count, "lag", "$last")
 
-    def lags(of: str) -> str:
-        offsets = (f"lag({of}, {n}) IGNORE NULLS OVER ($window)" for n in range(1, count + 1))
-        return f"array_compact(array({', '.join(offsets)}))"
 
-    newest = f"slice(array_prepend($own, {value}), 1, {count})"
+def upcoming(value: str, count: int) -> Measure:
+    """An array of the up to ``count`` non-null values after the row, nearest first."""
+    return _several_nearest(value, count, "lead", "$first")
+
+
+def _several_nearest(value: str, count: int, offset: str, edge: str) -> Measure:
+    def neighbours(of: str) -> str:
+        values = (f"{offset}({of}, {n}) IGNORE NULLS OVER ($window)" for n in range(1, count + 1))
+        return f"array_compact(array({', '.join(values)}))"
+
+    with_own_value = f"slice(array_prepend($own, {value}), 1, {count})"
     return Measure(
-        within=lags(value),
-        summary=f"$last({newest}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
-        carry=f"slice(flatten({lags('$carry')}), 1, {count})",
+        within=neighbours(value),
+        summary=f"{edge}({with_own_value}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
+        carry=f"slice(flatten({neighbours('$carry')}), 1, {count})",
         merged=f"coalesce(slice(concat($own, $carry), 1, {count}), $own)",
     )
 

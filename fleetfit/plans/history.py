@@ -10,7 +10,7 @@ from fleetfit.functions.times import day_end, day_of
 from fleetfit.operators import usage
 from fleetfit.operators.backfill import backfill_history
 from fleetfit.operators.features import SERIES, clean_samples
-from fleetfit.runtime import concurrently, pin
+from fleetfit.runtime import pin, side_by_side
 from fleetfit.sources import history_files
 from fleetfit.sources.store import Draft
 from fleetfit.sources.workspace import Data, Workspace
@@ -74,7 +74,7 @@ def _load_day(log: DataFrame, day: date, since: date, draft: Draft) -> None:
         logged = log.where(f"logged_at >= TIMESTAMP_NTZ '{day}'")
         draft.append("usage_loads", _describe_users(logged, draft.store.table("task_runs"), day))
 
-    concurrently(log.sparkSession, lambda store: store(), [store_samples, store_runs])
+    side_by_side(log.sparkSession, store_samples, store_runs)
 
 
 def _describe_users(logged: DataFrame, runs: DataFrame, day: date) -> DataFrame:
@@ -114,7 +114,7 @@ def history_file_export(
     """Write every usage series as a text file in ``history_export``, and read the files back."""
     tables = Workspace(spark, data_dir, out_dir)
     folder = f"{tables.root}/history_export"
-    history_files.write_usage_history(clean_samples(tables.table("usage_samples")), folder, mode)
+    history_files.write_usage_history(tables.table("usage_samples"), folder, mode)
     return history_files.read_exported_lines(spark, folder).selectExpr(
         *SERIES, "line_no", "substring_index(line, ';', 1) AS time_text", "usage"
     )

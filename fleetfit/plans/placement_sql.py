@@ -43,12 +43,11 @@ FROM ({placed(REQUESTS, "request_id")})
 """
 
 VM_ATTACHMENT = f"""
-SELECT vm_id, user_id, host_id,
-       CASE WHEN host_id IN (SELECT host_id FROM ({HOSTS_AS_REPORTED}) WHERE state <> 'DEAD')
-            THEN 'ATTACHED' ELSE 'HOST_DOWN' END AS outcome,
-       CASE WHEN outcome = 'HOST_DOWN' THEN 'CREATED' WHEN {IN_USE} THEN 'ACTIVE' ELSE 'IDLE' END
-           AS state
-FROM vms WHERE vms.state = 'CREATED'
+SELECT vm_id, user_id, host_id, CASE WHEN up THEN 'ATTACHED' ELSE 'HOST_DOWN' END AS outcome,
+       CASE WHEN up AND {IN_USE} THEN 'ACTIVE' WHEN up THEN 'IDLE' ELSE 'CREATED' END AS state
+FROM vms
+LEFT JOIN (SELECT host_id, state <> 'DEAD' AS up FROM ({HOSTS_AS_REPORTED})) USING (host_id)
+WHERE vms.state = 'CREATED'
 """
 
 VM_PLACEMENT_PROJECTED = f"""

@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Limit(NamedTuple):
@@ -40,6 +41,7 @@ def build_session(
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -50,7 +52,14 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where Spark cannot adapt their number to the data.
+
+    This is the session's setting, except that a local session without one gets one per core.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,3 +100,7 @@ def concurrently(
         # Each thread is wrapped anew, to get its own copy of the caller's job group and tags.
         running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    return concurrently(spark, lambda action: action(), actions)

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.partitioning.walk import OUTPUT_BATCH_ROWS, walk_groups
 
-PIECES_PER_WRITE = 1_000
-
 
 class SharedPath:
     """A file or folder, resolved as Spark would resolve it."""
@@ -121,9 +119,6 @@ class _FileWriter:
             self._folders_made.add(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft, compression=None) as stream:
-            size = sum(
-                stream.write("".join(text for _, text in some).encode())
-                for some in batched(chain([first], pieces), PIECES_PER_WRITE)
-            )
+            size = sum(stream.write(text.encode()) for _, text in chain([first], pieces))
         files.move(draft, target)
         yield (size,)

@@ -4,16 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.functions.history_format import (
-    EXPORT_NAME,
-    FILE_NAME,
-    IMPORT_NAME,
-    LINE,
-    is_finite,
-    line_text,
-)
+from fleetfit.functions.history_format import EXPORT_NAME, FILE_NAME, IMPORT_NAME, LINE, line_text
 from fleetfit.functions.resources import RESOURCES
-from fleetfit.functions.sql import derive, named, one_of
+from fleetfit.functions.sql import derive, is_finite, named, one_of
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, position
 from fleetfit.runtime import WHOLE_FILE_BYTES, pin, shuffle_partitions
@@ -24,7 +17,6 @@ LINES_PER_BLOCK = 256
 LONGEST_NAME = 200
 
 _CONTINUED = "%/%"
-_CUT_LINES = r"posexplode(split(string(content), '\r?\n')) AS (offset, line)"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -62,14 +54,19 @@ def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_history_lines(
-    spark: SparkSession, folder: str, name_pattern: str = IMPORT_NAME, streaming: bool = False
-) -> DataFrame:
-    """One row per line of the history files under a folder, parsed.
+def read_history_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """One row per line of the history files under a folder, with its sample if it is ``valid``."""
+    small, large = _scan_lines(spark, folder, IMPORT_NAME, streaming)
+    return _parse(small.drop("line_no").unionByName(large.drop("split")))
 
-    Columns are ``file_name``, ``line``, ``valid``, the sample's four, and ``split`` and ``offset``,
-    which order the lines of a file. Small files are read whole and cut exactly at LF and CRLF.
-    Large ones go through the line reader, which spreads one file over many tasks.
+
+def _scan_lines(
+    spark: SparkSession, folder: str, name_pattern: str, streaming: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of small files, with ``line_no``, and of large ones, with their ``split``.
+
+    Small files are read whole and cut exactly at LF and CRLF. Large ones go through the line
+    reader, which spreads one file over many tasks.
     """
 
     def scan(file_format: str, schema: str, size: str) -> DataFrame:
@@ -79,14 +76,15 @@ def read_history_lines(
         files = files.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split")
         return files.where(accepted(name_pattern))
 
-    small = scan("binaryFile", _BINARY_FILE, "<=").selectExpr("file_name", "split", _CUT_LINES)
     large = scan("text", "value string", ">").selectExpr(
-        "file_name",
-        "split",
-        f"{'0L' if streaming else 'monotonically_increasing_id()'} AS offset",
-        r"regexp_replace(value, r'\r\z', '') AS line",
+        "file_name", "split", r"regexp_replace(value, r'\r\z', '') AS line"
     )
-    return _parse(small.unionByName(large))
+    return _cut_into_lines(scan("binaryFile", _BINARY_FILE, "<=")), large
+
+
+def _cut_into_lines(files: DataFrame) -> DataFrame:
+    lines = files.selectExpr("file_name", r"posexplode(split(string(content), '\r?\n'))")
+    return lines.selectExpr("file_name", "pos + 1L AS line_no", "col AS line")
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
@@ -94,7 +92,7 @@ def archived_lines(files: DataFrame) -> DataFrame:
     # An archive compresses so well that its own splits would leave most cores without work.
     partitions = shuffle_partitions(files.sparkSession)
     spread = files.where(accepted()).repartition(partitions, "file_name")
-    return _parse(spread.selectExpr("file_name", _CUT_LINES))
+    return _parse(_cut_into_lines(spread))
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -125,45 +123,42 @@ def read_usage_history(spark: SparkSession, folder: str) -> HistoryImport:
 
 
 def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of an exported folder, each with its ``line_no`` in its file, from 1."""
-    lines = read_history_lines(spark, folder, EXPORT_NAME).where("line <> ''")
+    """The non-empty lines of an exported folder, each with its ``line_no`` in its file, from 1."""
+    small, large = _scan_lines(spark, folder, EXPORT_NAME)
     split = ["file_name", "split"]
-    in_split = "row_number() OVER (PARTITION BY file_name, split ORDER BY offset)"
-    lines = pin(derive(lines, line_no=in_split))
-    earlier = "sum(n) OVER (PARTITION BY file_name ORDER BY split) - n"
-    starts = derive(lines.groupBy(*split).agg(*named(n="count(*)")), earlier=earlier).drop("n")
-    return derive(lookup(lines, starts, split), line_no="earlier + line_no").drop("earlier")
+    earlier = "sum(count) OVER (PARTITION BY file_name ORDER BY split) - count"
+    starts = derive(large.groupBy(*split).count(), earlier=earlier)
+    in_split = "row_number() OVER (PARTITION BY file_name, split ORDER BY as_read)"
+    large = derive(derive(large, as_read="monotonically_increasing_id()"), in_split=in_split)
+    large = derive(large.join(starts, split), line_no="earlier + in_split")
+    return _parse(small.union(large.select(*small.columns)).where("line <> ''"))
 
 
-def write_usage_history(samples: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write one file per cpu, ram and disk series, newest sample first by ``(ts, seq)``.
+def write_usage_history(usage: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write one file per cpu, ram and disk series: its distinct finite samples, newest first.
 
     ``overwrite`` replaces the lines of the series given. ``append`` keeps their old lines too,
     merged by time. Files of other series are left alone in both modes.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    spark = samples.sparkSession
-    order = ["ts", "is_new", "seq"]
-    lines = samples.where(one_of("resource", RESOURCES)).select(
-        *named(path=FILE_NAME, text=line_text("ts", "usage"), is_new="true"), "ts", "seq"
+    spark = usage.sparkSession
+    lines = usage.where(f"{one_of('resource', RESOURCES)} AND {is_finite('usage')}").select(
+        *named(path=FILE_NAME, is_new="true"), "ts", "seq", "usage"
     )
+    text = line_text("ts", "usage")
     if mode == "append" and SharedPath(spark, folder).exists():
         old = read_exported_lines(spark, folder).select(
-            *named(path="file_name", text=r"line || '\n'", is_new="false", seq="-line_no"), "ts"
+            *named(path="file_name", is_new="false", seq="-line_no"), "ts", "line"
         )
-        lines = lines.unionByName(lookup(old, lines.select("path").distinct(), ["path"], "semi"))
-    write_text_files(_in_blocks(pin(lines), order), folder, [f"{column} DESC" for column in order])
-
-
-def _in_blocks(lines: DataFrame, order: list[str]) -> DataFrame:
-    """A file has one writer. If one is very long, sort and join its lines in parallel first."""
-    timeline = Timeline.of(lines, ["path"], order)
-    if not timeline.cuts:
-        return lines
-    numbered = derive(timeline.scan(lines, n=position()), block=f"n DIV {LINES_PER_BLOCK}")
-    joined = "array_join(sort_array(collect_list(struct(n, text)), false).text, '')"
-    blocks = numbered.groupBy("path", "block").agg(
-        *named(text=joined, newest=f"max(struct({', '.join(order)}))")
-    )
-    return blocks.select("path", "text", "newest.*")
+        # Pinned before any file is replaced, so that a retried task cannot append twice.
+        old = pin(lookup(old, lines.select("path").distinct(), ["path"], "semi"))
+        lines = lines.unionByName(old, allowMissingColumns=True)
+        text = rf"IF(is_new, {text}, line || '\n')"
+
+    # A file has one writer, which gets its lines already sorted and joined into blocks.
+    newest_first = Timeline.of(lines, ["path"], ["ts", "is_new", "seq"]).reversed()
+    numbered = newest_first.scan(lines, distinct=True, n=position())
+    blocks = derive(numbered, block=f"n DIV {LINES_PER_BLOCK}", text=text).groupBy("path", "block")
+    joined = named(text="array_join(sort_array(collect_list(struct(n, text))).text, '')")
+    write_text_files(blocks.agg(*joined), folder, ["block"])

@@ -11,13 +11,13 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetfit.partitioning.joins import lookup
-from fleetfit.runtime import concurrently, scratch_folder
+from fleetfit.runtime import scratch_folder, side_by_side
 from fleetfit.sources.files import SharedPath
 
 VERSIONS_FOLDER = "_versions"
@@ -131,9 +131,9 @@ class Draft:
         append: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Write several tables side by side."""
-        writes = [(self.replace, *table) for table in (replace or {}).items()]
-        writes += [(self.append, *table) for table in (append or {}).items()]
-        concurrently(self.store.spark, lambda write: write[0](*write[1:]), writes)
+        writes = [partial(self.replace, *table) for table in (replace or {}).items()]
+        writes += [partial(self.append, *table) for table in (append or {}).items()]
+        side_by_side(self.store.spark, *writes)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"v{self.store.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -9,14 +9,16 @@ from fleetfit.operators.forecast import Forecasters, train_weekly, weeks_of
 from fleetfit.operators.series_models import fit_series_trees, series_forecasts
 from fleetfit.operators.sizing import (
     context_from_facts,
+    facts_for,
+    index_facts,
     place_adjusted,
     right_size_requests,
     user_facts,
 )
-from fleetfit.partitioning.joins import lookup
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
+FACT_INDEX = "user_fact_index"
 RECOMMENDATION = ["request_id", "user_id", "live_vms", *each("adjusted_$r"), "status", "host_id"]
 
 
@@ -47,6 +49,12 @@ def start_forecast_refresh(
     return publish_batches(fresh, store, "forecast_refresh", refresh, trigger)
 
 
+def index_history(usage: DataFrame, vm_events: DataFrame, store: Store) -> None:
+    """Publish the history that :func:`stream_right_size` looks up. Call again to refresh it."""
+    with store.publish() as draft:
+        draft.replace(FACT_INDEX, index_facts(user_facts(usage, vm_events)))
+
+
 def stream_right_size(
     requests: DataFrame,
     usage: DataFrame,
@@ -59,17 +67,18 @@ def stream_right_size(
     """Append to ``recommendations`` each request's adjusted size and host, once per request.
 
     The forecast is the latest usage or, with ``use_models``, that of boosted trees which are
-    fitted when the first request of a week arrives.
+    fitted when the first request of a week arrives. The history is indexed at the first start.
     """
-    facts = user_facts(usage, vm_events)
+    if not store.has(FACT_INDEX):
+        index_history(usage, vm_events, store)
     weekly, fitted_weeks = Forecasters({}) if use_models else None, set()
 
     def recommend(batch: DataFrame, draft: Draft) -> None:
         if use_models and (weeks := sorted(set(weeks_of(batch)) - fitted_weeks)):
             weekly.models.update(train_weekly(usage, weeks).models)
             fitted_weeks.update(weeks)
-        theirs = lookup(facts, batch.select("user_id").distinct(), ["user_id"], "semi")
-        sized = right_size_requests(context_from_facts(batch, theirs, weekly))
+        facts = facts_for(batch, store.table(FACT_INDEX))
+        sized = right_size_requests(context_from_facts(batch, facts, weekly))
         draft.append("recommendations", place_adjusted(sized, hosts).select(*RECOMMENDATION))
 
     first_copies = requests.dropDuplicates(["request_id"])

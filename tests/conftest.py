@@ -7,6 +7,9 @@ from fleetfit import runtime
 from tests.odd_fleet import odd_tables
 from tests.tables import write_tables
 
+# Tests run many tiny plans once each, which the JVM's optimising compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Limits so low that a few dozen rows take the paths meant for hot keys and huge pools.
 TIGHT_LIMITS = {
     runtime.SLICE_ROWS.setting: "3",
@@ -24,6 +27,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",

@@ -8,6 +8,7 @@ from statistics import median, pstdev
 import numpy as np
 import pytest
 
+from fleetfit.catalog import JOBS
 from fleetfit.functions.sql import derive
 from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
@@ -186,6 +187,15 @@ def test_linear_fits_are_least_squares_even_where_not_unique(spark, tmp_path):
     assert (ramp.train_rmse, ramp.forecast) == (0, pytest.approx(50))
 
 
+def test_constant_and_enormous_series_get_finite_forecasts(spark, tmp_path):
+    enormous = [1e307 * (n % 17) for n in range(60)]
+    rows = series([0] * 60) + series(enormous, resource="ram", first_seq=100)
+    data_dir = write_tables(tmp_path, usage_samples=rows)
+    for job in ("forecast_usage", "forecast_usage_per_series", "linear_forecaster"):
+        (_, constant), (_, large) = values(JOBS[job](spark, data_dir), "resource", "forecast")
+        assert constant == 0 and math.isfinite(large), job
+
+
 def test_history_files_train_one_model_per_long_series(tight_spark, odd_dir):
     expected = histories(odd_dir, f"SELECT DISTINCT * FROM ({HISTORY_FILE_INGEST})", "ts, usage")
     rows = forecasting.history_model_training(tight_spark, odd_dir).collect()

@@ -23,13 +23,13 @@ def check_result(name, data_dir, result):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, tight_spark, sample_dir, odd_dir):
+def runs(request, spark, tight_spark, sample_dir, odd_dir, empty_dir):
     """Starts the selected jobs ahead of their tests: on such small tables they mostly wait."""
-    setups = {"sample": (spark, sample_dir), "odd": (tight_spark, odd_dir)}
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def run(name, data):
-        session, data_dir = setups[data]
-        return data_dir, JOBS[name](session, data_dir).toArrow()
+        session = tight_spark if data == "odd" else spark
+        return folders[data], JOBS[name](session, folders[data]).toArrow()
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
@@ -44,3 +44,9 @@ def test_job_gives_the_exact_result(runs, name, data):
     data_dir, result = runs[name, data].result()
     assert result.num_rows or data == "sample"
     check_result(name, data_dir, result)
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(runs, name, data):
+    assert runs[name, data].result()[1].num_rows == 0

@@ -39,6 +39,7 @@ def test_sliced_windows_equal_plain_ones(tight_spark, backwards, copies_of_one_r
         before=timeline.previous("value"),
         after=timeline.following("value"),
         last_three=timeline.recent("value", 3),
+        next_two=timeline.upcoming("value", 2),
     )
 
     expected = []
@@ -46,9 +47,10 @@ def test_sliced_windows_equal_plain_ones(tight_spark, backwards, copies_of_one_r
         own = sorted((other for other in rows if other[0] == row[0]), reverse=backwards)
         earlier, later = own[: own.index(row)], own[own.index(row) + 1 :]
         seen = [value for _, _, value in reversed(earlier) if value is not None]
-        ahead = next((value for _, _, value in later if value is not None), None)
+        ahead = [value for _, _, value in later if value is not None]
         total = row[1] + sum(n for _, n, _ in earlier)
-        expected.append((*row, total, seen[0] if seen else None, ahead, seen[:3]))
+        nearest = next(iter(seen), None), next(iter(ahead), None)
+        expected.append((*row, total, *nearest, seen[:3], ahead[:2]))
     assert values(scanned) == sorted(expected)
 
 
