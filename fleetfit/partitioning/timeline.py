@@ -28,9 +28,9 @@ SAMPLES_PER_SLICE = 32
 class Measure(NamedTuple):
     """A window function, as the four SQL templates that let it run slice by slice.
 
-    ``within`` is its value inside a slice, ``summary`` aggregates a slice to one value, ``carry``
-    combines the summaries of the other slices, and ``merged`` corrects ``$own`` by ``$carry``.
-    ``$first`` and ``$last`` pick a value by ``$order``, in the direction of the scan.
+    ``within`` is its value inside a slice, known to the others as ``$own``. ``summary`` takes what
+    a slice passes on from its ``$first`` or ``$last`` row by ``$order``. ``carry`` combines the
+    summaries of the other slices, and ``merged`` corrects ``$own`` by that ``$carry``.
     """
 
     within: str
@@ -43,7 +43,7 @@ def running_total(value: str) -> Measure:
     """The sum of a non-null ``value`` up to and including the row."""
     return Measure(
         within=f"sum({value}) OVER ($window ROWS UNBOUNDED PRECEDING)",
-        summary=f"sum({value})",
+        summary="$last($own, $order)",
         carry="sum($carry) OVER ($window ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         merged="$own + coalesce($carry, 0)",
     )
@@ -67,33 +67,35 @@ def following(value: str) -> Measure:
 def _nearest(value: str, offset: str, edge: str) -> Measure:
     return Measure(
         within=f"{offset}({value}) IGNORE NULLS OVER ($window)",
-        summary=f"{edge}({value}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
+        summary=f"{edge}(coalesce({value}, $own), $order)",
         carry=f"{offset}($carry) IGNORE NULLS OVER ($window)",
         merged="coalesce($own, $carry)",
     )
 
 
 def recent(value: str, count: int) -> Measure:
-    """An array of the up to ``count`` non-null values before the row, nearest first."""
+    """The ``count`` non-null values before the row, nearest first, padded with nulls."""
     return _several_nearest(value, count, "lag", "$last")
 
 
 def upcoming(value: str, count: int) -> Measure:
-    """An array of the up to ``count`` non-null values after the row, nearest first."""
+    """The ``count`` non-null values after the row, nearest first, padded with nulls."""
     return _several_nearest(value, count, "lead", "$first")
 
 
 def _several_nearest(value: str, count: int, offset: str, edge: str) -> Measure:
     def neighbours(of: str) -> str:
         values = (f"{offset}({of}, {n}) IGNORE NULLS OVER ($window)" for n in range(1, count + 1))
-        return f"array_compact(array({', '.join(values)}))"
+        return f"array({', '.join(values)})"
 
-    with_own_value = f"slice(array_prepend($own, {value}), 1, {count})"
+    at_edge = f"array_compact({edge}(array_prepend($own, {value}), $order))"
+    completed = f"concat(array_compact($own), $carry, array_repeat(NULL, {count}))"
+    is_final = f"$carry IS NULL OR $own[{count - 1}] IS NOT NULL"
     return Measure(
         within=neighbours(value),
-        summary=f"{edge}({with_own_value}, $order) FILTER (WHERE ({value}) IS NOT NULL)",
-        carry=f"slice(flatten({neighbours('$carry')}), 1, {count})",
-        merged=f"coalesce(slice(concat($own, $carry), 1, {count}), $own)",
+        summary=f"nullif({at_edge}, array())",
+        carry=f"slice(flatten(array_compact({neighbours('$carry')})), 1, {count})",
+        merged=f"IF({is_final}, $own, slice({completed}, 1, {count}))",
     )
 
 
@@ -180,15 +182,22 @@ class Timeline:
             further = F.expr(f"_slice + {1 << bit}")
             reached = F.col("_is_hot") & (F.get(self.cuts.points, further - 1) <= row)
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        # Optimiser rules trace a join key back through its projections, which here would triple in
+        # size with every step. They stop at a generator.
+        rows = derive(rows, _slice="explode_outer(array(_slice))")
         # The explicit shuffle keeps Spark from reusing an earlier partitioning by key alone.
         return rows.drop("_is_hot").repartition(*self.keys, "_slice")
 
     def _carries(self, hot_slices: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a hot key inherits: at most two rows per cut."""
+        slices = [*self.keys, "_slice"]
+        inside = _window(slices, self.order, self.backwards)
         across = _window(self.keys, ["_slice"], self.backwards)
+        neighbours = f"lag(_slice) OVER ({inside}) + lead(_slice) OVER ({inside})"
+        edges = derive(hot_slices, _is_edge=f"({neighbours}) IS NULL").where("_is_edge")
         summaries = {f"_carry_{name}": self._fill(m.summary, name) for name, m in measures.items()}
         carries = {f"_carry_{n}": self._fill(m.carry, n, across) for n, m in measures.items()}
-        return derive(hot_slices.groupBy(*self.keys, "_slice").agg(*named(**summaries)), **carries)
+        return derive(edges.groupBy(*slices).agg(*named(**summaries)), **carries)
 
     def _fill(self, template: str, name: str, window: str = "") -> str:
         first, last = ("max_by", "min_by") if self.backwards else ("min_by", "max_by")

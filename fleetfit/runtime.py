@@ -26,7 +26,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-SLICE_ROWS = Limit("spark.fleetfit.sliceRows", 500_000)
+SLICE_ROWS = Limit("spark.fleetfit.sliceRows", 200_000)
 JOIN_MACHINES = Limit("spark.fleetfit.joinMachines", 1_024)
 SHARD_MACHINES = Limit("spark.fleetfit.shardMachines", 100_000)
 LANE_PAIRS = Limit("spark.fleetfit.lanePairs", 2_000_000)

@@ -117,7 +117,8 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def read_usage_history(spark: SparkSession, folder: str) -> HistoryImport:
     """Read all users' history files in one scan, setting bad lines and stray files aside."""
-    lines = pin(read_history_lines(spark, folder))
+    # Many small files make many tiny partitions, which would become as many tiny output files.
+    lines = pin(read_history_lines(spark, folder).hint("rebalance", "file_name"))
     strays = folder_listing(spark, folder).where(f"NOT {accepted()}")
     return HistoryImport(valid_samples(lines), bad_lines(lines), strays)
 

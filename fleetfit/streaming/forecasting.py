@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfit.functions.resources import each
-from fleetfit.operators.features import MAX_SAMPLES, SERIES, readings, series_windows
+from fleetfit.operators.features import LAGS, MAX_SAMPLES, SERIES, readings, series_windows
 from fleetfit.operators.forecast import Forecasters, train_weekly, weeks_of
 from fleetfit.operators.series_models import fit_series_trees, series_forecasts
 from fleetfit.operators.sizing import (
@@ -18,7 +18,6 @@ from fleetfit.operators.sizing import (
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
-FACT_INDEX = "user_fact_index"
 RECOMMENDATION = ["request_id", "user_id", "live_vms", *each("adjusted_$r"), "status", "host_id"]
 
 
@@ -49,10 +48,17 @@ def start_forecast_refresh(
     return publish_batches(fresh, store, "forecast_refresh", refresh, trigger)
 
 
-def index_history(usage: DataFrame, vm_events: DataFrame, store: Store) -> None:
+def _index_name(use_models: bool) -> str:
+    return "history_index_for_models" if use_models else "history_index"
+
+
+def index_history(
+    usage: DataFrame, vm_events: DataFrame, store: Store, use_models: bool = False
+) -> None:
     """Publish the history that :func:`stream_right_size` looks up. Call again to refresh it."""
+    indexed = index_facts(user_facts(usage, vm_events), depth=LAGS if use_models else 1)
     with store.publish() as draft:
-        draft.replace(FACT_INDEX, index_facts(user_facts(usage, vm_events)))
+        draft.replace(_index_name(use_models), indexed)
 
 
 def stream_right_size(
@@ -69,15 +75,15 @@ def stream_right_size(
     The forecast is the latest usage or, with ``use_models``, that of boosted trees which are
     fitted when the first request of a week arrives. The history is indexed at the first start.
     """
-    if not store.has(FACT_INDEX):
-        index_history(usage, vm_events, store)
+    if not store.has(_index_name(use_models)):
+        index_history(usage, vm_events, store, use_models)
     weekly, fitted_weeks = Forecasters({}) if use_models else None, set()
 
     def recommend(batch: DataFrame, draft: Draft) -> None:
         if use_models and (weeks := sorted(set(weeks_of(batch)) - fitted_weeks)):
             weekly.models.update(train_weekly(usage, weeks).models)
             fitted_weeks.update(weeks)
-        facts = facts_for(batch, store.table(FACT_INDEX))
+        facts = facts_for(batch, store.table(_index_name(use_models)))
         sized = right_size_requests(context_from_facts(batch, facts, weekly))
         draft.append("recommendations", place_adjusted(sized, hosts).select(*RECOMMENDATION))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,11 +47,10 @@ def test_sliced_windows_equal_plain_ones(tight_spark, backwards, copies_of_one_r
     for row in rows:
         own = sorted((other for other in rows if other[0] == row[0]), reverse=backwards)
         earlier, later = own[: own.index(row)], own[own.index(row) + 1 :]
-        seen = [value for _, _, value in reversed(earlier) if value is not None]
-        ahead = [value for _, _, value in later if value is not None]
+        seen = [value for _, _, value in reversed(earlier) if value is not None] + [None] * 3
+        ahead = [value for _, _, value in later if value is not None] + [None] * 2
         total = row[1] + sum(n for _, n, _ in earlier)
-        nearest = next(iter(seen), None), next(iter(ahead), None)
-        expected.append((*row, total, *nearest, seen[:3], ahead[:2]))
+        expected.append((*row, total, seen[0], ahead[0], seen[:3], ahead[:2]))
     assert values(scanned) == sorted(expected)
 
 
@@ -65,6 +65,18 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 20_000
 
 
+def test_a_key_with_thousands_of_cuts_is_planned_quickly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.fleetfit.sliceRows", "3")
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    rows = session.range(60_000).selectExpr("id % 2 AS key", "id")
+    line = Timeline.of(rows, ["key"], ["id"])
+    assert line.cuts.count > 10_000
+    started = time.monotonic()
+    assert line.scan(rows, n=timeline.position()).where("n = id DIV 2 + 1").count() == 60_000
+    assert time.monotonic() - started < 120
+
+
 def test_keys_below_the_slice_size_are_not_cut(tight_spark):
     rows = tight_spark.range(20_000).selectExpr("id % 500 AS key", "id")
     assert Timeline.of(rows, ["key"], ["id"]).cuts is None

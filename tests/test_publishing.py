@@ -1,5 +1,6 @@
 """What the jobs publish, and that running them again changes nothing."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -18,14 +19,16 @@ from fleetfit.plans import (
     rebalancing,
 )
 from fleetfit.plans.history_sql import USAGE_HISTORY_BUILD, USAGE_HISTORY_INCREMENTAL
-from fleetfit.schemas import SchemaError
+from fleetfit.schemas import Inventory, SchemaError
 from fleetfit.sources.store import Store
-from tests.compare import assert_same_table, duck
+from tests import brute_force
+from tests.compare import JOB_SQL, assert_same_table, duck, tuples
 from tests.tables import (
     at,
     event,
     host,
     order,
+    read_rows,
     report,
     request,
     series,
@@ -216,6 +219,20 @@ def test_the_cycle_resumes_without_redoing_finished_stages(
     ]
 
 
+def test_the_cycle_reports_what_each_stage_gives_on_the_reconciled_tables(spark, odd_dir, tmp_path):
+    run_report = cycle.capacity_cycle_run(spark, odd_dir, str(tmp_path / "run"))
+    reconciled = Store(spark, tmp_path / "run" / "restart_reconciliation")
+    tables = {name: reconciled.table(name).toArrow().to_pylist() for name in Inventory._fields}
+    requests = read_rows(odd_dir, "vm_requests")
+    data_dir = write_tables(tmp_path / "reconciled", vm_requests=requests, **tables)
+    verdicts = brute_force.consolidation_verdict(tables["hosts"], tables["vms"])
+    expected = Counter(("consolidation_verdict", row[1], row[3]) for row in verdicts)
+    for stage in ("vm_placement", "task_dispatch", "overload_relief_plan"):
+        rows = duck(data_dir, JOB_SQL[stage]).select(["pool_id", cycle.STAGE_RESULTS[stage][1]])
+        expected.update((stage, *row) for row in tuples(rows))
+    assert values(run_report) == sorted((*key, count) for key, count in expected.items())
+
+
 def test_the_cycle_writes_nothing_if_a_schema_is_wrong(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **FLEET)
     vms = Path(data_dir, "vms.parquet")
