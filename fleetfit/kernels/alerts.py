@@ -59,7 +59,9 @@ def answer_alerts(
     pool = Pool(hosts, "projected", low, high)
     bookings = Bookings(pool)
     for row in claims:
-        bookings.book(Claim(*row[:3]), pool.hosts[row[3]], row[4:])
+        # A claim lapses if one of its hosts has left the pool since the last run.
+        if row[1] in pool.hosts and row[3] in pool.hosts:
+            bookings.book(Claim(*row[:3]), pool.hosts[row[3]], row[4:])
     for row in events:
         claim, (ts, seq, kind) = Claim(*row[:3]), row[3:6]
         host, size = bookings.locate(claim)

@@ -103,7 +103,7 @@ def reconcile(reports: DataFrame, inventory: Inventory) -> Impact:
     vms = pin(mark_dead(vms, hosts.where(f"NOT {ALIVE}"), "host_id"))
     dead = vms.where(f"NOT {ALIVE}").select("vm_id", "user_id", "host_id", "newly_dead")
     tasks = drop_tasks_on(inventory.tasks, dead)
-    vms = vm_load(vms, tasks).select(*inventory.vms.columns)
+    vms = pin(vm_load(vms, tasks).select(*inventory.vms.columns))
     after = Inventory(host_load(hosts, vms).select(*hosts.columns), vms, tasks)
     deleted = tasks_on(inventory.tasks, dead).groupBy("vm_id").agg(*named(deleted_tasks="count(*)"))
     return Impact(after, dead.join(deleted, "vm_id", "left").fillna(0, ["deleted_tasks"]))
@@ -148,6 +148,6 @@ def blast_radius(inventory: Inventory) -> DataFrame:
         .join(wiped_out, "host_id", "left")
         .fillna(0, ["n_vms", "n_users", "n_tasks", "users_wiped_out"])
     )
-    radius = derive(radius, fewer_tasks="-n_tasks")
+    radius = pin(derive(radius, fewer_tasks="-n_tasks"))
     ranking = Timeline.of(radius, ["pool_id"], ["fewer_tasks", "host_id"])
     return ranking.scan(radius, pool_rank=position()).drop("fewer_tasks")

@@ -125,12 +125,7 @@ def active_host_hours(host_events: DataFrame, hosts: DataFrame) -> DataFrame:
         )
     )
 
-    first, last = day_of("min(ts)"), day_of("max(ts)")
-    calendar = steps.selectExpr(f"struct({first} AS start, datediff({last}, {first}) AS span)")
-    grid = hosts.select("pool_id").distinct().withColumn("calendar", calendar.scalar())
-    grid = derive(grid, later="explode(sequence(0, calendar.span))")
-    grid = grid.selectExpr("pool_id", "date_add(calendar.start, later) AS day")
-    days = grid.join(days, pool_day, "left").fillna(0)
+    days = _pool_days(host_events, hosts).join(days, pool_day, "left").fillna(0)
     days = derive(days, before="sum(net) OVER (PARTITION BY pool_id ORDER BY day) - net")
     return days.selectExpr(
         *pool_day,
@@ -140,6 +135,18 @@ def active_host_hours(host_events: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def _pool_days(host_events: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each pool with every day from the first to the last on which any known host has an event."""
+    spans = reservations(host_events).groupBy("host_id")
+    spans = spans.agg(*named(since=day_of("min(ts)"), until=day_of("max(ts)")))
+    calendar = spans.join(hosts.select("host_id"), "host_id").selectExpr(
+        "struct(min(since) AS start, datediff(max(until), min(since)) AS span)"
+    )
+    pools = hosts.select("pool_id").distinct().withColumn("calendar", calendar.scalar())
+    days = derive(pools, later="explode(sequence(0, calendar.span))")
+    return days.selectExpr("pool_id", "date_add(calendar.start, later) AS day")
+
+
 def _busy_flips(steps: DataFrame, by_host: Timeline) -> DataFrame:
     """The instants at which a host wakes (``flip`` 1) or goes to rest (-1)."""
     instants = by_host.gather(steps).distinct().groupBy("host_id", "pool_id", "ts")

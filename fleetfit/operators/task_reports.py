@@ -27,10 +27,10 @@ def fleet_demand_peaks(task_events: DataFrame) -> DataFrame:
     The fleet's running total is taken within each hour, relative to its start. Only one row per
     hour and resource then goes through the running total over the whole calendar.
     """
-    hour = {"hour_start": hour_start("ts")}
-    timeline = Timeline.of(derive(task_events, **hour), ["hour_start"], ["ts"])
-    steps = timeline.gather(derive(demand_steps(task_runs(task_events)), **hour))
-    instants = steps.groupBy("hour_start", "ts").agg(*named(**per_resource("$r", "sum($r)")))
+    steps = demand_steps(task_runs(task_events))
+    instants = steps.groupBy("ts").agg(*named(**per_resource("$r", "sum($r)")))
+    instants = derive(pin(instants), hour_start=hour_start("ts"))
+    timeline = Timeline.of(instants, ["hour_start"], ["ts"])
     rises = timeline.scan(instants, **{f"rise_{r}": running_total(r) for r in RESOURCES})
     hours = (
         rises.selectExpr("hour_start", "ts", resource_rows(step="$r", rise="rise_$r"))
@@ -78,7 +78,7 @@ def lost_work(vm_events: DataFrame, task_events: DataFrame) -> DataFrame:
     listed = pin(listed.where("task_id IS NOT NULL").groupBy(*task).agg(*named(lost_at="min(ts)")))
 
     # Only the events of listed tasks, a small part of the log, need pairing.
-    runs = task_runs(lookup(task_events, listed, task, "semi"))
+    runs = task_runs(pin(lookup(task_events, listed, task, "semi")))
     earlier = lookup(runs, listed, task, "inner").where("submitted_at <= lost_at")
     matches = earlier.groupBy(*task).agg(*named(run="max(struct(submitted_at, seq, outcome, cpu))"))
     wasted = f"run.cpu * {seconds('run.submitted_at', 'lost_at')}"

@@ -116,7 +116,9 @@ def history_model_training(
     samples = derive(valid_samples(lines), seq="usage")
     models = series_models.fit_series_trees(features.series_windows(samples))
     with tables.publish() as draft:
-        errors = draft.replace("history_models", models.drop("window")).selectExpr(
+        saved = draft.replace("history_models", models)
+        series_models.check_reloaded(saved)
+        errors = saved.selectExpr(
             *SERIES,
             "n_samples",
             "n_frames > 0 AS trained",

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfit.functions.history_format import EXPORT_NAME, FILE_NAME, IMPORT_NAME, LINE, line_text
 from fleetfit.functions.resources import RESOURCES
@@ -89,10 +90,10 @@ def _cut_into_lines(files: DataFrame) -> DataFrame:
 
 def archived_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of history files that are kept as rows of ``file_name`` and ``content``."""
-    # An archive compresses so well that its own splits would leave most cores without work.
-    partitions = shuffle_partitions(files.sparkSession)
-    spread = files.where(accepted()).repartition(partitions, "file_name")
-    return _parse(_cut_into_lines(spread))
+    lines = _cut_into_lines(files.where(accepted()))
+    # Parsing is the costly part, so even the lines of one file are shared out for it.
+    block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+    return _parse(lines.repartition(shuffle_partitions(files.sparkSession), "file_name", block))
 
 
 def _parse(lines: DataFrame) -> DataFrame:

@@ -5,14 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetfit.functions.resources import (
-    ALIVE,
-    HIGH_LOAD,
-    LOW_LOAD,
-    USABLE,
-    each,
-    per_resource,
-)
+from fleetfit.functions.resources import ALIVE, HIGH_LOAD, LOW_LOAD, USABLE, each, per_resource
 from fleetfit.functions.sql import derive, type_of
 from fleetfit.kernels.alerts import answer_alerts
 from fleetfit.operators.host_log import closing_loads, load_alerts, reservations

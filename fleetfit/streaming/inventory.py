@@ -46,8 +46,8 @@ def start_table_merge(
     changes: DataFrame, store: Store, entity: str, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep an entity's table current from changes that arrive in ``change_seq`` order."""
-    merge = partial(merge_changes, entity=entity)
-    return publish_batches(changes, store, f"{entity}_merge", merge, trigger)
+    own, merge = changes.where(f"entity = '{entity}'"), partial(merge_changes, entity=entity)
+    return publish_batches(own, store, f"{entity}_merge", merge, trigger)
 
 
 def start_failure_notices(

@@ -168,6 +168,9 @@ def test_a_series_own_trees_generalise_and_score_the_same_once_saved(spark):
     (_, _, on_training), (_, _, held_out) = values(forecast.forecast_error(scored, ["held_out"]))
     assert on_training == pytest.approx(saved.first().train_rmse)
     assert held_out < 0.3
+    series_models.check_reloaded(saved)
+    with pytest.raises(RuntimeError, match="no longer predict"):
+        series_models.check_reloaded(derive(saved, trees="slice(trees, 2, 9)"))
 
 
 def test_linear_fits_are_least_squares_even_where_not_unique(spark, tmp_path):
