@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetfit.functions.resources import FREE, per_resource
 from fleetfit.functions.sql import derive, named, one_of
 from fleetfit.partitioning.joins import lookup
-from fleetfit.partitioning.timeline import Timeline, number_rows, previous
+from fleetfit.partitioning.timeline import Timeline, position, previous
 from fleetfit.runtime import pin
 from fleetfit.schemas import ENTITIES, Inventory
 
@@ -71,9 +71,9 @@ def apply_changes(table: DataFrame, changes: DataFrame, entity: str, last_seq: i
     applied = pin(log.where("(op = 'INSERT') <> coalesce(_present, _stored_place IS NOT NULL)"))
 
     if entity == "task":
-        inserts = number_rows(applied.where("op = 'INSERT'"), ["change_seq"], "seq", last_seq)
-        applied = applied.where("op <> 'INSERT'").unionByName(inserts, allowMissingColumns=True)
-        kept_place = {"seq": "coalesce(max(seq), max(_stored_place))"}
+        applied = Timeline.of(applied, ["op"], ["change_seq"]).scan(applied, _nth=position())
+        new_place = f"{last_seq}L + max(_nth) FILTER (WHERE op = 'INSERT')"
+        kept_place = {"seq": f"coalesce({new_place}, max(_stored_place))"}
     else:
         applied = derive(
             applied,
@@ -117,9 +117,9 @@ def judge_inserts(inventory: Inventory, changes: DataFrame, last_seq: int = 0) -
     judged = derive(judged, **per_resource("free_$r", "IF(state IS NULL, NULL, $r)"))
     judged = pin(judged.drop("_complete", "_first"))
 
-    new_task = "entity = 'task' AND outcome = 'INSERTED'"
-    queued = number_rows(judged.where(new_task), ["change_seq"], "seq", last_seq)
-    return judged.where(f"NOT ({new_task})").unionByName(queued, allowMissingColumns=True)
+    by_outcome = Timeline.of(judged, ["entity", "outcome"], ["change_seq"])
+    place = f"IF(entity = 'task' AND outcome = 'INSERTED', {last_seq}L + _nth, NULL)"
+    return derive(by_outcome.scan(judged, _nth=position()), seq=place).drop("_nth")
 
 
 def inserted_rows(judged: DataFrame) -> Inventory:

@@ -30,7 +30,7 @@ from fleetfit.operators.best_fit import (
     machine_rows,
 )
 from fleetfit.partitioning.joins import join_in_lanes
-from fleetfit.partitioning.timeline import number_rows
+from fleetfit.partitioning.timeline import Timeline, position
 from fleetfit.partitioning.walk import walk_groups
 
 HAS_ROOM = all_of("free_$r >= $r")
@@ -118,8 +118,9 @@ def pool_headroom(requests: DataFrame, hosts: DataFrame, high: float = HIGH_LOAD
 def create_vms(placements: DataFrame, last_vm_id: int) -> DataFrame:
     """One CREATED, wholly free VM per PLACED request, numbered on from ``last_vm_id``."""
     placed = placements.where("status = 'PLACED'")
-    return number_rows(placed, ["request_id"], "vm_id", after=last_vm_id).selectExpr(
-        "vm_id",
+    numbered = Timeline.of(placed, ["status"], ["request_id"]).scan(placed, nth=position())
+    return numbered.selectExpr(
+        f"nth + {last_vm_id}L AS vm_id",
         "pool_id",
         "'CREATED' AS state",
         *RESOURCES,

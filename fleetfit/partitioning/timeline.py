@@ -207,13 +207,6 @@ class Timeline:
         )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows in one sequence that continues from ``after``, without a global sort."""
-    rows = derive(rows, _sequence="0")
-    numbered = Timeline.of(rows, ["_sequence"], order).scan(rows, _position=position())
-    return derive(numbered, **{name: f"_position + {after}L"}).drop("_sequence", "_position")
-
-
 def _window(keys: Sequence[str], order: Sequence[str], backwards: bool = False) -> str:
     terms = (f"{column} DESC" if backwards else column for column in order)
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(terms)}"

@@ -94,12 +94,12 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     """
     destination = SharedPath(pieces.sparkSession, folder)
     destination.make_folder()
-    writer = _FileWriter(destination.arrow_uri())
+    writer = FileWriter(destination.arrow_uri())
     written = walk_groups(pieces, ["path"], ["path", "text"], writer.write, "size bigint", order)
     written.write.format("noop").mode("append").save()
 
 
-class _FileWriter:
+class FileWriter:
     """Writes files under one folder, over a connection that each task opens once."""
 
     def __init__(self, uri: str):

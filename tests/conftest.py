@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,19 @@ def tight_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Starts the work of a module's parametrised tests early: on small tables it mostly waits."""
+    threads = ThreadPoolExecutor(6)
+
+    def start(work, fixture_name):
+        tests = (test for test in request.session.items if fixture_name in test.fixturenames)
+        return {test.name: threads.submit(work, **test.callspec.params) for test in tests}
+
+    yield start
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,7 +1,6 @@
 """Every job with an exact result, against its SQL statement or a brute-force version."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,30 +22,26 @@ def check_result(name, data_dir, result):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, tight_spark, sample_dir, odd_dir, empty_dir):
-    """Starts the selected jobs ahead of their tests: on such small tables they mostly wait."""
+def job_runs(run_ahead, spark, tight_spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def run(name, data):
         session = tight_spark if data == "odd" else spark
         return folders[data], JOBS[name](session, folders[data]).toArrow()
 
-    tests = request.session.items
-    selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
-    threads = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): threads.submit(run, **case) for case in selected}
-    threads.shutdown(cancel_futures=True)
+    return run_ahead(run, "job_runs")
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_gives_the_exact_result(runs, name, data):
-    data_dir, result = runs[name, data].result()
+def test_job_gives_the_exact_result(request, job_runs, name, data):
+    data_dir, result = job_runs[request.node.name].result()
     assert result.num_rows or data == "sample"
     check_result(name, data_dir, result)
 
 
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(runs, name, data):
-    assert runs[name, data].result()[1].num_rows == 0
+def test_job_copes_with_empty_tables(request, job_runs, name, data):
+    _, result = job_runs[request.node.name].result()
+    assert result.num_rows == 0

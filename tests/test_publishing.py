@@ -156,11 +156,22 @@ def fleet_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("fleet"), **FLEET)
 
 
+@pytest.fixture(scope="module")
+def double_runs(run_ahead, spark, fleet_dir, tmp_path_factory):
+    stores = tmp_path_factory.mktemp("stores")
+
+    def run_twice(job):
+        out_dir = str(stores / job.__name__)
+        job(spark, fleet_dir, out_dir)
+        job(spark, fleet_dir, out_dir)
+        return Store(spark, out_dir)
+
+    return run_ahead(run_twice, "double_runs")
+
+
 @pytest.mark.parametrize("job", PUBLISHED, ids=lambda job: job.__name__)
-def test_two_runs_publish_what_one_should(spark, fleet_dir, tmp_path, job):
-    job(spark, fleet_dir, str(tmp_path))
-    job(spark, fleet_dir, str(tmp_path))
-    store = Store(spark, tmp_path)
+def test_two_runs_publish_what_one_should(request, double_runs, job):
+    store = double_runs[request.node.name].result()
     for (source, *columns), expected in PUBLISHED[job].items():
         table, _, condition = source.partition(" WHERE ")
         assert values(store.table(table).where(condition or "true"), *columns) == expected, source

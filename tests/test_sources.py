@@ -9,6 +9,7 @@ from fleetfit import runtime
 from fleetfit.functions.sql import derive
 from fleetfit.schemas import Inventory, SchemaError
 from fleetfit.sources import history_files
+from fleetfit.sources.files import FileWriter
 from fleetfit.sources.inventory import read_inventory, write_inventory
 from fleetfit.sources.store import Store
 from tests.odd_fleet import BAD_LINES, VALID_LINES
@@ -125,6 +126,17 @@ def test_overwrite_replaces_a_series_and_append_keeps_its_lines(spark, tmp_path)
     }
 
 
+def test_a_writer_that_dies_midway_leaves_the_old_file(spark, tmp_path):
+    def pieces():
+        yield "cpu_1_history.txt", "half a li"
+        raise ConnectionError("executor lost")
+
+    (tmp_path / "cpu_1_history.txt").write_text("old\n")
+    with pytest.raises(ConnectionError):
+        list(FileWriter(tmp_path.as_uri()).write(pieces()))
+    assert values(history_files.folder_listing(spark, str(tmp_path))) == [("cpu_1_history.txt", 4)]
+
+
 def test_archived_names_cannot_leave_their_folder(spark, tmp_path):
     files = frame(spark, "history_files", [{"file_name": "../escaped", "content": "x"}])
     history_files.unpack_archive(files, str(tmp_path / "inside"))
