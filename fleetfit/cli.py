@@ -49,8 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ValueError as error:
         print(f"fleetfit: {error}", file=sys.stderr)
         return 1
-    with Store(spark, out_dir).publish() as draft:
+    store = Store(spark, out_dir)
+    with store.publish() as draft:
         result = draft.replace(f"{name}_result", result)
     if show:
         result.show(show, truncate=False)
+    print(f"Tables in {out_dir}: {', '.join(store.names())}")
     return 0

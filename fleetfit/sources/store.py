@@ -39,6 +39,9 @@ class Store:
     def root(self) -> str:
         return scratch_folder(self.spark)
 
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, name: str) -> bool:
         return name in self._tables
 
@@ -116,6 +119,10 @@ class Draft:
             self.append(name, earlier.join(rows, list(keys), "left_anti"))
         return rows
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many small folders."""
+        self.replace(name, self.store.table(name).hint("rebalance"))
+
     def replace_from(self, name: str, rows: DataFrame, part: str, first: str) -> None:
         """Replace the partitions from ``first`` on; ``part`` is SQL for a row's partition name."""
         batch = self._write(name, rows.selectExpr("*", f"{part} AS part"), partition_by=["part"])

@@ -29,6 +29,18 @@ def test_a_failed_publication_leaves_the_previous_version(spark, tmp_path):
         assert not reader.has("more") and not reader.marks
 
 
+def test_appends_upserts_and_compaction_keep_the_right_rows(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.publish() as draft:
+        draft.append("rows", derive(spark.range(2), text="'first'"))
+        draft.append("rows", derive(spark.range(2, 3), text="'second'"))
+        draft.upsert("rows", derive(spark.range(1, 2), text="'changed'"), ["id"])
+    with store.publish() as draft:
+        draft.compact("rows")
+    assert store.names() == ["rows"] and len(store.table("rows").inputFiles()) == 1
+    assert values(store.table("rows")) == [(0, "first"), (1, "changed"), (2, "second")]
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.publish() as draft:
