@@ -38,6 +38,7 @@ def usage_history_incremental(
     tables = Workspace(spark, data_dir, out_dir)
     log = tables.table("task_events")
     calendar = log.groupBy(*named(day=day_of("logged_at"))).agg(*named(since=day_of("min(ts)")))
+    # One row per calendar day, however large the log.
     for day, since in sorted(calendar.collect()):
         if str(day) not in tables.marks.get(LOADED_DAYS, []) and day <= (until or day):
             with tables.publish() as draft:
