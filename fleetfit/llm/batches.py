@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -54,17 +54,25 @@ def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of texts or lists whose lengths add up to at most ``limit``; longer ones stand alone."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    offsets = offsets_of(measure(values).fill_null(0).to_numpy() + 1)
+def runs(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to at most ``limit``; a larger item stands alone."""
     start = 0
-    while start < len(values):
+    while start < len(offsets) - 1:
         stop = max(start + 1, int(offsets.searchsorted(offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Runs of texts or lists that are small enough to work on at once."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return runs(offsets_of(measure(values).fill_null(0).to_numpy()), SLICE_BYTES)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
 def sliced_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` a few megabytes of its argument at a time."""
 
@@ -74,3 +82,20 @@ def sliced_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
                 yield compute(values[part])
 
     return F.arrow_udf(over_slices, returns)
+
+
+def once_per_worker[Tool](
+    spark: SparkSession, build: Callable[..., Tool], *arguments: object
+) -> Callable[[], Tool]:
+    """Let tasks share ``build(*arguments)``, and what it has cached, within a Python worker.
+
+    A worker keeps a broadcast value between tasks, so the tool is kept inside that value.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def tool() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(*shared.value["arguments"])
+        return shared.value["tool"]
+
+    return tool

@@ -1,34 +1,52 @@
 """Each corpus operator applied to the whole of a data folder's tables, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetfit.llm.domains import DomainModel, train_domain_model
 from fleetfit.llm.exact_duplicates import exact_duplicates
+from fleetfit.llm.fragments import tokenizer_path
+from fleetfit.llm.language_id import identify_languages, learn_languages
+from fleetfit.llm.license_templates import GRANTS, NOTICES
+from fleetfit.llm.licenses import scan_licenses
+from fleetfit.llm.mixing import fit_mixture
 from fleetfit.llm.near_duplicates import near_duplicates
 from fleetfit.llm.repeated_passages import remove_repeated_passages
+from fleetfit.llm.sentencepiece_codec import encode_documents
 from fleetfit.llm.sharding import assign_shards, stored_size
+from fleetfit.llm.token_files import read_token_files, write_token_files
+from fleetfit.llm.vector_search import PivotIndex, quantize
+from fleetfit.runtime import scratch_folder
 from fleetfit.sources.workspace import table_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 PASSAGE_BYTES = 50
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 SHARDS = 24
+DOMAIN_WEIGHTS = {"clean": 0.95, "low_quality": 0.04, "toxic": 0.01}
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+FOLDS = 5
 
 
-def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
-    groups = near_duplicates(_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicates(corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     fingerprint = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
     return groups.selectExpr("doc_id", fingerprint, "component_id", "component_size")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of every document repeats an earlier one, and a digest of what is left."""
-    return remove_repeated_passages(_table(spark, data_dir), PASSAGE_BYTES).selectExpr(
+    return remove_repeated_passages(corpus_table(spark, data_dir), PASSAGE_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -37,14 +55,45 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that every document mentions, and where it grants one in so many words."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    def quotes_a_grant(match: Column) -> Column:
+        return (match["template"] < len(GRANTS)) & (F.size(match["verbatim"]) > 0)
+
+    matches = F.col("matches")
+    grants = F.filter(matches, quotes_a_grant)
+    places = F.flatten(grants["verbatim"])
+    return scan_licenses(corpus_table(spark, data_dir), GRANTS + NOTICES).select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(grants).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["containment"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every fiftieth embedding the five others with the highest inner product."""
+    vector = quantize("embedding", VECTOR_SCALE).alias("vector")
+    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return PivotIndex(vectors).top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays of those equal to it but for white space."""
-    return exact_duplicates(_table(spark, data_dir)).drop("row_key")
+    return exact_duplicates(corpus_table(spark, data_dir)).drop("row_key")
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its place in contiguous shards of nearly equal size."""
-    sizes = _table(spark, data_dir).select(
+    sizes = corpus_table(spark, data_dir).select(
         "doc_id",
         stored_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -52,3 +101,47 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sizes, SHARDS, F.col("size"), sizes.columns).selectExpr(
         *sizes.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> DomainModel:
+    """Learn to tell clean, low-quality and toxic documents apart from the table ``labels``."""
+    domain = """CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality'
+        WHEN quality = 1 AND toxic = 0 THEN 'clean' END AS domain"""
+    labelled = corpus_table(docs.sparkSession, data_dir, "labels").selectExpr("doc_id", domain)
+    return train_domain_model(docs, labelled, list(DOMAIN_WEIGHTS))
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the rate, and the copies drawn, that bring domains to their weights."""
+    docs = corpus_table(spark, data_dir)
+    model = quality_model(docs, data_dir)
+    posterior = F.map_from_arrays(F.lit(model.domains).cast("array<string>"), "posterior")
+    shares = (F.coalesce(posterior[name], F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_WEIGHTS)
+    rates = fit_mixture(docs, model, DOMAIN_WEIGHTS).rates
+    return rates.select("row_key.doc_id", "n_rows", "n_tokens", *shares, "rate", "copies")
+
+
+def sentencepiece_encoding(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as SentencePiece ids, check them, and decode them again."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "text")
+    return encode_documents(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir)).drop("text")
+
+
+def binary_token_output(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as binary token files, and report every document as read back from them."""
+    docs, folder = corpus_table(spark, data_dir), out_dir or scratch_folder(spark)
+    write_token_files(docs, folder, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, holding a fifth of the labels out to measure accuracy."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0).alias("held_out")
+    docs = corpus_table(spark, data_dir).select("doc_id", held_out, "text", "lang")
+    languages = learn_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, languages).drop("text", "lang")

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfit.llm import suffix_sort
-from fleetfit.llm.batches import from_bytes, lists, offsets_of, slices, struct, to_bytes
+from fleetfit.llm.batches import (
+    from_bytes,
+    lists,
+    offsets_of,
+    slices,
+    struct,
+    text_slices,
+    to_bytes,
+)
 from fleetfit.llm.corpus import keyed_texts
 from fleetfit.llm.suffix_sort import MIN_WINDOW, Layout
 from fleetfit.partitioning.joins import lookup
@@ -196,7 +204,7 @@ def _compare_across_boundaries(findings: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+    for batch in text_slices(batches):
         data, offsets = to_bytes(batch["text"])
         # With its row's number in the upper bits, a span can be merged only within its own text.
         rows = batch["starts"].value_parent_indices().to_numpy() << 32

@@ -1,9 +1,14 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from fleetfit.llm.components import TASK_LINKS
 from fleetfit.llm.exact_duplicates import FREQUENT_COPIES
 from fleetfit.llm.near_duplicates import POSTING_FINGERPRINTS
 from fleetfit.llm.repeated_passages import BUCKET_SUFFIXES
+from fleetfit.llm.token_files import FILE_TOKENS
+from fleetfit.llm.vector_search import CELL_BYTES
 
 # Limits so low that a small corpus is spread out like a huge one.
 CRAMPED_LIMITS = {
@@ -11,6 +16,8 @@ CRAMPED_LIMITS = {
     FREQUENT_COPIES.setting: "4",
     POSTING_FINGERPRINTS.setting: "3",
     BUCKET_SUFFIXES.setting: "150",
+    FILE_TOKENS.setting: "500",
+    CELL_BYTES.setting: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
 }
@@ -22,3 +29,8 @@ def cramped_spark(spark):
     for setting, value in CRAMPED_LIMITS.items():
         session.conf.set(setting, value)
     return session
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
