@@ -1,27 +1,61 @@
 """Start one owner's waiting tasks on their VMs, each start using up capacity."""
 
+import math
+from collections import defaultdict, deque
 from collections.abc import Iterator
-
-import numpy as np
+from heapq import heappop, heappush
+from itertools import count
 
 from fleetfit.kernels.rack import Amounts, Machine, Rack
 
 
+class Sizes:
+    """A k-d tree of task sizes. Each leaf queues the ``(turn, task_id, place)`` of one size.
+
+    A node knows the ``least`` that any of its tasks needs of each resource, and the ``first`` turn
+    among them. So a wave takes tasks in turn, yet passes over all that cannot fit in a few steps.
+    """
+
+    def __init__(self, queues: list[tuple], parent: "Sizes | None" = None, depth: int = 0):
+        self.parent, self.halves = parent, []
+        if len(queues) == 1:
+            (self.least, self.dominant), self.queue = queues[0]
+        else:
+            queues.sort(key=lambda entry: entry[0][0][depth % 3])
+            halves = queues[: len(queues) // 2], queues[len(queues) // 2 :]
+            self.halves = [Sizes(half, self, depth + 1) for half in halves]
+            self.least = tuple(map(min, *(half.least for half in self.halves)))
+            self.dominant = self.halves[0].dominant
+        self.first = self._first_turn()
+
+    def queue_changed(self) -> None:
+        node = self
+        while node:
+            node.first, node = node._first_turn(), node.parent
+
+    def _first_turn(self) -> float:
+        if self.halves:
+            return min(self.halves[0].first, self.halves[1].first)
+        return self.queue[0][0] if self.queue else math.inf
+
+
 def assign_backlog(vms: list[tuple], tasks: Iterator[tuple], drain: bool) -> Iterator[tuple]:
     """Yield ``(task_id, place, wave, vm_id)`` for tasks ``(task_id, place, dominant, *need)``.
 
     With ``drain``, tasks that cannot start now are offered emptied VMs, wave after wave.
     """
-    rack, waiting = Rack(vms), []
-    for task in tasks:
+    rack, queues = Rack(vms), defaultdict(deque)
+    for turn, task in enumerate(tasks):
         if vm := _start(rack, task[3:], task[2]):
             yield *task[:2], 1, vm.id
         elif drain and vms:
-            waiting.append(task)
+            queues[task[3:], task[2]].append((turn, *task[:2]))
         else:
             yield *task[:2], None, None
-    if waiting:
-        yield from _later_waves(Rack((vm[0], "IDLE", *vm[2:5], *vm[2:5]) for vm in vms), waiting)
+    if queues:
+        emptied = Rack((vm[0], "IDLE", *vm[2:5], *vm[2:5]) for vm in vms)
+        yield from _later_waves(emptied, Sizes(list(queues.items())))
+        yield from ((*task[1:], None, None) for queue in queues.values() for task in queue)
 
 
 def _start(rack: Rack, need: Amounts, dominant: int) -> Machine | None:
@@ -31,28 +65,39 @@ def _start(rack: Rack, need: Amounts, dominant: int) -> Machine | None:
     return vm
 
 
-def _later_waves(rack: Rack, tasks: list[tuple]) -> Iterator[tuple]:
-    cpu, ram, disk = np.array([task[3:] for task in tasks]).T.copy()
-    waiting = np.ones(len(tasks), bool)
-    wave, busy = 1, True
-    while busy:
-        wave, busy = wave + 1, set()
-        ahead = np.flatnonzero(waiting)
-        while len(ahead):
-            index, ahead = ahead[0], ahead[1:]
-            task_id, place, dominant, *need = tasks[index]
-            if vm := _start(rack, need, dominant):
-                waiting[index] = False
-                busy.add(vm)
-                yield task_id, place, wave, vm.id
-                if min(need) < 0:
-                    # A negative demand adds room, so tasks ruled out before get another look.
-                    ahead = index + 1 + np.flatnonzero(waiting[index + 1 :])
-            else:
-                # No task that is at least as large can start in this wave either.
-                smaller = (cpu[ahead] < need[0]) | (ram[ahead] < need[1]) | (disk[ahead] < need[2])
-                ahead = ahead[smaller]
+def _later_waves(rack: Rack, sizes: Sizes) -> Iterator[tuple]:
+    for wave in count(2):
+        busy = set()
+        for task, vm in _one_wave(rack, sizes):
+            busy.add(vm)
+            yield *task, wave, vm.id
+        if not busy:
+            return
         for vm in busy:
             rack.reset(vm, vm.size, "IDLE")
-    for index in np.flatnonzero(waiting):
-        yield *tasks[index][:2], None, None
+
+
+def _one_wave(rack: Rack, sizes: Sizes) -> Iterator[tuple[list, Machine]]:
+    ahead, turn, missed = [(sizes.first, sizes)], -1, defaultdict(list)
+    while ahead and ahead[0][0] < math.inf:
+        first, node = heappop(ahead)
+        vm, _ = rack.tightest(node.least, node.dominant)
+        if vm is None:
+            continue
+        if not node.halves:
+            if first < turn:
+                missed[node].append(node.queue.popleft())
+            else:
+                turn, *task = node.queue.popleft()
+                rack.charge(vm, node.least, "ACTIVE")
+                yield task, vm
+            node.queue_changed()
+            if first == turn and min(node.least) < 0:
+                # A negative demand adds room, so sizes ruled out get another look from here on.
+                ahead, node = [], sizes
+        for part in node.halves or [node]:
+            if part.first < math.inf:
+                heappush(ahead, (part.first, part))
+    for node, tasks in missed.items():
+        node.queue.extendleft(reversed(tasks))
+        node.queue_changed()

@@ -94,3 +94,17 @@ def test_backlog_waves(seed):
     )
     expected = brute_force.backlog_drain_waves(tasks, vms)
     assert [row[2:] for row in sorted(started)] == [row[3:] for row in expected]
+
+
+@pytest.mark.parametrize("spread", [1, 400])
+def test_twice_the_queue_takes_about_twice_the_searches_to_drain(spread):
+    def searches(n_tasks):
+        dice, one_vm = random.Random(0), (1, "IDLE", *[1_000] * 6)
+        queue = [(n, n, 0, *random_size(dice, range(501, 501 + spread))) for n in range(n_tasks)]
+        with patch.object(rack.Rack, "tightest", autospec=True, side_effect=tightest) as search:
+            started = list(backlog.assign_backlog([one_vm], iter(queue), drain=True))
+        assert [row[2] for row in started] == list(range(1, n_tasks + 1))
+        return search.call_count
+
+    tightest = rack.Rack.tightest
+    assert searches(600) < 2.4 * searches(300)
