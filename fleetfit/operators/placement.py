@@ -29,9 +29,10 @@ from fleetfit.operators.best_fit import (
     guard_trips,
     machine_rows,
 )
-from fleetfit.partitioning.joins import join_in_lanes
+from fleetfit.partitioning.joins import join_in_lanes, lookup
 from fleetfit.partitioning.timeline import Timeline, position
 from fleetfit.partitioning.walk import walk_groups
+from fleetfit.runtime import pin
 
 HAS_ROOM = all_of("free_$r >= $r")
 
@@ -57,16 +58,22 @@ def recommend_host(
     Candidates are the ACTIVE hosts with room or, if none, the IDLE ones. The guard applies after
     that choice, so a sleeping host is never woken just because the busy ones are too small. Status
     is PLACED, GUARDED, NO_CAPACITY or INVALID. ``exclude`` names a column with a host to pass over.
+
+    Requests come in few sizes, so each size is placed once per pool and the answer joined back.
     """
-    needs = request_dominant_resource(requests, hosts).drop(*each("importance_$r"))
+    asked = ["pool_id", *RESOURCES, *([exclude] if exclude else [])]
+    requests = pin(requests)
+    needs = request_dominant_resource(requests.select(*asked).distinct(), hosts)
     rule = FitRule(guard=guard, high=high, exclude=exclude)
+    fits = best_fit(needs.select(*asked, "dominant"), pool_hosts(hosts), ["pool_id"], rule)
+    question = f"struct({', '.join(asked)}) AS _asked"
     return derive(
-        best_fit(needs, pool_hosts(hosts), ["pool_id"], rule),
+        lookup(requests.selectExpr("*", question), fits.selectExpr(question, "fit"), ["_asked"]),
         status=f"""CASE WHEN NOT {VALID_AMOUNTS} THEN 'INVALID' WHEN fit IS NULL THEN 'NO_CAPACITY'
                    WHEN fit.guarded THEN 'GUARDED' ELSE 'PLACED' END""",
         host_id="IF(NOT fit.guarded, fit.machine_id, NULL)",
         host_state="IF(NOT fit.guarded, IF(fit.tier = 0, 'ACTIVE', 'IDLE'), NULL)",
-    ).drop("fit", "dominant")
+    ).drop("fit", "_asked")
 
 
 def host_candidates(
