@@ -58,6 +58,14 @@ def as_orders(moves: DataFrame, ordered_at: datetime) -> DataFrame:
     return moves.select(*named(order_id=order_id, ts=ts), "vm_id", "target_id")
 
 
+def keep_pending(orders: DataFrame, pending: DataFrame) -> DataFrame:
+    """Let an order for the same move as a ``pending`` one keep that one's id and time."""
+    known = pending.selectExpr("vm_id", "target_id", "struct(order_id, ts) AS issued")
+    orders = orders.join(known, ["vm_id", "target_id"], "left")
+    orders = derive(orders, issued="coalesce(issued, struct(order_id, ts))")
+    return orders.select("issued.*", "vm_id", "target_id")
+
+
 def latest_orders(orders: DataFrame) -> DataFrame:
     """The one order per VM that counts: its latest by ``(ts, order_id)``."""
     latest = orders.groupBy("vm_id").agg(*named(latest="max(struct(ts, order_id, target_id))"))

@@ -9,6 +9,7 @@ from fleetfit.operators import migration
 from fleetfit.operators.failures import bury_vms, mark_dead, with_lost_tasks
 from fleetfit.operators.load import classify_host_load
 from fleetfit.runtime import pin
+from fleetfit.sources.orders import next_orders, still_due
 from fleetfit.sources.workspace import Data, Workspace
 
 
@@ -29,11 +30,8 @@ def migration_apply(
     """
     tables = Workspace(spark, data_dir, out_dir)
     fleet = migration.Fleet(tables.table("hosts"), tables.table("vms"))
-    due = migration.latest_orders(tables.table(orders))
-    if tables.has("migration_outcomes"):
-        done = tables.table("migration_outcomes").selectExpr("vm_id", "struct(ts, order_id) done")
-        due = due.join(done, "vm_id", "left").where("done IS NULL OR done < struct(ts, order_id)")
-    outcomes = pin(migration.move_outcomes(due.drop("done"), _hosts_as_reported(tables), fleet.vms))
+    due = still_due(tables, migration.latest_orders(tables.table(orders)))
+    outcomes = pin(migration.move_outcomes(due, _hosts_as_reported(tables), fleet.vms))
     after = migration.relocate(fleet, outcomes)
     with tables.publish() as draft:
         draft.write(
@@ -59,7 +57,7 @@ def migration_recovery(
     placed, lost = plan.where("status = 'PLACED'"), plan.where("status = 'LOST'")
     after = bury_vms(inventory, lost)
     notices = pin(with_lost_tasks(lost, inventory.tasks).select(*plan.columns, "lost_task_ids"))
-    orders = migration.as_orders(placed, ordered_at or datetime.now())
+    orders = next_orders(tables, "recovery_orders", placed, ordered_at)
     with tables.publish() as draft:
         draft.write(
             replace={"vms": after.vms, "tasks": after.tasks, "recovery_orders": orders},

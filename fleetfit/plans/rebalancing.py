@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
 from fleetfit.operators import consolidation, rebalance, relief
-from fleetfit.operators.migration import Fleet, apply_plan, as_orders
+from fleetfit.operators.migration import Fleet, apply_plan
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
+from fleetfit.sources.orders import next_orders
 from fleetfit.sources.workspace import Data, Workspace
 
 
@@ -55,7 +56,7 @@ def overload_relief_plan(
     plan = plan.select("source_id", "pool_id", "bottleneck", "vm_id", "status", "target_id")
     with tables.publish() as draft:
         plan = draft.replace("relief_plan", plan)
-        orders = as_orders(plan.where("status = 'PLACED'"), ordered_at or datetime.now())
+        orders = next_orders(tables, "relief_orders", plan.where("status = 'PLACED'"), ordered_at)
         stuck = plan.where("status <> 'PLACED'").drop("target_id")
         draft.write(replace={"relief_orders": orders, "unrelieved_hosts": stuck})
     return plan
@@ -104,12 +105,9 @@ def consolidation_verdict(
     with tables.publish() as draft:
         verdicts = draft.replace("consolidation_verdicts", verdicts)
         moves = consolidation.accepted_moves(plan, verdicts)
-        draft.write(
-            replace={
-                "consolidation_orders": as_orders(moves, ordered_at or datetime.now()),
-                "refused_consolidations": verdicts.where("verdict <> 'ACCEPT'"),
-            }
-        )
+        orders = next_orders(tables, "consolidation_orders", moves, ordered_at)
+        refused = verdicts.where("verdict <> 'ACCEPT'")
+        draft.write(replace={"consolidation_orders": orders, "refused_consolidations": refused})
     return verdicts
 
 
@@ -165,7 +163,8 @@ def conflict_free_moves(
     moves = rebalance.compatible_moves(rebalance.planned_moves(*_fleet(tables), low, high))
     with tables.publish() as draft:
         moves = draft.replace("conflict_free_moves", moves)
-        draft.replace("conflict_free_orders", as_orders(moves, ordered_at or datetime.now()))
+        orders = next_orders(tables, "conflict_free_orders", moves, ordered_at)
+        draft.replace("conflict_free_orders", orders)
     return moves
 
 
