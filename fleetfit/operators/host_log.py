@@ -28,11 +28,11 @@ _LOADS = {f"load_{resource}": running_total(f"step_{resource}") for resource in
 _UTILISATION = share("load_$r")
 
 
-def reservations(host_events: DataFrame) -> DataFrame:
+def reservations(host_events: DataFrame, *more_columns: str) -> DataFrame:
     """The complete ALLOCATE and FREE events, with their amounts as signed ``step_<r>``."""
     counted = host_events.where(f"kind IN ('ALLOCATE', 'FREE') AND {all_of('$r IS NOT NULL')}")
     steps = each("IF(kind = 'ALLOCATE', $r, -$r) AS step_$r")
-    return counted.selectExpr("seq", "ts", "host_id", "vm_id", "kind", *steps)
+    return counted.selectExpr("seq", "ts", "host_id", "vm_id", "kind", *steps, *more_columns)
 
 
 def _on_known_hosts(rows: DataFrame, hosts: DataFrame) -> DataFrame:

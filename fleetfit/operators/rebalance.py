@@ -18,13 +18,17 @@ MOVE = ["source_id", "pool_id", "vm_id", "target_id"]
 
 
 def planned_moves(
-    hosts: DataFrame, vms: DataFrame, low: float = LOW_LOAD, high: float = HIGH_LOAD
+    hosts: DataFrame,
+    vms: DataFrame,
+    low: float = LOW_LOAD,
+    high: float = HIGH_LOAD,
+    guard: str | None = "size",
 ) -> DataFrame:
     """The moves of all workable plans, with ``plan_kind`` RELIEF or CONSOLIDATION."""
 
     def relief() -> DataFrame:
-        moves = pin(overload_relief_plan(hosts, vms, high=high)).where("status = 'PLACED'")
-        return moves.selectExpr("'RELIEF' AS plan_kind", *MOVE)
+        plan = pin(overload_relief_plan(hosts, vms, guard=guard, high=high))
+        return plan.where("status = 'PLACED'").selectExpr("'RELIEF' AS plan_kind", *MOVE)
 
     def consolidation() -> DataFrame:
         plan = pin(consolidation_plan(hosts, vms, low=low))

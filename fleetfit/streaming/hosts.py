@@ -1,19 +1,13 @@
 """Watch host load live: raise alerts, or answer them by moving VMs."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetfit.functions.resources import ALIVE, HIGH_LOAD, LOW_LOAD, USABLE, each, per_resource
-from fleetfit.functions.sql import derive, type_of
-from fleetfit.kernels.alerts import answer_alerts
-from fleetfit.operators.host_log import closing_loads, load_alerts, reservations
-from fleetfit.operators.migration import guests_of
-from fleetfit.operators.placement import pool_hosts
-from fleetfit.partitioning.joins import lookup
-from fleetfit.partitioning.walk import walk_groups
-from fleetfit.runtime import pin
+from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
+from fleetfit.operators.alert_response import answer_alerts
+from fleetfit.operators.host_log import closing_loads, load_alerts
+from fleetfit.operators.migration import Fleet
 from fleetfit.streaming.ordered_log import MAX_DELAY, OrderedLog, Step
 
 
@@ -38,48 +32,14 @@ def stream_alert_rebalancing(
     high: float = HIGH_LOAD,
     max_delay: timedelta = MAX_DELAY,
 ) -> OrderedLog:
-    """Answer each alert with a relief or consolidation plan, and carry on from the changed fleet.
+    """Answer each batch's alerts with relief and consolidation, and carry on from the moved fleet.
 
-    Hosts start empty and follow the log. Once a VM has been moved, the log's later events for it
-    apply to its new host, so each answer changes the alerts that follow. Only VMs that are alive in
-    ``vms`` are moved, and never so that their target becomes overloaded.
-
-    The output has one row per move, with ``step`` from 1, or one with step 0 if the alert's
-    ``outcome`` is a refusal. The state is every open or moved reservation and its present host.
+    Hosts start empty and follow the log. Every batch of settled events gets one round of
+    :func:`answer_alerts`, so the trigger interval is how soon the fleet reacts. The state is every
+    open or moved reservation with its present host.
     """
-    empty_hosts = derive(
-        hosts, state=f"IF({USABLE}, 'IDLE', 'DEAD')", **per_resource("free_$r", "$r")
-    )
-    living = vms.where(ALIVE).selectExpr("vm_id", "true AS movable")
-    host_id, vm_id = type_of(hosts, "host_id"), type_of(vms, "vm_id")
-    answer = (
-        f"seq bigint, step bigint, ts timestamp_ntz, source_id {host_id}, alert string, "
-        f"outcome string, vm_id {vm_id}, target_id {host_id}"
-    )
-    claim = (
-        f"vm_id {vm_id}, logged_host_id {host_id}, movable boolean, host_id {host_id}, "
-        + ", ".join(each("$r bigint"))
-    )
 
     def advance(events: DataFrame, claims: DataFrame | None) -> Step:
-        if claims is None:
-            claims = hosts.selectExpr("pool_id", f"CAST(NULL AS struct<{claim}>) AS claim")
-            claims = claims.limit(0).select("pool_id", "claim.*")
-        steps = guests_of(hosts, reservations(events).distinct())
-        walked = walk_groups(
-            lookup(steps, living, ["vm_id"]),
-            keys=["pool_id"],
-            fields=["vm_id", "host_id", "movable IS TRUE", "ts", "seq", "kind", *each("step_$r")],
-            order=["ts", "seq"],
-            decide=partial(answer_alerts, low=low, high=high),
-            output=f"answer struct<{answer}>, claim struct<{claim}>",
-            context=[pool_hosts(empty_hosts), claims],
-        )
-        walked = pin(walked)
-        quiet = lookup(claims, steps.select("pool_id").distinct(), ["pool_id"], "anti")
-        return Step(
-            walked.where("answer IS NOT NULL").select("answer.*", "pool_id"),
-            walked.where("claim IS NOT NULL").select("pool_id", "claim.*").unionByName(quiet),
-        )
+        return Step(*answer_alerts(events, claims, Fleet(hosts, vms), low, high))
 
     return OrderedLog("alert_answers", advance, max_delay)

@@ -330,42 +330,3 @@ def pool_repack(hosts, vms):
                 target_id = next((host["host_id"] for host in usable if has_room(host, vm)), None)
                 packed.setdefault(target_id, []).append(vm)
                 yield vm["vm_id"], pool_id, vm["host_id"], target_id
-
-
-def stream_alert_rebalancing(hosts, vms, host_events):
-    by_pool, claims = pools(hosts), {}
-    fleet = {host["host_id"]: host for pool in by_pool.values() for host in pool}
-    living = {vm["vm_id"] for vm in vms if vm["state"] != "DEAD"}
-    for host in fleet.values():
-        state = "IDLE" if host["state"] in ("ACTIVE", "IDLE") else "DEAD"
-        host.update({f"free_{r}": host[r] for r in R}, state=state)
-    for event in sorted(host_events, key=lambda event: (event["ts"], event["seq"])):
-        sign = {"ALLOCATE": 1, "FREE": -1}.get(event["kind"])
-        late = (event["logged_at"] - event["ts"]).total_seconds() > 3600
-        if late or not sign or event["host_id"] not in fleet or None in (event[r] for r in R):
-            continue
-        key = (event["vm_id"], event["host_id"])
-        fresh = {"vm_id": key, "host_id": key[1], "state": "ACTIVE"} | dict.fromkeys(R, 0)
-        claim = claims.setdefault(key, fresh)
-        claim.update({r: claim[r] + sign * event[r] for r in R})
-        host = fleet[claim["host_id"]]
-        take(host, event, sign)
-        if host["state"] != "DEAD":
-            host["state"] = "ACTIVE" if in_use(host) else "IDLE"
-        if not (is_over(host) if sign > 0 else is_under(host)):
-            continue
-        movable = [
-            c
-            for c in where(claims.values(), host_id=host["host_id"])
-            if c["vm_id"][0] in living and min(c[r] for r in R) >= 0 and any(c[r] for r in R)
-        ]
-        planner = relieve_host if sign > 0 else empty_host
-        outcome, moves = planner(host, by_pool[host["pool_id"]], movable, True if sign > 0 else -1)
-        outcome = "HOST_DEAD" if host["state"] == "DEAD" else outcome
-        about = event["ts"], host["host_id"], "OVERLOADED" if sign > 0 else "UNDERLOADED", outcome
-        if outcome not in ("PLACED", "ACCEPT"):
-            yield event["seq"], 0, *about, None, None, host["pool_id"]
-            continue
-        for step, (vm, target) in enumerate(moves, 1):
-            _move(vm, host, fleet[target["host_id"]])
-            yield event["seq"], step, *about, vm["vm_id"][0], target["host_id"], host["pool_id"]
