@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.sql import derive, is_finite, named
+from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, position
+from fleetfit.runtime import pin
 
 SERIES = ["user_id", "resource"]
 
@@ -77,6 +79,22 @@ def series_windows(usage: DataFrame, count: int = MAX_SAMPLES) -> DataFrame:
     return aged.groupBy(*SERIES).agg(*summary)
 
 
+def past_windows(usage: DataFrame, lengths: DataFrame, count: int = MAX_SAMPLES) -> DataFrame:
+    """Add to rows of a series and ``n_samples`` its ``window`` from when it had just that many.
+
+    A series is kept in blocks of ``count`` samples, and each window is cut from two adjacent ones.
+    """
+    placed = Timeline.of(usage, SERIES).scan(readings(usage), distinct=True, place=position())
+    blocks = placed.groupBy(*SERIES, *named(block=f"(place - 1) DIV {count}"))
+    blocks = pin(blocks.agg(*named(values="sort_array(collect_list(struct(place, usage))).usage")))
+    rows, block = derive(lengths, block=f"(n_samples - 1) DIV {count}"), [*SERIES, "block"]
+    rows = lookup(rows, blocks.selectExpr(*SERIES, "block + 1 AS block", "values AS older"), block)
+    newer = f"slice(values, 1, int((n_samples - 1) % {count} + 1))"
+    values = f"slice(reverse(concat(coalesce(older, array()), {newer})), 1, {count})"
+    window = f"transform({values}, usage -> named_struct('usage', usage)) AS window"
+    return lookup(rows, blocks, block, "inner").selectExpr(*lengths.columns, window)
+
+
 def latest_features(usage: DataFrame, lags: int = LAGS) -> DataFrame:
     """Each series' scoring row: its length and its newest values, null beyond its length."""
     values = {name: f"get(window, {n}).usage" for n, name in enumerate(lag_columns(lags))}

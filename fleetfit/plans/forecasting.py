@@ -1,5 +1,7 @@
 """Train, judge and use forecasters of each user's CPU, RAM and disk demand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.sql import derive
@@ -7,6 +9,7 @@ from fleetfit.operators import features, forecast, series_models
 from fleetfit.operators.features import SERIES
 from fleetfit.runtime import pin
 from fleetfit.sources.history_files import archived_lines, bad_lines, valid_samples
+from fleetfit.sources.models import weekly_models
 from fleetfit.sources.workspace import Data, Workspace
 
 HORIZON_STEPS = 10
@@ -73,8 +76,12 @@ def forecast_horizon(
 
 def forecast_backtest(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Replay history with weekly retraining, to see what would have been predicted at the time."""
-    usage = Workspace(spark, data_dir, out_dir).table("usage_samples")
-    return forecast.backtest(usage, forecast.train_weekly(usage, forecast.weeks_of(usage)))
+    tables = Workspace(spark, data_dir, out_dir)
+    samples = forecast.placed_samples(tables.table("usage_samples"))
+    with tables.publish() as draft:
+        train = partial(forecast.train_weekly, samples)
+        weekly = weekly_models(draft, "backtest_models", forecast.weeks_of(samples), train)
+    return forecast.backtest(samples, weekly)
 
 
 def compare_forecasters(
