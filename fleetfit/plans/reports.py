@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.resources import HIGH_LOAD
-from fleetfit.operators import host_log, task_reports, usage, usage_reports
+from fleetfit.operators import host_log, metering, task_reports, usage, usage_reports
+from fleetfit.runtime import pin
 from fleetfit.sources.workspace import Data, Workspace
 
 
@@ -69,6 +70,22 @@ def active_host_hours(spark: SparkSession, data_dir: Data, out_dir: str | None =
     return host_log.active_host_hours(tables.table("host_events"), tables.table("hosts"))
 
 
+def reservation_metering(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Meter the host capacity that each user's VMs held per day, in resource hours."""
+    tables = Workspace(spark, data_dir, out_dir)
+    spans = pin(metering.reservation_spans(tables.table("host_events"), tables.table("vms")))
+    with tables.publish() as draft:
+        draft.write(
+            replace={
+                "reserved_hours": metering.daily_reserved_hours(spans),
+                "unowned_reservations": spans.where("user_id IS NULL").drop("user_id"),
+            }
+        )
+    return tables.table("reserved_hours")
+
+
 def vm_migration_history(
     spark: SparkSession, data_dir: Data, out_dir: str | None = None
 ) -> DataFrame:

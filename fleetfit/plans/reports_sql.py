@@ -148,3 +148,28 @@ SELECT *, row_number() OVER vm AS move_no,
        coalesce(target_id = lag(source_id) OVER vm, false) AS bounced
 FROM moves WINDOW vm AS (PARTITION BY vm_id ORDER BY ts, seq)
 """
+
+RESERVATION_METERING = f"""
+WITH used AS (
+    SELECT DISTINCT * FROM host_events
+    WHERE kind IN ('ALLOCATE', 'FREE') AND {triple("$r IS NOT NULL", " AND ")}
+),
+effective AS (
+    FROM used
+    QUALIFY kind <> lag(kind, 1, 'FREE') OVER (PARTITION BY host_id, vm_id ORDER BY ts, seq)
+),
+spans AS (
+    SELECT *, lead(ts) OVER (PARTITION BY host_id, vm_id ORDER BY ts, seq) AS freed_at,
+           coalesce(freed_at, (SELECT max(ts)::DATE + INTERVAL 1 DAY FROM used)) AS closed_at
+    FROM effective QUALIFY kind = 'ALLOCATE'
+),
+pieces AS (
+    SELECT *, {seconds_between("greatest(ts, day)", "least(closed_at, day + INTERVAL 1 DAY)")}
+              / 3600 AS hours
+    FROM (SELECT *, unnest(range(ts::DATE::TIMESTAMP, closed_at, INTERVAL 1 DAY)) AS day FROM spans)
+)
+SELECT user_id, day::DATE AS day, count(DISTINCT vm_id) AS n_vms, sum(hours) AS vm_hours,
+       coalesce(sum(hours) FILTER (freed_at IS NULL), 0) AS unclosed_hours,
+       {triple("sum(hours * pieces.$r) AS $r_hours")}
+FROM pieces JOIN vms USING (vm_id) WHERE hours > 0 GROUP BY ALL
+"""
