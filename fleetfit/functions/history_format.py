@@ -1,8 +1,9 @@
 """The text format of usage histories: one file per series, one ``TIME;VALUE`` line per sample."""
 
-# File names give the resource and the user. Imports accept only plain user numbers; an export has
-# to name, and find again, every user that a bigint can hold.
+# File names give the resource and the user. Imports accept plain user numbers or, on request, any
+# name; an export has to name, and find again, every user that a bigint can hold.
 IMPORT_NAME = r"\A(cpu|ram|disk)_([0-9]{1,18})_history\.txt\z"
+NAMED_IMPORT_NAME = r"(?s)\A(cpu|ram|disk)_(.+)_history\.txt\z"
 EXPORT_NAME = r"\A(cpu|ram|disk)_(-?[0-9]{1,19})_history\.txt\z"
 FILE_NAME = "concat(resource, '_', user_id, '_history.txt')"
 

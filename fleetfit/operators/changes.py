@@ -49,6 +49,14 @@ def validate_changes(changes: DataFrame, entity: str) -> DataFrame:
     return derive(own, fault=f"CASE op {checks} ELSE 'UNKNOWN_OP' END")
 
 
+def screen_stragglers(checked: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The checked changes not ``seen`` before; OUT_OF_ORDER if a later sound one has their key."""
+    new = lookup(checked, seen.select("change_seq").distinct(), ["change_seq"], "anti")
+    reached = seen.where("fault IS NULL").groupBy(key).agg(*named(_reached="max(change_seq)"))
+    fault = "coalesce(fault, IF(change_seq < _reached, 'OUT_OF_ORDER', NULL))"
+    return derive(lookup(new, reached, [key]), fault=fault).drop("_reached")
+
+
 def apply_changes(table: DataFrame, changes: DataFrame, entity: str, last_seq: int = 0) -> Merge:
     """Replay an entity's changes in ``change_seq`` order, adding ``last_change_seq`` to its table.
 

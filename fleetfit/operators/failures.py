@@ -109,22 +109,30 @@ def reconcile(reports: DataFrame, inventory: Inventory) -> Impact:
     return Impact(after, dead.join(deleted, "vm_id", "left").fillna(0, ["deleted_tasks"]))
 
 
-def first_hits(reports: DataFrame, hosts: DataFrame, vms: DataFrame) -> DataFrame:
-    """Per living VM that a report names, itself or by its host, the lowest-numbered such report."""
+def exposed_vms(inventory: Inventory) -> DataFrame:
+    """Each living VM with its owner, its ``host_id`` if that exists, and the tasks on it."""
+    hosts, vms, tasks = inventory
+    living = lookup(vms.where(ALIVE), hosts.selectExpr("host_id", "true AS hosted"), ["host_id"])
+    living = living.selectExpr("vm_id", "user_id", "IF(hosted, host_id, NULL) AS host_id")
+    return with_lost_tasks(living, tasks).select(*living.columns, "lost_task_ids")
+
+
+def first_hits(reports: DataFrame, exposed: DataFrame) -> DataFrame:
+    """A notice per exposed VM that reports name, itself or by its host, from the lowest of them."""
 
-    def earliest(key: str) -> DataFrame:
-        first = named(**{f"by_{key}": "min(struct(report_id, ts))"})
-        return reports.where(f"{key} IS NOT NULL").groupBy(key).agg(*first)
+    def named_by(key: str, indirect: bool) -> DataFrame:
+        first = named(report=f"min(struct(report_id, {indirect} AS indirect, ts))")
+        firsts = reports.where(f"{key} IS NOT NULL").groupBy(key).agg(*first)
+        return lookup(exposed, firsts, [key], "inner")
 
-    hit = vms.where(ALIVE).join(earliest("vm_id"), "vm_id", "left")
-    hit = lookup(hit, earliest("host_id").join(hosts.select("host_id"), "host_id"), ["host_id"])
-    hit = derive(hit, report="least(by_vm_id, by_host_id)").where("report IS NOT NULL")
-    return hit.selectExpr(
+    hits = named_by("vm_id", False).union(named_by("host_id", True)).groupBy("vm_id", "user_id")
+    return hits.agg(*named(report="min(report)", lost_task_ids="first(lost_task_ids)")).selectExpr(
         "vm_id",
         "user_id",
         "report.report_id",
         "report.ts AS reported_at",
-        "IF(report = by_vm_id, 'VM', 'HOST') AS cause",
+        "IF(report.indirect, 'HOST', 'VM') AS cause",
+        "lost_task_ids",
     )
 
 

@@ -81,6 +81,25 @@ def usage_timeline(task_events: DataFrame) -> DataFrame:
     return usage_of_runs(task_runs(task_events, by_user), by_user)
 
 
+def usage_with_losses(task_events: DataFrame, vm_events: DataFrame) -> DataFrame:
+    """Each user's running demand, where a VM's death notice also ends the open tasks that it lists.
+
+    At one instant task events go before notices, and a notice's tasks in the order of its list.
+    Samples also name their ``task_id`` and ``cause``: the task event's kind, or VM_DEAD.
+    """
+
+    def record(is_notice: bool, place: str, cause: str) -> str:
+        return f"struct({is_notice} AS is_notice, seq, {place} AS place, task_id, {cause} AS cause)"
+
+    losses = vm_events.where("kind = 'DEAD'").selectExpr(
+        "seq", "ts", "user_id", "posexplode(lost_task_ids) AS (place, task_id)"
+    )
+    losses = derive(losses.dropna(), seq=record(True, "place", "'VM_DEAD'"), kind="'LOST'")
+    events = derive(task_events, seq=record(False, "0", "kind"))
+    samples = usage_timeline(events.unionByName(losses, allowMissingColumns=True))
+    return samples.select("seq.cause", "seq.seq", "seq.task_id", *samples.drop("seq").columns)
+
+
 def vm_transitions(vm_events: DataFrame, by_user: Timeline | None = None) -> DataFrame:
     """The events that change a user's set of live VMs, with ``change`` 1 or -1."""
     by_vm = (by_user or user_timeline(vm_events)).split_by(vm_events, "vm_id")

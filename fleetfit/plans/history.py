@@ -4,14 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.functions.resources import per_resource
+from fleetfit.functions.resources import each, resource_rows
 from fleetfit.functions.sql import derive, named
 from fleetfit.functions.times import day_end, day_of
 from fleetfit.operators import usage
 from fleetfit.operators.backfill import backfill_history
 from fleetfit.operators.features import SERIES, clean_samples
+from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin, side_by_side
 from fleetfit.sources import history_files
+from fleetfit.sources.history_files import HistoryImport
 from fleetfit.sources.store import Draft
 from fleetfit.sources.workspace import Data, Workspace
 
@@ -27,6 +29,16 @@ def usage_history_build(
         return draft.replace("usage_history", usage.usage_timeline(tables.table("task_events")))
 
 
+def usage_history_with_losses(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Build each user's running demand so that tasks lost with a VM stop counting when it dies."""
+    tables = Workspace(spark, data_dir, out_dir)
+    samples = usage.usage_with_losses(tables.table("task_events"), tables.table("vm_events"))
+    with tables.publish() as draft:
+        return draft.replace("usage_history_with_losses", samples)
+
+
 def usage_history_incremental(
     spark: SparkSession, data_dir: Data, out_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
@@ -45,49 +57,72 @@ def usage_history_incremental(
                 _load_day(log, day, since, draft)
                 draft.marks.setdefault(LOADED_DAYS, []).append(str(day))
     if not tables.has("usage_loads"):
-        return _describe_users(log.limit(0), usage.task_runs(log.limit(0)), date.min)
+        return _describe_users(log.limit(0), usage.task_runs(log.limit(0)), [], date.min)
     return tables.table("usage_loads")
 
 
 def _load_day(log: DataFrame, day: date, since: date, draft: Draft) -> None:
-    """Redo the history from ``since``, the earliest day that the new rows tell about.
+    """Redo each user with new rows from the earliest of them, which is on or after ``since``.
 
-    Samples are partitioned by their day and runs by the day they ended, with open runs last. So
-    the work depends on how late the new rows are, not on how long the history is.
+    Only the runs still open at that time are read again, and only what is redone is written. So
+    the work depends on the new rows and how late they are, not on the length of the history.
     """
-    start, first = f"TIMESTAMP_NTZ '{since}'", str(since)
-    log = log.where(f"logged_at < {day_end(f'DATE {str(day)!r}')}")
-    events = log.where(f"ts >= {start}")
-    if draft.store.has("task_runs"):
-        unfinished = draft.store.table("task_runs", lambda ended: ended >= first)
-        carried = usage.opening_events(unfinished.where(f"submitted_at < {start}"))
-        events = events.select(*carried.columns).unionByName(carried)
-    by_user = usage.user_timeline(events)
-    runs = pin(usage.task_runs(events, by_user))
+    store, begun = draft.store, f"TIMESTAMP_NTZ '{day}'"
+    log = log.where(f"logged_at < {day_end(begun)} AND ts >= TIMESTAMP_NTZ '{since}'")
+    users = pin(log.where(f"logged_at >= {begun}").groupBy("user_id").agg(*named(start="min(ts)")))
+    events = lookup(log, users, ["user_id"], "semi", "ts >= start")
+    still_open = undone = usage.task_runs(log.limit(0))
+    totals = []
+    if store.has("open_runs"):
+        still_open = store.table("open_runs")
+        recent = store.table("closed_runs").where(f"ended_on >= '{since}'").drop("ended_on")
+        unfinished = "ended_at IS NULL OR ended_at >= start"
+        undone = pin(lookup(recent.union(still_open), users, ["user_id"], "semi", unfinished))
+        totals = [store.table("usage_totals", among=users.select("user_id"))]
+    carried = lookup(usage.opening_events(undone), users, ["user_id"], "semi", "ts < start")
+    replayed = events.select(*carried.columns).union(carried)
+    by_user = usage.user_timeline(replayed)
+    runs = pin(usage.task_runs(replayed, by_user))
 
     def store_samples() -> None:
-        samples = usage.usage_of_runs(runs, by_user).where(f"ts >= {start}")
-        draft.replace_from("usage_by_day", samples, f"string({day_of('ts')})", first)
+        samples = usage.usage_of_runs(runs, by_user)
+        samples = lookup(samples, users, ["user_id"], "semi", "ts >= start")
+        stale = events.where(f"logged_at < {begun}").selectExpr(resource_rows(seq="seq"))
+        draft.upsert("usage_by_day", samples, ["seq", "resource"], removed=stale)
+
+    def store_closed_runs() -> None:
+        closed, reopened = (
+            derive(rows.where("ended_at IS NOT NULL"), ended_on=day_of("ended_at"))
+            for rows in (runs, undone)
+        )
+        draft.upsert("closed_runs", closed, ["ended_on", "seq"], removed=reopened)
 
-    def store_runs() -> None:
-        ended = f"coalesce(string({day_of('ended_at')}), 'open')"
-        draft.replace_from("task_runs", runs, ended, first)
-        logged = log.where(f"logged_at >= TIMESTAMP_NTZ '{day}'")
-        draft.append("usage_loads", _describe_users(logged, draft.store.table("task_runs"), day))
+    def store_open_runs() -> None:
+        of_others = lookup(still_open, users, ["user_id"], "anti")
+        draft.replace("open_runs", runs.where("ended_at IS NULL").union(of_others))
 
-    side_by_side(log.sparkSession, store_samples, store_runs)
+    def store_totals() -> None:
+        taken_back = undone.selectExpr("user_id", "-IF(ended_at IS NULL, 1L, 2L) AS n_samples")
+        described = _describe_users(users, runs, [*totals, taken_back], day)
+        draft.upsert("usage_totals", draft.append("usage_loads", described), ["user_id"])
 
+    side_by_side(log.sparkSession, store_samples, store_closed_runs, store_open_runs, store_totals)
 
-def _describe_users(logged: DataFrame, runs: DataFrame, day: date) -> DataFrame:
-    totals = runs.groupBy("user_id").agg(
-        *named(
-            n_samples="count(*) + count(ended_at)",
-            open_tasks="count_if(ended_at IS NULL)",
-            **per_resource("$r", "sum($r) FILTER (WHERE ended_at IS NULL)"),
-        )
+
+def _describe_users(
+    users: DataFrame, runs: DataFrame, earlier: list[DataFrame], day: date
+) -> DataFrame:
+    """The users' open tasks in ``runs``, and their ``n_samples`` there and in ``earlier`` rows."""
+    figures = runs.selectExpr(
+        "user_id",
+        "IF(ended_at IS NULL, 1L, 2L) AS n_samples",
+        "int(ended_at IS NULL) AS open_tasks",
+        *each("IF(ended_at IS NULL, $r, 0) AS $r"),
     )
-    users = logged.select("user_id").distinct().join(totals, "user_id", "left")
-    return users.fillna(0).selectExpr(f"DATE '{day}' AS load_day", "*")
+    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in figures.columns[1:]})
+    for rows in (users.select("user_id"), *(r.select("user_id", "n_samples") for r in earlier)):
+        figures = figures.unionByName(rows, allowMissingColumns=True)
+    return figures.groupBy("user_id").agg(*sums).selectExpr(f"DATE '{day}' AS load_day", "*")
 
 
 def history_file_ingest(
@@ -98,15 +133,36 @@ def history_file_ingest(
     The files are those in ``folder`` or else those archived in the table ``history_files``.
     """
     tables = Workspace(spark, data_dir, out_dir)
+    _import_files(tables, folder, by_name=False)
+    return tables.table("imported_samples")
+
+
+def named_user_history_import(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Import the history files of users known by a text name, and list the series loaded.
+
+    The files are found as for ``history_file_ingest``; the tables' names begin with ``named_``.
+    """
+    found = _import_files(Workspace(spark, data_dir, out_dir), folder, by_name=True)
+    counts = ["n_valid AS n_samples", "n_bad", "first_ts", "last_ts", "last_usage"]
+    return found.loaded_files.selectExpr("user_name", "resource", *counts)
+
+
+def _import_files(tables: Workspace, folder: str | None, by_name: bool) -> HistoryImport:
     if folder is None:
         folder = tables.new_folder("unpacked")
         history_files.unpack_archive(tables.table("history_files"), folder)
-    samples, bad_lines, skipped = history_files.read_usage_history(spark, folder)
+    found = history_files.read_usage_history(tables.spark, folder, by_name)
+    results = {
+        "imported_samples": found.samples,
+        "bad_lines": found.bad_lines,
+        "skipped_files": found.skipped_files,
+    }
+    prefix = "named_" if by_name else ""
     with tables.publish() as draft:
-        draft.write(
-            replace={"imported_samples": samples, "bad_lines": bad_lines, "skipped_files": skipped}
-        )
-    return tables.table("imported_samples")
+        draft.write(replace={prefix + name: rows for name, rows in results.items()})
+    return found
 
 
 def history_file_export(

@@ -4,6 +4,22 @@ from fleetfit.plans.shared_sql import SAMPLES, effective_task_events, running_de
 
 USAGE_HISTORY_BUILD = running_demand()
 
+_EVENTS_AND_LOSSES = """
+    SELECT {is_notice: false, n: seq, place: 0, task: task_id, cause: kind} AS seq,
+           ts, user_id, task_id, kind, cpu, ram, disk
+    FROM task_events
+    UNION ALL
+    SELECT {is_notice: true, n: seq, place: place, task: task_id, cause: 'VM_DEAD'},
+           ts, user_id, task_id, 'LOST', NULL, NULL, NULL
+    FROM (SELECT *, unnest(lost_task_ids) AS task_id, generate_subscripts(lost_task_ids, 1) AS place
+          FROM vm_events WHERE kind = 'DEAD')
+"""
+
+USAGE_HISTORY_WITH_LOSSES = f"""
+SELECT record.cause, record.n AS seq, record.task AS task_id, resource, user_id, ts, usage
+FROM ({running_demand(_EVENTS_AND_LOSSES)}) samples(record)
+"""
+
 _LOADED_BY_DAY = """
     SELECT * FROM loads JOIN task_events USING (user_id) WHERE logged_at::DATE <= load_day
 """
@@ -23,21 +39,38 @@ _WELL_FORMED = (
     r"regexp_full_match(line, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
     r";-?\d+(\.\d+)?([eE][-+]?\d+)?') AND NOT starts_with(line, '0000')"
 )
+_NAMED_USER_FILE = r"(?s)(cpu|ram|disk)_(.+)_history\.txt"
 
-HISTORY_LINES = rf"""
-WITH lines AS (
-    SELECT file_name, unnest(regexp_split_to_array(content, '\r?\n')) AS line
-    FROM history_files WHERE {IS_HISTORY_FILE}
-),
-fields AS (SELECT *, split_part(line, ';', 1) AS stamp FROM lines WHERE line <> ''),
-typed AS (
-    SELECT file_name, line, try_cast(split_part(line, ';', 2) AS DOUBLE) AS usage,
-           try_cast(CASE length(stamp) WHEN 16 THEN stamp || ':00' ELSE left(stamp, 26) END
-                    AS TIMESTAMP) AS ts
-    FROM fields
-)
-SELECT *, coalesce({_WELL_FORMED} AND ts IS NOT NULL AND isfinite(usage), false) AS is_valid
-FROM typed
+
+def _lines_of(files: str) -> str:
+    return rf"""
+    WITH lines AS (
+        SELECT file_name, unnest(regexp_split_to_array(content, '\r?\n')) AS line
+        FROM history_files WHERE {files}
+    ),
+    fields AS (SELECT *, split_part(line, ';', 1) AS stamp FROM lines WHERE line <> ''),
+    typed AS (
+        SELECT file_name, line, try_cast(split_part(line, ';', 2) AS DOUBLE) AS usage,
+               try_cast(CASE length(stamp) WHEN 16 THEN stamp || ':00' ELSE left(stamp, 26) END
+                        AS TIMESTAMP) AS ts
+        FROM fields
+    )
+    SELECT *, coalesce({_WELL_FORMED} AND ts IS NOT NULL AND isfinite(usage), false) AS is_valid
+    FROM typed
+    """
+
+
+HISTORY_LINES = _lines_of(IS_HISTORY_FILE)
+_IS_NAMED_USER_FILE = f"regexp_full_match(file_name, '{_NAMED_USER_FILE}')"
+
+NAMED_USER_HISTORY_IMPORT = f"""
+SELECT regexp_extract(file_name, '{_NAMED_USER_FILE}', 2) AS user_name,
+       split_part(file_name, '_', 1) AS resource,
+       count(*) FILTER (is_valid) AS n_samples, count(*) FILTER (NOT is_valid) AS n_bad,
+       min(ts) FILTER (is_valid) AS first_ts, max(ts) FILTER (is_valid) AS last_ts,
+       last(usage ORDER BY ts, usage) FILTER (is_valid) AS last_usage
+FROM history_files LEFT JOIN ({_lines_of(_IS_NAMED_USER_FILE)}) USING (file_name)
+WHERE {_IS_NAMED_USER_FILE} GROUP BY file_name
 """
 
 HISTORY_FILE_INGEST = f"""

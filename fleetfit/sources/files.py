@@ -1,12 +1,13 @@
 """Plain files on whatever file system a Spark path names.
 
-Metadata goes through the session's Hadoop client. Bulk text is written by the tasks themselves,
-because Spark's own writers cannot give files chosen names.
+Single paths go through the session's Hadoop client. Folders of text are listed, read and written by
+the tasks themselves: Spark's readers pass over some files and tidy line ends by their own rules,
+and its writers cannot give files chosen names.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.partitioning.walk import OUTPUT_BATCH_ROWS, walk_groups
+from fleetfit.runtime import PIECE_BYTES, pin, shuffle_partitions
+
+LOOK_AHEAD_BYTES = 4_096
 
 
 class SharedPath:
@@ -70,20 +74,62 @@ class SharedPath:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``size`` of every file under a folder, even those that scans pass over.
+    """The relative ``path`` and ``size`` of every file under a folder, empty and hidden ones too.
 
-    Spark's readers never show an empty file or one whose name starts with a dot or an underscore.
+    The tree is walked level by level, with the folders of a level shared out over tasks.
     """
     uri = SharedPath(spark, folder).arrow_uri()
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_fs.FileSystem.from_uri(uri)
-        entries = files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        for found in batched((entry for entry in entries if entry.is_file), OUTPUT_BATCH_ROWS):
-            paths, sizes = [entry.path for entry in found], [entry.size for entry in found]
-            yield pa.record_batch({"path": paths, "size": sizes})
+        for prefix in chain.from_iterable(batch["prefix"].to_pylist() for batch in batches):
+            entries = files.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}"))
+            for found in batched(entries, OUTPUT_BATCH_ROWS):
+                paths = [prefix + entry.base_name for entry in found]
+                sizes = pa.array([entry.size for entry in found], pa.int64())
+                is_folder = [entry.type == arrow_fs.FileType.Directory for entry in found]
+                yield pa.record_batch({"path": paths, "size": sizes, "is_folder": is_folder})
+
+    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS prefix")
+    while True:
+        levels.append(pin(folders.mapInArrow(listing, "path string, size long, is_folder boolean")))
+        folders = levels[-1].where("is_folder").selectExpr("path || '/' AS prefix")
+        if not (n_folders := folders.count()):
+            return reduce(DataFrame.union, levels).where("size IS NOT NULL").drop("is_folder")
+        folders = folders.repartition(min(n_folders, shuffle_partitions(spark)))
+
+
+def read_pieces(listed: DataFrame, folder: str) -> DataFrame:
+    """Repeat each listed file's row per piece of a few megabytes, with ``start`` and ``content``.
+
+    A piece is the whole lines, by LF, that begin in its range of bytes. Together a file's pieces
+    are exactly its bytes, so no rule about lines can depend on the size of a file.
+    """
+    spark = listed.sparkSession
+    uri, step = SharedPath(spark, folder).arrow_uri(), PIECE_BYTES.of(spark)
 
-    return spark.range(1, numPartitions=1).mapInArrow(listing, "path string, size bigint")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for index, piece in enumerate(batch.to_pylist()):
+                with files.open_input_file(f"{root}/{piece['path']}") as source:
+                    first, end = (_next_line(source, piece["start"] + more) for more in (0, step))
+                    content = pa.array([source.read_at(end - first, first)], pa.binary())
+                yield batch.slice(index, 1).append_column("content", content)
+
+    starts = f"explode(sequence(0, size - 1, {step})) AS start"
+    ranges = listed.where("size > 0").selectExpr("*", starts).repartition(shuffle_partitions(spark))
+    return ranges.mapInArrow(read, ranges.selectExpr("*", "binary(NULL) AS content").schema)
+
+
+def _next_line(source: pa.NativeFile, offset: int) -> int:
+    """Where the first line begins that does so at or after ``offset``; else the end of the file."""
+    if offset == 0:
+        return 0
+    for at in range(offset - 1, source.size(), LOOK_AHEAD_BYTES):
+        if (found := source.read_at(LOOK_AHEAD_BYTES, at).find(b"\n")) >= 0:
+            return at + found + 1
+    return source.size()
 
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:

@@ -5,26 +5,36 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfit.functions.history_format import EXPORT_NAME, FILE_NAME, IMPORT_NAME, LINE, line_text
+from fleetfit.functions.history_format import (
+    EXPORT_NAME,
+    FILE_NAME,
+    IMPORT_NAME,
+    LINE,
+    NAMED_IMPORT_NAME,
+    line_text,
+)
 from fleetfit.functions.resources import RESOURCES
 from fleetfit.functions.sql import derive, is_finite, named, one_of
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, position
-from fleetfit.runtime import WHOLE_FILE_BYTES, pin, shuffle_partitions
-from fleetfit.sources.files import SharedPath, list_files, write_text_files
+from fleetfit.runtime import PIECE_BYTES, pin, shuffle_partitions
+from fleetfit.sources.files import SharedPath, list_files, read_pieces, write_text_files
 
-SAMPLE_COLUMNS = ("user_id", "resource", "ts", "usage")
 LINES_PER_BLOCK = 256
 LONGEST_NAME = 200
 
+_ENCODED = "%%"
 _CONTINUED = "%/%"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_IS_BAD = "NOT valid AND line <> ''"
 
 
 class HistoryImport(NamedTuple):
+    """What some files hold. ``loaded_files`` has each one's counts, time span and last usage."""
+
     samples: DataFrame
     bad_lines: DataFrame
     skipped_files: DataFrame
+    loaded_files: DataFrame
 
 
 def accepted(name_pattern: str = IMPORT_NAME) -> str:
@@ -35,73 +45,76 @@ def accepted(name_pattern: str = IMPORT_NAME) -> str:
 def unpack_archive(files: DataFrame, folder: str, subfolder: str = "NULL") -> None:
     """Turn rows of ``file_name`` and ``content`` into files; ``subfolder`` is SQL for where.
 
-    Names come from the data, so anything that could leave the folder, hide a file or upset Hadoop
-    is percent-encoded, and a name too long for a file system continues in a subfolder.
+    Names come from the data, so one that could leave the folder, hide a file or upset Hadoop is
+    marked and percent-encoded, and continues in a subfolder if it is too long for a file system.
     :func:`folder_listing` gives the original names back.
     """
-    name = "replace(replace(url_encode(file_name), '*', '%2A'), '+', '%20')"
-    name = rf"regexp_replace(regexp_replace({name}, r'\A\.', '%2E'), r'\A_', '%5F')"
-    name = f"regexp_replace({name}, '.{{{LONGEST_NAME}}}', '$0{_CONTINUED}')"
-    path = f"concat_ws('/', {subfolder}, IF(file_name = '', '{_CONTINUED}', {name}))"
+    is_plain = accepted(rf"\A[A-Za-z0-9][\w.-]{{0,{LONGEST_NAME}}}\z")
+    encoded = "replace(url_encode(file_name), '*', '%2A')"
+    encoded = f"'{_ENCODED}' || regexp_replace({encoded}, '.{{{LONGEST_NAME}}}', '$0{_CONTINUED}')"
+    path = f"concat_ws('/', {subfolder}, IF({is_plain}, file_name, {encoded}))"
     write_text_files(files.select(*named(path=path, text="coalesce(content, '')")), folder)
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``size`` of every file under a folder."""
-    name = f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1) AS name"
-    files = list_files(spark, folder).selectExpr(name, "size")
-    return files.where(r"name NOT RLIKE r'\A\..*\.(tmp|crc)\z'").selectExpr(
-        "coalesce(try_url_decode(replace(name, '+', '%2B')), name) AS file_name", "size"
-    )
-
-
-def read_history_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per line of the history files under a folder, with its sample if it is ``valid``."""
-    small, large = _scan_lines(spark, folder, IMPORT_NAME, streaming)
-    return _parse(small.drop("line_no").unionByName(large.drop("split")))
+    """``file_name``, ``size`` and relative ``path`` of every file under a folder."""
+    name = f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1)"
+    files = derive(list_files(spark, folder), name=name)
+    files = files.where(r"name NOT RLIKE r'\A\..*\.(tmp|crc)\z'")
+    decoded = f"try_url_decode(substring(name, {len(_ENCODED) + 1}))"
+    original = f"coalesce(IF(startswith(name, '{_ENCODED}'), {decoded}, NULL), name) AS file_name"
+    return files.selectExpr(original, "size", "path")
 
 
-def _scan_lines(
-    spark: SparkSession, folder: str, name_pattern: str, streaming: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The lines of small files, with ``line_no``, and of large ones, with their ``split``.
+def read_usage_history(spark: SparkSession, folder: str, by_name: bool = False) -> HistoryImport:
+    """Read all users' history files under a folder, setting bad lines and stray files aside.
 
-    Small files are read whole and cut exactly at LF and CRLF. Large ones go through the line
-    reader, which spreads one file over many tasks.
+    Files give a ``user_id`` in digits or, with ``by_name``, any text as ``user_name``.
     """
-
-    def scan(file_format: str, schema: str, size: str) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        files = reader.load(folder, file_format, schema, recursiveFileLookup=True, lineSep="\n")
-        files = files.where(f"_metadata.file_size {size} {WHOLE_FILE_BYTES.of(spark)}")
-        files = files.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split")
-        return files.where(accepted(name_pattern))
-
-    large = scan("text", "value string", ">").selectExpr(
-        "file_name", "split", r"regexp_replace(value, r'\r\z', '') AS line"
+    return import_files(folder_listing(spark, folder), folder, by_name)
+
+
+def import_files(listed: DataFrame, folder: str, by_name: bool = False) -> HistoryImport:
+    """Read those files of a folder that are ``listed``, as :func:`read_usage_history` does."""
+    is_history = accepted(NAMED_IMPORT_NAME if by_name else IMPORT_NAME)
+    files = _with_series(listed.where(is_history), by_name)
+    lines = pin(_parse(_cut_into_lines(read_pieces(files, folder).drop("size", "start"))))
+    counts = lines.groupBy("path").agg(
+        *named(
+            n_valid="count_if(valid)",
+            n_bad=f"count_if({_IS_BAD})",
+            first_ts="min(ts) FILTER (WHERE valid)",
+            last="max(struct(ts AS last_ts, usage AS last_usage)) FILTER (WHERE valid)",
+        )
     )
-    return _cut_into_lines(scan("binaryFile", _BINARY_FILE, "<=")), large
-
-
-def _cut_into_lines(files: DataFrame) -> DataFrame:
-    lines = files.selectExpr("file_name", r"posexplode(split(string(content), '\r?\n'))")
-    return lines.selectExpr("file_name", "pos + 1L AS line_no", "col AS line")
+    loaded = files.join(counts, "path", "left").fillna(0).select("*", "last.*").drop("last")
+    skipped = listed.where(f"NOT {is_history}")
+    return HistoryImport(valid_samples(lines), bad_lines(lines), skipped, loaded)
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of history files that are kept as rows of ``file_name`` and ``content``."""
-    lines = _cut_into_lines(files.where(accepted()))
+    lines = _cut_into_lines(_with_series(files.where(accepted())))
     # Parsing is the costly part, so even the lines of one file are shared out for it.
     block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
     return _parse(lines.repartition(shuffle_partitions(files.sparkSession), "file_name", block))
 
 
+def _with_series(files: DataFrame, by_name: bool = False) -> DataFrame:
+    resource, user = (f"regexp_extract(file_name, r'{NAMED_IMPORT_NAME}', {n})" for n in (1, 2))
+    owner = {"user_name": user} if by_name else {"user_id": f"try_cast({user} AS bigint)"}
+    return derive(files, **owner, resource=resource)
+
+
+def _cut_into_lines(texts: DataFrame) -> DataFrame:
+    cut = r"posexplode(split(string(content), '\r?\n')) AS (line_no, line)"
+    return derive(texts.selectExpr(*texts.drop("content").columns, cut), line_no="line_no + 1L")
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     fields = derive(lines, _fields=f"IF(line RLIKE r'{LINE}', line, NULL)")
     typed = derive(
         fields,
-        user_id="try_cast(split_part(file_name, '_', 2) AS bigint)",
-        resource="substring_index(file_name, '_', 1)",
         ts="try_cast(substring_index(_fields, ';', 1) AS timestamp_ntz)",
         usage="try_cast(substring_index(_fields, ';', -1) AS double)",
     )
@@ -109,31 +122,22 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def valid_samples(lines: DataFrame) -> DataFrame:
-    return lines.where("valid").select(*SAMPLE_COLUMNS)
+    user = "user_name" if "user_name" in lines.columns else "user_id"
+    return lines.where("valid").select(user, "resource", "ts", "usage")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("NOT valid AND line <> ''").select("file_name", "line")
-
-
-def read_usage_history(spark: SparkSession, folder: str) -> HistoryImport:
-    """Read all users' history files in one scan, setting bad lines and stray files aside."""
-    # Many small files make many tiny partitions, which would become as many tiny output files.
-    lines = pin(read_history_lines(spark, folder).hint("rebalance", "file_name"))
-    strays = folder_listing(spark, folder).where(f"NOT {accepted()}")
-    return HistoryImport(valid_samples(lines), bad_lines(lines), strays)
+    return lines.where(_IS_BAD).select("file_name", "line")
 
 
 def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty lines of an exported folder, each with its ``line_no`` in its file, from 1."""
-    small, large = _scan_lines(spark, folder, EXPORT_NAME)
-    split = ["file_name", "split"]
-    earlier = "sum(count) OVER (PARTITION BY file_name ORDER BY split) - count"
-    starts = derive(large.groupBy(*split).count(), earlier=earlier)
-    in_split = "row_number() OVER (PARTITION BY file_name, split ORDER BY as_read)"
-    large = derive(derive(large, as_read="monotonically_increasing_id()"), in_split=in_split)
-    large = derive(large.join(starts, split), line_no="earlier + in_split")
-    return _parse(small.union(large.select(*small.columns)).where("line <> ''"))
+    files = _with_series(folder_listing(spark, folder).where(accepted(EXPORT_NAME)))
+    long_files = read_pieces(files.where(f"size > {PIECE_BYTES.of(spark)}"), folder)
+    counts = long_files.selectExpr("path", "start", r"regexp_count(string(content), '\n') AS n")
+    counts = derive(counts, earlier="sum(n) OVER (PARTITION BY path ORDER BY start) - n")
+    lines = _cut_into_lines(read_pieces(files, folder).join(pin(counts), ["path", "start"], "left"))
+    return _parse(derive(lines, line_no="line_no + coalesce(earlier, 0)").where("line <> ''"))
 
 
 def write_usage_history(usage: DataFrame, folder: str, mode: str = "overwrite") -> None:

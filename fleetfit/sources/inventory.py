@@ -1,12 +1,17 @@
 """Dump the host, VM and task tables, and load dumps that prove to be sound."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.functions.sql import named
+from fleetfit.functions.sql import derive, named
 from fleetfit.runtime import concurrently
 from fleetfit.schemas import ENTITIES, Inventory, SchemaError, Table
 
-# Text keeps its white space, quotes and line breaks. An empty field is null; "" is empty text.
+# Line breaks in text are escaped, so that every line is a row and a file can be read in parts.
+_ESCAPES = {"%": "%25", r"\n": "%0A", r"\r": "%0D"}
+
+# Text keeps its white space and quotes. An empty field is null; "" is empty text.
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -15,7 +20,6 @@ _CSV = {
 }
 _WRITE_OPTIONS = {"csv": _CSV}
 _CSV_READ_OPTIONS = _CSV | {
-    "multiLine": "true",
     "nullValue": "\0",
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -26,7 +30,10 @@ def write_inventory(inventory: Inventory, folder: str, file_format: str = "parqu
     """Dump the tables as ``hosts.<format>`` and so on. An existing dump is never overwritten."""
 
     def dump(name: str) -> None:
-        writer = getattr(inventory, name).write.options(**_WRITE_OPTIONS.get(file_format, {}))
+        rows = getattr(inventory, name)
+        if file_format == "csv":
+            rows = _replace_in_text(rows, _ESCAPES.items())
+        writer = rows.write.options(**_WRITE_OPTIONS.get(file_format, {}))
         writer.save(f"{folder}/{name}.{file_format}", file_format)
 
     concurrently(inventory.hosts.sparkSession, dump, Inventory._fields)
@@ -38,7 +45,8 @@ def read_inventory(
     """Load and check the three tables from a folder of dumps or, as ``jdbc``, a database URL.
 
     Raises :class:`SchemaError` for a missing column, a null in a required column or a repeated
-    key. Values are never repaired.
+    key. Values are never repaired. A CSV dump from elsewhere that has line breaks inside quotes
+    needs the option ``multiLine``; its text is then taken as it is, and each file is one task.
     """
 
     def load(table: Table) -> DataFrame:
@@ -64,7 +72,17 @@ def _open_dump(
     reader = spark.read.options(**_CSV_READ_OPTIONS | options)
     header = reader.csv(path).columns
     declared = ", ".join(f"`{column}` {table.types.get(column, 'string')}" for column in header)
-    return reader.schema(declared).csv(path) if header else reader.csv(path)
+    rows = reader.schema(declared).csv(path) if header else reader.csv(path)
+    if str(options.get("multiLine")).lower() == "true":
+        return rows
+    return _replace_in_text(rows, [pair[::-1] for pair in reversed(_ESCAPES.items())])
+
+
+def _replace_in_text(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {column: f"`{column}`" for column, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {column: f"replace({text}, '{old}', '{new}')" for column, text in texts.items()}
+    return derive(rows, **texts)
 
 
 def _check_rows(rows: DataFrame, table: Table) -> None:

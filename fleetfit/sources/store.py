@@ -4,23 +4,30 @@ Every write goes to a new folder. A small numbered JSON file, written last, says
 up each table and holds the job's progress marks. Readers follow the newest such file. Nothing is
 overwritten or deleted; expiring old folders is left to the storage's retention rules. A store
 takes one writer at a time.
+
+A table is its ``parts``, as last written whole, and a ``tail`` of appends and upserts, each of
+which writes only its own rows. Every eight folders of one level in the tail are merged into one of
+the next, so their number, and how often a row is rewritten, grow only logarithmically.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetfit.functions.sql import derive
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import scratch_folder, side_by_side
 from fleetfit.sources.files import SharedPath
 
 VERSIONS_FOLDER = "_versions"
+VERSIONS_PER_SUBFOLDER = 1_000
+MERGE_FAN_IN = 8
 
 
 class Store:
@@ -33,7 +40,7 @@ class Store:
         self._tables: dict[str, dict] = {}
         if root is not None:
             self.root = str(root).rstrip("/")
-            self._open_newest()
+            self._open_newest(self._versions())
 
     @cached_property
     def root(self) -> str:
@@ -45,16 +52,18 @@ class Store:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def table(self, name: str, parts: Callable[[str], bool] = lambda part: True) -> DataFrame:
-        """A published table, or those of its partitions whose value ``parts`` accepts."""
+    def table(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """A published table, or its rows whose key columns equal a row of ``among``."""
         if not self.has(name):
             raise KeyError(f"no table {name!r} has been published in {self.root}")
         entry = self._tables[name]
-        folders = [f"{self.root}/{path}" for part, path in entry["parts"].items() if parts(part)]
-        schema = StructType.fromJson(entry["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        parts, tail = list(entry["parts"].values()), list(entry.get("tail", {}))
+        if not (tail and entry.get("keys")):
+            return matching(self._read(name, parts + tail), among)
+        changes = self._latest_changes(name, tail, among)
+        whole = matching(self._read(name, parts), among)
+        unchanged = whole.join(changes, entry["keys"], "left_anti").select(*whole.columns)
+        return unchanged.union(changes.where("_removed IS NULL").select(*whole.columns))
 
     def unseen(self, rows: DataFrame, ledger: str, keys: Sequence[str]) -> DataFrame:
         """The rows that no earlier run has recorded in the table ``ledger``."""
@@ -69,22 +78,46 @@ class Store:
     @contextmanager
     def publish(self) -> Iterator["Draft"]:
         """Collect writes and marks, and make them visible together if the block succeeds."""
-        draft = Draft(self)
+        draft, version = Draft(self), self.version + 1
         yield draft
         manifest = json.dumps({"marks": draft.marks, "tables": draft.store._tables}, indent=1)
-        self._versions().create_text(f"{self.version + 1:012d}.json", manifest)
-        self.version += 1
-        self.marks, self._tables = draft.marks, draft.store._tables
+        subfolder = self._versions() / f"from-{version - version % VERSIONS_PER_SUBFOLDER:012d}"
+        subfolder.create_text(f"{version:012d}.json", manifest)
+        self.version, self.marks, self._tables = version, draft.marks, draft.store._tables
+
+    def _read(self, name: str, paths: list[str], as_changes: bool = False) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if as_changes:
+            schema = schema.add("_write", "long").add("_removed", "boolean")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
+
+    def _latest_changes(self, name: str, paths: list[str], among: DataFrame | None) -> DataFrame:
+        changes = matching(self._read(name, paths, as_changes=True), among)
+        if not (keys := self._tables[name].get("keys")):
+            return changes
+        age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _write DESC, _removed)"
+        return derive(changes, _age=age).where("_age = 1").drop("_age")
 
     def _versions(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{VERSIONS_FOLDER}")
 
-    def _open_newest(self) -> None:
-        folder = self._versions()
-        if names := folder.names():
-            manifest = json.loads((folder / names[-1]).read_text())
-            self.version = int(names[-1].removesuffix(".json"))
-            self.marks, self._tables = manifest["marks"], manifest["tables"]
+    def _open_newest(self, folder: SharedPath) -> None:
+        for name in reversed(folder.names()):
+            if name.endswith(".json"):
+                manifest = json.loads((folder / name).read_text())
+                self.version = int(name.removesuffix(".json"))
+                self.marks, self._tables = manifest["marks"], manifest["tables"]
+            else:
+                self._open_newest(folder / name)
+            if self.version:
+                return
+
+
+def matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    """The rows that agree with some row of ``among`` in all its columns; without it, all."""
+    if among is None:
+        return rows
+    return rows.join(among, among.columns, "left_semi").select(*rows.columns)
 
 
 class Draft:
@@ -99,39 +132,37 @@ class Draft:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        part = self._write(name, rows)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": {part: f"{name}/{part}"}}
+        parts = {"whole": self._write(name, rows)}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
         return self.store.table(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
         if name not in self._tables:
             return self.replace(name, rows)
-        part = self._write(name, rows)
-        self._tables[name]["parts"][part] = f"{name}/{part}"
-        return self.store.table(name, lambda other: other == part)
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let ``rows`` take the place of those with the same keys, and return them as written."""
-        earlier = self.store.table(name) if name in self._tables else None
-        rows = self.replace(name, rows)
-        if earlier is not None:
-            self.append(name, earlier.join(rows, list(keys), "left_anti"))
-        return rows
+        return self.store._read(name, [self._extend_tail(name, rows)])
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Let ``rows`` take the place of those with the same keys, and return them as written.
+
+        Keys are unique and never null. Those of ``removed`` are deleted, unless ``rows`` has them.
+        """
+        if name not in self._tables:
+            return self.replace(name, rows)
+        self._tables[name] |= {"schema": rows.schema.jsonValue(), "keys": list(keys)}
+        changes = rows
+        if removed is not None:
+            marks = removed.selectExpr(*keys, "true AS _removed")
+            changes = rows.unionByName(marks, allowMissingColumns=True)
+        written = self.store._read(name, [self._extend_tail(name, changes)], as_changes=True)
+        return written.where("_removed IS NULL").select(*rows.columns)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in many small folders."""
+        """Rewrite a table whole, which sheds its replaced rows and the marks of deleted ones."""
         self.replace(name, self.store.table(name).hint("rebalance"))
 
-    def replace_from(self, name: str, rows: DataFrame, part: str, first: str) -> None:
-        """Replace the partitions from ``first`` on; ``part`` is SQL for a row's partition name."""
-        batch = self._write(name, rows.selectExpr("*", f"{part} AS part"), partition_by=["part"])
-        earlier = self._tables.get(name, {"parts": {}})["parts"]
-        parts = {value: path for value, path in earlier.items() if value < first}
-        for folder in SharedPath(self.store.spark, f"{self.store.root}/{name}/{batch}").names():
-            parts[folder.removeprefix("part=")] = f"{name}/{batch}/{folder}"
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-
     def write(
         self,
         replace: Mapping[str, DataFrame] | None = None,
@@ -142,8 +173,21 @@ class Draft:
         writes += [partial(self.append, *table) for table in (append or {}).items()]
         side_by_side(self.store.spark, *writes)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"v{self.store.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _extend_tail(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as the table's newest folder; the tail maps each folder to its level."""
+        entry = self._tables[name]
+        entry["writes"] = entry.get("writes", 0) + 1
+        path, level = self._write(name, derive(rows, _write=f"{entry['writes']}L")), 0
+        tail = entry.get("tail", {}) | {path: level}
+        while len(full := [folder for folder in tail if tail[folder] == level]) >= MERGE_FAN_IN:
+            merged = self.store._latest_changes(name, full, among=None).hint("rebalance")
+            tail = {folder: tail[folder] for folder in tail if folder not in full}
+            tail[self._write(name, merged)] = level = level + 1
+        entry["tail"] = tail
+        return path
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        path = f"{name}/v{self.store.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{self.store.root}/{name}/{part}", partitionBy=list(partition_by) or None)
-        return part
+        writer.parquet(f"{self.store.root}/{path}")
+        return path

@@ -1,6 +1,6 @@
 """The tables that a job sees: its input folder, overlaid with what earlier jobs published."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfit.runtime import concurrently
 from fleetfit.schemas import TABLES, Inventory, SchemaError
 from fleetfit.sources.files import SharedPath
-from fleetfit.sources.store import Draft, Store
+from fleetfit.sources.store import Draft, Store, matching
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,12 +49,14 @@ class Workspace(Store):
         super().__init__(spark, out_dir)
         self._data = data
 
-    def table(self, name: str, parts: Callable[[str], bool] = lambda part: True) -> DataFrame:
+    def table(self, name: str, among: DataFrame | None = None) -> DataFrame:
         if self.has(name):
-            return super().table(name, parts)
+            return super().table(name, among)
         if isinstance(self._data, Workspace):
-            return self._data.table(name)
-        return read_table(self.spark, self._data, name) if name in TABLES else super().table(name)
+            return self._data.table(name, among)
+        if name in TABLES:
+            return matching(read_table(self.spark, self._data, name), among)
+        return super().table(name)
 
     def can_read(self, name: str) -> bool:
         if self.has(name):

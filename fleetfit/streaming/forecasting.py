@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetfit.functions.resources import each
 from fleetfit.operators.features import LAGS, MAX_SAMPLES, SERIES, readings, series_windows
-from fleetfit.operators.forecast import Forecasters, train_weekly, weeks_of
+from fleetfit.operators.forecast import Forecasters, weeks_of
 from fleetfit.operators.series_models import fit_series_trees, series_forecasts
 from fleetfit.operators.sizing import (
     context_from_facts,
@@ -15,6 +15,7 @@ from fleetfit.operators.sizing import (
     right_size_requests,
     user_facts,
 )
+from fleetfit.sources.models import request_models
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
@@ -33,7 +34,7 @@ def start_forecast_refresh(
     def refresh(samples: DataFrame, draft: Draft) -> None:
         windows = series_windows(samples)
         if draft.store.has("series_models"):
-            known = draft.store.table("series_models")
+            known = draft.store.table("series_models", among=samples.select(*SERIES).distinct())
             known = known.selectExpr(*SERIES, "n_samples AS n_known", "window AS known")
             merged = "sort_array(concat(window, coalesce(known, array())), false)"
             windows = windows.join(known, SERIES, "left").selectExpr(
@@ -73,7 +74,7 @@ def stream_right_size(
     """Append to ``recommendations`` each request's adjusted size and host, once per request.
 
     The forecast is the latest usage or, with ``use_models``, that of boosted trees which are
-    fitted when the first request of a week arrives. The history is indexed at the first start.
+    fitted and saved when a week's first request arrives. The history is indexed at the first start.
     """
     if not store.has(_index_name(use_models)):
         index_history(usage, vm_events, store, use_models)
@@ -81,7 +82,7 @@ def stream_right_size(
 
     def recommend(batch: DataFrame, draft: Draft) -> None:
         if use_models and (weeks := sorted(set(weeks_of(batch)) - fitted_weeks)):
-            weekly.models.update(train_weekly(usage, weeks).models)
+            weekly.models.update(request_models(draft, usage, weeks).models)
             fitted_weeks.update(weeks)
         facts = facts_for(batch, store.table(_index_name(use_models)))
         sized = right_size_requests(context_from_facts(batch, facts, weekly))

@@ -3,56 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfit.functions.sql import derive, named
-from fleetfit.sources.history_files import (
-    accepted,
-    bad_lines,
-    folder_listing,
-    read_history_lines,
-    valid_samples,
-)
+from fleetfit.functions.sql import derive
+from fleetfit.runtime import pin
+from fleetfit.sources.history_files import accepted, folder_listing, import_files
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
 SUMMARY = "history_file_summary"
-SUMMARY_DDL = (
-    "file_name string, status string, n_valid bigint, n_bad bigint, first_ts timestamp_ntz, "
-    "last_ts timestamp_ntz"
-)
+SUMMARY_COLUMNS = {
+    "path": "string",
+    "file_name": "string",
+    "status": "string",
+    "n_valid": "bigint",
+    "n_bad": "bigint",
+    "first_ts": "timestamp_ntz",
+    "last_ts": "timestamp_ntz",
+}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_summary(store: Store) -> DataFrame:
     """One row per file seen so far: LOADED, with its counts and time span, or SKIPPED."""
     if store.has(SUMMARY):
         return store.table(SUMMARY)
-    return store.spark.createDataFrame([], SUMMARY_DDL)
+    return store.spark.createDataFrame([], ", ".join(map(" ".join, SUMMARY_COLUMNS.items())))
 
 
 def start_history_ingest(folder: str, store: Store, trigger: Trigger = None) -> StreamingQuery:
-    """Load each file once into ``arrived_samples``, ``arrived_bad_lines`` and the file summary."""
-
-    def load(lines: DataFrame, draft: Draft) -> None:
-        lines = draft.store.unseen(lines, SUMMARY, ["file_name"])
-        loaded = lines.groupBy("file_name").agg(
-            *named(
-                n_valid="count_if(valid)",
-                n_bad="count_if(NOT valid AND line <> '')",
-                first_ts="min(ts) FILTER (WHERE valid)",
-                last_ts="max(ts) FILTER (WHERE valid)",
-            )
-        )
-        # Empty and stray files give no lines, so only a listing shows them.
-        unread = folder_listing(store.spark, folder).where(f"size = 0 OR NOT {accepted()}")
-        unread = draft.store.unseen(unread.select("file_name").distinct(), SUMMARY, ["file_name"])
-        files = loaded.unionByName(unread, allowMissingColumns=True).fillna(0)
-        files = derive(files, status=f"IF({accepted()}, 'LOADED', 'SKIPPED')")
+    """Load each file once into ``arrived_samples``, ``arrived_bad_lines`` and the file summary.
+
+    A file is known by its path under ``folder``. Spark's file source only signals arrivals, as it
+    shows neither empty nor hidden files; what is new follows from a listing and the summary.
+    """
+
+    def load(_: DataFrame, draft: Draft) -> None:
+        new = pin(draft.store.unseen(folder_listing(store.spark, folder), SUMMARY, ["path"]))
+        found = import_files(new, folder)
+        files = found.loaded_files.unionByName(found.skipped_files, allowMissingColumns=True)
+        files = derive(files.fillna(0), status=f"IF({accepted()}, 'LOADED', 'SKIPPED')")
         draft.write(
             append={
-                "arrived_samples": valid_samples(lines),
-                "arrived_bad_lines": bad_lines(lines),
-                SUMMARY: files.select("file_name", "status", *loaded.columns[1:]),
+                "arrived_samples": found.samples,
+                "arrived_bad_lines": found.bad_lines,
+                SUMMARY: files.select(*SUMMARY_COLUMNS),
             }
         )
 
-    lines = read_history_lines(store.spark, folder, streaming=True)
-    return publish_batches(lines, store, "history_ingest", load, trigger)
+    reader = store.spark.readStream.option("recursiveFileLookup", True)
+    arrivals = reader.load(folder, "binaryFile", _BINARY_FILE).select("path").where("false")
+    return publish_batches(arrivals, store, "history_ingest", load, trigger)

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfit.operators.changes import apply_changes, validate_changes
-from fleetfit.operators.failures import first_hits, with_lost_tasks
-from fleetfit.runtime import pin
+from fleetfit.operators.changes import apply_changes, screen_stragglers, validate_changes
+from fleetfit.operators.failures import exposed_vms, first_hits
+from fleetfit.runtime import pin, side_by_side
 from fleetfit.schemas import ENTITIES, Inventory
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
@@ -22,24 +22,36 @@ def last_task_seq(store: Store) -> int:
 
 
 def merge_changes(changes: DataFrame, draft: Draft, entity: str) -> None:
-    """Merge an entity's changes into its table, skipping all up to the last one merged before.
+    """Merge an entity's changes into its table, each once, writing only the rows that they touch.
 
-    Changes that are not well formed go to ``<entity>_change_rejects`` with their fault.
+    Changes that are not well formed go to ``<entity>_change_rejects`` with their fault. So does, as
+    OUT_OF_ORDER, a straggler whose row a later change has reached first; any other is applied.
     """
-    table, mark = ENTITIES[entity].name, f"{entity}_changes.last_seq"
-    if mark in draft.marks:
-        changes = changes.where(f"change_seq > {draft.marks[mark]}")
+    store, table, key = draft.store, ENTITIES[entity].name, ENTITIES[entity].key
+    ledger, mark = f"{entity}_changes_seen", f"{entity}_changes.last_seq"
     checked = validate_changes(changes, entity)
-    last_seq = last_task_seq(draft.store) if entity == "task" else 0
-    merged = apply_changes(draft.store.table(table), changes, entity, last_seq)
-    draft.write(
-        replace={table: merged.table},
-        append={f"{entity}_change_rejects": checked.where("fault IS NOT NULL").distinct()},
-    )
-    if (newest := checked.selectExpr("max(change_seq)").first()[0]) is not None:
-        draft.marks[mark] = newest
-    if entity == "task":
-        draft.marks[LAST_TASK_SEQ] = last_seq + merged.applied.where("op = 'INSERT'").count()
+    oldest, newest = checked.selectExpr("min(change_seq)", "max(change_seq)").first()
+    if newest is not None:
+        if oldest <= draft.marks.get(mark, oldest - 1):
+            seen = store.table(ledger).where(f"change_seq >= {oldest}")
+            checked = pin(screen_stragglers(checked, seen, key))
+        draft.marks[mark] = max(newest, draft.marks.get(mark, newest))
+    sound = checked.where("fault IS NULL")
+    last_seq = last_task_seq(store) if entity == "task" else 0
+
+    def merge() -> None:
+        # Only the first merge writes the whole table, if it has to bring the input rows along.
+        touched = sound.select(key).distinct() if store.has(table) else None
+        merged = apply_changes(store.table(table, touched), sound, entity, last_seq)
+        draft.upsert(table, merged.table, [key], removed=merged.applied.where("op = 'DELETE'"))
+        if entity == "task":
+            draft.marks[LAST_TASK_SEQ] = last_seq + merged.applied.where("op = 'INSERT'").count()
+
+    records = {
+        ledger: checked.select("change_seq", key, "fault"),
+        f"{entity}_change_rejects": checked.where("fault IS NOT NULL").distinct(),
+    }
+    side_by_side(store.spark, merge, partial(draft.write, append=records))
 
 
 def start_table_merge(
@@ -53,12 +65,16 @@ def start_table_merge(
 def start_failure_notices(
     reports: DataFrame, inventory: Inventory, store: Store, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Append to ``failure_notices`` one notice per VM, from the first report that hits it."""
+    """Append to ``failure_notices`` one notice per VM, from the first report that hits it.
+
+    What each VM stands to lose is worked out at the first start, so no batch reads the tasks.
+    """
+    if not store.has("exposed_vms"):
+        with store.publish() as draft:
+            draft.replace("exposed_vms", exposed_vms(inventory))
 
     def notify(batch: DataFrame, draft: Draft) -> None:
-        hits = first_hits(batch, inventory.hosts, inventory.vms)
-        hits = pin(draft.store.unseen(hits, "failure_notices", ["vm_id"]))
-        notices = with_lost_tasks(hits, inventory.tasks)
-        draft.append("failure_notices", notices.select(*hits.columns, "lost_task_ids"))
+        hits = first_hits(batch, store.table("exposed_vms"))
+        draft.append("failure_notices", draft.store.unseen(hits, "failure_notices", ["vm_id"]))
 
     return publish_batches(reports.drop("detail"), store, "failure_notices", notify, trigger)

@@ -2,13 +2,17 @@
 
 import math
 from collections import defaultdict
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 from statistics import median, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetfit.catalog import JOBS
+from fleetfit.functions.resources import RESOURCES
 from fleetfit.functions.sql import derive
 from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
@@ -131,8 +135,55 @@ def test_later_samples_never_change_a_backtest_prediction(spark, tight_spark, si
     assert predictions(tight_spark, other_future) == rows
 
 
-def test_provisioning_uses_each_weeks_model_in_batch_and_stream(spark, sine_dir):
-    answers = placement.vm_provisioning(spark, sine_dir)
+def test_each_weeks_frames_are_the_lag_features_of_the_samples_before_it(tight_spark):
+    rows = series(range(200), minutes_apart=360) + series(range(25), 2, "ram", 300, 1_440)
+    usage = frame(tight_spark, "usage_samples", rows + rows[:30])
+    weeks = [date(2025, 3, 3) + timedelta(weeks=n) for n in (-1, 0, 1, 2, 4, 9)]
+    found = forecast.weekly_frames(forecast.placed_samples(usage), weeks, max_samples=45)
+    by_week = (
+        derive(features.lag_features(usage.where(f"ts < '{week}'"), 10, 45), week=f"DATE '{week}'")
+        for week in weeks
+    )
+    assert values(found) == values(reduce(DataFrame.union, by_week), *found.columns)
+
+
+def test_own_trees_see_only_the_samples_before_each_request(spark, tmp_path):
+    usages = [*SINE, *SINE[:300]]
+    rows = [row for n, r in enumerate(RESOURCES) for row in series(usages, 1, r, 2_000 * n)]
+    rows += series(usages, user=2, first_seq=7_000)
+    requests = [request(n, 20, minute=n) for n in (0, 49, 50, 1_000, 1_001, 1_200)]
+    tables = {"usage_samples": rows, "vm_events": [event(1, "CREATED", minute=-1, vm_id=1)]}
+    data_dir = write_tables(tmp_path, vm_requests=[*requests, request(-1, 5, 99, user=2)], **tables)
+    sized = placement.right_size_own_models(spark, data_dir)
+    found = values(sized, "request_id", "method", "forecast_cpu", "adjusted_cpu")
+    assert found[:3] == [
+        (-1, "LAST_VALUE", SINE[98], 5),
+        (0, "LAST_VALUE", None, 20),
+        (49, "LAST_VALUE", 8, 17),
+    ]
+    known = (series(usages[:n], user=n, first_seq=2_000 * n) for n in (50, 1_000, 1_001, 1_200))
+    windows = features.series_windows(frame(spark, "usage_samples", sum(known, [])))
+    alone = series_models.series_forecasts(series_models.fit_series_trees(windows))
+    assert found[3:] == [
+        (n, "MODEL", value, int(0.2 * int(value) + 0.8 * 20))
+        for n, value in values(alone, "user_id", "forecast")
+    ]
+
+
+def test_models_beat_their_yardsticks_on_the_sample_tables(spark, sample_dir, tmp_path):
+    for row in forecasting.train_forecaster(spark, sample_dir, str(tmp_path)).collect():
+        assert row.train_rmse < min(row.label_sd, row.last_value_rmse)
+    forecasts = forecasting.forecast_usage(spark, sample_dir, str(tmp_path))
+    by_resource = forecasts.where("method = 'MODEL'").groupBy("resource")
+    assert all(row[1] > 0.4 for row in by_resource.agg(F.corr("forecast", "last_usage")).collect())
+    own = forecasting.history_model_training(spark, sample_dir).where("label_sd > 0").collect()
+    assert median(row.train_rmse / row.label_sd for row in own) < 0.7
+
+
+def test_provisioning_saves_each_weeks_model_for_later_batches_and_streams(
+    spark, sine_dir, tmp_path, monkeypatch
+):
+    answers = placement.vm_provisioning(spark, sine_dir, str(tmp_path))
     rows = values(answers, "request_id", "forecast_cpu", "adjusted_cpu", "status")
     assert [row[1] for row in rows[:3]] == [None, SINE[4], SINE[718]]
     assert rmse(row[1] - SINE[row[0]] for row in rows[3:]) < 0.5
@@ -140,7 +191,8 @@ def test_provisioning_uses_each_weeks_model_in_batch_and_stream(spark, sine_dir)
         assert adjusted == (int(0.2 * int(predicted) + 0.8 * 20) if int(predicted) else 20)
         assert status == "PLACED"
 
-    tables = Workspace(spark, sine_dir)
+    monkeypatch.setattr(forecast, "train_forecaster", pytest.fail)
+    tables = Workspace(spark, sine_dir, str(tmp_path))
     start = partial(
         stream_right_size,
         usage=tables.table("usage_samples"),
@@ -196,7 +248,7 @@ def test_constant_and_enormous_series_get_finite_forecasts(spark, tmp_path):
     data_dir = write_tables(tmp_path, usage_samples=rows)
     for job in ("forecast_usage", "forecast_usage_per_series", "linear_forecaster"):
         (_, constant), (_, large) = values(JOBS[job](spark, data_dir), "resource", "forecast")
-        assert constant == 0 and math.isfinite(large), job
+        assert constant == 0 and math.isfinite(large) and large != enormous[-1], job
 
 
 def test_history_files_train_one_model_per_long_series(tight_spark, odd_dir):

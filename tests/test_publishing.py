@@ -17,8 +17,10 @@ from fleetfit.plans import (
     migration,
     placement,
     rebalancing,
+    reports,
 )
 from fleetfit.plans.history_sql import USAGE_HISTORY_BUILD, USAGE_HISTORY_INCREMENTAL
+from fleetfit.runtime import concurrently
 from fleetfit.schemas import Inventory, SchemaError
 from fleetfit.sources.store import Store
 from tests import brute_force
@@ -53,7 +55,26 @@ FLEET = {
     "vm_requests": [request(1, 12), request(1, 12), request(2, 99), request(3, None)],
     "failure_reports": [report(1, host_id=3), report(2, vm_id=2)],
     "migration_orders": [order(1, vm_id=1, target_id=2), order(2, vm_id=3, target_id=9)],
-    "task_events": [event(1, "FINISHED", task_id=1), event(2, "FINISHED", task_id=7)],
+    "task_events": [
+        event(1, "FINISHED", task_id=1),
+        event(2, "FINISHED", task_id=7),
+        event(3, "SUBMITTED", 5, task_id=20),
+        event(4, "SUBMITTED", 2, task_id=21),
+        event(5, "LOST", task_id=20),
+    ],
+    "vm_events": [event(1, "DEAD", minute=4, vm_id=9, lost_task_ids=[21, None, 7, 20, 21])],
+    "host_events": [
+        event(seq, kind, size, minute=60 * hour, host_id=1, vm_id=vm_id)
+        for seq, (hour, kind, size, vm_id) in enumerate(
+            [
+                (23, "ALLOCATE", 4, 1),
+                (24, "ALLOCATE", 9, 1),
+                (24.5, "FREE", 1, 1),
+                (36, "ALLOCATE", 2, 1),
+                (37, "ALLOCATE", 2, 99),
+            ]
+        )
+    ],
     "inventory_changes": [
         {"change_seq": n, "ts": at(n), "entity": entity, "op": op} | row
         for n, entity, op, row in [
@@ -70,7 +91,9 @@ FLEET = {
         {
             "file_name": "cpu_1_history.txt",
             "content": "2025-03-01T00:01;9.0\n2025-03-01T00:00;1.0\n2025-02-01T00:00;3.0\n",
-        }
+        },
+        {"file_name": "ram_lua1_history.txt", "content": "torn"},
+        {"file_name": "notes", "content": None},
     ],
 }
 
@@ -88,6 +111,7 @@ PUBLISHED = {
     dispatch.task_dispatch: {
         ("proposed_assignments", "task_id", "vm_id"): [(7, 4)],
         ("rejection_notices", "task_id"): [(8,)],
+        ("queued_tasks", "task_id"): [],
     },
     dispatch.task_completion: {
         HOST_LOAD: [(1, "ACTIVE", 4), (2, "ACTIVE", 12), (3, "ACTIVE", 8)],
@@ -119,6 +143,29 @@ PUBLISHED = {
         ("relieved_hosts", "host_id", "free_cpu"): [(1, 4), (2, 20), (3, 4)],
         ("relieved_vms WHERE host_id = 3", "vm_id"): [(1,), (3,)],
     },
+    rebalancing.rebalance_round: {
+        ("rebalanced_vms WHERE host_id = 3", "vm_id"): [(1,), (3,)],
+    },
+    history.usage_history_with_losses: {
+        ("usage_history_with_losses WHERE resource = 'cpu'", "ts", "usage", "task_id", "cause"): [
+            (at(3), 5, 20, "SUBMITTED"),
+            (at(4), 0, 20, "VM_DEAD"),
+            (at(4), 5, 21, "VM_DEAD"),
+            (at(4), 7, 21, "SUBMITTED"),
+        ],
+    },
+    history.named_user_history_import: {
+        ("named_imported_samples", "user_name", "usage"): [("1", 1), ("1", 3), ("1", 9)],
+        ("named_bad_lines", "line"): [("torn",)],
+        ("named_skipped_files", "file_name"): [("notes",)],
+    },
+    reports.reservation_metering: {
+        ("reserved_hours", "day", "vm_hours", "unclosed_hours", "cpu_hours"): [
+            (date(2025, 3, 1), 1, 0, 4),
+            (date(2025, 3, 2), 12.5, 12, 26),
+        ],
+        ("unowned_reservations", "vm_id"): [(99,)],
+    },
     failures.host_failure_impact: {
         HOST_LOAD: [(1, "ACTIVE", 0), (2, "IDLE", 20), (3, "DEAD", 8)],
         DEAD_VMS: [(3,)],
@@ -177,6 +224,53 @@ def test_two_runs_publish_what_one_should(request, double_runs, job):
         assert values(store.table(table).where(condition or "true"), *columns) == expected, source
 
 
+def test_a_move_keeps_its_order_until_that_is_applied(spark, fleet_dir, tmp_path):
+    def plan():
+        rebalancing.overload_relief_plan(spark, fleet_dir, str(tmp_path))
+        return Store(spark, tmp_path).table("relief_orders").first()
+
+    first = plan()
+    assert plan() == first
+    # The target is down, so the VM goes back and the same move is planned again.
+    migration.migration_apply(spark, fleet_dir, str(tmp_path), orders="relief_orders")
+    later = plan()
+    assert later[2:] == first[2:] and later.order_id != first.order_id and later.ts > first.ts
+
+
+def test_plans_are_ordered_whole_or_not_at_all(spark, tmp_path):
+    # Host 1's VMs fill host 2 well. In the second pool one of host 3's VMs fits nowhere, and the
+    # only VM of the overloaded host 4 neither.
+    tables = {
+        "hosts": [host(1, 10, 7), host(2, 10, 5), host(3, 20, 10, pool=2), host(4, 40, 2, pool=2)],
+        "vms": [
+            vm(vm_id, size, host_id, free=0, pool=1 if host_id < 3 else 2)
+            for vm_id, size, host_id in [(1, 1, 1), (2, 2, 1), (3, 1, 3), (4, 9, 3), (5, 38, 4)]
+        ],
+        "tasks": [task(1, 2)],
+    }
+    data_dir = write_tables(tmp_path / "data", **tables)
+    both_moves, refused = [(1, 2), (2, 2)], [(2, "NOTHING_TO_MOVE"), (3, "NO_FIT")]
+    expected = {
+        rebalancing.consolidation_verdict: {
+            ("consolidation_orders", "vm_id", "target_id"): both_moves,
+            ("refused_consolidations", "source_id", "verdict"): refused,
+        },
+        rebalancing.conflict_free_moves: {
+            ("conflict_free_orders", "vm_id", "target_id"): both_moves,
+        },
+        rebalancing.overload_relief_plan: {("unrelieved_hosts", "source_id", "vm_id"): [(4, 5)]},
+        rebalancing.consolidation_until_stable: {
+            ("consolidated_hosts", "host_id", "free_cpu"): [(1, 10), (2, 2), (3, 10), (4, 2)],
+            ("consolidated_vms", "vm_id", "host_id"): [*both_moves, (3, 3), (4, 3), (5, 4)],
+        },
+        dispatch.task_dispatch: {("queued_tasks", "task_id"): [(1,)]},
+    }
+    concurrently(spark, lambda job: job(spark, data_dir, str(tmp_path / job.__name__)), expected)
+    for job, published in expected.items():
+        for (table, *columns), rows in published.items():
+            assert values(Store(spark, tmp_path / job.__name__).table(table), *columns) == rows
+
+
 def test_planned_orders_can_be_applied_in_the_same_store(spark, fleet_dir, tmp_path):
     rebalancing.overload_relief_plan(spark, fleet_dir, str(tmp_path))
     outcomes = migration.migration_apply(spark, fleet_dir, str(tmp_path), orders="relief_orders")

@@ -7,15 +7,20 @@ import pytest
 
 from fleetfit import runtime
 from fleetfit.functions.sql import derive
-from fleetfit.schemas import Inventory, SchemaError
+from fleetfit.schemas import ENTITIES, Inventory, SchemaError
 from fleetfit.sources import history_files
-from fleetfit.sources.files import FileWriter
+from fleetfit.sources import store as store_module
+from fleetfit.sources.files import FileWriter, list_files, read_pieces
 from fleetfit.sources.inventory import read_inventory, write_inventory
 from fleetfit.sources.store import Store
 from tests.odd_fleet import BAD_LINES, VALID_LINES
 from tests.tables import frame, host, series, task, values, vm
 
 
+def tasks_with_rows(rows) -> int:
+    return len(set(values(rows.selectExpr("spark_partition_id()"))))
+
+
 def test_a_failed_publication_leaves_the_previous_version(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.publish() as draft:
@@ -41,6 +46,25 @@ def test_appends_upserts_and_compaction_keep_the_right_rows(spark, tmp_path):
     assert values(store.table("rows")) == [(0, "first"), (1, "changed"), (2, "second")]
 
 
+def test_many_small_writes_leave_few_folders_and_the_latest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(store_module, "VERSIONS_PER_SUBFOLDER", 4)
+    expected = dict.fromkeys(range(6), -1)
+    with Store(spark, tmp_path).publish() as draft:
+        draft.replace("rows", derive(spark.range(6), turn="-1"))
+    for turn in range(11):
+        row, gone = (spark.range(key, key + 1, numPartitions=1) for key in (turn % 4, turn * 3 % 5))
+        with Store(spark, tmp_path).publish() as draft:
+            draft.upsert("rows", derive(row, turn=str(turn)), ["id"], removed=gone)
+            draft.append("log", row)
+        expected.pop(turn * 3 % 5, None)
+        expected[turn % 4] = turn
+    store = Store(spark, tmp_path)
+    assert store.version == 12 and values(store.table("rows")) == sorted(expected.items())
+    assert values(store.table("rows", among=spark.range(2, 3))) == [(2, expected[2])]
+    assert store.table("log").count() == 11 and len(store.table("log").inputFiles()) == 3
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.publish() as draft:
@@ -64,7 +88,7 @@ def test_scratch_space_follows_the_session_setting():
 
 
 def test_csv_dumps_keep_awkward_text(spark, tmp_path):
-    states = ["", " IDLE ", 'a,"b"', "two\nlines", "null", "#", "back\\slash", "żółć"]
+    states = ["", " IDLE ", 'a,"b"', "two\nlines", "\r\n%0A%", "null", "#", "back\\slash", "żółć"]
     hosts = frame(spark, "hosts", [host(n, -1) | {"state": s} for n, s in enumerate(states)])
     dumped = Inventory(hosts, frame(spark, "vms", [vm(1, 2, None)]), frame(spark, "tasks", []))
     write_inventory(dumped, str(tmp_path), "csv")
@@ -72,6 +96,24 @@ def test_csv_dumps_keep_awkward_text(spark, tmp_path):
     assert [values(table) for table in restored] == [values(table) for table in dumped]
 
 
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    hosts = frame(spark, "hosts", [host(n, 1, state="a\n,b") for n in range(200)]).coalesce(1)
+    dumped = Inventory(hosts, frame(spark, "vms", []), frame(spark, "tasks", []))
+    write_inventory(dumped, str(tmp_path), "csv")
+    restored = read_inventory(session, str(tmp_path), "csv").hosts
+    assert values(restored) == values(hosts) and tasks_with_rows(restored) > 3
+
+
+def test_a_foreign_csv_dump_may_have_line_breaks_in_quotes(spark, tmp_path):
+    for table in ENTITIES.values():
+        row = '1,1,"a\n%0A",1,1,1,1,1,1' if table.name == "hosts" else ""
+        (tmp_path / f"{table.name}.csv").write_text(f"{','.join(table.columns)}\n{row}")
+    restored = read_inventory(spark, str(tmp_path), "csv", multiLine="true")
+    assert values(restored.hosts, "state") == [("a\n%0A",)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 @pytest.mark.parametrize(
     "spoil, complaint",
@@ -93,9 +135,8 @@ def test_unsound_dumps_are_refused(spark, tmp_path, file_format, spoil, complain
 def reader(request, spark):
     session = spark.newSession()
     if request.param == "split files":
-        session.conf.set(runtime.WHOLE_FILE_BYTES.setting, "100")
+        session.conf.set(runtime.PIECE_BYTES.setting, "23")
         session.conf.set(runtime.SLICE_ROWS.setting, "50")
-        session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     return session
 
 
@@ -104,7 +145,7 @@ def test_bad_lines_and_stray_files_are_set_aside(reader, tmp_path):
     (tmp_path / "cpu_42_history.txt").touch()
     (tmp_path / "gpu_42_history.txt").write_text(VALID_LINES[0])
     (tmp_path / "empty notes").touch()
-    samples, bad_lines, skipped = history_files.read_usage_history(reader, str(tmp_path))
+    samples, bad_lines, skipped, _ = history_files.read_usage_history(reader, str(tmp_path))
     assert values(samples) == [
         (42, "ram", datetime(2024, 2, 29, 23, 59, 59, 900_000), 1e7),
         (42, "ram", datetime(2025, 3, 8), 0.002),
@@ -115,6 +156,39 @@ def test_bad_lines_and_stray_files_are_set_aside(reader, tmp_path):
     assert values(skipped, "file_name") == [("empty notes",), ("gpu_42_history.txt",)]
 
 
+def test_a_byte_order_mark_and_a_final_bare_return_spoil_their_lines_at_any_size(reader, tmp_path):
+    lines = ["\ufeff" + VALID_LINES[0], VALID_LINES[1], VALID_LINES[2] + "\r"]
+    (tmp_path / "cpu_1_history.txt").write_bytes("\n".join(lines).encode())
+    found = history_files.read_usage_history(reader, str(tmp_path))
+    assert values(found.samples, "usage") == [(-0.5,)]
+    assert values(found.bad_lines, "line") == [(lines[2],), (lines[0],)]
+
+
+def test_nested_folders_and_one_long_file_are_shared_out_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.PIECE_BYTES.setting, "10")
+    content = b"short\n\n" * 30 + b"x" * 9_000 + b"\nend"
+    for number in range(6):
+        (tmp_path / "year" / f"day{number}").mkdir(parents=True)
+        (tmp_path / "year" / f"day{number}" / "log").write_bytes(content * (number == 0))
+    listed = list_files(session, str(tmp_path))
+    assert values(listed, "path") == [(f"year/day{number}/log",) for number in range(6)]
+    pieces = read_pieces(listed, str(tmp_path))
+    assert b"".join(piece for _, piece in values(pieces, "start", "content")) == content
+    assert tasks_with_rows(listed) > 3 and tasks_with_rows(pieces) > 3
+
+
+def test_users_can_be_known_by_any_name(spark, tmp_path):
+    users = ["lua1", "Lua1", "007", "a_b_history.txt", "é", "e\u0301", " a/b+\n", "%41", "n" * 400]
+    rows = [{"file_name": f"cpu_{user}_history.txt", "content": VALID_LINES[0]} for user in users]
+    history_files.unpack_archive(frame(spark, "history_files", rows), str(tmp_path))
+    (tmp_path / "ram_%42_history.txt").write_text(VALID_LINES[0])
+    (tmp_path / "ram__history.txt").write_text(VALID_LINES[0])
+    found = history_files.read_usage_history(spark, str(tmp_path), by_name=True)
+    assert values(found.samples, "user_name") == sorted((user,) for user in [*users, "%42"])
+    assert values(found.skipped_files, "file_name") == [("ram__history.txt",)]
+
+
 def test_a_long_series_reads_back_in_line_order(reader, tmp_path):
     samples = frame(reader, "usage_samples", series(range(700)))
     history_files.write_usage_history(samples, str(tmp_path))
@@ -146,11 +220,13 @@ def test_a_writer_that_dies_midway_leaves_the_old_file(spark, tmp_path):
     (tmp_path / "cpu_1_history.txt").write_text("old\n")
     with pytest.raises(ConnectionError):
         list(FileWriter(tmp_path.as_uri()).write(pieces()))
-    assert values(history_files.folder_listing(spark, str(tmp_path))) == [("cpu_1_history.txt", 4)]
+    listed = history_files.folder_listing(spark, str(tmp_path))
+    assert values(listed, "file_name", "size") == [("cpu_1_history.txt", 4)]
 
 
 def test_archived_names_cannot_leave_their_folder(spark, tmp_path):
     files = frame(spark, "history_files", [{"file_name": "../escaped", "content": "x"}])
     history_files.unpack_archive(files, str(tmp_path / "inside"))
     assert [path.name for path in tmp_path.iterdir()] == ["inside"]
-    assert values(history_files.folder_listing(spark, str(tmp_path))) == [("../escaped", 1)]
+    listed = history_files.folder_listing(spark, str(tmp_path))
+    assert values(listed, "file_name", "size") == [("../escaped", 1)]
