@@ -10,7 +10,6 @@ decides only where the work is done. ``fleetfit.llm.suffix_sort`` says which suf
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from fleetfit.llm.batches import (
     to_bytes,
 )
 from fleetfit.llm.corpus import keyed_texts
+from fleetfit.llm.prefix_sums import prefix_sums
 from fleetfit.llm.suffix_sort import MIN_WINDOW, Layout
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import Limit, pin
@@ -106,14 +106,17 @@ def _splitters_by_pass(texts: DataFrame, layout: Layout, passes: int) -> Iterato
             keys = suffix_sort.range_keys(drawn, layout).tolist()
             yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
-    drawn = pin(texts.mapInArrow(sample, "key binary"))
-    per_pass = min(MAX_PASS_BUCKETS, drawn.count() // SAMPLES_PER_BUCKET // passes + 1)
-    numbered = drawn.orderBy("key").withColumn("number", F.monotonically_increasing_id() + 1)
-    inner = numbered.where(f"number % {SAMPLES_PER_BUCKET} = 0").toLocalIterator()
-    lowest, beyond_all = b"", b"\xff" * (layout.lead + 5)
-    for keys in batched(chain((bytes(row.key) for row in inner), [beyond_all]), per_pass):
-        yield np.array([lowest, *keys], f"S{len(beyond_all)}")
-        lowest = keys[-1]
+    ordered, n_drawn = prefix_sums(pin(texts.mapInArrow(sample, "key binary")), F.lit(1), ["key"])
+    n_buckets = n_drawn // SAMPLES_PER_BUCKET + 1
+    per_pass = min(MAX_PASS_BUCKETS, -(-n_buckets // passes))
+    cuts = ordered.selectExpr("row.key", f"(rank + 1) / {SAMPLES_PER_BUCKET} AS bucket")
+    cuts = pin(cuts.where("bucket = floor(bucket)"))
+    beyond_all = b"\xff" * (layout.lead + 5)
+    for first in range(0, n_buckets, per_pass):
+        last = min(first + per_pass, n_buckets)
+        inner = cuts.where(F.col("bucket").between(first, last)).toArrow()["key"].to_pylist()
+        keys = [b""] * (first == 0) + sorted(inner) + [beyond_all] * (last == n_buckets)
+        yield np.array(keys, f"S{len(beyond_all)}")
 
 
 def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> DataFrame:
@@ -137,14 +140,14 @@ def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> Da
     def sort(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_findings(_unpack(parcels, layout), layout))
 
-    parcels = texts.mapInArrow(deal, "bucket long, count long, parcel binary")
+    parcels = texts.mapInArrow(deal, "bucket int, count long, parcel binary")
     return parcels.groupBy("bucket").applyInArrow(sort, _FINDINGS)
 
 
 def _parcels(held: list[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
     """One compressed value per bucket, which shuffles far more cheaply than a row per suffix."""
     suffixes = np.frombuffer(b"".join(held), held[0].dtype)
-    numbers, counts = np.unique(buckets, return_counts=True)
+    numbers, counts = np.unique(buckets.astype(np.int32), return_counts=True)
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = []
     for members in np.split(np.argsort(buckets, kind="stable"), counts.cumsum()[:-1]):

@@ -2,13 +2,18 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetfit.llm import jobs
-from fleetfit.llm.repeated_passages import SHUFFLE_CLEANUP, remove_repeated_passages
+from fleetfit.llm import jobs, repeated_passages
+from fleetfit.llm.repeated_passages import (
+    BUCKET_SUFFIXES,
+    SHUFFLE_CLEANUP,
+    remove_repeated_passages,
+)
 from fleetfit.llm.suffix_sort import multikey_quicksort
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -64,6 +69,17 @@ def test_a_passage_that_fills_several_buckets_stays_only_in_its_first_document(c
     assert found(remove_repeated_passages(documents(cramped_spark, rows))) == brute_force(rows)
 
 
+def test_the_number_of_buckets_follows_the_text_however_many_partitions_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(BUCKET_SUFFIXES.setting, "1000")
+    sort_buckets = repeated_passages._sort_buckets
+    with patch.object(repeated_passages, "_sort_buckets", wraps=sort_buckets) as sort:
+        remove_repeated_passages(documents(session, [(1, prose(1, 40_000))]), passes=1)
+    assert 10 < len(sort.call_args.args[1]) < 22
+
+
 def test_chance_overlaps_in_a_two_letter_alphabet(cramped_spark):
     chance = random.Random(3)
     rows = [(n, "".join(chance.choices("a\x00", k=chance.randrange(90)))) for n in range(120)]
