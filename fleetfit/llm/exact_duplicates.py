@@ -21,6 +21,7 @@ from fleetfit.runtime import Limit, pin
 WHITE_SPACE = b" \t\n\v\f\r"
 SORT_BUCKETS = 1 << 20
 MAX_FREQUENT_VALUES = 4_096
+MAX_SAMPLE_TEXTS = 250_000
 FREQUENT_SAMPLE_HITS = 4
 FREQUENT_COPIES = Limit("spark.fleetfit.frequentCopies", 256)
 
@@ -39,10 +40,12 @@ def exact_duplicates(
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     texts = keyed_texts(docs)
-    blocks, sampled = (_blocks(rows, block_bytes, ignored) for rows in (texts, _sample(texts)))
+    share = _sample_share(texts)
+    blocks = _blocks(texts, block_bytes, ignored)
+    sampled = _blocks(texts.sample(share, seed=0), block_bytes, ignored)
     named = pin(_named(blocks, sampled).withColumn("serial", F.monotonically_increasing_id()))
     rows = named.where("position = 0").select("row_key", "serial", "facts.*")
-    rows = pin(lookup(rows, _identities(named), ["row_key"], "inner"))
+    rows = pin(lookup(rows, _identities(named, share), ["row_key"], "inner"))
     preference = "(-n_chars, row_key.doc_id IS NULL, row_key, serial)"
     groups = rows.groupBy("name", "level").agg(
         F.expr(f"min_by((row_key.doc_id, serial), {preference}) AS keeper"),
@@ -92,9 +95,10 @@ def _blocks(texts: DataFrame, block_bytes: int, ignored: bytes) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    share = FREQUENT_SAMPLE_HITS / FREQUENT_COPIES.of(rows.sparkSession)
-    return rows.sample(min(1.0, share), seed=0)
+def _sample_share(texts: DataFrame) -> float:
+    """How much to sample to notice frequent values. That decides only where they are named."""
+    share = FREQUENT_SAMPLE_HITS / FREQUENT_COPIES.of(texts.sparkSession)
+    return min(1.0, share, MAX_SAMPLE_TEXTS / max(texts.count(), 1))
 
 
 def _named(rows: DataFrame, sampled: DataFrame) -> DataFrame:
@@ -135,12 +139,12 @@ def _pairs(named: DataFrame) -> DataFrame:
     )
 
 
-def _identities(named: DataFrame) -> DataFrame:
+def _identities(named: DataFrame, sample_share: float) -> DataFrame:
     """The ``level`` at which each distinct ``row_key`` has become a single ``name``."""
     widest = named.agg(F.max("width")).first()[0] or 1
     finished = [named.where("width = 1").selectExpr("row_key", "name", "0 AS level").distinct()]
     for level in range(1, (widest - 1).bit_length() + 1):
         pairs = _pairs(named)
-        named = pin(_named(pairs, _sample(pairs)))
+        named = pin(_named(pairs, pairs.sample(sample_share, seed=0)))
         finished.append(named.where("width = 1").select("row_key", "name", F.lit(level)))
     return reduce(lambda done, more: done.union(more), finished)

@@ -115,7 +115,7 @@ def _postings(nodes: DataFrame, n_segments: int) -> DataFrame:
     return (
         lookup(segments, crowded, ["bits", "mask"])
         .groupBy("bits", "mask", F.expr("pmod(hash(node), coalesce(parts, 1))").alias("part"))
-        .agg(F.collect_list("node").alias("nodes"))
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
 
 

@@ -65,9 +65,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, passes: int =
         with _shuffles_released(docs.sparkSession):
             turns.append(pin(_sort_buckets(ranked, splitters, layout)))
     spans = _compare_across_boundaries(reduce(lambda found, more: found.union(more), turns))
-    per_text = spans.groupBy("row_key").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
-    )
+    # As a set, a text's spans are bounded by its length however often its row is repeated.
+    packed = F.expr("collect_set(shiftleft(bigint(start), 32) | stop) AS spans")
+    per_text = spans.groupBy("row_key").agg(packed)
     result = lookup(texts, per_text, ["row_key"]).mapInArrow(_cut, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -210,9 +210,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = to_bytes(batch["text"])
         # With its row's number in the upper bits, a span can be merged only within its own text.
-        rows = batch["starts"].value_parent_indices().to_numpy() << 32
-        starts = np.sort(rows | batch["starts"].flatten().to_numpy())
-        stops = np.sort(rows | batch["stops"].flatten().to_numpy())
+        rows = batch["spans"].value_parent_indices().to_numpy() << 32
+        starts, stops = np.sort(rows | np.divmod(batch["spans"].flatten().to_numpy(), 1 << 32))
         opens = starts > np.append(-1, stops)[:-1]
         starts, stops = starts[opens], stops[np.roll(opens, -1)]
         rows, starts, stops = starts >> 32, starts.astype(np.int32), stops.astype(np.int32)
