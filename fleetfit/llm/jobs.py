@@ -145,3 +145,17 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir).select("doc_id", held_out, "text", "lang")
     languages = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs, languages).drop("text", "lang")
+
+
+JOBS = (
+    simhash_near_dedup,
+    suffix_array_dedup,
+    license_scan,
+    exact_dedup,
+    exact_top_k_search,
+    byte_balanced_shards,
+    domain_mixing,
+    sentencepiece_encoding,
+    binary_token_output,
+    language_identification,
+)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fleetfit.llm import jobs
+from fleetfit.llm.__main__ import main
 from fleetfit.llm.license_templates import TEMPLATES, Template
 from fleetfit.llm.licenses import scan_licenses
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
@@ -66,7 +66,8 @@ def test_the_job_tells_grants_from_other_mentions(spark, tmp_path):
         (4, "x Apache\nLicense, Version 2.0"),
     ]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert set(bag(jobs.license_scan(spark, str(tmp_path)), "*")) == {
+    main(["license_scan", "--input", str(tmp_path), "--output", str(tmp_path / "scan")])
+    assert set(bag(spark.read.parquet(str(tmp_path / "scan")), "*")) == {
         (1, 12, 3, 1, 9, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
         (2, 10, 0, None, None, "", "all-rights-reserved,mit", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),
