@@ -6,18 +6,21 @@ a corpus is mostly the same words again and again, and only new ones need the to
 
 import os
 from array import array
+from collections import deque
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetfit.llm.batches import from_bytes, to_bytes
 
-CACHED_FRAGMENTS = 600_000
-CACHED_FRAGMENT_BYTES = 32
+MEMORY_BYTES = 48 << 20
+FRAGMENTS_PER_CALL = 4_096
 ID_BYTES = 4
+_ENTRIES = pa.schema({"fragment": pa.binary(), "ids": pa.binary()})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -32,11 +35,15 @@ def encode_batch(tokenizer: Tokenizer, texts: list[str], threads: int) -> list[l
 
 
 class FragmentEncoder:
-    """Gives texts the ids that ``encode`` gives their fragments, remembering the short ones."""
+    """Gives texts the ids that ``encode`` gives their fragments, remembering the latest of them.
+
+    The memory is a queue of Arrow batches, a quarter of the size of the same in a dictionary.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[list[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known: deque[pa.RecordBatch] = deque()
+        self._known_bytes = 0
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, begins: np.ndarray
@@ -45,18 +52,27 @@ class FragmentEncoder:
         begins = np.append(begins, True)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
-        fragments = from_bytes(data, cuts).dictionary_encode()
-        packed = self._packed_ids(fragments.dictionary.to_numpy(False).tolist())
-        ids, id_offsets = to_bytes(pa.array(packed, pa.large_binary()).take(fragments.indices))
+        fragments = from_bytes(data, cuts).cast(pa.binary()).dictionary_encode()
+        ids, id_offsets = to_bytes(self._packed_ids(fragments.dictionary).take(fragments.indices))
         return ids.view(np.int32), id_offsets[cuts.searchsorted(offsets)] // ID_BYTES
 
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, fragments))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._known) > CACHED_FRAGMENTS:
-            self._known = {key: ids for key, ids in zip(fragments, packed) if ids is not None}
-        for index, ids in zip(new, self._encode([fragments[index].decode() for index in new])):
-            packed[index] = array("i", ids).tobytes()
-            if len(fragments[index]) <= CACHED_FRAGMENT_BYTES:
-                self._known[fragments[index]] = packed[index]
+    def _packed_ids(self, fragments: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._known, _ENTRIES)
+        places = pc.index_in(known["fragment"], fragments)
+        packed = known["ids"].filter(places.is_valid()).chunks
+        places, is_new = places.drop_null().to_numpy(), np.ones(len(fragments), bool)
+        is_new[places] = False
+        new = fragments.filter(is_new)
+        for start in range(0, len(new), FRAGMENTS_PER_CALL):
+            packed.append(self._learn(new.slice(start, FRAGMENTS_PER_CALL)))
+        order = np.argsort(np.concatenate([places, np.flatnonzero(is_new)]))
+        return pa.chunked_array(packed, pa.binary()).combine_chunks().take(order)
+
+    def _learn(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.string()).to_numpy(False).tolist()
+        packed = pa.array([array("i", ids).tobytes() for ids in self._encode(texts)], pa.binary())
+        self._known.append(pa.record_batch([fragments, packed], _ENTRIES))
+        self._known_bytes += self._known[-1].nbytes
+        while self._known_bytes > MEMORY_BYTES:
+            self._known_bytes -= self._known.popleft().nbytes
         return packed
