@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.resources import FREE, RESOURCES
 from fleetfit.schemas import TABLES
+from fleetfit.sources.store import Store
 
 START = datetime(2025, 3, 1)
 
@@ -50,6 +51,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, picked.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def rows_last_written(store: Store, table: str) -> int:
+    files = Path(store.root, table).glob(f"v{store.version}-*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 

@@ -99,6 +99,10 @@ def test_a_model_serves_series_of_twelve_samples_or_more(spark, sine_dir, traine
     ]
 
 
+def test_saved_models_forecast_nothing_from_no_samples(spark, empty_dir, trained):
+    assert forecasting.forecast_horizon(spark, empty_dir, trained[0]).count() == 0
+
+
 def test_the_horizon_follows_the_sine(spark, sine_dir, trained):
     paths = defaultdict(list)
     horizon = forecasting.forecast_horizon(spark, sine_dir, trained[0])

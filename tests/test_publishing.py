@@ -33,6 +33,7 @@ from tests.tables import (
     read_rows,
     report,
     request,
+    rows_last_written,
     series,
     task,
     values,
@@ -298,6 +299,22 @@ def test_daily_loads_resume_and_end_at_the_full_history(spark, odd_dir, tmp_path
     assert Store(spark, tmp_path).version == store.version
 
 
+def test_a_late_row_redoes_only_its_user_and_skips_old_closed_runs(spark, tmp_path, capsys):
+    rows = [event(n, "SUBMITTED", 1, task_id=n, user_id=n % 4) for n in range(8)]
+    rows += [event(10 + n, "FINISHED", task_id=n, user_id=n % 4) for n in range(8)]
+    rows += [event(20, "LOST", minute=12, delay=3_000, task_id=5)]
+    data_dir, out_dir = write_tables(tmp_path / "data", task_events=rows), str(tmp_path / "out")
+    loads = history.usage_history_incremental(spark, data_dir, out_dir)
+    assert values(loads)[-1] == (date(2025, 3, 3), 1, 4, 0, 0, 0, 0)
+    store = Store(spark, out_dir)
+    # The new end of task 5, and the mark that takes its old end back.
+    assert rows_last_written(store, "closed_runs") == 2
+    assert rows_last_written(store, "usage_by_day") == 2 * 3
+    store.table("closed_runs").where("ended_on >= '2025-03-02'").explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(ended_on" in line for line in scans)
+
+
 def test_the_cycle_resumes_without_redoing_finished_stages(
     spark, fleet_dir, tmp_path, monkeypatch, capsys
 ):
