@@ -31,7 +31,7 @@ from fleetfit.llm.corpus import keyed_texts
 from fleetfit.llm.prefix_sums import prefix_sums
 from fleetfit.llm.suffix_sort import MIN_WINDOW, Layout
 from fleetfit.partitioning.joins import lookup
-from fleetfit.runtime import Limit, pin
+from fleetfit.runtime import Limit, pin, shuffle_partitions
 
 BUCKET_SUFFIXES = Limit("spark.fleetfit.bucketSuffixes", 100_000)
 SAMPLES_PER_BUCKET = 32
@@ -141,7 +141,9 @@ def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> Da
         return pa.Table.from_batches(_findings(_unpack(parcels, layout), layout))
 
     parcels = texts.mapInArrow(deal, "bucket int, count long, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(sort, _FINDINGS)
+    # Buckets are of one size, so dealing them out in turn balances better than hashing them.
+    tasks = min(len(splitters) - 1, shuffle_partitions(texts.sparkSession))
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(sort, _FINDINGS)
 
 
 def _parcels(held: list[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
