@@ -7,9 +7,9 @@ compared across the boundaries afterwards. Bytes are compared, never hashes, and
 decides only where the work is done. ``fleetfit.llm.suffix_sort`` says which suffixes are needed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from fleetfit.llm.batches import (
     from_bytes,
     lists,
     offsets_of,
+    runs,
     slices,
     struct,
     text_slices,
@@ -34,12 +35,14 @@ from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import Limit, pin, shuffle_partitions
 
 BUCKET_SUFFIXES = Limit("spark.fleetfit.bucketSuffixes", 100_000)
+DEALT_RANGES = Limit("spark.fleetfit.dealtRanges", 1_024)
 SAMPLES_PER_BUCKET = 32
 MAX_PASS_BUCKETS = 1 << 20
 MAX_WINDOW = 1_024
 PARCEL_SUFFIXES = 150_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_PARCELS = "bucket int, count long, parcel binary"
 _FINDINGS = "row_key struct<doc_id: long, text_hash: long>, start int, stop int, window binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, stop: int>>, kept binary"
 
@@ -53,8 +56,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, passes: int =
     span documents. A null text is empty. Rows that share an id do not cut each other, and a row
     without an id neither cuts nor is cut.
 
-    The buckets are sorted in ``passes`` turns, or in as many as keep the splitters of one turn to
-    about a million. Each turn reads the documents again and needs only its share of the disk.
+    The buckets are sorted in ``passes`` turns, each of which reads the documents again and needs
+    only its share of the disk. There are more if suffixes have to be shuffled twice, and as many as
+    keep the splitters of one turn to about a million.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_WINDOW or passes < 1:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}, passes positive")
@@ -108,6 +112,7 @@ def _splitters_by_pass(texts: DataFrame, layout: Layout, passes: int) -> Iterato
 
     ordered, n_drawn = prefix_sums(pin(texts.mapInArrow(sample, "key binary")), F.lit(1), ["key"])
     n_buckets = n_drawn // SAMPLES_PER_BUCKET + 1
+    passes *= len(_dealing_spans(texts.sparkSession, min(MAX_PASS_BUCKETS, n_buckets // passes)))
     per_pass = min(MAX_PASS_BUCKETS, -(-n_buckets // passes))
     cuts = ordered.selectExpr("row.key", f"(rank + 1) / {SAMPLES_PER_BUCKET} AS bucket")
     cuts = pin(cuts.where("bucket = floor(bucket)"))
@@ -119,33 +124,61 @@ def _splitters_by_pass(texts: DataFrame, layout: Layout, passes: int) -> Iterato
         yield np.array(keys, f"S{len(beyond_all)}")
 
 
+def _dealing_spans(spark: SparkSession, n_buckets: int) -> list[int]:
+    """How many buckets make one range in each shuffle on the way, down to one in the last.
+
+    A task deals to only so many ranges, or else its parcels would shrink to single suffixes.
+    """
+    spans, fan_out = [1], max(2, DEALT_RANGES.of(spark))
+    while spans[0] * fan_out < n_buckets:
+        spans.insert(0, spans[0] * fan_out)
+    return spans
+
+
 def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> DataFrame:
     """The repeated spans that some buckets hold, and each ``window`` undecided at their ends."""
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
+    spark, n_buckets = texts.sparkSession, len(splitters) - 1
+    shared = spark.sparkContext.broadcast(splitters)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, buckets, count = [], [], 0
-        for suffixes in _suffixes(batches, layout):
-            places = shared.value.searchsorted(suffix_sort.range_keys(suffixes, layout), "right")
-            wanted = np.flatnonzero((places > 0) & (places < len(shared.value)))
-            held.append(suffixes.take(wanted))
-            suffix_sort.blank_unused_context(held[-1], layout)
-            buckets.append(places[wanted])
-            if (count := count + len(wanted)) >= PARCEL_SUFFIXES:
-                yield _parcels(held, np.concatenate(buckets))
-                held, buckets, count = [], [], 0
-        if count:
-            yield _parcels(held, np.concatenate(buckets))
+    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(_suffixes(batches, layout), shared.value, widest, layout)
+
+    def deal_again(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in runs(offsets_of(batch["count"].to_numpy()), PARCEL_SUFFIXES):
+                yield from _deal([_unpack(batch[part], layout)], shared.value, span, layout)
 
     def sort(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_findings(_unpack(parcels, layout), layout))
 
-    parcels = texts.mapInArrow(deal, "bucket int, count long, parcel binary")
+    widest, *narrower = _dealing_spans(spark, n_buckets)
+    parcels = texts.mapInArrow(deal_texts, _PARCELS)
+    for span in narrower:
+        by_range = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        parcels = by_range.mapInArrow(partial(deal_again, span=span), _PARCELS)
     # Buckets are of one size, so dealing them out in turn balances better than hashing them.
-    tasks = min(len(splitters) - 1, shuffle_partitions(texts.sparkSession))
+    tasks = min(n_buckets, shuffle_partitions(spark))
     return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(sort, _FINDINGS)
 
 
+def _deal(
+    batches: Iterable[np.ndarray], splitters: np.ndarray, span: int, layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of the suffixes between the outer splitters, for ranges of ``span`` buckets."""
+    held, buckets, count = [], [], 0
+    for suffixes in batches:
+        places = splitters.searchsorted(suffix_sort.range_keys(suffixes, layout), "right")
+        wanted = np.flatnonzero((places > 0) & (places < len(splitters)))
+        held.append(suffixes.take(wanted))
+        suffix_sort.blank_unused_context(held[-1], layout)
+        buckets.append((places[wanted] - 1) // span)
+        if (count := count + len(wanted)) >= PARCEL_SUFFIXES:
+            yield _parcels(held, np.concatenate(buckets))
+            held, buckets, count = [], [], 0
+    if count:
+        yield _parcels(held, np.concatenate(buckets))
+
+
 def _parcels(held: list[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
     """One compressed value per bucket, which shuffles far more cheaply than a row per suffix."""
     suffixes = np.frombuffer(b"".join(held), held[0].dtype)
@@ -162,7 +195,7 @@ def _parcels(held: list[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": numbers, "count": counts, "parcel": parcels})
 
 
-def _unpack(parcels: pa.Table, layout: Layout) -> np.ndarray:
+def _unpack(parcels: pa.Table | pa.RecordBatch, layout: Layout) -> np.ndarray:
     offsets = offsets_of(parcels["count"].to_numpy())
     suffixes = np.empty(offsets[-1], layout.suffix)
     decompressor = zstandard.ZstdDecompressor()

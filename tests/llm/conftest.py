@@ -6,7 +6,7 @@ import pytest
 from fleetfit.llm.components import TASK_LINKS
 from fleetfit.llm.exact_duplicates import FREQUENT_COPIES
 from fleetfit.llm.near_duplicates import POSTING_FINGERPRINTS
-from fleetfit.llm.repeated_passages import BUCKET_SUFFIXES
+from fleetfit.llm.repeated_passages import BUCKET_SUFFIXES, DEALT_RANGES
 from fleetfit.llm.token_files import FILE_TOKENS
 from fleetfit.llm.vector_search import CELL_BYTES
 
@@ -16,6 +16,7 @@ CRAMPED_LIMITS = {
     FREQUENT_COPIES.setting: "4",
     POSTING_FINGERPRINTS.setting: "3",
     BUCKET_SUFFIXES.setting: "150",
+    DEALT_RANGES.setting: "5",
     FILE_TOKENS.setting: "500",
     CELL_BYTES.setting: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
