@@ -15,10 +15,12 @@ from fleetfit.llm.near_duplicates import drop_near_duplicates
 from fleetfit.llm.sentencepiece_codec import encode_documents
 from fleetfit.runtime import scratch_folder
 
+MIN_LANGUAGE_LEAD = 0.002
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that get none of the corpus's languages: those null or without a letter."""
-    return keep_languages(docs, learn_languages(docs))
+    """Drop the texts that no language wins: those null, without a letter, or all but tied."""
+    return keep_languages(docs, learn_languages(docs), min_score=MIN_LANGUAGE_LEAD)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
