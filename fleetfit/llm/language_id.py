@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfit.llm import cross_parsing
 from fleetfit.llm.batches import from_bytes, sliced_udf, struct
+from fleetfit.runtime import pin
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -34,17 +35,13 @@ def learn_languages(
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).selectExpr(
         "string(lang) AS lang", "text", "xxhash64(text) AS draw"
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    cutoffs = drawn.where(F.col("place") <= sample_texts).groupBy("lang").agg(F.max("draw"))
-    cutoffs = cutoffs.limit(MAX_LANGUAGES + 1).collect()
-    if len(cutoffs) > MAX_LANGUAGES:
+    # Hashes fall into lots, and the lowest of each is drawn: no language is gathered in one task.
+    lots = rows.groupBy("lang", F.pmod("draw", F.lit(sample_texts)))
+    drawn = pin(lots.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not cutoffs:
-        return []
-    cutoff = F.create_map(*(F.lit(value) for pair in cutoffs for value in pair))[F.col("lang")]
     excerpt = F.make_valid_utf8(F.substring("text", 1, sample_bytes)).alias("text")
-    sample = rows.where(F.col("draw") <= cutoff).select("lang", excerpt).distinct()
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", excerpt).distinct()
 
     def build(texts: pa.Table) -> pa.Table:
         text = _fair_shares(texts["text"].combine_chunks(), sample_bytes)
