@@ -9,7 +9,6 @@ from statistics import median, pstdev
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetfit.catalog import JOBS
 from fleetfit.functions.resources import RESOURCES
@@ -18,6 +17,7 @@ from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
 from fleetfit.plans.history_sql import HISTORY_FILE_INGEST
 from fleetfit.plans.shared_sql import SAMPLES
+from fleetfit.runtime import concurrently
 from fleetfit.sources.workspace import Workspace
 from fleetfit.streaming.forecasting import RECOMMENDATION, stream_right_size
 from fleetfit.streaming.replay import replay_log
@@ -174,14 +174,22 @@ def test_own_trees_see_only_the_samples_before_each_request(spark, tmp_path):
     ]
 
 
-def test_models_beat_their_yardsticks_on_the_sample_tables(spark, sample_dir, tmp_path):
-    for row in forecasting.train_forecaster(spark, sample_dir, str(tmp_path)).collect():
-        assert row.train_rmse < min(row.label_sd, row.last_value_rmse)
-    forecasts = forecasting.forecast_usage(spark, sample_dir, str(tmp_path))
-    by_resource = forecasts.where("method = 'MODEL'").groupBy("resource")
-    assert all(row[1] > 0.4 for row in by_resource.agg(F.corr("forecast", "last_usage")).collect())
-    own = forecasting.history_model_training(spark, sample_dir).where("label_sd > 0").collect()
-    assert median(row.train_rmse / row.label_sd for row in own) < 0.7
+def test_models_beat_their_yardsticks_on_the_sample_tables(spark, sample_dir):
+    jobs = [
+        forecasting.train_forecaster,
+        forecasting.compare_forecasters,
+        forecasting.forecast_backtest,
+        forecasting.history_model_training,
+    ]
+    pooled, ranking, replayed, own = concurrently(spark, lambda job: job(spark, sample_dir), jobs)
+    assert all(row.train_rmse < min(row.label_sd, row.last_value_rmse) for row in pooled.collect())
+    errors = {(row.resource, row.algo): row.rmse for row in ranking.collect()}
+    for resource in RESOURCES:
+        trees = max(errors[resource, "gbt"], errors[resource, "forest"])
+        assert trees < errors[resource, "last_value"]
+        by_model = replayed.where(f"method = 'MODEL' AND resource = '{resource}'")
+        assert by_model.corr("prediction", "actual") > 0.4
+    assert median(row.train_rmse / row.label_sd for row in own.collect() if row.label_sd) < 0.7
 
 
 def test_provisioning_saves_each_weeks_model_for_later_batches_and_streams(
