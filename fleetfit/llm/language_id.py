@@ -15,6 +15,7 @@ from fleetfit.runtime import pin
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 256
+MAX_SAMPLE_BYTES = 1_000_000
 
 
 class Language(NamedTuple):
@@ -32,6 +33,8 @@ def learn_languages(
     share ``sample_bytes`` evenly. An automaton takes at most 36 bytes per byte of its sample, and
     more than 256 languages are refused, which bounds the model.
     """
+    if not 1 <= sample_texts <= sample_bytes <= MAX_SAMPLE_BYTES:
+        raise ValueError(f"expected 1 <= sample_texts <= sample_bytes <= {MAX_SAMPLE_BYTES}")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).selectExpr(
         "string(lang) AS lang", "text", "xxhash64(text) AS draw"
     )
@@ -96,8 +99,9 @@ def keep_languages(
 
     Texts without a letter always go. Without languages to judge by, all others stay.
     """
+    docs = docs.where(F.col("text").rlike(LETTER))
     if not languages:
-        return docs.where(F.col("text").rlike(LETTER))
+        return docs
     wanted = [language.name for language in languages] if wanted is None else list(wanted)
     prediction = predict_language(docs.sparkSession, languages)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

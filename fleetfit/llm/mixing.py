@@ -41,9 +41,9 @@ def fit_mixture(
     """Fit a rate of at most ``max_rate`` to every document, and draw its number of copies.
 
     ``weights`` divide ``total_tokens`` among the model's domains; one without a weight gets none.
-    The total defaults to the most for which no domain has to be repeated. Fitting stops when no
-    expected total moves by over ``tolerance`` of that total; targets out of reach are met as nearly
-    as the bounds allow. With no weighted domain to go by, everything is kept.
+    The total defaults to that which uses the highest-weighted domain exactly once. Fitting stops
+    when no expected total moves by over ``tolerance`` of that total; targets out of reach are met
+    as nearly as the bounds allow. With no weighted domain to go by, everything is kept.
 
     The rates have the columns of ``domain_posteriors``, ``rate``, and ``copies``: the rate rounded
     up or down by a hash of the row and ``seed``. Repeated rows share a draw.
@@ -57,7 +57,8 @@ def fit_mixture(
         shares = [share / sum(shares) for share in shares]
         supplies = _domain_tokens(rates, F.lit(1.0), len(shares))
         if total_tokens is None:
-            total_tokens = min(supply / share for supply, share in zip(supplies, shares) if share)
+            main = (supply for supply, share in zip(supplies, shares) if share == max(shares))
+            total_tokens = min(main) / max(shares)
         targets = [share * total_tokens for share in shares]
         precision = tolerance * total_tokens
         rates, expected = _descend(rates, supplies, targets, max_rate, precision, max_steps)

@@ -60,6 +60,14 @@ def test_targets_out_of_reach_end_at_the_bounded_least_squares_optimum(docs, mod
     assert tokens_by_domain(rates, "rate") == pytest.approx(best @ tokens, abs=30)
 
 
+def test_a_scarce_minor_domain_does_not_thin_out_the_main_one(docs, model):
+    lopsided = docs.where("n_chars > 150 AND (lang = 'aa' OR doc_id = 36)")
+    mixture = fit_mixture(lopsided, model, {"aa": 8, "bb": 2})
+    assert mixture.expected["aa"] == pytest.approx(mixture.targets["aa"], rel=0.05)
+    assert mixture.expected["bb"] < 0.2 * mixture.targets["bb"]
+    assert apply_mixture(lopsided, mixture).count() > 0.9 * lopsided.count()
+
+
 def test_odd_rows_and_labels_are_mixed_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [(5, "aa"), (5, "aa"), (7, "bb"), (20, "bb"), (None, "aa"), (9, None), (404, "cc")]
