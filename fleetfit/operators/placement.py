@@ -59,21 +59,26 @@ def recommend_host(
     that choice, so a sleeping host is never woken just because the busy ones are too small. Status
     is PLACED, GUARDED, NO_CAPACITY or INVALID. ``exclude`` names a column with a host to pass over.
 
-    Requests come in few sizes, so each size is placed once per pool and the answer joined back.
+    Without that, equal sizes in a pool get equal answers, so each is placed once and joined back.
     """
-    asked = ["pool_id", *RESOURCES, *([exclude] if exclude else [])]
-    requests = pin(requests)
-    needs = request_dominant_resource(requests.select(*asked).distinct(), hosts)
     rule = FitRule(guard=guard, high=high, exclude=exclude)
-    fits = best_fit(needs.select(*asked, "dominant"), pool_hosts(hosts), ["pool_id"], rule)
-    question = f"struct({', '.join(asked)}) AS _asked"
+
+    def with_fit(rows: DataFrame) -> DataFrame:
+        needs = request_dominant_resource(rows, hosts).drop(*each("importance_$r"))
+        return best_fit(needs, pool_hosts(hosts), ["pool_id"], rule).drop("dominant")
+
+    if exclude:
+        fitted = with_fit(requests)
+    else:
+        requests, size = pin(requests), ["pool_id", *RESOURCES]
+        fitted = lookup(requests, with_fit(requests.select(*size).distinct()), size)
     return derive(
-        lookup(requests.selectExpr("*", question), fits.selectExpr(question, "fit"), ["_asked"]),
+        fitted,
         status=f"""CASE WHEN NOT {VALID_AMOUNTS} THEN 'INVALID' WHEN fit IS NULL THEN 'NO_CAPACITY'
                    WHEN fit.guarded THEN 'GUARDED' ELSE 'PLACED' END""",
         host_id="IF(NOT fit.guarded, fit.machine_id, NULL)",
         host_state="IF(NOT fit.guarded, IF(fit.tier = 0, 'ACTIVE', 'IDLE'), NULL)",
-    ).drop("fit", "_asked")
+    ).drop("fit")
 
 
 def host_candidates(
