@@ -59,6 +59,7 @@ def test_odd_rows_and_every_template_are_scanned(spark):
 
 
 def test_the_job_tells_grants_from_other_mentions(spark, tmp_path):
+    # Made-up licence lines, which license nothing.
     rows = [
         (1, "Released under the MIT License; naïve cc-by-nc CC_BY_NC"),
         (2, "the license is MIT, under which all rights are reserved"),
