@@ -93,6 +93,7 @@ FLEET = {
             "file_name": "cpu_1_history.txt",
             "content": "2025-03-01T00:01;9.0\n2025-03-01T00:00;1.0\n2025-02-01T00:00;3.0\n",
         },
+        # A made-up corrupted line.
         {"file_name": "ram_lua1_history.txt", "content": "torn"},
         {"file_name": "notes", "content": None},
     ],

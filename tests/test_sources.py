@@ -157,6 +157,7 @@ def test_bad_lines_and_stray_files_are_set_aside(reader, tmp_path):
 
 
 def test_a_byte_order_mark_and_a_final_bare_return_spoil_their_lines_at_any_size(reader, tmp_path):
+    # Made-up lines, of which the first and the last are corrupted on purpose.
     lines = ["\ufeff" + VALID_LINES[0], VALID_LINES[1], VALID_LINES[2] + "\r"]
     (tmp_path / "cpu_1_history.txt").write_bytes("\n".join(lines).encode())
     found = history_files.read_usage_history(reader, str(tmp_path))
