@@ -1,4 +1,13 @@
-"""A naive Bayes classifier of documents into domains, in DataFrame operations only."""
+"""A naive Bayes classifier of documents into domains, in DataFrame operations only.
+
+Each domain is described by how it departs from the one with most examples. A word weighs only for
+the domains in which its frequency clearly differs from that one's. Otherwise the chance noise of
+hundreds of words that mark a third domain would outvote the few that tell two similar ones apart.
+
+A text is known by its distinct words. These hide repetition, so it also gets a mark for each tenth
+that its variety falls short of one. Variety is Herdan's C, the logarithm of the number of distinct
+words over that of all words, which changes little with the length of ordinary prose.
+"""
 
 import math
 from collections.abc import Sequence
@@ -10,9 +19,10 @@ from pyspark.sql import functions as F
 from fleetfit.llm.corpus import keyed_texts
 from fleetfit.runtime import pin
 
-# The G statistic that a word unrelated to three domains exceeds about once in 20,000 times.
+# The G statistic that a word equally common in two domains exceeds about once in 100,000 times.
 MIN_EVIDENCE = 20.0
 SMOOTHING = 0.1
+VARIETY_GRADES = 10
 
 
 class DomainModel(NamedTuple):
@@ -40,34 +50,33 @@ def train_domain_model(
     labels = labelled.where(F.col("domain").isin(*domains)).select("doc_id", "domain")
     labels = labels.dropna().distinct().orderBy(F.xxhash64("doc_id", "domain")).limit(max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").distinct()
-    examples = pin(examples.select("domain", F.array_distinct(_words()).alias("words")))
+    examples = pin(_distinct_words(examples, "domain").drop("n_tokens"))
     totals = sorted(examples.groupBy("domain").agg(F.count("*"), F.sum(F.size("words"))).collect())
     if not totals:
         return DomainModel([], [], [], None)
     names, n_texts, n_words = zip(*totals)
-    shares = [count / sum(n_texts) for count in n_texts]
-    counts = [F.col(f"count{index}") for index in range(len(names))]
-    per_word = examples.select("domain", F.explode("words").alias("word")).groupBy(
-        F.xxhash64("word").alias("feature")
-    )
-    per_word = per_word.agg(
-        *(F.count_if(F.col("domain") == name).alias(f"count{i}") for i, name in enumerate(names))
+    main = n_texts.index(max(n_texts))
+    telling = pin(_telling_words(examples, dict(zip(names, n_texts)), main, max_features))
+    unseen = SMOOTHING / max(sum(n_words), 1)
+    chances = [F.col("counts")[k] / max(n, 1) + unseen for k, n in enumerate(n_words)]
+    differs = [F.col("evidence")[k] > MIN_EVIDENCE for k in range(len(names))]
+
+    def chance_of_others(chance: Column, told: Column) -> Column:
+        return 1 + (F.count("*") + 1) * unseen - F.coalesce(F.sum(F.when(told, chance)), F.lit(0))
+
+    ratios = (
+        chance_of_others(chance, told) / chance_of_others(chances[main], told)
+        for chance, told in zip(chances, differs)
     )
-    evidence = 2 * sum(
-        F.coalesce(count * F.log(count / (sum(counts) * share)), F.lit(0.0))
-        for count, share in zip(counts, shares)
+    per_word = list(telling.agg(*map(F.log, ratios)).first())
+    weights = (
+        F.when(told, F.log(chance / chances[main]) - rate).otherwise(0.0)
+        for chance, told, rate in zip(chances, differs, per_word)
     )
-    telling = per_word.where(evidence > MIN_EVIDENCE).orderBy(evidence.desc(), "feature")
-    telling = pin(telling.limit(max_features))
-    n_features, *covered = telling.agg(F.count("*"), *map(F.sum, counts)).first()
-    pseudo_counts = [SMOOTHING * share for share in shares]
-    others = [n - (some or 0) + extra for n, some, extra in zip(n_words, covered, pseudo_counts)]
-    wholes = [n + (n_features + 1) * extra for n, extra in zip(n_words, pseudo_counts)]
-    weights = (F.log((n + extra) / rest) for n, extra, rest in zip(counts, pseudo_counts, others))
     return DomainModel(
         domains=list(names),
-        priors=[math.log(share) for share in shares],
-        per_word=[math.log(rest / whole) for rest, whole in zip(others, wholes)],
+        priors=[math.log(count / sum(n_texts)) for count in n_texts],
+        per_word=per_word,
         features=telling.select("feature", F.array(*weights).alias("weights")),
     )
 
@@ -77,13 +86,9 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
     Tokens are the words between white space. A null or blank text has none, and gets the priors.
     """
-    words = keyed_texts(docs).select("row_key.*", _words().alias("words"))
-    words = words.select(
-        "doc_id",
-        "text_hash",
-        F.size("words").alias("n_tokens"),
-        F.array_distinct("words").alias("words"),
-    ).select("doc_id", "text_hash", "n_tokens", F.posexplode_outer("words").alias("place", "word"))
+    key = ["doc_id", "text_hash"]
+    words = _distinct_words(keyed_texts(docs).select("row_key.*", "text"), *key)
+    words = words.select(*key, "n_tokens", F.posexplode_outer("words").alias("place", "word"))
     if model.domains:
         words = words.join(F.broadcast(model.features), F.expr("xxhash64(word) = feature"), "left")
     n_rows = F.count_if(F.coalesce("place", F.lit(0)) == 0)
@@ -91,7 +96,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         prior + (F.count("word") * rate + F.coalesce(F.sum(F.get("weights", k)), F.lit(0))) / n_rows
         for k, (prior, rate) in enumerate(zip(model.priors, model.per_word))
     )
-    scored = words.groupBy("doc_id", "text_hash", "n_tokens").agg(
+    scored = words.groupBy(*key, "n_tokens").agg(
         n_rows.alias("n_rows"), F.array(*log_odds).cast("array<double>").alias("log_odds")
     )
     odds = "transform(log_odds, value -> exp(value - array_max(log_odds))) AS odds"
@@ -103,5 +108,35 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
-def _words() -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+def _telling_words(examples: DataFrame, n_texts: dict[str, int], main: int, most: int) -> DataFrame:
+    """Words with their ``counts`` per domain, and the ``evidence`` that each is unlike ``main``."""
+    counts, sizes = F.col("counts"), list(n_texts.values())
+
+    def g_statistic(*pair: int) -> Column:
+        pooled = sum(counts[k] for k in pair) / sum(sizes[k] for k in pair)
+        terms = (counts[k] * F.log(F.try_divide(counts[k], pooled * sizes[k])) for k in pair)
+        return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
+
+    strongest = F.array_max("evidence")
+    return (
+        examples.select("domain", F.explode("words").alias("word"))
+        .groupBy(F.xxhash64("word").alias("feature"))
+        .agg(F.array(*(F.count_if(F.col("domain") == name) for name in n_texts)).alias("counts"))
+        .withColumn("evidence", F.array(*(g_statistic(k, main) for k in range(len(sizes)))))
+        .where(strongest > MIN_EVIDENCE)
+        .orderBy(strongest.desc(), "feature")
+        .limit(most)
+    )
+
+
+def _distinct_words(rows: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept``, a text's ``n_tokens``, and its distinct ``words`` and variety marks."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+    counted = rows.select(*kept, words.alias("words")).select(
+        *kept, F.size("words").alias("n_tokens"), F.array_distinct("words").alias("words")
+    )
+    variety = F.coalesce(F.try_divide(F.log(F.size("words")), F.log("n_tokens")), F.lit(1.0))
+    # The space keeps a mark apart from every real word.
+    marks = F.lit([f"variety {grade}" for grade in range(VARIETY_GRADES)])
+    first = (variety * VARIETY_GRADES).cast("int") + 1
+    return counted.withColumn("words", F.concat("words", F.slice(marks, first, VARIETY_GRADES)))

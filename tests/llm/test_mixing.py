@@ -36,6 +36,31 @@ def test_the_classifier_is_right_on_unlabelled_documents(docs, model):
     assert any(max(row.posterior) < 0.6 for row in rows)
 
 
+def test_repetition_alone_tells_a_domain(spark):
+    # Made-up spam: ordinary words, each said many times over.
+    spam = [" ".join(sorted(prose(n, 12).split() * (10 + n))) for n in range(60)]
+    rows = [(2 * n, text, "spam") for n, text in enumerate(spam)]
+    rows += [(2 * n + 1, prose(n, 12), "prose") for n in range(60)]
+    docs = documents(spark, rows)
+    labelled = docs.where("doc_id % 3 > 0").selectExpr("doc_id", "lang AS domain")
+    model = train_domain_model(docs, labelled, ["prose", "spam"])
+    held_out = domain_posteriors(docs.where("doc_id % 3 = 0"), model).collect()
+    assert min(row.posterior[1 - row.row_key.doc_id % 2] for row in held_out) > 0.9
+
+
+def test_the_quality_domains_of_held_out_samples_are_told_apart(spark, larger_sample_dir):
+    docs = jobs.corpus_table(spark, larger_sample_dir)
+    labels = jobs.corpus_table(spark, larger_sample_dir, "labels")
+    held_out = labels.where("crc32(string(doc_id)) % 4 = 0")
+    model = jobs.quality_model(docs.join(held_out, "doc_id", "anti"), larger_sample_dir)
+    judged = domain_posteriors(docs.join(held_out, "doc_id", "semi"), model).selectExpr(
+        "row_key.doc_id", f"int(posterior[{model.domains.index('clean')}] > 0.5) AS passed"
+    )
+    truth = held_out.selectExpr("doc_id", "quality = 1 AND toxic = 0 AS clean")
+    passed = dict(judged.join(truth, "doc_id").groupBy("clean").avg("passed").collect())
+    assert passed[True] > 0.99 and passed[False] < 0.03
+
+
 def test_expected_tokens_meet_the_targets(docs, model):
     mixture = fit_mixture(docs, model, {"aa": 1, "bb": 7, "cc": 2}, 30_000, max_rate=5)
     rates = mixture.rates.collect()
