@@ -48,11 +48,9 @@ def answer_alerts(
     that are carried out share no host and overload no target. There is one answer per host and
     kind of alert, under the last such alert: a row per VM that is MOVED, or else one with NO_MOVE.
     """
-    events = derive(host_events, logged_host_id="host_id")
+    events = follow_moves(host_events, claims)
     if claims is None:
         claims = events.select(*CLAIM, "host_id", *RESOURCES).limit(0)
-    moved = claims.where("host_id <> logged_host_id").selectExpr(*CLAIM, "host_id AS moved_to")
-    events = derive(lookup(events, moved, CLAIM), host_id="coalesce(moved_to, host_id)")
     alerts, claims = side_by_side(
         events.sparkSession,
         lambda: pin(_last_alerts(events, claims, fleet.hosts, low, high)),
@@ -79,6 +77,26 @@ def answer_alerts(
     )
 
 
+def follow_moves(host_events: DataFrame, claims: DataFrame | None) -> DataFrame:
+    """The events with their ``logged_host_id``, and as ``host_id`` the host that has the VM now."""
+    events = derive(host_events, logged_host_id="host_id")
+    if claims is None:
+        return events
+    moved = claims.where("host_id <> logged_host_id").selectExpr(*CLAIM, "host_id AS moved_to")
+    return derive(lookup(events, moved, CLAIM), host_id="coalesce(moved_to, host_id)")
+
+
+def shifted_load(response: Response) -> DataFrame:
+    """Per host that a round's moves touch, the amounts that it gains and its ``n_moves`` out."""
+    moves = response.answers.where("outcome = 'MOVED'").select("vm_id", "source_id", "target_id")
+    sizes = response.claims.where(_OPEN).select("vm_id", *RESOURCES)
+    ends = moves.join(sizes, "vm_id").selectExpr(
+        "stack(2, source_id, -1, target_id, 1) AS (host_id, sign)", *RESOURCES
+    )
+    gains = per_resource("$r", "sum(sign * $r)")
+    return ends.groupBy("host_id").agg(*named(**gains, n_moves="count_if(sign < 0)"))
+
+
 def _last_alerts(
     events: DataFrame, claims: DataFrame, hosts: DataFrame, low: float, high: float
 ) -> DataFrame:

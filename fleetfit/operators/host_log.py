@@ -102,6 +102,30 @@ def overload_episodes(
     )
 
 
+def busy_and_overloaded_hours(
+    host_events: DataFrame, hosts: DataFrame, until: str, high: float = HIGH_LOAD
+) -> DataFrame:
+    """Per pool with events, its hosts' ``busy_hours`` and ``overloaded_hours`` up to a SQL time.
+
+    Entering a state adds all the time that is left and leaving it takes that back, so no event has
+    to be paired with the next.
+    """
+
+    def hours(after: str, before: str) -> str:
+        change = f"int({after}) - int({before})"
+        return f"double(sum(({change}) * {exact_seconds('ts', until)})) / 3600"
+
+    hosts = hosts.select("host_id", "pool_id", *RESOURCES)
+    loads = _running_loads(host_events, hosts, Timeline.of(host_events, ["host_id"]))
+    was_over = overloaded(high, share("load_$r - step_$r"))
+    return loads.groupBy("pool_id").agg(
+        *named(
+            busy_hours=hours(any_of("load_$r <> 0"), any_of("load_$r <> step_$r")),
+            overloaded_hours=hours(overloaded(high, _UTILISATION), was_over),
+        )
+    )
+
+
 def active_host_hours(host_events: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per pool and day of the log, how long its hosts were busy and how often they woke."""
     steps = reservations(host_events).drop("vm_id", "kind")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
 from fleetfit.operators import consolidation, rebalance, relief
+from fleetfit.operators.alert_backtest import PERIODS, backtest_alert_answers
 from fleetfit.operators.migration import Fleet, apply_plan
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
@@ -196,3 +197,16 @@ def pool_repack(
     """Repack each pool's busy VMs onto few hosts, to show how many could be switched off."""
     packed = consolidation.repack_pools(*_fleet(Workspace(spark, data_dir, out_dir)), high)
     return packed.select("vm_id", "pool_id", "source_id", "target_id")
+
+
+def rebalancing_backtest(
+    spark: SparkSession,
+    data_dir: Data,
+    out_dir: str | None = None,
+    periods: int = PERIODS,
+    low: float = LOW_LOAD,
+    high: float = HIGH_LOAD,
+) -> DataFrame:
+    """Measure over the host log how answering alerts would have changed busy and overload hours."""
+    tables = Workspace(spark, data_dir, out_dir)
+    return backtest_alert_answers(tables.table("host_events"), _fleet(tables), periods, low, high)
