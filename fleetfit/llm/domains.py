@@ -43,14 +43,15 @@ def train_domain_model(
 ) -> DomainModel:
     """Learn ``domains`` from at most ``max_labelled`` rows of ``doc_id`` and ``domain``.
 
-    The rows are drawn by hash, and a word counts once per text. Only the ``max_features`` words
-    that depend most on the domain get weights of their own. Labels with a null, another domain or
-    no document are ignored, and the model lacks the domains that are left without an example.
+    The rows are drawn by hash. Copies of a text count once, and so does a word within a text. Only
+    the ``max_features`` words that depend most on the domain get weights of their own. Labels with
+    a null, another domain or no document are ignored, and the model lacks the domains that are left
+    without an example.
     """
     labels = labelled.where(F.col("domain").isin(*domains)).select("doc_id", "domain")
     labels = labels.dropna().distinct().orderBy(F.xxhash64("doc_id", "domain")).limit(max_labelled)
-    examples = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").distinct()
-    examples = pin(_distinct_words(examples, "domain").drop("n_tokens"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").drop("doc_id")
+    examples = pin(_distinct_words(examples.distinct(), "domain").drop("n_tokens"))
     totals = sorted(examples.groupBy("domain").agg(F.count("*"), F.sum(F.size("words"))).collect())
     if not totals:
         return DomainModel([], [], [], None)

@@ -36,6 +36,13 @@ def test_the_classifier_is_right_on_unlabelled_documents(docs, model):
     assert any(max(row.posterior) < 0.6 for row in rows)
 
 
+def test_a_large_group_of_copies_teaches_no_more_than_one(spark, model):
+    copies = [(-n, *ROWS[38][1:]) for n in range(1, 300)]
+    docs = documents(spark, ROWS[:450] + copies)
+    swamped = train_domain_model(docs, docs.selectExpr("doc_id", "lang AS domain"), DOMAINS)
+    assert swamped.priors + swamped.per_word == pytest.approx(model.priors + model.per_word)
+
+
 def test_repetition_alone_tells_a_domain(spark):
     # Made-up spam: ordinary words, each said many times over.
     spam = [" ".join(sorted(prose(n, 12).split() * (10 + n))) for n in range(60)]
