@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetfit.llm.domains import DomainModel, train_domain_model
 from fleetfit.llm.exact_duplicates import exact_duplicates
 from fleetfit.llm.fragments import tokenizer_path
+from fleetfit.llm.hard_negatives import mine_hard_negatives
 from fleetfit.llm.language_id import identify_languages, learn_languages
 from fleetfit.llm.license_templates import GRANTS, NOTICES
 from fleetfit.llm.licenses import scan_licenses
@@ -14,7 +15,9 @@ from fleetfit.llm.near_duplicates import near_duplicates
 from fleetfit.llm.repeated_passages import remove_repeated_passages
 from fleetfit.llm.sentencepiece_codec import encode_documents
 from fleetfit.llm.sharding import assign_shards, stored_size
+from fleetfit.llm.spelling_variants import spelling_variants, word_occurrences
 from fleetfit.llm.token_files import read_token_files, write_token_files
+from fleetfit.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from fleetfit.llm.vector_search import PivotIndex, quantize
 from fleetfit.runtime import scratch_folder
 from fleetfit.sources.workspace import table_path
@@ -31,6 +34,13 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 FOLDS = 5
+ANCHOR_EVERY = 100
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -147,6 +157,28 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, languages).drop("text", "lang")
 
 
+def hard_negative_mining(
+    spark: SparkSession, data_dir: str, embeddings: DataFrame | None = None
+) -> DataFrame:
+    """Mine triplets for every hundredth embedding, with negatives just below each positive."""
+    if embeddings is None:
+        embeddings = corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % ANCHOR_EVERY == 0))
+
+
+def url_filtering(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by the site rules and then by the table ``blocked_urls``."""
+    if listed is None:
+        listed = corpus_table(spark, data_dir, "blocked_urls")
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, listed, URL_RULES).select("page.page_id", "*").drop("page")
+
+
+def spelling_variant_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every word of the corpus to the far more common word that it is a misspelling of."""
+    return spelling_variants(word_occurrences(corpus_table(spark, data_dir)))
+
+
 JOBS = (
     simhash_near_dedup,
     suffix_array_dedup,
@@ -158,4 +190,7 @@ JOBS = (
     sentencepiece_encoding,
     binary_token_output,
     language_identification,
+    hard_negative_mining,
+    url_filtering,
+    spelling_variant_grouping,
 )

@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from fleetfit.llm.bloom import FILTER_BYTES
+from fleetfit.llm.box_index import TREE_BYTES
 from fleetfit.llm.components import TASK_LINKS
 from fleetfit.llm.exact_duplicates import FREQUENT_COPIES
 from fleetfit.llm.near_duplicates import POSTING_FINGERPRINTS
 from fleetfit.llm.repeated_passages import BUCKET_SUFFIXES, DEALT_RANGES
 from fleetfit.llm.token_files import FILE_TOKENS
 from fleetfit.llm.vector_search import CELL_BYTES
+from fleetfit.runtime import SLICE_ROWS
 
 # Limits so low that a small corpus is spread out like a huge one.
 CRAMPED_LIMITS = {
@@ -19,6 +22,9 @@ CRAMPED_LIMITS = {
     DEALT_RANGES.setting: "5",
     FILE_TOKENS.setting: "500",
     CELL_BYTES.setting: "400",
+    TREE_BYTES.setting: "80",
+    FILTER_BYTES.setting: "128",
+    SLICE_ROWS.setting: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
 }

@@ -7,8 +7,10 @@ import corpus_pipeline
 from fleetfit.llm import jobs, jobs_sql
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
+WITH_SQL = [job for job in jobs.JOBS if hasattr(jobs_sql, job.__name__.upper())]
 
-@pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.exact_top_k_search])
+
+@pytest.mark.parametrize("job", WITH_SQL)
 def test_a_job_matches_its_sql(spark, sample_dir, job):
     sql = getattr(jobs_sql, job.__name__.upper())
     with duckdb.connect() as duck:
