@@ -4,7 +4,7 @@ This is the method of Ziv and Merhav (1993). A suffix automaton of the sample ac
 substrings, so a phrase ends where the automaton has no move. Many texts step through it together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from fleetfit.llm.batches import cut_evenly, to_bytes
 
-LANE_BYTES = 256
+LANE_BYTES = 512
+RUN_UP_BYTES = 96
 PADDING = 0
 # Beside its place in the sample, a phrase costs its length or a literal byte.
 PHRASE_OVERHEAD_BITS = 8
@@ -62,21 +63,38 @@ def count_phrases(
 ) -> np.ndarray:
     """How many phrases each folded text (row) needs under each automaton (column).
 
-    A new phrase starts every 256 bytes of a text under all automata alike. That lets the stretches
-    of a long text advance side by side, so that time follows the bytes and not the longest text.
+    Texts are cut into lanes that advance side by side, so that time follows the bytes and not the
+    longest text. Two parses soon fall into step, so a short run-up nearly always finds the state in
+    which the lane before ends. The few lanes where it does not are parsed again from that state.
     """
     cuts, n_lanes = cut_evenly(offsets, LANE_BYTES)
-    lanes = sliding_window_view(np.pad(data, (0, LANE_BYTES)), LANE_BYTES)[cuts[:-1]]
-    lanes[np.arange(LANE_BYTES) >= np.diff(cuts)[:, None]] = PADDING
-    steps = lanes.T.tobytes()
-    counts = np.zeros((len(automata), len(lanes)), np.int32)
-    for phrases, moves in zip(counts, automata):
+    firsts, width = n_lanes.cumsum() - n_lanes, RUN_UP_BYTES + LANE_BYTES
+    lanes = sliding_window_view(np.pad(data, (RUN_UP_BYTES, LANE_BYTES)), width)[cuts[:-1]]
+    lanes[np.arange(-RUN_UP_BYTES, LANE_BYTES) >= np.diff(cuts)[:, None]] = PADDING
+    lanes[firsts, :RUN_UP_BYTES] = PADDING
+    continues = ~np.isin(np.arange(len(lanes) + 1), [*firsts, len(lanes)])
+    columns, counts = lanes.T.tobytes(), []
+    for moves in automata:
         symbols, table = _parsing_table(moves)
-        entries = np.full(len(lanes), table[-1])
-        for step in np.frombuffer(steps.translate(symbols), np.uint8).reshape(LANE_BYTES, -1):
-            entries = table.take((entries >> 1) + step)
-            phrases += entries & 1
-    return np.add.reduceat(counts, n_lanes.cumsum() - n_lanes, axis=1).T
+        steps = np.frombuffer(columns.translate(symbols), np.uint8).reshape(width, -1)
+        entered, _ = _parse(table, np.full(len(lanes), table[-1] >> 1), steps[:RUN_UP_BYTES])
+        left, phrases = _parse(table, entered, steps[RUN_UP_BYTES:])
+        for lane in np.flatnonzero(continues[:-1] & (entered != np.roll(left, 1))).tolist():
+            while continues[lane] and entered[lane] != left[lane - 1]:
+                entered[lane], own = left[lane - 1], steps[RUN_UP_BYTES:, lane].tolist()
+                left[lane], phrases[lane] = _parse(table.data, int(entered[lane]), own)
+                lane += 1
+        counts.append(np.add.reduceat(phrases, firsts))
+    return np.column_stack(counts)
+
+
+def _parse[Lanes](table: Sequence[int], rows: Lanes, steps: Iterable[Lanes]) -> tuple[Lanes, Lanes]:
+    """Where one lane, or each of an array of them, ends up, and how many phrases it begins."""
+    phrases = 0
+    for step in steps:
+        entries = table[rows + step]
+        rows, phrases = entries >> 1, phrases + (entries & 1)
+    return rows, phrases
 
 
 def _parsing_table(moves: np.ndarray) -> tuple[bytes, np.ndarray]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetfit.llm import cross_parsing
@@ -25,17 +25,19 @@ class Language(NamedTuple):
 
 
 def learn_languages(
-    labelled: DataFrame, sample_texts: int = 200, sample_bytes: int = 50_000
+    labelled: DataFrame, sample_texts: int = 200, sample_bytes: int = 100_000
 ) -> list[Language]:
     """A suffix automaton per ``lang``, from the rows that have one and a letter in their ``text``.
 
-    Each language learns from at most ``sample_texts`` distinct texts, chosen by their hash, which
-    share ``sample_bytes`` evenly. An automaton takes at most 36 bytes per byte of its sample, and
-    more than 256 languages are refused, which bounds the model.
+    Each language learns from whole texts only. At most ``sample_texts`` distinct ones of up to a
+    megabyte are drawn by their hash, and as many of these are used as fit ``sample_bytes``, one at
+    least. An automaton takes at most 36 bytes per byte of its sample, and more than 256 languages
+    are refused, which bounds the model.
     """
     if not 1 <= sample_texts <= sample_bytes <= MAX_SAMPLE_BYTES:
         raise ValueError(f"expected 1 <= sample_texts <= sample_bytes <= {MAX_SAMPLE_BYTES}")
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).selectExpr(
+    usable = (F.octet_length("text") <= MAX_SAMPLE_BYTES) & F.col("text").rlike(LETTER)
+    rows = labelled.where(F.col("lang").isNotNull() & usable).selectExpr(
         "string(lang) AS lang", "text", "xxhash64(text) AS draw"
     )
     # Hashes fall into lots, and the lowest of each is drawn: no language is gathered in one task.
@@ -43,11 +45,16 @@ def learn_languages(
     drawn = pin(lots.agg(F.min("draw").alias("draw")).select("lang", "draw"))
     if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    excerpt = F.make_valid_utf8(F.substring("text", 1, sample_bytes)).alias("text")
-    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", excerpt).distinct()
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"])
+    sample = sample.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
+    size = F.octet_length("text") + 1
+    so_far = F.sum(size).over(Window.partitionBy("lang").orderBy(size, "text"))
+    fits = so_far <= F.greatest(size, F.lit(sample_bytes))
+    sample = sample.withColumn("fits", fits).where("fits")
 
     def build(texts: pa.Table) -> pa.Table:
-        text = _fair_shares(texts["text"].combine_chunks(), sample_bytes)
+        folded = from_bytes(*cross_parsing.fold(texts["text"].combine_chunks())).to_pylist()
+        text = b" " + b" ".join(sorted(folded))
         moves = cross_parsing.suffix_automaton(text).tobytes()
         return pa.table({"lang": texts["lang"][:1], "size": [len(text)], "moves": [moves]})
 
@@ -105,12 +112,3 @@ def keep_languages(
     wanted = [language.name for language in languages] if wanted is None else list(wanted)
     prediction = predict_language(docs.sparkSession, languages)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
-
-
-def _fair_shares(texts: pa.Array, budget: int) -> bytes:
-    """The folded texts cut to equal shares of ``budget``; short ones leave theirs to the rest."""
-    texts = from_bytes(*cross_parsing.fold(texts)).to_pylist()
-    sample = b""
-    for taken, text in enumerate(sorted(texts, key=lambda text: (len(text), text))):
-        sample += (b" " + text)[: (budget - len(sample)) // (len(texts) - taken)]
-    return sample

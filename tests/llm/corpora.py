@@ -22,7 +22,8 @@ SYLLABLES = {
 # Names that the operators use for their own working and result columns.
 CLASHING = """row_key row node root value name position width size start rank part origin shard slot
 score ids copy copies rate kept fingerprint lang_pred domain matches _extra_key a.b word n form
-probe window vector branch page host path rule verdict listed possible canonical_url _block""".split()
+probe window vector branch page host path rule verdict listed possible canonical_url
+_block""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:

@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 from zlib import crc32
 
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from fleetfit.llm import jobs
 from fleetfit.llm.batches import to_bytes
-from fleetfit.llm.cross_parsing import LANE_BYTES, count_phrases, suffix_automaton
+from fleetfit.llm.cross_parsing import count_phrases, suffix_automaton
 from fleetfit.llm.language_id import identify_languages, keep_languages, learn_languages
 from tests.llm.corpora import SYLLABLES, bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -21,16 +23,17 @@ def languages(spark):
 
 
 def phrases_by_searching(text, sample):
-    count = 0
-    for rest in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
-        while rest:
-            longest = max((n for n in range(1, len(rest) + 1) if rest[:n] in sample), default=1)
-            count, rest = count + 1, rest[longest:]
+    count = start = 0
+    while start < len(text):
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in sample:
+            stop += 1
+        count, start = count + 1, stop
     return count
 
 
 @settings(deadline=None)
-@given(st.text("ab ", min_size=1), st.lists(st.text("ab c"), min_size=1), st.integers(1, 40))
+@given(st.text("ab ", min_size=1), st.lists(st.text("ab c"), min_size=1), st.integers(1, 400))
 def test_the_automaton_finds_the_longest_phrases(sample, texts, repeats):
     texts = [text * repeats for text in texts]
     counts = count_phrases(*to_bytes(pa.array(texts)), [suffix_automaton(sample.encode())])
@@ -48,7 +51,34 @@ def test_the_job_is_right_on_held_out_documents(spark, larger_sample_dir):
 
 def test_samples_are_bounded_and_need_a_letter(languages):
     sizes = {language.name: language.sample_bytes for language in languages}
-    assert sizes == {"aa": 6_000, "bb": 6_000, "cc": 6_000, "tiny": 2}
+    assert sizes.pop("tiny") == 2 and list(sizes) == list(SYLLABLES)
+    assert all(5_000 < size <= 6_000 for size in sizes.values())
+
+
+def test_predictions_and_scores_equal_those_of_an_uncut_parse(spark):
+    def folded(text):
+        return re.sub("[^a-z\x80-\U0010ffff]+", " ", text.lower()).encode()
+
+    # Two labels share a text, so they tie on everything.
+    samples = {lang: prose(1, 400, lang) for lang in SYLLABLES} | {"dd": prose(1, 400, "cc")}
+    labelled = documents(spark, [(0, text, lang) for lang, text in samples.items()])
+    texts = [samples["aa"], *(prose(2, 3_000, lang).title() for lang in SYLLABLES), "ka" * 9_001]
+    docs = documents(spark, list(enumerate(texts)))
+    for row in identify_languages(docs, learn_languages(labelled, 1, 1)).collect():
+        costs = sorted(
+            (phrases_by_searching(folded(row.text), sample) * (math.log2(len(sample)) + 8), lang)
+            for lang, sample in ((lang, b" " + folded(text)) for lang, text in samples.items())
+        )
+        assert row.lang_pred == costs[0][1] != "dd"
+        assert row.score == pytest.approx(1 - costs[0][0] / costs[1][0])
+
+
+def test_a_header_that_all_labelled_pages_share_hides_no_language(spark):
+    header, langs = "Home | About us | Contact | Sign in " * 20, list(SYLLABLES) * 150
+    rows = [(n, header + prose(n, 60, lang), lang) for n, lang in enumerate(langs)]
+    plain = documents(spark, [(n, prose(-n - 999, 60, lang), lang) for n, lang in enumerate(langs)])
+    predicted = identify_languages(plain, learn_languages(documents(spark, rows)))
+    assert predicted.where("lang_pred = lang AND score > 0.2").count() == len(langs)
 
 
 def test_the_whole_text_decides_whatever_its_case_and_label(spark, languages):
