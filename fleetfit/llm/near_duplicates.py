@@ -4,9 +4,13 @@ Fingerprints that differ in at most ``d`` bits, cut into ``d // 2 + 1`` segments
 which at most one bit differs. That segment is the same in both once the bit is made a wildcard, so
 an equality join on all one-wildcard variants finds every link. The segments are twice as long as
 those of a plain pigeonhole index, which leaves far fewer chance matches to verify.
+
+Where a crowd of fingerprints shares a segment, it is indexed again in the same way on its other
+bits, together with the fingerprints whose segment is one bit away.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -23,8 +27,13 @@ from fleetfit.runtime import Limit, pin
 
 BITS = 64
 HASH_SEED = 42
+VOTING_SHINGLES = 1 << 16
+# At a distance of three, this leaves a posting only eight bits in which to be crowded.
+MAX_REINDEXINGS = 2
 POSTING_FINGERPRINTS = Limit("spark.fleetfit.postingFingerprints", 1_024)
 
+_POSTING = ["bits", "mask", "scope"]
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are chained by at most ``max_distance`` differing bits.
@@ -32,7 +41,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Every input row, repeated or not, gives one row of ``doc_id``, ``fingerprint`` (64 bits as a
     long), ``component_id`` (the smallest id in its group), ``component_size`` and ``keep_key``
     (the ``row_key`` of the row that has this id). Null and blank texts have fingerprint zero and
-    link like any other. A null id ranks after all others.
+    link like any other. A null id ranks after all others. Texts of any length count whole, other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
@@ -82,57 +92,82 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), VOTING_SHINGLES):
+        bits = np.unpackbits(hashes[start : start + VOTING_SHINGLES].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 
 def _links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect the same distinct fingerprints as all close pairs would."""
-    variants = _variants(_postings(nodes, max_distance // 2 + 1))
-    # A wildcard over a 0 need only meet wildcards over a 1: equal segments meet without one.
-    zeros = variants.where("hidden = 0").selectExpr("signature", "plain", "part", "nodes")
-    ones = variants.where("plain OR hidden != 0").selectExpr(
-        "signature", "part AS other_part", "nodes AS others"
-    )
-    once = "NOT plain OR part <= other_part AND (size(nodes) > 1 OR nodes != others)"
-    meetings = zeros.join(ones, "signature").where(once).select("nodes", "others")
     limit = TASK_LINKS.of(nodes.sparkSession)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contracted(_close_pairs(batches, max_distance), limit)
 
-    return meetings.hint("rebalance").mapInArrow(verify, LINK_SCHEMA)
+    return candidate_blocks(nodes, max_distance).hint("rebalance").mapInArrow(verify, LINK_SCHEMA)
+
 
+def candidate_blocks(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Short lists of ``nodes`` and ``others`` such that each close pair is in the two of some row.
 
-def _postings(nodes: DataFrame, n_segments: int) -> DataFrame:
-    """The fingerprints that share each segment value, in as many parts as keep the lists short."""
-    cuts = [BITS * index // n_segments for index in range(n_segments + 1)]
-    masks = [f"shiftleft(shiftrightunsigned(-1L, {BITS - b + a}), {a})" for a, b in pairwise(cuts)]
-    segments = nodes.selectExpr("node", f"explode(array({', '.join(masks)})) AS mask")
-    segments = segments.selectExpr("*", "node & mask AS bits")
+    Fingerprints meet within a ``scope``: at first all of them, and then each crowd with its
+    neighbours, who have been matched on all bits but those still ``free``.
+    """
+    n_segments, blocks = max_distance // 2 + 1, []
+    members, frees = nodes.selectExpr("node", "0L AS scope", "-1L AS free"), {-1}
     parts = F.ceil(F.count("*") / POSTING_FINGERPRINTS.of(nodes.sparkSession)).alias("parts")
-    crowded = segments.groupBy("bits", "mask").agg(parts).where("parts > 1")
-    return (
-        lookup(segments, crowded, ["bits", "mask"])
-        .groupBy("bits", "mask", F.expr("pmod(hash(node), coalesce(parts, 1))").alias("part"))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    )
+    for depth in range(MAX_REINDEXINGS + 1):
+        masks = {free: _segment_masks(free, n_segments) for free in frees}
+        cases = (f"WHEN {k}L THEN array({'L, '.join(map(str, v))}L)" for k, v in masks.items())
+        segments = members.selectExpr("*", f"explode(CASE free {' '.join(cases)} END) AS mask")
+        segments = segments.selectExpr("*", "node & mask AS bits")
+        crowded = pin(segments.groupBy(*_POSTING).agg(parts).where("parts > 1"))
+        if depth == MAX_REINDEXINGS or crowded.isEmpty():
+            break
+        blocks.append(_meetings(lookup(segments, crowded, _POSTING).where("parts IS NULL")))
+        around = _with_wildcards(crowded).selectExpr(
+            "bits ^ wildcard AS bits", "mask", "scope", "xxhash64(bits, mask, scope) AS crowd"
+        )
+        members = lookup(segments, around, _POSTING, "inner")
+        members = pin(members.selectExpr("node", "crowd AS scope", "free & ~mask AS free"))
+        frees = {free & ~mask for free in frees for mask in masks[free]}
+    return reduce(DataFrame.union, blocks, _meetings(lookup(segments, crowded, _POSTING)))
+
+
+def _segment_masks(free: int, n_segments: int) -> list[int]:
+    """The bits of a signed mask, cut into runs of nearly equal length."""
+    bits = [bit for bit in (*(1 << at for at in range(BITS - 1)), -1 << BITS - 1) if free & bit]
+    cuts = [len(bits) * index // n_segments for index in range(n_segments + 1)]
+    return [sum(bits[start:stop]) for start, stop in pairwise(cuts)]
 
 
-def _variants(postings: DataFrame) -> DataFrame:
-    """Each segment as it is (``plain``), and with each of its bits ``hidden`` by a wildcard."""
+def _with_wildcards(segments: DataFrame) -> DataFrame:
+    """Each row once with no ``wildcard``, and once with each bit of its mask as one."""
     wildcards = ", ".join(["0L", *(f"shiftleft(1L, {bit})" for bit in range(BITS))])
-    return (
-        postings.selectExpr("*", f"explode(array({wildcards})) AS wildcard")
-        .where("wildcard & mask = wildcard")
-        .selectExpr(
-            "xxhash64(mask, wildcard, bits & ~wildcard) AS signature",
-            "wildcard = 0 AS plain",
-            "bits & wildcard AS hidden",
-            "part",
-            "nodes",
-        )
+    repeated = segments.selectExpr("*", f"explode(array({wildcards})) AS wildcard")
+    return repeated.where("wildcard & mask = wildcard")
+
+
+def _meetings(segments: DataFrame) -> DataFrame:
+    """Join the postings, each cut into its ``parts``, on their one-wildcard variants."""
+    part = F.expr("pmod(hash(node), coalesce(parts, 1))").alias("part")
+    nodes = F.sort_array(F.collect_list("node")).alias("nodes")
+    variants = _with_wildcards(segments.groupBy(*_POSTING, part).agg(nodes)).selectExpr(
+        "xxhash64(scope, mask, wildcard, bits & ~wildcard) AS signature",
+        "wildcard = 0 AS plain",
+        "bits & wildcard AS hidden",
+        "part",
+        "nodes",
+    )
+    # A wildcard over a 0 need only meet wildcards over a 1: equal segments meet without one.
+    zeros = variants.where("hidden = 0").selectExpr("signature", "plain", "part", "nodes")
+    ones = variants.where("plain OR hidden != 0").selectExpr(
+        "signature", "part AS other_part", "nodes AS others"
     )
+    once = "NOT plain OR part <= other_part AND (size(nodes) > 1 OR nodes != others)"
+    return zeros.join(ones, "signature").where(once).select("nodes", "others")
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from fleetfit.llm import jobs
 from fleetfit.llm.components import connected_components
-from fleetfit.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from fleetfit.llm.near_duplicates import candidate_blocks, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -62,6 +62,12 @@ def test_a_crowd_of_near_copies_loses_no_link_when_split(cramped_spark, max_dist
     assert found(groups) == brute_force(rows, max_distance)
 
 
+def test_a_crowd_that_shares_one_half_costs_a_few_comparisons_each(spark):
+    crowd = spark.range(20_000).selectExpr("shiftleft(xxhash64(id), 32) | 7 AS node").distinct()
+    compared = candidate_blocks(crowd, 3).selectExpr("sum(size(nodes) * size(others))").first()[0]
+    assert compared < 10 * 20_000
+
+
 def test_chains_are_followed_across_tasks(cramped_spark):
     nodes = random.Random(2).sample(range(-500, 500), 180)
     chains = [nodes[:120], nodes[120:]]
