@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfit.llm.corpus import keyed_texts
-from fleetfit.runtime import pin
+from fleetfit.runtime import Limit, pin
 
 # The G statistic that a word equally common in two domains exceeds about once in 100,000 times.
 MIN_EVIDENCE = 20.0
 SMOOTHING = 0.1
 VARIETY_GRADES = 10
+BROADCAST_WORDS = Limit("spark.fleetfit.broadcastWords", 250_000)
 
 
 class DomainModel(NamedTuple):
@@ -39,17 +40,16 @@ def train_domain_model(
     labelled: DataFrame,
     domains: Sequence[str],
     max_labelled: int = 10_000,
-    max_features: int = 4_096,
 ) -> DomainModel:
     """Learn ``domains`` from at most ``max_labelled`` rows of ``doc_id`` and ``domain``.
 
-    The rows are drawn by hash. Copies of a text count once, and so does a word within a text. Only
-    the ``max_features`` words that depend most on the domain get weights of their own. Labels with
-    a null, another domain or no document are ignored, and the model lacks the domains that are left
-    without an example.
+    Labels with a null, another domain or no document are ignored, and the rows are drawn by hash
+    from the rest. Copies of a text count once, and so does a word within a text. Every word that
+    depends on the domain gets weights. The model lacks the domains that have no example.
     """
     labels = labelled.where(F.col("domain").isin(*domains)).select("doc_id", "domain")
-    labels = labels.dropna().distinct().orderBy(F.xxhash64("doc_id", "domain")).limit(max_labelled)
+    labels = labels.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    labels = labels.orderBy(F.xxhash64("doc_id", "domain")).limit(max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").drop("doc_id")
     examples = pin(_distinct_words(examples.distinct(), "domain").drop("n_tokens"))
     totals = sorted(examples.groupBy("domain").agg(F.count("*"), F.sum(F.size("words"))).collect())
@@ -57,7 +57,7 @@ def train_domain_model(
         return DomainModel([], [], [], None)
     names, n_texts, n_words = zip(*totals)
     main = n_texts.index(max(n_texts))
-    telling = pin(_telling_words(examples, dict(zip(names, n_texts)), main, max_features))
+    telling = pin(_telling_words(examples, dict(zip(names, n_texts)), main))
     unseen = SMOOTHING / max(sum(n_words), 1)
     chances = [F.col("counts")[k] / max(n, 1) + unseen for k, n in enumerate(n_words)]
     differs = [F.col("evidence")[k] > MIN_EVIDENCE for k in range(len(names))]
@@ -74,11 +74,13 @@ def train_domain_model(
         F.when(told, F.log(chance / chances[main]) - rate).otherwise(0.0)
         for chance, told, rate in zip(chances, differs, per_word)
     )
+    features = telling.select("feature", F.array(*weights).alias("weights"))
+    is_small = telling.count() <= BROADCAST_WORDS.of(docs.sparkSession)
     return DomainModel(
         domains=list(names),
         priors=[math.log(count / sum(n_texts)) for count in n_texts],
         per_word=per_word,
-        features=telling.select("feature", F.array(*weights).alias("weights")),
+        features=F.broadcast(features) if is_small else features,
     )
 
 
@@ -91,7 +93,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     words = _distinct_words(keyed_texts(docs).select("row_key.*", "text"), *key)
     words = words.select(*key, "n_tokens", F.posexplode_outer("words").alias("place", "word"))
     if model.domains:
-        words = words.join(F.broadcast(model.features), F.expr("xxhash64(word) = feature"), "left")
+        words = words.join(model.features, F.expr("xxhash64(word) = feature"), "left")
     n_rows = F.count_if(F.coalesce("place", F.lit(0)) == 0)
     log_odds = (
         prior + (F.count("word") * rate + F.coalesce(F.sum(F.get("weights", k)), F.lit(0))) / n_rows
@@ -109,7 +111,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
-def _telling_words(examples: DataFrame, n_texts: dict[str, int], main: int, most: int) -> DataFrame:
+def _telling_words(examples: DataFrame, n_texts: dict[str, int], main: int) -> DataFrame:
     """Words with their ``counts`` per domain, and the ``evidence`` that each is unlike ``main``."""
     counts, sizes = F.col("counts"), list(n_texts.values())
 
@@ -118,15 +120,12 @@ def _telling_words(examples: DataFrame, n_texts: dict[str, int], main: int, most
         terms = (counts[k] * F.log(F.try_divide(counts[k], pooled * sizes[k])) for k in pair)
         return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
-    strongest = F.array_max("evidence")
     return (
         examples.select("domain", F.explode("words").alias("word"))
         .groupBy(F.xxhash64("word").alias("feature"))
         .agg(F.array(*(F.count_if(F.col("domain") == name) for name in n_texts)).alias("counts"))
         .withColumn("evidence", F.array(*(g_statistic(k, main) for k in range(len(sizes)))))
-        .where(strongest > MIN_EVIDENCE)
-        .orderBy(strongest.desc(), "feature")
-        .limit(most)
+        .where(F.array_max("evidence") > MIN_EVIDENCE)
     )
 
 

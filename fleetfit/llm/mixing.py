@@ -6,6 +6,7 @@ bring these totals closest to their targets in least squares. Each step is one a
 documents, of which only a number per domain leaves the executors. All of it is Spark SQL.
 """
 
+import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -26,6 +27,11 @@ class Mixture(NamedTuple):
     rates: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
+    converged: bool
+
+    @property
+    def residuals(self) -> dict[str, float]:
+        return {domain: self.expected[domain] - target for domain, target in self.targets.items()}
 
 
 def fit_mixture(
@@ -43,16 +49,18 @@ def fit_mixture(
     ``weights`` divide ``total_tokens`` among the model's domains; one without a weight gets none.
     The total defaults to that which uses the highest-weighted domain exactly once. Fitting stops
     when no expected total moves by over ``tolerance`` of that total; targets out of reach are met
-    as nearly as the bounds allow. With no weighted domain to go by, everything is kept.
+    as nearly as the bounds allow. A fit that ``max_steps`` cuts short warns, and is not
+    ``converged``. With no weighted domain to go by, as in an empty table, everything is kept.
 
     The rates have the columns of ``domain_posteriors``, ``rate``, and ``copies``: the rate rounded
-    up or down by a hash of the row and ``seed``. Repeated rows share a draw.
+    up or down by a hash of the row and ``seed``. Repeated rows share a draw, texts of any length
+    count whole, and other columns are ignored whatever their names.
     """
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("max_rate must be positive, and no weight negative")
     rates = pin(domain_posteriors(docs, model).withColumn("rate", F.lit(min(1.0, max_rate))))
     shares = [weights.get(domain, 0.0) for domain in model.domains]
-    targets, expected = [], []
+    targets, expected, converged = [], [], True
     if any(shares):
         shares = [share / sum(shares) for share in shares]
         supplies = _domain_tokens(rates, F.lit(1.0), len(shares))
@@ -61,10 +69,15 @@ def fit_mixture(
             total_tokens = min(main) / max(shares)
         targets = [share * total_tokens for share in shares]
         precision = tolerance * total_tokens
-        rates, expected = _descend(rates, supplies, targets, max_rate, precision, max_steps)
+        fit = _descend(rates, supplies, targets, max_rate, precision, max_steps)
+        rates, expected, converged = fit
     draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 32) / 2.0**32
     rates = rates.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
-    return Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)))
+    by_domain = (dict(zip(model.domains, tokens)) for tokens in (targets, expected))
+    mixture = Mixture(rates, *by_domain, converged)
+    if not converged:
+        warnings.warn(f"unfinished after {max_steps} steps: {mixture.residuals}", stacklevel=2)
+    return mixture
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -81,13 +94,14 @@ def _descend(
     max_rate: float,
     precision: float,
     max_steps: int,
-) -> tuple[DataFrame, list[float]]:
-    """The fitted rates and their expected totals.
+) -> tuple[DataFrame, list[float], bool]:
+    """The fitted rates, their expected totals, and whether these have come to rest.
 
     Each domain's squared error is divided by its supply, and each document's gradient by its
     tokens. As posteriors sum to one, the curvature is then at most one, so a full step is safe.
     """
     steps, expected = [], _domain_tokens(rates, F.col("rate"), len(targets))
+    at_rest = False
     for _ in range(max_steps):
         if len(steps) == STEPS_PER_CHECKPOINT:
             rates, steps = pin(rates.withColumn("rate", _rate_after(steps, max_rate))), []
@@ -95,9 +109,9 @@ def _descend(
         steps.append([error / supply if supply else 0.0 for error, supply in zip(errors, supplies)])
         before = expected
         expected = _domain_tokens(rates, _rate_after(steps, max_rate), len(targets))
-        if all(abs(now - then) <= precision for now, then in zip(expected, before)):
+        if at_rest := all(abs(now - then) <= precision for now, then in zip(expected, before)):
             break
-    return rates.withColumn("rate", _rate_after(steps, max_rate)), expected
+    return rates.withColumn("rate", _rate_after(steps, max_rate)), expected, at_rest
 
 
 def _rate_after(steps: list[list[float]], max_rate: float) -> Column:

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetfit.llm import jobs
+from fleetfit.llm import domains, jobs
 from fleetfit.llm.domains import domain_posteriors, train_domain_model
 from fleetfit.llm.mixing import apply_mixture, fit_mixture
 from tests.llm.corpora import SYLLABLES, bag, documents, odd_rows, prose, with_clashing_columns
@@ -36,6 +36,42 @@ def test_the_classifier_is_right_on_unlabelled_documents(docs, model):
     assert any(max(row.posterior) < 0.6 for row in rows)
 
 
+def features_of(text):
+    words = text.split()
+    variety = np.log(len(set(words))) / np.log(len(words))
+    return set(words) | {f"variety {grade}" for grade in range(int(10 * variety), 10)}
+
+
+def plain_log_odds(own, main, total):
+    """Naive Bayes for two domains, in which the words that do not tell them apart are as one."""
+    counts = [Counter(word for words in texts for word in words) for texts in (own, main)]
+    sizes, unseen = np.array([len(own), len(main)]), domains.SMOOTHING / total
+    chances = {}
+    for word in counts[0] | counts[1]:
+        seen = np.array([count[word] for count in counts])
+        due = seen.sum() * sizes / sizes.sum()
+        if 2 * sum(n * np.log(n / e) for n, e in zip(seen, due) if n) > domains.MIN_EVIDENCE:
+            chances[word] = seen / [count.total() for count in counts] + unseen
+    others = np.ones(2) - sum(chances.values())
+    return lambda word: np.log(np.divide(*chances.get(word, others)))
+
+
+def test_posteriors_equal_a_plain_naive_bayes_among_labels_without_documents(spark):
+    session = spark.newSession()
+    session.conf.set(domains.BROADCAST_WORDS.setting, 0)
+    docs = documents(session, ROWS[:450])
+    strays = session.range(1_000, 200_000).selectExpr("id", "'aa'")
+    labelled = docs.selectExpr("doc_id", "lang AS domain").union(strays)
+    model = train_domain_model(docs, labelled, DOMAINS, max_labelled=450)
+    examples = [[features_of(row[1]) for row in ROWS[:450] if row[2] == name] for name in DOMAINS]
+    total = sum(len(words) for texts in examples for words in texts)
+    weights = [plain_log_odds(texts, max(examples, key=len), total) for texts in examples]
+    for row in domain_posteriors(documents(session, ROWS[450:]), model).collect():
+        words = features_of(ROWS[row.row_key.doc_id][1])
+        odds = [len(own) * np.exp(sum(map(weigh, words))) for own, weigh in zip(examples, weights)]
+        assert row.posterior == pytest.approx(odds / sum(odds), abs=1e-3)
+
+
 def test_a_large_group_of_copies_teaches_no_more_than_one(spark, model):
     copies = [(-n, *ROWS[38][1:]) for n in range(1, 300)]
     docs = documents(spark, ROWS[:450] + copies)
@@ -74,12 +110,14 @@ def test_expected_tokens_meet_the_targets(docs, model):
     assert all(0 <= row.rate <= 5 and abs(row.copies - row.rate) < 1 for row in rates)
     assert tokens_by_domain(rates, "rate") == pytest.approx([3_000, 21_000, 6_000], rel=0.002)
     assert tokens_by_domain(rates, "copies") == pytest.approx([3_000, 21_000, 6_000], rel=0.2)
-    assert mixture.expected == pytest.approx(mixture.targets, rel=0.002)
+    assert mixture.converged and mixture.expected == pytest.approx(mixture.targets, rel=0.002)
     drawn = Counter({(row.row_key.doc_id,): row.copies for row in rates})
     assert bag(apply_mixture(docs, mixture), "doc_id") == drawn
 
 
 def test_targets_out_of_reach_end_at_the_bounded_least_squares_optimum(docs, model):
+    with pytest.warns(UserWarning, match="unfinished after 1 steps"):
+        assert not fit_mixture(docs, model, {"bb": 9, "cc": 1}, 30_000, 2, max_steps=1).converged
     mixture = fit_mixture(docs, model, {"bb": 9, "cc": 1}, 30_000, 2, tolerance=0, max_steps=12)
     rates = mixture.rates.collect()
     tokens = np.array([row.n_tokens * np.array(row.posterior) for row in rates])
