@@ -3,31 +3,21 @@
 import numpy as np
 import pyarrow as pa
 
-from fleetfit.llm.batches import ranges
+from fleetfit.llm.vectors import NO_ID, NO_SCORE, SCORE_LIMIT, best_hits, matrix, products
 
 ANNULUS_VECTORS = 128
-NO_SCORE = -(2**63) + 1
-NO_ID = 2**63 - 1
 # Far more than the rounding error of a distance or bound, relative to the lengths involved.
 SLACK = 1e-6
 
 
 def member_type(dimensions: int) -> np.dtype:
-    return np.dtype([("vec_id", "<i8"), ("distance", "<f8"), ("vector", "<i8", (dimensions,))])
+    return np.dtype([("vec_id", "<i8"), ("distance", "<f8"), ("vector", "<f8", (dimensions,))])
 
 
 def query_type(dimensions: int) -> np.dtype:
     """A query wants only hits that rank no lower than ``floor_score`` with ``floor_id``."""
     numbers = [(name, "<i8") for name in ("query", "vec_id", "floor_score", "floor_id")]
-    return np.dtype([*numbers, ("vector", "<i8", (dimensions,))])
-
-
-def matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors as rows, short ones filled up with zeros."""
-    rows = np.zeros((len(vectors), dimensions), np.int64)
-    places = ranges(np.arange(len(vectors)) * dimensions, vectors.value_lengths().to_numpy())
-    rows.flat[places] = vectors.flatten().to_numpy()
-    return rows
+    return np.dtype([*numbers, ("vector", "<f8", (dimensions,))])
 
 
 def records(batch: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
@@ -42,10 +32,10 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors, axis=-1)
 
 
-def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """From each vector (row) to each pivot (column)."""
-    products = vectors.astype(np.float64) @ pivots.T.astype(np.float64)
-    return np.sqrt(np.abs(lengths(vectors)[:, None] ** 2 + lengths(pivots) ** 2 - 2 * products))
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    squares = lengths(pivots) ** 2
+    runs = np.array_split(vectors, len(vectors) // ANNULUS_VECTORS + 1)
+    return np.concatenate([(squares - 2 * run @ pivots.T).argmin(axis=1) for run in runs])
 
 
 def reach(
@@ -57,11 +47,11 @@ def reach(
     some radius of q, and by the triangle inequality d(x, pivot) is then within that radius of
     d(q, pivot). It also scores at most q·pivot + |q| d(x, pivot).
     """
-    vectors, floors = queries.astype(np.float64), floors.astype(np.float64)
-    own, centre = lengths(vectors), lengths(vectors - pivot)
+    floors = np.where(floors > -SCORE_LIMIT, floors, -np.inf)
+    own, centre = lengths(queries), lengths(queries - pivot)
     slack = SLACK * (own + lengths(pivot) + longest + 1)
     radius = np.sqrt(np.maximum(own**2 + longest**2 - 2 * floors, 0))
-    to_gain = (floors - vectors @ pivot) / np.maximum(own, 1)
+    to_gain = (floors - queries @ pivot) / np.maximum(own, 1)
     return np.maximum(centre - radius, to_gain) - slack, centre + radius + slack
 
 
@@ -87,22 +77,13 @@ def search(
             break
         annulus = members[starts[waiting[wanted[0]]] :][:ANNULUS_VECTORS]
         rows, waiting = np.flatnonzero(reached[:, wanted[0]]), waiting[wanted[1:]]
-        found = _products(queries["vector"][rows], annulus["vector"])
+        found = products(queries["vector"][rows], annulus["vector"])
         found[queries["vec_id"][rows, None] == annulus["vec_id"]] = NO_SCORE
         gains = found.max(axis=1) >= np.maximum(queries["floor_score"], scores[:, -1])[rows]
         rows = rows[gains]
         all_scores = np.hstack([scores[rows], found[gains]])
         all_ids = np.hstack([ids[rows], np.tile(annulus["vec_id"], (len(rows), 1))])
-        best = np.lexsort((all_ids, -all_scores))[:, :k]
-        scores[rows] = np.take_along_axis(all_scores, best, axis=1)
-        ids[rows] = np.take_along_axis(all_ids, best, axis=1)
+        scores[rows], ids[rows] = best_hits(all_scores, all_ids, k)
         floors = np.maximum(queries["floor_score"][rows], scores[rows, -1])
         near[rows], far[rows] = reach(queries["vector"][rows], floors, pivot, longest)
     return scores, ids
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products, in floating point where no partial sum can be rounded."""
-    if float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1] < 2**52:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T

@@ -18,7 +18,8 @@ from fleetfit.llm.sharding import assign_shards, stored_size
 from fleetfit.llm.spelling_variants import spelling_variants, word_occurrences
 from fleetfit.llm.token_files import read_token_files, write_token_files
 from fleetfit.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from fleetfit.llm.vector_search import PivotIndex, quantize
+from fleetfit.llm.vector_search import PivotIndex
+from fleetfit.llm.vectors import quantize
 from fleetfit.runtime import scratch_folder
 from fleetfit.sources.workspace import table_path
 
@@ -127,8 +128,9 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(docs, data_dir)
     posterior = F.map_from_arrays(F.lit(model.domains).cast("array<string>"), "posterior")
     shares = (F.coalesce(posterior[name], F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_WEIGHTS)
-    rates = fit_mixture(docs, model, DOMAIN_WEIGHTS).rates
-    return rates.select("row_key.doc_id", "n_rows", "n_tokens", *shares, "rate", "copies")
+    mixture = fit_mixture(docs, model, DOMAIN_WEIGHTS)
+    rates = mixture.rates.select("row_key.doc_id", "n_rows", "n_tokens", *shares, "rate", "copies")
+    return rates.withColumn("converged", F.lit(mixture.converged))
 
 
 def sentencepiece_encoding(

@@ -11,70 +11,68 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfit.llm import annuli
-from fleetfit.llm.annuli import NO_ID, NO_SCORE
 from fleetfit.llm.batches import cut_evenly, sliced_udf, struct
 from fleetfit.llm.prefix_sums import sort_across_partitions
+from fleetfit.llm.vectors import NO_ID, NO_SCORE, checked_score, is_complete, matrix
 from fleetfit.runtime import Limit, pin, shuffle_partitions
 
 CELL_BYTES = Limit("spark.fleetfit.cellBytes", 1 << 20)
 MAX_LANE_CELLS = 64
+MIN_PIVOTS = 64
 MAX_PIVOTS = 4_096
-MAX_SQUARED_LENGTH = 2.0**62
 
+_BAND = ("pivot", "band")
 
-class _Cluster(NamedTuple):
-    """The cells around one pivot, which are dealt over ``lanes`` tasks."""
+
+class _Band(NamedTuple):
+    """The adjacent rings around one pivot that one partition holds."""
 
     pivot: int
+    band: int
     inner: float
     outer: float
     longest: float
-    lanes: int
-
-
-def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not a finite 64-bit integer."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, whole)
+    first_cell: int
+    last_cell: int
 
 
 class PivotIndex:
-    """An index of all rows of ``vec_id`` and an integer ``vector``.
+    """An index of all rows of ``vec_id`` and a quantised ``vector``.
 
-    The pivots are at most ``n_pivots`` of the vectors, drawn by hash; they affect only the speed.
-    Rows with a null id, vector or component take no part, nor do vectors of length 2³¹ or more,
-    whose scores could overflow. Short vectors count as filled up with zeros.
+    The pivots are at most ``n_pivots`` of the vectors, drawn by hash; they affect only the speed,
+    and by default their number follows the table's size. Rows with a null id, vector or component
+    take no part. Short vectors count as filled up with zeros, other columns are ignored whatever
+    their names, and an empty index finds nothing.
     """
 
-    def __init__(self, vectors: DataFrame, n_pivots: int = 64):
-        if not 1 <= n_pivots <= MAX_PIVOTS:
+    def __init__(self, vectors: DataFrame, n_pivots: int | None = None):
+        if n_pivots is not None and not 1 <= n_pivots <= MAX_PIVOTS:
             raise ValueError(f"n_pivots must be from 1 to {MAX_PIVOTS}")
         spark, vectors = vectors.sparkSession, _usable(vectors)
         self._cell_bytes, self._partitions = CELL_BYTES.of(spark), shuffle_partitions(spark)
-        self._dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+        n_rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        self._dimensions = dimensions or 1
+        n_cells = n_rows * annuli.member_type(self._dimensions).itemsize // self._cell_bytes
+        n_pivots = n_pivots or min(max(n_cells // MAX_LANE_CELLS, MIN_PIVOTS), MAX_PIVOTS)
         drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(n_pivots).collect()
-        drawn = pa.array([row.vector for row in drawn] or [[0]], pa.list_(pa.int64()))
-        self._pivots = np.unique(annuli.matrix(drawn, self._dimensions), axis=0)
-        self._cells = pin(self._pack(vectors).withColumn("cell", F.monotonically_increasing_id()))
-        extent = F.min("inner"), F.max("outer"), F.max("longest"), F.count("*")
-        clusters = self._cells.groupBy("pivot").agg(*extent).collect()
-        n_cells = sum(cluster[-1] for cluster in clusters)
-        per_lane = min(n_cells // self._partitions + 1, MAX_LANE_CELLS)
-        self._clusters = [_Cluster(*row[:-1], -(-row[-1] // per_lane)) for row in clusters]
+        drawn = pa.array([row.vector for row in drawn] or [[0]], pa.list_(pa.float64()))
+        self._pivots = np.unique(matrix(drawn, self._dimensions), axis=0)
+        places = {"cell": F.monotonically_increasing_id(), "band": F.spark_partition_id()}
+        self._cells = pin(self._pack(vectors).withColumns(places))
+        extent = F.min("inner"), F.max("outer"), F.max("longest"), F.min("cell"), F.max("cell")
+        self._bands = [_Band(*row) for row in self._cells.groupBy(*_BAND).agg(*extent).collect()]
+        self._lane_cells = min(n_cells // self._partitions + 1, MAX_LANE_CELLS)
 
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query row's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Ties go to the smaller id, and rows with the query's own id are passed over. A repeated row
-        takes a rank per copy, and a repeated query gets a list per copy.
+        takes a rank per copy, and a repeated query gets a list per copy. If a score that is to be
+        returned does not fit a long, the job fails.
         """
         if k < 1:
             raise ValueError("k must be positive")
@@ -90,14 +88,14 @@ class PivotIndex:
         )
         bounded = sort_across_partitions(pin(bounded), "pivot", "distance", "query")
         hits = self._search(bounded, k, at_home=False)
-        return hits.select("query_id", "rank", "vec_id", "score")
+        return hits.select("query_id", "rank", "vec_id", checked_score("score").alias("score"))
 
     def _in_key_order(self, vectors: DataFrame) -> DataFrame:
         pivots = self._pivots
 
         def key(vectors: pa.Array) -> pa.Array:
-            rows = annuli.matrix(vectors, pivots.shape[1])
-            nearest = annuli.distances(rows, pivots).argmin(axis=1)
+            rows = matrix(vectors, pivots.shape[1])
+            nearest = annuli.nearest_pivots(rows, pivots)
             return struct(pivot=nearest, distance=annuli.lengths(rows - pivots[nearest]))
 
         keyed = vectors.withColumn("key", sliced_udf(key, "pivot long, distance double")("vector"))
@@ -126,24 +124,23 @@ class PivotIndex:
         return self._in_key_order(vectors).mapInArrow(cells, schema)
 
     def _requests(self, queries: DataFrame, at_home: bool) -> DataFrame:
-        """Blocks of queries, each with the distances that it reaches around one pivot."""
-        kind, pivots, clusters = annuli.query_type(self._dimensions), self._pivots, self._clusters
+        """Blocks of queries, each with the distances that it reaches in one band of rings."""
+        kind, pivots, bands = annuli.query_type(self._dimensions), self._pivots, self._bands
         block_size = self._cell_bytes // kind.itemsize + 1
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), block_size):
-                    yield from _route(batch.slice(start, block_size), pivots, clusters, at_home)
+                    yield from _route(batch.slice(start, block_size), pivots, bands, at_home)
 
-        schema = "pivot long, lanes long, near double, far double, queries binary"
-        requests = queries.mapInArrow(route, schema)
-        return requests.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        place = "pivot long, first_cell long, last_cell long"
+        requests = queries.mapInArrow(route, f"{place}, near double, far double, queries binary")
+        lanes = f"sequence(first_cell DIV {self._lane_cells}, last_cell DIV {self._lane_cells})"
+        return requests.withColumn("lane", F.expr(f"explode({lanes})"))
 
     def _search(self, queries: DataFrame, k: int, at_home: bool) -> DataFrame:
-        pivots, lanes = self._pivots, [1] * len(self._pivots)
-        for cluster in self._clusters:
-            lanes[cluster.pivot] = cluster.lanes
-        cells = self._cells.withColumn("lane", F.pmod("cell", F.lit(lanes)[F.col("pivot")]))
+        pivots = self._pivots
+        cells = self._cells.withColumn("lane", F.expr(f"cell DIV {self._lane_cells}"))
         # A fixed partition count: sized by its input, this join's heavy output would pile up.
         requests = self._requests(queries, at_home).repartition(self._partitions, "pivot", "lane")
         meetings = requests.join(cells.hint("merge"), ["pivot", "lane"]).where(
@@ -162,27 +159,26 @@ class PivotIndex:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    return rows.where(F.col("vec_id").isNotNull() & is_complete("vector"))
 
 
 def _route(
-    block: pa.RecordBatch, pivots: np.ndarray, clusters: list[_Cluster], at_home: bool
+    block: pa.RecordBatch, pivots: np.ndarray, bands: list[_Band], at_home: bool
 ) -> Iterator[pa.RecordBatch]:
     queries = annuli.records(block, annuli.query_type(pivots.shape[1]))
-    for cluster in clusters:
+    for band in bands:
         if at_home:
-            near = far = block["distance"].to_numpy()
-            wanted = block["pivot"].to_numpy() == cluster.pivot
+            at_pivot = block["pivot"].to_numpy() == band.pivot
+            near = far = np.where(at_pivot, block["distance"], np.inf)
         else:
-            pivot, floors = pivots[cluster.pivot], queries["floor_score"]
-            near, far = annuli.reach(queries["vector"], floors, pivot, cluster.longest)
-            wanted = (near <= cluster.outer) & (cluster.inner <= far)
-        if wanted.any():
+            pivot, floors = pivots[band.pivot], queries["floor_score"]
+            near, far = annuli.reach(queries["vector"], floors, pivot, band.longest)
+        if (wanted := (near <= band.outer) & (band.inner <= far)).any():
             request = {
-                "pivot": cluster.pivot,
-                "lanes": cluster.lanes,
+                "pivot": band.pivot,
+                "first_cell": band.first_cell,
+                "last_cell": band.last_cell,
                 "near": near[wanted].min(),
                 "far": far[wanted].max(),
                 "queries": queries[wanted].tobytes(),

@@ -3,9 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fleetfit.llm import annuli
-from fleetfit.llm.vector_search import PivotIndex, quantize
+from fleetfit.llm.vector_search import PivotIndex
+from fleetfit.llm.vectors import quantize
 from tests.llm.corpora import bag, with_clashing_columns
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -37,12 +39,12 @@ def test_the_search_stops_before_annuli_that_are_out_of_reach(monkeypatch):
     angles = np.linspace(0, np.pi, 20 * annuli.ANNULUS_VECTORS)
     members = np.zeros(len(angles), annuli.member_type(2))
     members["vec_id"] = np.arange(len(angles))
-    members["vector"] = 10**6 * np.column_stack([np.cos(angles), np.sin(angles)])
+    members["vector"] = np.trunc(10**6 * np.column_stack([np.cos(angles), np.sin(angles)]))
     pivot = members["vector"][0]
     members["distance"] = annuli.lengths(members["vector"] - pivot)
     query = (0, -1, annuli.NO_SCORE, annuli.NO_ID, members["vector"][700])
     visited = []
-    monkeypatch.setattr(annuli, "_products", lambda a, b: visited.append(b) or a @ b.T)
+    monkeypatch.setattr(annuli, "products", lambda a, b: visited.append(b) or a @ b.T)
     scores, _ = annuli.search(np.array([query], annuli.query_type(2)), members, pivot, 3)
     assert scores[0].tolist() == sorted(members["vector"] @ query[-1], reverse=True)[:3]
     assert len(visited) == 1
@@ -51,7 +53,7 @@ def test_the_search_stops_before_annuli_that_are_out_of_reach(monkeypatch):
 def test_odd_vectors_take_part_only_if_they_can_be_scored(spark):
     good = [(1, [0.5, -0.001]), (2, [0.25]), (3, []), (4, [3e6, 1e6]), (5, [4e6, -7.0])]
     good += [good[0], (2, [1.0, 1.0, 1.0])]
-    bad = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e300, 0.0], [1e9, 0.0]]
+    bad = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*good, *enumerate(bad, 10), (None, [1.0, 1.0])]
     embeddings = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, x array<double>"))
     vectors = embeddings.withColumn("vector", quantize("x", 256))
@@ -59,6 +61,17 @@ def test_odd_vectors_take_part_only_if_they_can_be_scored(spark):
     assert bag(PivotIndex(vectors).top_k(vectors, 9), "*") == brute_force(whole, whole, 9)
 
 
+def test_huge_vectors_are_scored_exactly_and_only_a_returned_overflow_fails(spark):
+    rows = [(1, [0.5, 0.5]), (2, [1e7, 0.0]), (3, [1e14, 0.01]), (4, [-1e30, 0.0]), (5, [0.1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, x array<double>")
+    vectors = vectors.withColumn("vector", quantize("x", 256))
+    index, query = PivotIndex(vectors), vectors.where("vec_id = 1")
+    whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in rows]
+    assert bag(index.top_k(query, 3), "*") == brute_force(whole[:1], whole, 3)
+    with pytest.raises(Exception, match="overflows"):
+        index.top_k(query, 4).collect()
+
+
 def test_an_empty_index_finds_nothing(spark):
     queries = spark.createDataFrame(clustered(3, 2), SCHEMA)
     assert PivotIndex(queries.limit(0)).top_k(queries, 5).collect() == []
