@@ -4,7 +4,10 @@ Each stage takes all that the one before it kept. All but the last return unchan
 input, with any extra columns, and all accept null values, repeated rows and an empty table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfit.llm import jobs
 from fleetfit.llm.exact_duplicates import drop_exact_duplicates
@@ -13,14 +16,19 @@ from fleetfit.llm.language_id import keep_languages, learn_languages
 from fleetfit.llm.mixing import apply_mixture, fit_mixture
 from fleetfit.llm.near_duplicates import drop_near_duplicates
 from fleetfit.llm.sentencepiece_codec import encode_documents
-from fleetfit.runtime import scratch_folder
+from fleetfit.sources.store import Store
 
 MIN_LANGUAGE_LEAD = 0.002
 
 
-def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that no language wins: those null, without a letter, or all but tied."""
-    return keep_languages(docs, learn_languages(docs), min_score=MIN_LANGUAGE_LEAD)
+def language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the texts that a ``wanted`` language wins, by default any labelled one.
+
+    Texts that are null, have no letter or are all but tied between two languages go.
+    """
+    return keep_languages(docs, learn_languages(docs), wanted, MIN_LANGUAGE_LEAD)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +48,12 @@ def domain_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, checked for parity and decoded again; a null text has none."""
-    return encode_documents(docs, tokenizer_path(jobs.PIECE_MODEL))
+    """Add each document's token ids, checked for parity and decoded again; a null text has none.
+
+    Ids that the model's own library disputes are withheld: their row has null ids and no parity.
+    """
+    encoded = encode_documents(docs, tokenizer_path(jobs.PIECE_MODEL))
+    return encoded.withColumn("ids", F.when(F.col("parity"), F.col("ids")))
 
 
 STAGES = [
@@ -53,13 +65,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, keeping each one's result under ``out_dir``.
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """Apply the stages to the table ``documents``, keeping only ``languages`` if any are named.
 
-    The default is a new folder in ``spark.checkpoint.dir``.
+    Each stage's result is published as a Parquet table of its name in the store ``out_dir``, by
+    default a new one in ``spark.checkpoint.dir``. A rerun begins at the first unfinished stage.
     """
-    folder, docs = out_dir or scratch_folder(spark), jobs.corpus_table(spark, sf_dir)
+    store, docs = Store(spark, out_dir), jobs.corpus_table(spark, sf_dir)
+    settings = [str(sf_dir), None if languages is None else sorted(languages)]
+    if store.marks.get("corpus_run", settings) != settings:
+        raise ValueError(f"{out_dir} holds a run of other input or languages")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not store.has(name):
+            options = {"wanted": languages} if stage is language_id else {}
+            with store.publish() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir, **options))
+                draft.marks["corpus_run"] = settings
+        docs = store.table(name)
     return docs

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from fleetfit.llm import jobs, jobs_sql
+from fleetfit.sources.store import Store
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 WITH_SQL = [job for job in jobs.JOBS if hasattr(jobs_sql, job.__name__.upper())]
@@ -29,17 +30,23 @@ def write_corpus(spark, folder, rows, labels):
     return docs
 
 
-def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
+def test_each_stage_removes_its_own_kind_of_document_across_a_stop(spark, tmp_path, monkeypatch):
     clean = [(n, prose(n, 600), "aa") for n in range(100, 160)]
     junk = [(n, prose(n, 600).replace(" ", "!! "), "aa") for n in range(200, 240)]
     planted = [(300, "12 + 34", "aa"), (301, clean[0][1], "aa"), (302, clean[1][1].title(), "aa")]
     labels = [(n, int(n < 200), 0) for n in [*range(100, 140), *range(200, 225)]]
     docs = write_corpus(spark, tmp_path, clean + junk + planted + odd_rows(), labels)
+    with monkeypatch.context() as broken, pytest.raises(NameError):
+        broken.delattr(corpus_pipeline, "drop_near_duplicates")
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    monkeypatch.delattr(corpus_pipeline, "drop_exact_duplicates")
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    with pytest.raises(ValueError, match="other input or languages"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), languages=["bb"])
 
     before, removed = bag(docs, "doc_id", "text"), []
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        kept = spark.read.parquet(str(tmp_path / "out" / name))
+        kept = Store(spark, tmp_path / "out").table(name)
         after = bag(kept, "doc_id", "text")
         assert kept.dtypes == docs.dtypes and after <= before
         removed.append({doc_id for doc_id, _ in before - after if doc_id in range(100, 400)})
@@ -50,6 +57,20 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert all(row.ids and row.parity and row.round_trip for row in result)
 
 
+def test_the_language_stage_drops_ties_and_unwanted_languages(spark):
+    rows = [(1, prose(1, 90), "aa"), (2, prose(2, 90, "bb"), "bb")]
+    rows += [(3, prose(3, 90, "cc"), "cc"), (4, prose(3, 90, "cc"), "dd")]
+    kept = corpus_pipeline.language_id(spark, documents(spark, rows), "", wanted=["aa", "cc"])
+    assert set(bag(kept, "doc_id")) == {(1,)}
+
+
+def test_disputed_ids_are_withheld(spark, monkeypatch):
+    encoded = spark.createDataFrame([([5], True), ([6], False)], "ids array<int>, parity boolean")
+    monkeypatch.setattr(corpus_pipeline, "encode_documents", lambda *_: encoded)
+    rows = corpus_pipeline.sentencepiece_encoding(spark, encoded, "").collect()
+    assert [row.ids for row in rows] == [[5], None]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
