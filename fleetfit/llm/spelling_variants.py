@@ -9,22 +9,24 @@ from fleetfit.llm.word_trie import one_edit_pairs
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
 
-LETTERS = r"[A-Za-z\u00C0-\u00FF]+"
+LETTER = r"[A-Za-z\u00C0-\u00FF]"
+MIN_LENGTH = 5
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``word`` for every run of Latin-1 letters, with only A-Z lower-cased.
+def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``doc_id`` and ``word`` for every run of ``min_length`` or more Latin-1 letters.
 
-    Texts of any length are read whole. A null or empty one has no words, a repeated row gives its
-    words again, and other columns are ignored whatever their names.
+    Only A-Z are lower-cased. Texts of any length are read whole. A null or empty one has no words,
+    a repeated row gives its words again, and other columns are ignored whatever their names.
     """
-    runs = docs.selectExpr("doc_id", f"explode(regexp_extract_all(text, r'{LETTERS}', 0)) AS word")
+    found = f"regexp_extract_all(text, r'{LETTER}{{{max(min_length, 1)},}}', 0)"
+    runs = docs.selectExpr("doc_id", f"explode({found}) AS word")
     lowered = f"translate(word, '{ascii_uppercase}', '{ascii_lowercase}')"
     return derive(runs, word=f"IF(word RLIKE '[A-Z]', {lowered}, word)")
 
 
 def spelling_variants(
-    occurrences: DataFrame, min_length: int = 5, min_count: int = 3, dominance: float = 2.0
+    occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 3, dominance: float = 2.0
 ) -> DataFrame:
     """One row per ``word`` with at least ``min_length`` code points and ``min_count`` occurrences.
 
@@ -52,15 +54,17 @@ def spelling_variants(
         "coalesce(n_near, 0) AS n_near",
         f"IF({dominant}, best.other_n, NULL) AS form_n",
     )
-    return _with_roots(formed).select("word", "form", "root", "n", "n_near", "form_n")
+    formed = pin(formed)
+    return formed.join(_roots(formed), "word", "left").selectExpr(
+        "word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n"
+    )
 
 
-def _with_roots(formed: DataFrame) -> DataFrame:
-    """Follow forms by pointer jumping, which doubles the distance covered in every round."""
-    words = pin(derive(formed, root="coalesce(form, word)", moved="form IS NOT NULL"))
-    while not (moving := words.where("moved")).isEmpty():
-        onward = words.where("root <> word").selectExpr("word AS root", "root AS further")
-        jumped = lookup(moving, onward, ["root"])
-        jumped = derive(jumped, root="coalesce(further, root)", moved="further IS NOT NULL")
-        words = pin(words.where("NOT moved").unionByName(jumped.drop("further")))
-    return words
+def _roots(formed: DataFrame) -> DataFrame:
+    """The ``root`` of each word with a form. Every round of pointer jumping doubles the reach."""
+    roots = formed.where("form IS NOT NULL").selectExpr("word", "form AS root")
+    while True:
+        jumped = pin(lookup(roots, roots.toDF("root", "further"), ["root"]))
+        roots = jumped.selectExpr("word", "coalesce(further, root) AS root")
+        if jumped.where("further IS NOT NULL").isEmpty():
+            return roots
