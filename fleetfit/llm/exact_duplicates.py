@@ -6,24 +6,26 @@ text is a single name. Two texts end on the same name of the same level exactly
 The text is shuffled once, and no value that is sorted is longer than a block.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfit.llm.batches import cut_evenly, from_bytes, lists, sliced_udf, struct, to_bytes
 from fleetfit.llm.corpus import keep_once, keyed_texts
 from fleetfit.partitioning.joins import lookup
-from fleetfit.runtime import Limit, pin
+from fleetfit.runtime import pin
 
 WHITE_SPACE = b" \t\n\v\f\r"
-SORT_BUCKETS = 1 << 20
-MAX_FREQUENT_VALUES = 4_096
-MAX_SAMPLE_TEXTS = 250_000
-FREQUENT_SAMPLE_HITS = 4
-FREQUENT_COPIES = Limit("spark.fleetfit.frequentCopies", 256)
+# Values sort by this first. It keeps splitters short, and decides only where a value is named.
+SORT_KEY = "xxhash64(value)"
+# A name is a partition's number, followed by this many bits of rank within it.
+RANK_BITS = 40
 
 
 def exact_duplicates(
@@ -35,17 +37,15 @@ def exact_duplicates(
     a null id ranks last. Every input row gives one row of ``doc_id``, ``keep_id``, ``group_size``,
     ``kept``, ``text_sha256`` (of the text as compared; it is reported, never relied on) and
     ``row_key``. Exactly one row of a group is ``kept``, even if that row is repeated. A null text
-    is an empty one.
+    is an empty one, and a very long one only takes more levels. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
-    texts = keyed_texts(docs)
-    share = _sample_share(texts)
-    blocks = _blocks(texts, block_bytes, ignored)
-    sampled = _blocks(texts.sample(share, seed=0), block_bytes, ignored)
-    named = pin(_named(blocks, sampled).withColumn("serial", F.monotonically_increasing_id()))
-    rows = named.where("position = 0").select("row_key", "serial", "facts.*")
-    rows = pin(lookup(rows, _identities(named, share), ["row_key"], "inner"))
+    named = _named(_blocks(keyed_texts(docs), block_bytes, ignored))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = named.where("position = 0").select("row_key", serial, "facts.*")
+    rows = pin(lookup(rows, _identities(named), ["row_key"], "inner"))
     preference = "(-n_chars, row_key.doc_id IS NULL, row_key, serial)"
     groups = rows.groupBy("name", "level").agg(
         F.expr(f"min_by((row_key.doc_id, serial), {preference}) AS keeper"),
@@ -95,37 +95,50 @@ def _blocks(texts: DataFrame, block_bytes: int, ignored: bytes) -> DataFrame:
     )
 
 
-def _sample_share(texts: DataFrame) -> float:
-    """How much to sample to notice frequent values. That decides only where they are named."""
-    share = FREQUENT_SAMPLE_HITS / FREQUENT_COPIES.of(texts.sparkSession)
-    return min(1.0, share, MAX_SAMPLE_TEXTS / max(texts.count(), 1))
+def _named(rows: DataFrame) -> DataFrame:
+    """Replace ``value`` by a ``name``: the place of its first copy once all values are sorted.
 
-
-def _named(rows: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Replace ``value`` by a ``name``: its rank in one of many sorted buckets.
-
-    All copies of a value sort in one task. So the values that are frequent in ``sampled`` are
-    ranked in a short list of their own, with negative names, and their rows go to any bucket.
+    Copies are ranged by the row that they belong to, so a frequent value fills many partitions.
+    Each ranks its values alone, and those that run on from an earlier one then take its name.
     """
-    frequent = (
-        sampled.groupBy("value")
-        .count()
-        .where(F.col("count") >= FREQUENT_SAMPLE_HITS)
-        .orderBy(F.desc("count"), "value")
-        .limit(MAX_FREQUENT_VALUES)
-        .agg(F.sort_array(F.collect_list("value")).alias("ranked"))
-        .selectExpr("posexplode(ranked) AS (listed, value)")
-    )
-    spread = "if(listed IS NULL, xxhash64(value), xxhash64(row_key, position, origin))"
-    routed = (
-        rows.join(F.broadcast(frequent), "value", "left")
-        .withColumn("origin", F.spark_partition_id())
-        .withColumn("bucket", F.expr(f"pmod({spread}, {SORT_BUCKETS})"))
-        .withColumn("value", F.expr("if(listed IS NULL, value, NULL)"))
-    )
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.asc_nulls_last("value")))
-    name = F.coalesce(-1 - F.col("listed"), rank.cast("long") * SORT_BUCKETS + F.col("bucket"))
-    return routed.select(*rows.drop("value").columns, name.alias("name"))
+    keyed = rows.withColumns({"key": F.expr(SORT_KEY), "origin": F.spark_partition_id()})
+    carried = F.struct(*rows.drop("value").columns).alias("row")
+    ranged = keyed.repartitionByRange("key", "row_key", "position", "origin")
+    ranged = ranged.sortWithinPartitions("key", "value")
+    ranged = ranged.select(carried, "key", "value", F.spark_partition_id().alias("part"))
+    schema = f"row {ranged.schema['row'].dataType.simpleString()}, name long, value binary"
+    ranked = pin(ranged.mapInArrow(_rank, schema))
+
+    ends = ranked.where("row IS NULL").groupBy("value").agg(F.collect_set("name").alias("names"))
+    by_part = {}
+    for (names,) in ends.where("size(names) > 1").select(F.sort_array("names")).collect():
+        for part, rank in (divmod(name, 1 << RANK_BITS) for name in names[1:]):
+            by_part.setdefault(part, []).append(f"{rank}L, {names[0]}L")
+    name = "name"
+    if by_part:
+        maps = (f"map({', '.join(by_part.get(part, []))})" for part in range(max(by_part) + 1))
+        own = f"get(array({', '.join(maps)}), int(shiftright(name, {RANK_BITS})))"
+        name = f"coalesce({own}[name % {1 << RANK_BITS}], name) AS name"
+    return ranked.where("row IS NOT NULL").selectExpr("row.*", name)
+
+
+def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name a sorted partition's rows, then list the values under its first and its last key."""
+    ends, latest, n_values = [], None, 0
+    for batch in batches:
+        keys, values = batch["key"].to_numpy(), batch["value"]
+        is_new = np.append(values[0] != latest, pc.not_equal(values[1:], values[:-1]))
+        names = (batch["part"][0].as_py() << RANK_BITS) + n_values + is_new.cumsum() - 1
+        latest, n_values = values[-1], n_values + is_new.sum()
+        outer = [ends[0][0] if ends else keys[0], keys[-1]]
+        ends = [end for end in ends if end[0] in outer]
+        for at in np.flatnonzero(is_new & np.isin(keys, outer)):
+            ends.append((keys[at], {"name": names[at], "value": values[at].as_py()}))
+        no_values = pa.nulls(len(batch), pa.binary())
+        named = pa.record_batch({"row": batch["row"], "name": names, "value": no_values})
+        yield named
+    if ends:
+        yield pa.RecordBatch.from_pylist([end for _, end in ends], named.schema)
 
 
 def _pairs(named: DataFrame) -> DataFrame:
@@ -134,17 +147,16 @@ def _pairs(named: DataFrame) -> DataFrame:
     return (
         named.where("width > 1")
         .groupBy("row_key", "width", F.expr("position div 2").alias("pair"))
-        .agg(F.expr(f"struct({halves}) AS value"))
+        .agg(F.expr(f"binary(concat_ws(' ', {halves})) AS value"))
         .selectExpr("row_key", "(width + 1) div 2 AS width", "pair AS position", "value")
     )
 
 
-def _identities(named: DataFrame, sample_share: float) -> DataFrame:
+def _identities(named: DataFrame) -> DataFrame:
     """The ``level`` at which each distinct ``row_key`` has become a single ``name``."""
     widest = named.agg(F.max("width")).first()[0] or 1
     finished = [named.where("width = 1").selectExpr("row_key", "name", "0 AS level").distinct()]
     for level in range(1, (widest - 1).bit_length() + 1):
-        pairs = _pairs(named)
-        named = pin(_named(pairs, pairs.sample(sample_share, seed=0)))
+        named = _named(_pairs(named))
         finished.append(named.where("width = 1").select("row_key", "name", F.lit(level)))
     return reduce(lambda done, more: done.union(more), finished)

@@ -6,7 +6,6 @@ import pytest
 from fleetfit.llm.bloom import FILTER_BYTES
 from fleetfit.llm.box_index import TREE_BYTES
 from fleetfit.llm.components import TASK_LINKS
-from fleetfit.llm.exact_duplicates import FREQUENT_COPIES
 from fleetfit.llm.near_duplicates import POSTING_FINGERPRINTS
 from fleetfit.llm.repeated_passages import BUCKET_SUFFIXES, DEALT_RANGES
 from fleetfit.llm.token_files import FILE_TOKENS
@@ -16,7 +15,6 @@ from fleetfit.runtime import SLICE_ROWS
 # Limits so low that a small corpus is spread out like a huge one.
 CRAMPED_LIMITS = {
     TASK_LINKS.setting: "40",
-    FREQUENT_COPIES.setting: "4",
     POSTING_FINGERPRINTS.setting: "3",
     BUCKET_SUFFIXES.setting: "150",
     DEALT_RANGES.setting: "5",

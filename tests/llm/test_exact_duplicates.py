@@ -33,6 +33,16 @@ def test_texts_of_the_same_frequent_blocks_differ_by_order_and_length(cramped_sp
     assert bag(verdicts, *COLUMNS) == brute_force(rows)
 
 
+def test_blocks_that_share_a_sort_key_still_get_their_own_names(spark, monkeypatch):
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scattered.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("fleetfit.llm.exact_duplicates.SORT_KEY", "length(value)")
+    rows = [(n, "abcde"[n % 5] * (1 + n % 3)) for n in range(300)]
+    verdicts = exact_duplicates(documents(scattered, rows), block_bytes=2)
+    assert bag(verdicts, *COLUMNS) == brute_force(rows)
+
+
 def test_the_longest_copy_stays_once_and_unchanged(spark):
     rows = [(1, "a b"), (2, "a  b"), (2, "a  b"), (3, " a b"), (None, "c"), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
