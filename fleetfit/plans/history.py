@@ -150,9 +150,7 @@ def named_user_history_import(
 
 
 def _import_files(tables: Workspace, folder: str | None, by_name: bool) -> HistoryImport:
-    if folder is None:
-        folder = tables.new_folder("unpacked")
-        history_files.unpack_archive(tables.table("history_files"), folder)
+    folder = folder or tables.history_folder()
     found = history_files.read_usage_history(tables.spark, folder, by_name)
     results = {
         "imported_samples": found.samples,

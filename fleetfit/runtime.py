@@ -30,7 +30,9 @@ SLICE_ROWS = Limit("spark.fleetfit.sliceRows", 200_000)
 JOIN_MACHINES = Limit("spark.fleetfit.joinMachines", 1_024)
 SHARD_MACHINES = Limit("spark.fleetfit.shardMachines", 100_000)
 LANE_PAIRS = Limit("spark.fleetfit.lanePairs", 2_000_000)
-PIECE_BYTES = Limit("spark.fleetfit.pieceBytes", 4 * 1024 * 1024)
+BROADCAST_SPLITS = Limit("spark.fleetfit.broadcastSplits", 100_000)
+BUCKET_BYTES = Limit("spark.fleetfit.bucketBytes", 16 * 1024 * 1024)
+RANGE_ROWS = Limit("spark.fleetfit.rangeRows", 1_000_000)
 CONCURRENT_ACTIONS = Limit("spark.fleetfit.concurrentActions", 16)
 
 

@@ -1,23 +1,25 @@
-"""Plain files on whatever file system a Spark path names.
-
-Single paths go through the session's Hadoop client. Folders of text are listed, read and written by
-the tasks themselves: Spark's readers pass over some files and tidy line ends by their own rules,
-and its writers cannot give files chosen names.
-"""
+"""Single files and folders, on whatever file system the session knows by their path."""
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
-from itertools import batched, chain
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.partitioning.walk import OUTPUT_BATCH_ROWS, walk_groups
-from fleetfit.runtime import PIECE_BYTES, pin, shuffle_partitions
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, which take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
-LOOK_AHEAD_BYTES = 4_096
+
+def unescaped(uri: str) -> Column:
+    """The path that a column of URIs spells."""
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
 
 class SharedPath:
@@ -26,15 +28,26 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def __str__(self) -> str:
+        return self._text
+
+    def is_mounted(self) -> bool:
+        """Whether the operating system itself reaches this path."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -50,6 +63,25 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self._text} to {target._text}")
 
+    def take_place_of(self, target: "SharedPath") -> None:
+        """Rename a file, in place of any file of that name, making folders as needed."""
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._fs.mkdirs(target._path.getParent())
+        file_util = self._java("org.apache.hadoop.fs.FileUtil")
+        file_util.rename(self._fs, self._path, target._path, options)
+
+    @contextmanager
+    def staging_folder(self) -> Iterator["SharedPath"]:
+        """A new hidden folder inside this one, for the length of the block."""
+        staging = self / f".{uuid.uuid4().hex}.tmp"
+        staging.make_folder()
+        try:
+            yield staging
+        finally:
+            self._fs.delete(staging._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -72,99 +104,50 @@ class SharedPath:
         uri = self._fs.makeQualified(self._path).toUri().toASCIIString()
         return uri.replace("s3a://", "s3://", 1)
 
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and ``size`` of every file under a folder, empty and hidden ones too.
-
-    The tree is walked level by level, with the folders of a level shared out over tasks.
-    """
-    uri = SharedPath(spark, folder).arrow_uri()
-
-    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_fs.FileSystem.from_uri(uri)
-        for prefix in chain.from_iterable(batch["prefix"].to_pylist() for batch in batches):
-            entries = files.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}"))
-            for found in batched(entries, OUTPUT_BATCH_ROWS):
-                paths = [prefix + entry.base_name for entry in found]
-                sizes = pa.array([entry.size for entry in found], pa.int64())
-                is_folder = [entry.type == arrow_fs.FileType.Directory for entry in found]
-                yield pa.record_batch({"path": paths, "size": sizes, "is_folder": is_folder})
-
-    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS prefix")
-    while True:
-        levels.append(pin(folders.mapInArrow(listing, "path string, size long, is_folder boolean")))
-        folders = levels[-1].where("is_folder").selectExpr("path || '/' AS prefix")
-        if not (n_folders := folders.count()):
-            return reduce(DataFrame.union, levels).where("size IS NOT NULL").drop("is_folder")
-        folders = folders.repartition(min(n_folders, shuffle_partitions(spark)))
-
-
-def read_pieces(listed: DataFrame, folder: str) -> DataFrame:
-    """Repeat each listed file's row per piece of a few megabytes, with ``start`` and ``content``.
-
-    A piece is the whole lines, by LF, that begin in its range of bytes. Together a file's pieces
-    are exactly its bytes, so no rule about lines can depend on the size of a file.
-    """
-    spark = listed.sparkSession
-    uri, step = SharedPath(spark, folder).arrow_uri(), PIECE_BYTES.of(spark)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for index, piece in enumerate(batch.to_pylist()):
-                with files.open_input_file(f"{root}/{piece['path']}") as source:
-                    first, end = (_next_line(source, piece["start"] + more) for more in (0, step))
-                    content = pa.array([source.read_at(end - first, first)], pa.binary())
-                yield batch.slice(index, 1).append_column("content", content)
-
-    starts = f"explode(sequence(0, size - 1, {step})) AS start"
-    ranges = listed.where("size > 0").selectExpr("*", starts).repartition(shuffle_partitions(spark))
-    return ranges.mapInArrow(read, ranges.selectExpr("*", "binary(NULL) AS content").schema)
-
-
-def _next_line(source: pa.NativeFile, offset: int) -> int:
-    """Where the first line begins that does so at or after ``offset``; else the end of the file."""
-    if offset == 0:
-        return 0
-    for at in range(offset - 1, source.size(), LOOK_AHEAD_BYTES):
-        if (found := source.read_at(LOOK_AHEAD_BYTES, at).find(b"\n")) >= 0:
-            return at + found + 1
-    return source.size()
-
-
-def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
-    """Write one file per relative ``path``, holding its pieces of ``text`` in the given order.
-
-    Each file is written under a hidden name and renamed when whole, so a retried task leaves
-    nothing half written and a reader never sees a partial file.
-    """
-    destination = SharedPath(pieces.sparkSession, folder)
-    destination.make_folder()
-    writer = FileWriter(destination.arrow_uri())
-    written = walk_groups(pieces, ["path"], ["path", "text"], writer.write, "size bigint", order)
-    written.write.format("noop").mode("append").save()
-
-
-class FileWriter:
-    """Writes files under one folder, over a connection that each task opens once."""
-
-    def __init__(self, uri: str):
-        self._uri = uri
-        self._folders_made = set()
-
-    @cached_property
-    def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
-        return arrow_fs.FileSystem.from_uri(self._uri)
-
-    def write(self, pieces: Iterator[tuple]) -> Iterator[tuple]:
-        (files, root), first = self._connection, next(pieces)
-        target = f"{root}/{first[0]}"
-        parent = target.rpartition("/")[0]
-        if parent not in self._folders_made:
-            files.create_dir(parent)
-            self._folders_made.add(parent)
-        draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        with files.open_output_stream(draft, compression=None) as stream:
-            size = sum(stream.write(text.encode()) for _, text in chain([first], pieces))
-        files.move(draft, target)
-        yield (size,)
+    def relative(self, path: Column) -> Column:
+        """What full paths, with their scheme, are called from within this folder."""
+        own = self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")
+        return F.substr(F.regexp_replace(path, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(len(own) + 2))
+
+    def files(self) -> DataFrame:
+        """The relative ``path`` and ``size`` of every file below, and if Spark has it ``hidden``.
+
+        The listing is Spark's own. Its scans leave out empty files, but its index names them.
+        """
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        scanned = reader.load(literal_path(self._text), "binaryFile", BINARY_FILE)
+        uris = scanned._jdf.inputFiles()
+        strings = self._java("org.apache.spark.sql.Encoders").STRING()
+        indexed = self._spark._jsparkSession.createDataset(self._as_list(uris), strings).toDF()
+        found = scanned.selectExpr("path", "length AS size", "false AS hidden").union(
+            DataFrame(indexed, self._spark).select(unescaped("value"), F.lit(0), F.lit(False))
+        )
+        if others := self._files_other_than(uris):
+            found = found.union(self._spark.createDataFrame(others, found.schema))
+        by_path = found.groupBy(self.relative(F.col("path")).alias("path"))
+        return by_path.agg(F.max("size").alias("size"), F.bool_and("hidden").alias("hidden"))
+
+    def _files_other_than(self, uris: JavaObject) -> list[tuple[str, int, bool]]:
+        """Known files are struck off inside the JVM, so only the rest cost a call each."""
+        paths = self._java("org.apache.hadoop.util.StringUtils").stringToPath(uris)
+        known = self._java("java.util.HashSet")(self._as_list(paths))
+        paths_of = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths
+        others, folders = [], [self._path]
+        while folders:
+            entries = self._as_list(paths_of(self._fs.listStatus(folders.pop())))
+            entries.removeAll(known)
+            for status in map(self._fs.getFileStatus, entries):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    others.append((status.getPath().toString(), status.getLen(), True))
+        return others
+
+    def _as_list(self, array: JavaObject) -> JavaObject:
+        # By way of Scala, since Py4J cannot pass a typed array to Arrays.asList.
+        wrapped = self._java("scala.Predef").genericWrapArray(array)
+        items = self._java("scala.jdk.javaapi.CollectionConverters").asJavaCollection(wrapped)
+        return self._java("java.util.ArrayList")(items)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)

@@ -1,5 +1,6 @@
 """Folders of usage history text files, such as ``cpu_42_history.txt``."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,16 @@ from fleetfit.functions.resources import RESOURCES
 from fleetfit.functions.sql import derive, is_finite, named, one_of
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, position
-from fleetfit.runtime import PIECE_BYTES, pin, shuffle_partitions
-from fleetfit.sources.files import SharedPath, list_files, read_pieces, write_text_files
+from fleetfit.runtime import pin, shuffle_partitions
+from fleetfit.sources.files import SharedPath
+from fleetfit.sources.text_files import read_lines, write_text_files
 
 LINES_PER_BLOCK = 256
 LONGEST_NAME = 200
 
 _ENCODED = "%%"
 _CONTINUED = "%/%"
+_MAY_BE_HISTORY = f"*{{_history.txt,{_ENCODED}}}"
 _IS_BAD = "NOT valid AND line <> ''"
 
 
@@ -52,33 +55,41 @@ def unpack_archive(files: DataFrame, folder: str, subfolder: str = "NULL") -> No
     is_plain = accepted(rf"\A[A-Za-z0-9][\w.-]{{0,{LONGEST_NAME}}}\z")
     encoded = "replace(url_encode(file_name), '*', '%2A')"
     encoded = f"'{_ENCODED}' || regexp_replace({encoded}, '.{{{LONGEST_NAME}}}', '$0{_CONTINUED}')"
-    path = f"concat_ws('/', {subfolder}, IF({is_plain}, file_name, {encoded}))"
+    path = f"concat_ws('/', {subfolder}, IF({is_plain}, file_name, {encoded} || '{_ENCODED}'))"
     write_text_files(files.select(*named(path=path, text="coalesce(content, '')")), folder)
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``size`` and relative ``path`` of every file under a folder."""
-    name = f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1)"
-    files = derive(list_files(spark, folder), name=name)
-    files = files.where(r"name NOT RLIKE r'\A\..*\.(tmp|crc)\z'")
-    decoded = f"try_url_decode(substring(name, {len(_ENCODED) + 1}))"
-    original = f"coalesce(IF(startswith(name, '{_ENCODED}'), {decoded}, NULL), name) AS file_name"
-    return files.selectExpr(original, "size", "path")
+    """``file_name``, ``size``, relative ``path`` and ``hidden`` of every file under a folder."""
+    return with_file_names(SharedPath(spark, folder).files())
+
+
+def with_file_names(files: DataFrame) -> DataFrame:
+    """Add each file's name as it was before unpacking, leaving out drafts and checksums."""
+    files = files.where(r"path NOT RLIKE r'(\A|/)\.[^/]*\.(tmp|crc)(/|\z)'")
+    files = derive(files, name=f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1)")
+    encoded = rf"nullif(regexp_extract(name, r'\A{_ENCODED}(.*){_ENCODED}\z', 0), '')"
+    original = f"coalesce(try_url_decode(replace({encoded}, '{_ENCODED}', '')), name) AS file_name"
+    return files.selectExpr(original, "size", "path", "hidden")
 
 
 def read_usage_history(spark: SparkSession, folder: str, by_name: bool = False) -> HistoryImport:
     """Read all users' history files under a folder, setting bad lines and stray files aside.
 
-    Files give a ``user_id`` in digits or, with ``by_name``, any text as ``user_name``.
+    The folder may be any that the session can open. Files give a ``user_id`` in digits or, with
+    ``by_name``, any text as ``user_name``. Those that Spark hides, by a name or folder that begins
+    with a dot or an underscore, are listed as skipped.
     """
-    return import_files(folder_listing(spark, folder), folder, by_name)
+    return import_files(pin(folder_listing(spark, folder)), folder, by_name)
 
 
-def import_files(listed: DataFrame, folder: str, by_name: bool = False) -> HistoryImport:
-    """Read those files of a folder that are ``listed``, as :func:`read_usage_history` does."""
-    is_history = accepted(NAMED_IMPORT_NAME if by_name else IMPORT_NAME)
-    files = _with_series(listed.where(is_history), by_name)
-    lines = pin(_parse(_cut_into_lines(read_pieces(files, folder).drop("size", "start"))))
+def import_files(
+    listed: DataFrame, folder: str, by_name: bool = False, paths: Sequence[str] | None = None
+) -> HistoryImport:
+    """Read the ``listed`` files as :func:`read_usage_history` does, opening only any ``paths``."""
+    is_history = f"(NOT hidden AND {accepted(NAMED_IMPORT_NAME if by_name else IMPORT_NAME)})"
+    files = _with_series(listed.where(is_history).drop("hidden"), by_name)
+    lines = pin(_parse(read_lines(files, folder, _MAY_BE_HISTORY, paths).drop("size", "line_no")))
     counts = lines.groupBy("path").agg(
         *named(
             n_valid="count_if(valid)",
@@ -127,17 +138,13 @@ def valid_samples(lines: DataFrame) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(_IS_BAD).select("file_name", "line")
+    return lines.where(_IS_BAD).selectExpr("file_name", "make_valid_utf8(line) AS line")
 
 
 def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty lines of an exported folder, each with its ``line_no`` in its file, from 1."""
-    files = _with_series(folder_listing(spark, folder).where(accepted(EXPORT_NAME)))
-    long_files = read_pieces(files.where(f"size > {PIECE_BYTES.of(spark)}"), folder)
-    counts = long_files.selectExpr("path", "start", r"regexp_count(string(content), '\n') AS n")
-    counts = derive(counts, earlier="sum(n) OVER (PARTITION BY path ORDER BY start) - n")
-    lines = _cut_into_lines(read_pieces(files, folder).join(pin(counts), ["path", "start"], "left"))
-    return _parse(derive(lines, line_no="line_no + coalesce(earlier, 0)").where("line <> ''"))
+    files = folder_listing(spark, folder).where(f"NOT hidden AND {accepted(EXPORT_NAME)}")
+    return _parse(read_lines(_with_series(files), folder, _MAY_BE_HISTORY).where("line <> ''"))
 
 
 def write_usage_history(usage: DataFrame, folder: str, mode: str = "overwrite") -> None:

@@ -8,26 +8,35 @@ takes one writer at a time.
 A table is its ``parts``, as last written whole, and a ``tail`` of appends and upserts, each of
 which writes only its own rows. Every eight folders of one level in the tail are merged into one of
 the next, so their number, and how often a row is rewritten, grow only logarithmically.
+
+A table with keys is written whole again once its tail outweighs it, which sheds replaced rows. If
+it is large, it is then partitioned by a hash of its keys, and so are later changes, so that Spark
+prunes a lookup to the buckets that can hold the keys.
 """
 
 import copy
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetfit.functions.sql import derive
 from fleetfit.partitioning.joins import lookup
-from fleetfit.runtime import scratch_folder, side_by_side
+from fleetfit.runtime import BUCKET_BYTES, scratch_folder, side_by_side
 from fleetfit.sources.files import SharedPath
 
 VERSIONS_FOLDER = "_versions"
 VERSIONS_PER_SUBFOLDER = 1_000
 MERGE_FAN_IN = 8
+MAX_BUCKETS = 4_096
+# A tail below this share of a bucket is not worth a job to fold it in.
+MIN_FOLDED_SHARE = 1 / 64
 
 
 class Store:
@@ -58,10 +67,11 @@ class Store:
             raise KeyError(f"no table {name!r} has been published in {self.root}")
         entry = self._tables[name]
         parts, tail = list(entry["parts"].values()), list(entry.get("tail", {}))
+        read = partial(self._read, name, buckets=self._buckets_of(name, among))
         if not (tail and entry.get("keys")):
-            return matching(self._read(name, parts + tail), among)
-        changes = self._latest_changes(name, tail, among)
-        whole = matching(self._read(name, parts), among)
+            return matching(read(parts + tail), among)
+        changes = self._latest(name, matching(read(tail, as_changes=True), among))
+        whole = matching(read(parts), among)
         unchanged = whole.join(changes, entry["keys"], "left_anti").select(*whole.columns)
         return unchanged.union(changes.where("_removed IS NULL").select(*whole.columns))
 
@@ -69,7 +79,8 @@ class Store:
         """The rows that no earlier run has recorded in the table ``ledger``."""
         if not self.has(ledger):
             return rows
-        return lookup(rows, self.table(ledger).select(*keys), keys, "anti")
+        among = rows.select(*keys).distinct() if "buckets" in self._tables[ledger] else None
+        return lookup(rows, self.table(ledger, among).select(*keys), keys, "anti")
 
     def new_folder(self, name: str) -> str:
         """An unused folder in the store, for output that is not a table."""
@@ -80,19 +91,37 @@ class Store:
         """Collect writes and marks, and make them visible together if the block succeeds."""
         draft, version = Draft(self), self.version + 1
         yield draft
+        if not draft.has_changes():
+            return
         manifest = json.dumps({"marks": draft.marks, "tables": draft.store._tables}, indent=1)
         subfolder = self._versions() / f"from-{version - version % VERSIONS_PER_SUBFOLDER:012d}"
         subfolder.create_text(f"{version:012d}.json", manifest)
         self.version, self.marks, self._tables = version, draft.marks, draft.store._tables
 
-    def _read(self, name: str, paths: list[str], as_changes: bool = False) -> DataFrame:
+    def _read(
+        self, name: str, paths: list[str], as_changes: bool = False, buckets: list | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         if as_changes:
             schema = schema.add("_write", "long").add("_removed", "boolean")
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
+        folders = (f"{self.root}/{path}" for path in paths)
+        if "buckets" not in self._tables[name]:
+            return self.spark.read.schema(schema).parquet(*folders)
+        # The option lets several partitioned folders be read as one table.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(schema.add("_bucket", "integer")).parquet(*folders)
+        if buckets is not None:
+            rows = rows.where(F.col("_bucket").isin(buckets))
+        return rows.drop("_bucket")
+
+    def _buckets_of(self, name: str, among: DataFrame | None) -> list[int] | None:
+        """The buckets that can hold rows ``among`` the given ones; None if that may be any."""
+        entry = self._tables[name]
+        if among is None or "buckets" not in entry or not set(entry["by"]) <= set(among.columns):
+            return None
+        return [row[0] for row in among.selectExpr(_bucket(entry)).distinct().collect()]
 
-    def _latest_changes(self, name: str, paths: list[str], among: DataFrame | None) -> DataFrame:
-        changes = matching(self._read(name, paths, as_changes=True), among)
+    def _latest(self, name: str, changes: DataFrame) -> DataFrame:
         if not (keys := self._tables[name].get("keys")):
             return changes
         age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _write DESC, _removed)"
@@ -113,6 +142,12 @@ class Store:
                 return
 
 
+def _bucket(entry: dict) -> str:
+    """SQL for a row's bucket. Keys are hashed as text, so their width does not matter."""
+    keys = ", ".join(f"string({key})" for key in entry["by"])
+    return f"int(pmod(xxhash64({keys}), {entry['buckets']}))"
+
+
 def matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
     """The rows that agree with some row of ``among`` in all its columns; without it, all."""
     if among is None:
@@ -124,16 +159,18 @@ class Draft:
     """The next version of a store. Its ``store`` reads the tables as they will be published."""
 
     def __init__(self, published: Store):
-        root = published.root
+        root, self._published = published.root, published
         self.store = copy.copy(published)
         self.store.root = root
         self.store._tables = self._tables = copy.deepcopy(published._tables)
         self.store.marks = self.marks = copy.deepcopy(published.marks)
 
+    def has_changes(self) -> bool:
+        return (self.marks, self._tables) != (self._published.marks, self._published._tables)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        parts = {"whole": self._write(name, rows)}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
+        self._write_whole(name, rows)
         return self.store.table(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -143,25 +180,44 @@ class Draft:
         return self.store._read(name, [self._extend_tail(name, rows)])
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Let ``rows`` take the place of those with the same keys, and return them as written.
 
         Keys are unique and never null. Those of ``removed`` are deleted, unless ``rows`` has them.
+        The first upsert may say ``by`` which of the keys rows will be looked up, if not by all.
         """
-        if name not in self._tables:
-            return self.replace(name, rows)
-        self._tables[name] |= {"schema": rows.schema.jsonValue(), "keys": list(keys)}
-        changes = rows
-        if removed is not None:
-            marks = removed.selectExpr(*keys, "true AS _removed")
-            changes = rows.unionByName(marks, allowMissingColumns=True)
-        written = self.store._read(name, [self._extend_tail(name, changes)], as_changes=True)
-        return written.where("_removed IS NULL").select(*rows.columns)
+        if is_new := name not in self._tables:
+            written = self.replace(name, rows)
+        entry = self._tables[name]
+        entry |= {"schema": rows.schema.jsonValue(), "keys": list(keys)}
+        entry.setdefault("by", list(by or keys))
+        if not is_new:
+            changes = rows
+            if removed is not None:
+                marks = removed.selectExpr(*keys, "true AS _removed")
+                changes = rows.unionByName(marks, allowMissingColumns=True)
+            written = self.store._read(name, [self._extend_tail(name, changes)], as_changes=True)
+            written = written.where("_removed IS NULL").select(*rows.columns)
+        (whole, tail), bucket = self._sizes(name), BUCKET_BYTES.of(self.store.spark)
+        lacks_buckets = whole > bucket and "buckets" not in entry
+        if lacks_buckets or tail > max(whole, MIN_FOLDED_SHARE * bucket):
+            self.compact(name)
+        return written
 
     def compact(self, name: str) -> None:
         """Rewrite a table whole, which sheds its replaced rows and the marks of deleted ones."""
-        self.replace(name, self.store.table(name).hint("rebalance"))
+        entry = self._tables[name]
+        layout = {field: entry[field] for field in ("keys", "by") if field in entry}
+        buckets = math.ceil(max(self._sizes(name)) / BUCKET_BYTES.of(self.store.spark))
+        if "by" in layout and buckets > 1:
+            layout["buckets"] = min(buckets, MAX_BUCKETS)
+        self._write_whole(name, self.store.table(name).hint("rebalance"), **layout)
 
     def write(
         self,
@@ -177,17 +233,37 @@ class Draft:
         """Write ``rows`` as the table's newest folder; the tail maps each folder to its level."""
         entry = self._tables[name]
         entry["writes"] = entry.get("writes", 0) + 1
-        path, level = self._write(name, derive(rows, _write=f"{entry['writes']}L")), 0
+        path, level = self._write(name, derive(rows, _write=f"{entry['writes']}L"), entry), 0
+        if "keys" in entry:
+            entry["tail_bytes"] = entry.get("tail_bytes", 0) + self._size(path)
         tail = entry.get("tail", {}) | {path: level}
         while len(full := [folder for folder in tail if tail[folder] == level]) >= MERGE_FAN_IN:
-            merged = self.store._latest_changes(name, full, among=None).hint("rebalance")
+            merged = self.store._latest(name, self.store._read(name, full, as_changes=True))
             tail = {folder: tail[folder] for folder in tail if folder not in full}
-            tail[self._write(name, merged)] = level = level + 1
+            tail[self._write(name, merged.hint("rebalance"), entry)] = level = level + 1
         entry["tail"] = tail
         return path
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _sizes(self, name: str) -> tuple[int, int]:
+        """The bytes of a table as last written whole, and of the upserts since."""
+        entry = self._tables[name]
+        if "bytes" not in entry:
+            entry["bytes"] = sum(map(self._size, entry["parts"].values()))
+        return entry["bytes"], entry.get("tail_bytes", 0)
+
+    def _size(self, path: str) -> int:
+        return SharedPath(self.store.spark, f"{self.store.root}/{path}").size()
+
+    def _write_whole(self, name: str, rows: DataFrame, **layout: object) -> None:
+        entry = {"schema": rows.schema.jsonValue(), **layout}
+        self._tables[name] = entry | {"parts": {"whole": self._write(name, rows, entry)}}
+
+    def _write(self, name: str, rows: DataFrame, entry: dict) -> str:
+        partitions = []
+        if "buckets" in entry:
+            rows = derive(rows, _bucket=_bucket(entry)).hint("rebalance", "_bucket")
+            rows, partitions = rows.sortWithinPartitions("_bucket", *entry["by"]), ["_bucket"]
         path = f"{name}/v{self.store.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{self.store.root}/{path}")
+        writer.parquet(f"{self.store.root}/{path}", partitionBy=partitions)
         return path

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfit.runtime import concurrently
 from fleetfit.schemas import TABLES, Inventory, SchemaError
 from fleetfit.sources.files import SharedPath
+from fleetfit.sources.history_files import unpack_archive
 from fleetfit.sources.store import Draft, Store, matching
 
 
@@ -68,6 +69,12 @@ class Workspace(Store):
     def inventory(self) -> Inventory:
         return Inventory(*(self.table(name) for name in Inventory._fields))
 
+    def history_folder(self) -> str:
+        """A new folder that holds the files archived in the table ``history_files``."""
+        folder = self.new_folder("unpacked")
+        unpack_archive(self.table("history_files"), folder)
+        return folder
+
     def extend(self, draft: Draft, additions: Mapping[str, DataFrame]) -> None:
         """Append to tables, bringing along the input rows of any that were never published."""
         additions = dict(additions)

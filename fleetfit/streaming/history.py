@@ -1,14 +1,22 @@
 """Watch a folder for arriving usage history files."""
 
+import math
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfit.functions.sql import derive
-from fleetfit.runtime import pin
-from fleetfit.sources.history_files import accepted, folder_listing, import_files
+from fleetfit.functions.sql import derive, named
+from fleetfit.runtime import pin, side_by_side
+from fleetfit.sources.files import BINARY_FILE, SharedPath, literal_path
+from fleetfit.sources.history_files import accepted, folder_listing, import_files, with_file_names
 from fleetfit.sources.store import Draft, Store
 from fleetfit.streaming.sink import Trigger, publish_batches
 
+BATCH_FILES = 10_000
+SWEEP_EVERY = timedelta(hours=1)
 SUMMARY = "history_file_summary"
 SUMMARY_COLUMNS = {
     "path": "string",
@@ -19,7 +27,6 @@ SUMMARY_COLUMNS = {
     "first_ts": "timestamp_ntz",
     "last_ts": "timestamp_ntz",
 }
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_summary(store: Store) -> DataFrame:
@@ -29,26 +36,62 @@ def file_summary(store: Store) -> DataFrame:
     return store.spark.createDataFrame([], ", ".join(map(" ".join, SUMMARY_COLUMNS.items())))
 
 
-def start_history_ingest(folder: str, store: Store, trigger: Trigger = None) -> StreamingQuery:
+def start_history_ingest(
+    folder: str,
+    store: Store,
+    trigger: Trigger = None,
+    batch_files: int = BATCH_FILES,
+    sweep_every: timedelta = SWEEP_EVERY,
+) -> StreamingQuery:
     """Load each file once into ``arrived_samples``, ``arrived_bad_lines`` and the file summary.
 
-    A file is known by its path under ``folder``. Spark's file source only signals arrivals, as it
-    shows neither empty nor hidden files; what is new follows from a listing and the summary.
+    A file is known by its path under ``folder``, where it must appear whole. Spark's file source
+    names the new ones, at most ``batch_files`` to a batch, and a batch opens nothing else. That
+    source shows neither empty nor hidden files, so a sweep adds these to the summary: at the
+    start, and then with the first batch after each ``sweep_every``.
     """
+    swept_at = -math.inf
+
+    def sweep_if_due(draft: Draft) -> None:
+        nonlocal swept_at
+        if time.monotonic() - swept_at >= sweep_every.total_seconds():
+            _sweep(folder, draft)
+            swept_at = time.monotonic()
+
+    def process(arrived: DataFrame, draft: Draft) -> None:
+        _load(arrived, folder, draft)
+        sweep_if_due(draft)
+
+    with store.publish() as draft:
+        sweep_if_due(draft)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": batch_files}
+    # By default the source passes over files that were last changed a week before the newest.
+    reader = store.spark.readStream.options(**options, maxFileAge="36500d")
+    files = reader.load(literal_path(folder), "binaryFile", BINARY_FILE)
+    path = SharedPath(store.spark, folder).relative(F.col("path")).alias("path")
+    arrivals = with_file_names(files.select(path, *named(size="length", hidden="false")))
+    return publish_batches(arrivals, store, "history_ingest", process, trigger)
+
+
+def _load(arrived: DataFrame, folder: str, draft: Draft) -> None:
+    paths = [row.path for row in arrived.where(accepted()).select("path").collect()]
+    found = import_files(arrived, folder, paths=paths)
+    files = derive(found.loaded_files, status="'LOADED'").unionByName(
+        derive(found.skipped_files, status="'SKIPPED'"), allowMissingColumns=True
+    )
+    side_by_side(
+        draft.store.spark,
+        lambda: draft.append("arrived_samples", found.samples),
+        lambda: draft.append("arrived_bad_lines", found.bad_lines),
+        lambda: draft.upsert(SUMMARY, files.fillna(0).select(*SUMMARY_COLUMNS), ["path"]),
+    )
+
 
-    def load(_: DataFrame, draft: Draft) -> None:
-        new = pin(draft.store.unseen(folder_listing(store.spark, folder), SUMMARY, ["path"]))
-        found = import_files(new, folder)
-        files = found.loaded_files.unionByName(found.skipped_files, allowMissingColumns=True)
-        files = derive(files.fillna(0), status=f"IF({accepted()}, 'LOADED', 'SKIPPED')")
-        draft.write(
-            append={
-                "arrived_samples": found.samples,
-                "arrived_bad_lines": found.bad_lines,
-                SUMMARY: files.select(*SUMMARY_COLUMNS),
-            }
-        )
-
-    reader = store.spark.readStream.option("recursiveFileLookup", True)
-    arrivals = reader.load(folder, "binaryFile", _BINARY_FILE).select("path").where("false")
-    return publish_batches(arrivals, store, "history_ingest", load, trigger)
+def _sweep(folder: str, draft: Draft) -> None:
+    passed_over = folder_listing(draft.store.spark, folder).where("hidden OR size = 0")
+    new = pin(draft.store.unseen(passed_over, SUMMARY, ["path"]))
+    if not new.isEmpty():
+        status = f"IF(NOT hidden AND {accepted()}, 'LOADED', 'SKIPPED')"
+        never = "CAST(NULL AS timestamp_ntz)"
+        new = derive(new, status=status, n_valid="0L", n_bad="0L", first_ts=never, last_ts=never)
+        draft.upsert(SUMMARY, new.select(*SUMMARY_COLUMNS), ["path"])

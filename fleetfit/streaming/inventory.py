@@ -17,8 +17,10 @@ LAST_TASK_SEQ = "tasks.last_seq"
 
 def last_task_seq(store: Store) -> int:
     """The highest place in the queue ever given out, even to a task that has since left."""
-    stored = store.table("tasks").selectExpr("coalesce(max(seq), 0)").first()[0]
-    return max(stored, store.marks.get(LAST_TASK_SEQ, stored))
+    tasks, given = store.table("tasks"), store.marks.get(LAST_TASK_SEQ)
+    # Files tell their highest place, so the filter spares reading all that holds no higher one.
+    later = tasks if given is None else tasks.where(f"seq > {given}")
+    return later.selectExpr(f"coalesce(max(seq), {given or 0})").first()[0]
 
 
 def merge_changes(changes: DataFrame, draft: Draft, entity: str) -> None:
@@ -67,14 +69,19 @@ def start_failure_notices(
 ) -> StreamingQuery:
     """Append to ``failure_notices`` one notice per VM, from the first report that hits it.
 
-    What each VM stands to lose is worked out at the first start, so no batch reads the tasks.
+    What each VM stands to lose is worked out at the first start, so no batch reads the tasks. It
+    is kept both by VM and by host, the two ways in which reports look it up.
     """
     if not store.has("exposed_vms"):
         with store.publish() as draft:
-            draft.replace("exposed_vms", exposed_vms(inventory))
+            exposed = draft.upsert("exposed_vms", exposed_vms(inventory), ["vm_id"])
+            hosted = exposed.where("host_id IS NOT NULL")
+            draft.upsert("exposed_by_host", hosted, ["host_id", "vm_id"], by=["host_id"])
 
     def notify(batch: DataFrame, draft: Draft) -> None:
-        hits = first_hits(batch, store.table("exposed_vms"))
-        draft.append("failure_notices", draft.store.unseen(hits, "failure_notices", ["vm_id"]))
+        named_vms = store.table("exposed_vms", among=batch.select("vm_id").distinct())
+        on_hosts = store.table("exposed_by_host", among=batch.select("host_id").distinct())
+        hits = pin(first_hits(batch, named_vms.union(on_hosts)))
+        draft.upsert("failure_notices", store.unseen(hits, "failure_notices", ["vm_id"]), ["vm_id"])
 
     return publish_batches(reports.drop("detail"), store, "failure_notices", notify, trigger)

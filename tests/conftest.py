@@ -1,4 +1,5 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,8 +9,9 @@ from fleetfit import runtime
 from tests.odd_fleet import odd_tables
 from tests.tables import write_tables
 
-# Tests run many tiny plans once each, which the JVM's optimising compiler only slows down.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tests run many tiny plans once each, which the JVM's optimising compiler only slows down. A small
+# young generation reuses memory instead of touching all of the heap.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
 # Limits so low that a few dozen rows take the paths meant for hot keys and huge pools.
 TIGHT_LIMITS = {
@@ -17,6 +19,8 @@ TIGHT_LIMITS = {
     runtime.JOIN_MACHINES.setting: "8",
     runtime.SHARD_MACHINES.setting: "10",
     runtime.LANE_PAIRS.setting: "40",
+    runtime.BROADCAST_SPLITS.setting: "2",
+    runtime.BUCKET_BYTES.setting: "2000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -60,6 +64,15 @@ def run_ahead(request, spark):
     threads.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def remote_dir(spark, tmp_path) -> str:
+    """The test's folder by a path that only the session's Hadoop settings can resolve."""
+    mount = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{mount}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{mount}/data"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

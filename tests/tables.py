@@ -52,7 +52,7 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def rows_last_written(store: Store, table: str) -> int:
-    files = Path(store.root, table).glob(f"v{store.version}-*/*.parquet")
+    files = Path(store.root, table).glob(f"v{store.version}-*/**/*.parquet")
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 

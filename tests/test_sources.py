@@ -1,6 +1,8 @@
 """Published tables, inventory dumps and history files."""
 
+import re
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +12,10 @@ from fleetfit.functions.sql import derive
 from fleetfit.schemas import ENTITIES, Inventory, SchemaError
 from fleetfit.sources import history_files
 from fleetfit.sources import store as store_module
-from fleetfit.sources.files import FileWriter, list_files, read_pieces
+from fleetfit.sources.files import SharedPath
 from fleetfit.sources.inventory import read_inventory, write_inventory
 from fleetfit.sources.store import Store
+from fleetfit.sources.text_files import read_lines, write_mounted_file
 from tests.odd_fleet import BAD_LINES, VALID_LINES
 from tests.tables import frame, host, series, task, values, vm
 
@@ -65,6 +68,20 @@ def test_many_small_writes_leave_few_folders_and_the_latest_rows(spark, tmp_path
     assert store.table("log").count() == 11 and len(store.table("log").inputFiles()) == 3
 
 
+def test_a_tail_that_outgrows_its_table_is_folded_in(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.BUCKET_BYTES.setting, 12_000)
+    store, rows = Store(session, tmp_path), session.range(2_000, numPartitions=1)
+    for turn in range(5):
+        with store.publish() as draft:
+            changed = derive(rows.where(f"id >= {turn}"), value=f"xxhash64(id, {turn})")
+            draft.upsert("rows", changed, ["id"], removed=rows.where(f"id < {turn}"))
+    stored = session.read.parquet(*store.table("rows").inputFiles())
+    assert values(store.table("rows")) == values(changed) and stored.count() < 2 * 2_000
+    narrow_key = session.range(7, 8).selectExpr("int(id) AS id")
+    assert values(store.table("rows", among=narrow_key)) == values(changed.where("id = 7"))
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.publish() as draft:
@@ -135,7 +152,7 @@ def test_unsound_dumps_are_refused(spark, tmp_path, file_format, spoil, complain
 def reader(request, spark):
     session = spark.newSession()
     if request.param == "split files":
-        session.conf.set(runtime.PIECE_BYTES.setting, "23")
+        session.conf.set("spark.sql.files.maxPartitionBytes", "97")
         session.conf.set(runtime.SLICE_ROWS.setting, "50")
     return session
 
@@ -144,7 +161,7 @@ def test_bad_lines_and_stray_files_are_set_aside(reader, tmp_path):
     (tmp_path / "ram_42_history.txt").write_bytes("\r\n".join(BAD_LINES + VALID_LINES).encode())
     (tmp_path / "cpu_42_history.txt").touch()
     (tmp_path / "gpu_42_history.txt").write_text(VALID_LINES[0])
-    (tmp_path / "empty notes").touch()
+    (tmp_path / "notes 12:30").touch()
     samples, bad_lines, skipped, _ = history_files.read_usage_history(reader, str(tmp_path))
     assert values(samples) == [
         (42, "ram", datetime(2024, 2, 29, 23, 59, 59, 900_000), 1e7),
@@ -153,7 +170,7 @@ def test_bad_lines_and_stray_files_are_set_aside(reader, tmp_path):
         (42, "ram", datetime(2025, 3, 9, 2, 30, 1, 123_456), -0.5),
     ]
     assert values(bad_lines) == [("ram_42_history.txt", line) for line in sorted(BAD_LINES)]
-    assert values(skipped, "file_name") == [("empty notes",), ("gpu_42_history.txt",)]
+    assert values(skipped, "file_name") == [("gpu_42_history.txt",), ("notes 12:30",)]
 
 
 def test_a_byte_order_mark_and_a_final_bare_return_spoil_their_lines_at_any_size(reader, tmp_path):
@@ -165,18 +182,50 @@ def test_a_byte_order_mark_and_a_final_bare_return_spoil_their_lines_at_any_size
     assert values(found.bad_lines, "line") == [(lines[2],), (lines[0],)]
 
 
-def test_nested_folders_and_one_long_file_are_shared_out_over_tasks(spark, tmp_path):
+def test_every_ending_and_mark_gives_the_same_lines_however_files_are_split(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(runtime.PIECE_BYTES.setting, "10")
-    content = b"short\n\n" * 30 + b"x" * 9_000 + b"\nend"
-    for number in range(6):
-        (tmp_path / "year" / f"day{number}").mkdir(parents=True)
-        (tmp_path / "year" / f"day{number}" / "log").write_bytes(content * (number == 0))
-    listed = list_files(session, str(tmp_path))
-    assert values(listed, "path") == [(f"year/day{number}/log",) for number in range(6)]
-    pieces = read_pieces(listed, str(tmp_path))
-    assert b"".join(piece for _, piece in values(pieces, "start", "content")) == content
-    assert tasks_with_rows(listed) > 3 and tasks_with_rows(pieces) > 3
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    bodies = product(["", "\ufeff"], ["", "é\r\n\n\ufeffa\rb\r\r\nlonger than a split"])
+    texts = ["".join(body) + ending for body in bodies for ending in ["", "\r", "\n", "\r\n"]]
+    expected = []
+    for number, text in enumerate(texts):
+        (tmp_path / f"day [{number}] +%").mkdir()
+        (tmp_path / (path := f"day [{number}] +%/log")).write_bytes(text.encode())
+        lines = re.split("\r?\n", text)
+        expected += [(path, *line) for line in enumerate(lines if lines[-1] else lines[:-1], 1)]
+    listed = SharedPath(session, str(tmp_path)).files()
+    assert listed.where("NOT hidden").count() == len(texts)
+    found = read_lines(listed, str(tmp_path), paths=[path for (path,) in values(listed, "path")])
+    assert values(found, "path", "line_no", "line") == sorted(expected)
+    assert tasks_with_rows(found) > 3
+
+
+def test_files_are_read_on_a_path_that_only_spark_can_open(spark, tmp_path, remote_dir):
+    (tmp_path / "_old").mkdir()
+    strays = ["_old/cpu_3_history.txt", ".hidden", "torn.gz"]
+    for name in strays:
+        (tmp_path / name).write_text(VALID_LINES[0])
+    # The bare return at the end corrupts a made-up line on purpose.
+    contents = {"cpu_1_history.txt": f"{VALID_LINES[0]}\n{VALID_LINES[0]}\r", "a/b": None}
+    rows = [{"file_name": name, "content": text} for name, text in contents.items()]
+    archive = frame(spark, "history_files", [*rows, {"file_name": "ram_2_history.txt"}])
+    history_files.unpack_archive(archive, f"{remote_dir}/new")
+    found = history_files.read_usage_history(spark, remote_dir)
+    assert values(found.bad_lines, "line") == [(f"{VALID_LINES[0]}\r",)]
+    assert values(found.loaded_files, "user_id", "n_valid", "n_bad") == [(1, 1, 1), (2, 0, 0)]
+    skipped = {name.rpartition("/")[2] for name in strays} | {"a/b"}
+    assert {row.file_name for row in found.skipped_files.collect()} == skipped
+
+
+def test_series_are_exported_to_a_path_that_only_spark_can_open(spark, tmp_path, remote_dir):
+    samples = frame(spark, "usage_samples", series(range(700)) + series([9], 2, "ram", -1))
+    history_files.write_usage_history(samples.where("seq < 600"), remote_dir)
+    history_files.write_usage_history(samples.where("seq >= 600"), remote_dir, "append")
+    lines = history_files.read_exported_lines(spark, remote_dir).where("user_id = 1")
+    assert values(lines, "line_no", "usage") == [(n, 700.0 - n) for n in range(1, 701)]
+    assert (tmp_path / "ram_2_history.txt").read_text() == "2025-03-01T00:00;9.0\n"
+    assert len([path for path in tmp_path.iterdir() if path.suffix != ".crc"]) == 2
 
 
 def test_users_can_be_known_by_any_name(spark, tmp_path):
@@ -220,7 +269,7 @@ def test_a_writer_that_dies_midway_leaves_the_old_file(spark, tmp_path):
 
     (tmp_path / "cpu_1_history.txt").write_text("old\n")
     with pytest.raises(ConnectionError):
-        list(FileWriter(tmp_path.as_uri()).write(pieces()))
+        list(write_mounted_file(str(tmp_path), pieces()))
     listed = history_files.folder_listing(spark, str(tmp_path))
     assert values(listed, "file_name", "size") == [("cpu_1_history.txt", 4)]
 
