@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from fleetfit.functions.resources import RESOURCES, all_of, each, resource_rows
 from fleetfit.functions.sql import derive, one_of
 from fleetfit.functions.times import seconds
+from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, following, previous, running_total
 
 TASK_ENDS = ("FINISHED", "REJECTED", "LOST")
@@ -67,14 +68,26 @@ def demand_steps(runs: DataFrame) -> DataFrame:
     return runs.selectExpr("user_id", steps).where("ts IS NOT NULL")
 
 
-def usage_of_runs(runs: DataFrame, by_user: Timeline) -> DataFrame:
-    """Three samples per step: the user's total demand for each resource just after it."""
+def usage_of_steps(
+    steps: DataFrame, by_user: Timeline, opening: DataFrame | None = None
+) -> DataFrame:
+    """Three samples per step: the user's total demand for each resource just after it.
+
+    Users start from their ``opening`` demand, if they have one, and else from nothing.
+    """
     totals = {f"total_{resource}": running_total(resource) for resource in RESOURCES}
-    steps = by_user.scan(demand_steps(runs), **totals)
-    samples = steps.selectExpr("seq", "user_id", "ts", resource_rows(usage="double(total_$r)"))
+    steps, total = by_user.scan(steps, **totals), "total_$r"
+    if opening is not None:
+        opening = opening.selectExpr("user_id", *each("$r AS opening_$r"))
+        steps, total = lookup(steps, opening, ["user_id"]), "total_$r + coalesce(opening_$r, 0)"
+    samples = steps.selectExpr("seq", "user_id", "ts", resource_rows(usage=f"double({total})"))
     return samples.select("seq", "resource", "user_id", "ts", "usage")
 
 
+def usage_of_runs(runs: DataFrame, by_user: Timeline) -> DataFrame:
+    return usage_of_steps(demand_steps(runs), by_user)
+
+
 def usage_timeline(task_events: DataFrame) -> DataFrame:
     """Each user's running demand. It rises at submission, so waiting tasks count too."""
     by_user = user_timeline(task_events)
@@ -87,6 +100,12 @@ def usage_with_losses(task_events: DataFrame, vm_events: DataFrame) -> DataFrame
     At one instant task events go before notices, and a notice's tasks in the order of its list.
     Samples also name their ``task_id`` and ``cause``: the task event's kind, or VM_DEAD.
     """
+    samples = usage_timeline(events_with_losses(task_events, vm_events))
+    return samples.select("seq.cause", "seq.seq", "seq.task_id", *samples.drop("seq").columns)
+
+
+def events_with_losses(task_events: DataFrame, vm_events: DataFrame) -> DataFrame:
+    """The task log plus a LOST event per task of a death notice. ``seq`` becomes a struct."""
 
     def record(is_notice: bool, place: str, cause: str) -> str:
         return f"struct({is_notice} AS is_notice, seq, {place} AS place, task_id, {cause} AS cause)"
@@ -96,8 +115,7 @@ def usage_with_losses(task_events: DataFrame, vm_events: DataFrame) -> DataFrame
     )
     losses = derive(losses.dropna(), seq=record(True, "place", "'VM_DEAD'"), kind="'LOST'")
     events = derive(task_events, seq=record(False, "0", "kind"))
-    samples = usage_timeline(events.unionByName(losses, allowMissingColumns=True))
-    return samples.select("seq.cause", "seq.seq", "seq.task_id", *samples.drop("seq").columns)
+    return events.unionByName(losses, allowMissingColumns=True)
 
 
 def vm_transitions(vm_events: DataFrame, by_user: Timeline | None = None) -> DataFrame:

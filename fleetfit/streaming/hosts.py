@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
-from fleetfit.operators.alert_response import answer_alerts
+from fleetfit.operators.alert_response import CLAIM, answer_alerts
 from fleetfit.operators.host_log import closing_loads, load_alerts
 from fleetfit.operators.migration import Fleet
-from fleetfit.streaming.ordered_log import MAX_DELAY, OrderedLog, Step
+from fleetfit.runtime import pin
+from fleetfit.streaming.ordered_log import MAX_DELAY, Change, OrderedLog, Past, Step
 
 
 def stream_load_alerts(
@@ -19,8 +20,10 @@ def stream_load_alerts(
 ) -> OrderedLog:
     """Overload and underload alerts, from host events. The state is each host's load."""
 
-    def advance(events: DataFrame, loads: DataFrame | None) -> Step:
-        return Step(load_alerts(events, hosts, low, high, loads), closing_loads(events, loads))
+    def advance(events: DataFrame, past: Past) -> Step:
+        loads = past.state("loads", among=events.select("host_id"))
+        changes = {"loads": Change(closing_loads(events, loads), ["host_id"])}
+        return Step(load_alerts(events, hosts, low, high, loads), changes)
 
     return OrderedLog("load_alerts", advance, max_delay)
 
@@ -36,10 +39,16 @@ def stream_alert_rebalancing(
 
     Hosts start empty and follow the log. Every batch of settled events gets one round of
     :func:`answer_alerts`, so the trigger interval is how soon the fleet reacts. The state is every
-    open or moved reservation with its present host.
+    open or moved reservation with its present host; a round reads all and writes those changed.
     """
 
-    def advance(events: DataFrame, claims: DataFrame | None) -> Step:
-        return Step(*answer_alerts(events, claims, Fleet(hosts, vms), low, high))
+    def advance(events: DataFrame, past: Past) -> Step:
+        before = past.state("claims")
+        answers, after = answer_alerts(events, before, Fleet(hosts, vms), low, high)
+        if before is None:
+            return Step(answers, {"claims": Change(after, CLAIM)})
+        after = pin(after.select(*before.columns))
+        closed = before.join(after, CLAIM, "anti")
+        return Step(answers, {"claims": Change(after.subtract(before), CLAIM, closed)})
 
     return OrderedLog("alert_answers", advance, max_delay)
