@@ -1,7 +1,5 @@
 """Train, judge and use forecasters of each user's CPU, RAM and disk demand."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.sql import derive
@@ -79,8 +77,7 @@ def forecast_backtest(spark: SparkSession, data_dir: Data, out_dir: str | None =
     tables = Workspace(spark, data_dir, out_dir)
     samples = forecast.placed_samples(tables.table("usage_samples"))
     with tables.publish() as draft:
-        train = partial(forecast.train_weekly, samples)
-        weekly = weekly_models(draft, "backtest_models", forecast.weeks_of(samples), train)
+        weekly = weekly_models(draft, "backtest_models", samples, forecast.weeks_of(samples))
     return forecast.backtest(samples, weekly)
 
 

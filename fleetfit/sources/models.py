@@ -1,35 +1,45 @@
-"""Weekly forecasters kept in a store, so that no week is ever fitted twice."""
+"""Weekly forecasters kept in a store, each fitted again only if its training rows change."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import RESOURCES
-from fleetfit.operators.forecast import Forecasters, placed_samples, train_weekly
+from fleetfit.operators.forecast import Forecasters, TrainingSets, placed_samples, weekly_frames
 from fleetfit.sources.store import Draft
 
 
 def weekly_models(
-    draft: Draft, name: str, weeks: Sequence[date], train: Callable[[list[date]], Forecasters]
+    draft: Draft, name: str, samples: DataFrame, weeks: Sequence[date]
 ) -> Forecasters:
-    """The weeks' models: those saved under the mark ``name``, and the rest trained and saved."""
-    spark, folders = draft.store.spark, draft.marks.setdefault(name, {})
-    models, new = {}, [week for week in weeks if str(week) not in folders]
-    for week in sorted(set(weeks) - set(new)):
-        models |= Forecasters.load(spark, folders[str(week)], week=week).models
-    if new:
-        trained, folder = train(new), draft.store.new_folder("models")
-        trained.save(spark, folder)
-        folders |= dict.fromkeys(map(str, new), folder)
-        models |= trained.models
+    """For each week and resource, the model that the placed samples allowed when the week began.
+
+    The mark ``name`` notes where each model is saved, and a fingerprint of its training rows. So
+    samples that arrive late, or are corrected, cost a fit only for the models that they reach.
+    """
+    if not weeks:
+        return Forecasters({})
+    spark, saved = draft.store.spark, draft.marks.setdefault(name, {})
+    training = TrainingSets(weekly_frames(samples, weeks))
+    prints, by_folder, models = training.fingerprints(), defaultdict(set), {}
+    for model, fingerprint in prints.items():
+        if model in saved and saved[model]["fingerprint"] == fingerprint:
+            by_folder[saved[model]["folder"]].add(model)
+    for folder, current in by_folder.items():
+        models |= Forecasters.load(spark, folder, only=current).models
+    if stale := prints.keys() - models.keys():
+        fitted, folder = training.fit(only=stale), draft.store.new_folder("models")
+        fitted.save(spark, folder)
+        saved |= {model: {"fingerprint": prints[model], "folder": folder} for model in stale}
+        models |= fitted.models
     return Forecasters(models)
 
 
 def request_models(draft: Draft, usage: DataFrame, weeks: Sequence[date]) -> Forecasters:
     """The weekly cpu, ram and disk models that serve VM requests, in batch and stream alike."""
-
-    def train(new: list[date]) -> Forecasters:
-        return train_weekly(placed_samples(usage.where(usage.resource.isin(*RESOURCES))), new)
-
-    return weekly_models(draft, "request_models", weeks, train)
+    if not weeks:
+        return Forecasters({})
+    samples = placed_samples(usage.where(usage.resource.isin(*RESOURCES)))
+    return weekly_models(draft, "request_models", samples, weeks)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from functools import partial, reduce
 from statistics import median, pstdev
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -151,6 +152,18 @@ def test_each_weeks_frames_are_the_lag_features_of_the_samples_before_it(tight_s
     assert values(found) == values(reduce(DataFrame.union, by_week), *found.columns)
 
 
+def test_a_rerun_after_late_samples_refits_only_the_models_that_they_reach(spark, tmp_path):
+    def backtest(samples, out_dir):
+        data_dir = write_tables(tmp_path / f"{len(samples)} samples", usage_samples=samples)
+        with patch.object(forecast, "_fit", wraps=forecast._fit) as fits:
+            return values(forecasting.forecast_backtest(spark, data_dir, out_dir)), fits.call_count
+
+    cpu, ram = (series(SINE[:800], 1, r, 1_000 * n, 4) for n, r in enumerate(["cpu", "ram"]))
+    stale, _ = backtest(cpu + ram[600:], str(tmp_path / "out"))
+    rerun, n_fits = backtest(cpu + ram, str(tmp_path / "out"))
+    assert n_fits == 1 and rerun == backtest(cpu + ram, None)[0] and rerun[-1] != stale[-1]
+
+
 def test_own_trees_see_only_the_samples_before_each_request(spark, tmp_path):
     usages = [*SINE, *SINE[:300]]
     rows = [row for n, r in enumerate(RESOURCES) for row in series(usages, 1, r, 2_000 * n)]
@@ -203,7 +216,7 @@ def test_provisioning_saves_each_weeks_model_for_later_batches_and_streams(
         assert adjusted == (int(0.2 * int(predicted) + 0.8 * 20) if int(predicted) else 20)
         assert status == "PLACED"
 
-    monkeypatch.setattr(forecast, "train_forecaster", pytest.fail)
+    monkeypatch.delattr(forecast.TrainingSets, "fit")
     tables = Workspace(spark, sine_dir, str(tmp_path))
     start = partial(
         stream_right_size,
