@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfit.functions.sql import derive, named
 from fleetfit.runtime import concurrently
 from fleetfit.schemas import ENTITIES, Inventory, SchemaError, Table
+from fleetfit.sources.jdbc import read_in_ranges
 
 # Line breaks in text are escaped, so that every line is a row and a file can be read in parts.
 _ESCAPES = {"%": "%25", r"\n": "%0A", r"\r": "%0D"}
@@ -47,6 +48,7 @@ def read_inventory(
     Raises :class:`SchemaError` for a missing column, a null in a required column or a repeated
     key. Values are never repaired. A CSV dump from elsewhere that has line breaks inside quotes
     needs the option ``multiLine``; its text is then taken as it is, and each file is one task.
+    A database is read in balanced key ranges, over at most ``numPartitions`` connections a table.
     """
 
     def load(table: Table) -> DataFrame:
@@ -65,7 +67,7 @@ def _open_dump(
     spark: SparkSession, source: str, file_format: str, table: Table, options: dict[str, str]
 ) -> DataFrame:
     if file_format == "jdbc":
-        return spark.read.format("jdbc").load(url=source, dbtable=table.name, **options)
+        return read_in_ranges(spark, source, table.name, table.key, options)
     path = f"{source}/{table.name}.{file_format}"
     if file_format != "csv":
         return spark.read.load(path, file_format, **options)
