@@ -11,27 +11,30 @@ from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, following, previous
 
 
-def reservation_spans(host_events: DataFrame, vms: DataFrame) -> DataFrame:
-    """Each reservation, from its ALLOCATE to the next FREE of that VM on that host.
+def paired_reservations(host_events: DataFrame) -> DataFrame:
+    """Each reservation, from its ALLOCATE to any next FREE of that VM on that host.
 
-    An ALLOCATE during a reservation is ignored. One that is never closed is ``unclosed``, and lasts
-    to the end of the log's last day. ``user_id`` is the VM's owner, or null for an unknown VM.
+    An ALLOCATE during a reservation is ignored.
     """
-    steps = reservations(host_events)
     paired = Timeline.of(host_events, ["host_id", "vm_id"]).scan(
-        steps,
+        reservations(host_events),
         distinct=True,
         was_open=previous("kind = 'ALLOCATE'"),
         freed_at=following("IF(kind = 'FREE', ts, NULL)"),
     )
-    log_end = steps.selectExpr(day_end("max(ts)")).scalar()
-    spans = paired.where("kind = 'ALLOCATE' AND was_open IS NOT TRUE").select(
-        "seq",
-        "host_id",
-        "vm_id",
-        *named(**per_resource("$r", "step_$r"), unclosed="freed_at IS NULL", opened_at="ts"),
-        F.coalesce("freed_at", log_end).alias("closed_at"),
-    )
+    facts = named(**per_resource("$r", "step_$r"), unclosed="freed_at IS NULL", opened_at="ts")
+    opening = paired.where("kind = 'ALLOCATE' AND was_open IS NOT TRUE")
+    return opening.select("seq", "host_id", "vm_id", *facts, "freed_at")
+
+
+def reservation_spans(host_events: DataFrame, vms: DataFrame) -> DataFrame:
+    """The reservations, of which an ``unclosed`` one lasts to the end of the log's last day.
+
+    ``user_id`` is the VM's owner, or null for an unknown VM.
+    """
+    log_end = reservations(host_events).selectExpr(day_end("max(ts)")).scalar()
+    spans = paired_reservations(host_events).withColumnRenamed("freed_at", "closed_at")
+    spans = spans.withColumn("closed_at", F.coalesce("closed_at", log_end))
     return lookup(spans, vms.select("vm_id", "user_id"), ["vm_id"])
 
 

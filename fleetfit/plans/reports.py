@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfit.functions.resources import HIGH_LOAD
+from fleetfit.functions.resources import HIGH_LOAD, each
 from fleetfit.operators import host_log, metering, task_reports, usage, usage_reports
+from fleetfit.operators.reconciliation import correcting_events, reconcile_reservations
 from fleetfit.runtime import pin
 from fleetfit.sources.workspace import Data, Workspace
 
@@ -86,6 +87,21 @@ def reservation_metering(
     return tables.table("reserved_hours")
 
 
+def reservation_reconciliation(
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Find leaked and missing reservations in the host log, and write the events that mend it.
+
+    The log itself is left alone. Each run replaces ``reservation_corrections`` as a whole.
+    """
+    tables = Workspace(spark, data_dir, out_dir)
+    log, vms = tables.table("host_events"), tables.table("vms")
+    with tables.publish() as draft:
+        findings = draft.replace("reservation_findings", reconcile_reservations(log, vms))
+        draft.replace("reservation_corrections", correcting_events(findings, log))
+    return findings.select("host_id", "vm_id", "finding", "opened_at", *each("excess_$r"))
+
+
 def vm_migration_history(
     spark: SparkSession, data_dir: Data, out_dir: str | None = None
 ) -> DataFrame:

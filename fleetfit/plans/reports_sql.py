@@ -173,3 +173,35 @@ SELECT user_id, day::DATE AS day, count(DISTINCT vm_id) AS n_vms, sum(hours) AS
        {triple("sum(hours * pieces.$r) AS $r_hours")}
 FROM pieces JOIN vms USING (vm_id) WHERE hours > 0 GROUP BY ALL
 """
+
+RESERVATION_RECONCILIATION = f"""
+WITH used AS (
+    SELECT DISTINCT * FROM host_events
+    WHERE kind IN ('ALLOCATE', 'FREE') AND {triple("$r IS NOT NULL", " AND ")}
+),
+effective AS (
+    FROM used
+    QUALIFY kind <> lag(kind, 1, 'FREE') OVER (PARTITION BY host_id, vm_id ORDER BY ts, seq)
+),
+held AS (
+    FROM effective
+    QUALIFY kind = 'ALLOCATE'
+        AND lead(seq) OVER (PARTITION BY host_id, vm_id ORDER BY ts, seq) IS NULL
+),
+compared AS (
+    SELECT host_id, vm_id, ts AS opened_at,
+           {triple("coalesce(held.$r, 0) - coalesce(busy.$r, 0) AS excess_$r")}
+    FROM held
+    FULL JOIN (FROM vms WHERE state = 'ACTIVE' AND host_id IS NOT NULL) busy USING (host_id, vm_id)
+)
+SELECT compared.host_id, vm_id,
+       CASE WHEN opened_at IS NULL THEN 'MISSING'
+            WHEN state IS NULL THEN 'UNKNOWN_VM'
+            WHEN state = 'DEAD' THEN 'DEAD_VM'
+            WHEN vms.host_id IS DISTINCT FROM compared.host_id THEN 'WRONG_HOST'
+            WHEN state <> 'ACTIVE' THEN 'NOT_BUSY'
+            WHEN {triple("excess_$r <> 0", " OR ")} THEN 'WRONG_SIZE'
+            ELSE 'OK' END AS finding,
+       opened_at, {triple("excess_$r")}
+FROM compared LEFT JOIN vms USING (vm_id)
+"""

@@ -23,6 +23,7 @@ from fleetfit.plans.history_sql import USAGE_HISTORY_BUILD, USAGE_HISTORY_INCREM
 from fleetfit.runtime import concurrently
 from fleetfit.schemas import Inventory, SchemaError
 from fleetfit.sources.store import Store
+from fleetfit.sources.workspace import Workspace
 from tests import brute_force
 from tests.compare import JOB_SQL, assert_same_table, duck, tuples
 from tests.tables import (
@@ -168,6 +169,21 @@ PUBLISHED = {
         ],
         ("unowned_reservations", "vm_id"): [(99,)],
     },
+    reports.reservation_reconciliation: {
+        ("reservation_findings", "vm_id", "finding", "excess_cpu"): [
+            (1, "WRONG_SIZE", -2),
+            (2, "MISSING", -6),
+            (3, "MISSING", -2),
+            (99, "UNKNOWN_VM", 2),
+        ],
+        ("reservation_corrections", "seq", "kind", "vm_id", "cpu"): [
+            (5, "FREE", 1, 2),
+            (6, "ALLOCATE", 1, 4),
+            (7, "ALLOCATE", 2, 6),
+            (8, "FREE", 99, 2),
+            (9, "ALLOCATE", 3, 2),
+        ],
+    },
     failures.host_failure_impact: {
         HOST_LOAD: [(1, "ACTIVE", 0), (2, "IDLE", 20), (3, "DEAD", 8)],
         DEAD_VMS: [(3,)],
@@ -226,6 +242,18 @@ def test_two_runs_publish_what_one_should(request, double_runs, job):
         assert values(store.table(table).where(condition or "true"), *columns) == expected, source
 
 
+def test_a_corrected_log_holds_just_what_is_expected(tight_spark, odd_dir, tmp_path):
+    reports.reservation_reconciliation(tight_spark, odd_dir, str(tmp_path))
+    tables = Workspace(tight_spark, odd_dir, str(tmp_path))
+    with tables.publish() as draft:
+        tables.extend(draft, {"host_events": tables.table("reservation_corrections")})
+    findings = reports.reservation_reconciliation(tight_spark, odd_dir, str(tmp_path))
+    busy = tables.table("vms").where("state = 'ACTIVE' AND host_id IS NOT NULL")
+    expected = values(busy.selectExpr("host_id", "vm_id", "'OK'"))
+    assert values(findings, "host_id", "vm_id", "finding") == expected
+    assert Store(tight_spark, tmp_path).table("reservation_corrections").isEmpty()
+
+
 def test_a_move_keeps_its_order_until_that_is_applied(spark, fleet_dir, tmp_path):
     def plan():
         rebalancing.overload_relief_plan(spark, fleet_dir, str(tmp_path))
