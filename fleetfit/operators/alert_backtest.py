@@ -4,6 +4,7 @@ The log is rewritten as it would have read with the alerts answered. The same ba
 measure the real log and the rewritten one.
 """
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,32 +18,33 @@ from fleetfit.operators.migration import Fleet
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin, scratch_folder
 
-PERIODS = 7
+ANSWER_EVERY = timedelta(days=3)
 _EVENT = ["seq", "ts", "host_id", "vm_id", "kind", *RESOURCES]
-# Moves sort after all events of their instant.
-_MOVE_SEQ = 2**63 - 1
+# Moves sort before all events of their instant, which belong to the next period.
+_MOVE_SEQ = -(2**63) + 1
 
 
 def backtest_alert_answers(
     host_events: DataFrame,
-    fleet: Fleet,
-    periods: int = PERIODS,
+    hosts: DataFrame,
+    every: timedelta = ANSWER_EVERY,
     low: float = LOW_LOAD,
     high: float = HIGH_LOAD,
 ) -> DataFrame:
     """Per pool, busy and overloaded host hours with alerts ignored (baseline) and answered.
 
-    The log's span is cut into equal ``periods``, which stand for the batches of the live job. Each
-    gets one round of :func:`answer_alerts`, whose moves take effect with the period's last event.
-    ``n_alerts`` and ``n_moves`` count that managed course. Time ends with the last event of any
-    pool, and a pool without events has zeros throughout.
+    Time is cut into periods of length ``every``, counted from 1970, as the live job's trigger would
+    cut it. Each that ends within the log gets one round of :func:`answer_alerts` at its end, so no
+    move depends on later events. Any VM of the log can move. ``n_alerts`` and ``n_moves`` count
+    that managed course. Time ends with the last event of any pool, and a quiet pool has zeros.
     """
-    if periods < 1:
-        raise ValueError("periods must be positive")
-    pools = fleet.hosts.select("host_id", "pool_id")
+    if every < timedelta(seconds=1):
+        raise ValueError("answers must be at least a second apart")
+    pools = hosts.select("host_id", "pool_id")
     counted = reservations(host_events, *RESOURCES).select(*_EVENT)
-    log, closes = _cut_into_periods(lookup(counted, pools, ["host_id"], "semi"), periods)
-    managed, until = _managed_log(log, closes, fleet, low, high), [EPOCH, *closes.values()][-1]
+    log, ends, until = _cut_into_periods(lookup(counted, pools, ["host_id"], "semi"), every)
+    fleet = Fleet(hosts, pin(log.selectExpr("vm_id", "'ACTIVE' AS state").distinct()))
+    managed = _managed_log(log, ends, fleet, low, high)
 
     alerts = load_alerts(managed, fleet.hosts, low, high).where(f"seq <> {_MOVE_SEQ}")
     actions = alerts.selectExpr("host_id", "1 AS n_alerts", "0 AS n_moves").unionByName(
@@ -60,36 +62,34 @@ def backtest_alert_answers(
     return report.fillna(0).select("pool_id", "n_alerts", "n_moves", *compared)
 
 
-def _cut_into_periods(events: DataFrame, periods: int) -> tuple[DataFrame, dict[int, str]]:
-    """The events, stored by ``period``, and in order each period's last time as a SQL literal."""
-    spark = events.sparkSession
-    span = exact_seconds("min(ts)", "max(ts)")
-    start, span = events.selectExpr("string(min(ts))", span).first()
-    if start is None:
-        return events, {}
-    elapsed = exact_seconds(_time(start), "ts")
-    period = f"int(least({elapsed} * {periods} div {span or 1}, {periods - 1}))"
+def _cut_into_periods(
+    events: DataFrame, every: timedelta
+) -> tuple[DataFrame, dict[int, str | None], str]:
+    """The events, stored by ``period``; each period's end if the log reaches it; and the log's."""
+    spark, length = events.sparkSession, int(every.total_seconds())
+    events = derive(events, period=f"bigint(floor({exact_seconds(EPOCH, 'ts')} / {length}))")
     folder = scratch_folder(spark)
-    derive(events, period=period).write.partitionBy("period").parquet(folder)
-    log = spark.read.parquet(folder)
-    closes = log.groupBy("period").agg(*named(close="string(max(ts))")).collect()
-    return log, {period: _time(close) for period, close in sorted(closes)}
+    events.write.partitionBy("period").parquet(folder)
+    log = spark.read.schema(events.schema).parquet(folder)
+    periods = sorted(log.groupBy("period").agg(*named(last="string(max(ts))")).collect())
+    if not periods:
+        return log, {}, EPOCH
+    ends = {n: f"({EPOCH} + INTERVAL {(n + 1) * length} SECONDS)" for n, _ in periods}
+    return log, ends | {periods[-1].period: None}, f"TIMESTAMP_NTZ '{periods[-1].last}'"
 
 
 def _managed_log(
-    log: DataFrame, closes: dict[int, str], fleet: Fleet, low: float, high: float
+    log: DataFrame, ends: dict[int, str | None], fleet: Fleet, low: float, high: float
 ) -> DataFrame:
     """Each event on the host that has its VM by then, and one for each host that moves touch."""
     parts, claims = [derive(log.select(*_EVENT), n_moves="0L").limit(0)], None
-    for period, close in closes.items():
+    for period, end in ends.items():
         events = log.where(f"period = {period}").select(*_EVENT)
         parts.append(derive(follow_moves(events, claims).select(*_EVENT), n_moves="0L"))
+        if end is None:
+            break
         response = answer_alerts(events, claims, fleet, low, high)
         claims = pin(response.claims)
         shifts = shifted_load(response._replace(claims=claims))
-        parts.append(derive(shifts, seq=str(_MOVE_SEQ), ts=close, vm_id="NULL", kind="'ALLOCATE'"))
+        parts.append(derive(shifts, seq=str(_MOVE_SEQ), ts=end, vm_id="NULL", kind="'ALLOCATE'"))
     return pin(reduce(lambda done, more: done.unionByName(more), parts))
-
-
-def _time(text: str) -> str:
-    return f"TIMESTAMP_NTZ '{text}'"

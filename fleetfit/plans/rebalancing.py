@@ -3,13 +3,13 @@
 None of these jobs changes the inventory: they publish orders, or what-if tables under other names.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
 from fleetfit.operators import consolidation, rebalance, relief
-from fleetfit.operators.alert_backtest import PERIODS, backtest_alert_answers
+from fleetfit.operators.alert_backtest import ANSWER_EVERY, backtest_alert_answers
 from fleetfit.operators.migration import Fleet, apply_plan
 from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
@@ -199,14 +199,15 @@ def pool_repack(
     return packed.select("vm_id", "pool_id", "source_id", "target_id")
 
 
-def rebalancing_backtest(
+def periodic_rebalancing_backtest(
     spark: SparkSession,
     data_dir: Data,
     out_dir: str | None = None,
-    periods: int = PERIODS,
+    every_hours: float = ANSWER_EVERY / timedelta(hours=1),
     low: float = LOW_LOAD,
     high: float = HIGH_LOAD,
 ) -> DataFrame:
-    """Measure over the host log how answering alerts would have changed busy and overload hours."""
-    tables = Workspace(spark, data_dir, out_dir)
-    return backtest_alert_answers(tables.table("host_events"), _fleet(tables), periods, low, high)
+    """Measure how answering alerts at fixed intervals would have changed busy and overload time."""
+    tables, every = Workspace(spark, data_dir, out_dir), timedelta(hours=every_hours)
+    log, hosts = tables.table("host_events"), tables.table("hosts")
+    return backtest_alert_answers(log, hosts, every, low, high)

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from fleetfit.functions.resources import RESOURCES
-from fleetfit.plans.rebalancing import rebalancing_backtest
-from tests.tables import event, host, read_rows, values, vm, write_tables
+from fleetfit.plans.rebalancing import periodic_rebalancing_backtest
+from tests.tables import event, host, read_rows, values, write_tables
 
 
 def hours_as_logged(data_dir):
@@ -29,7 +29,8 @@ def hours_as_logged(data_dir):
     return busy, overloaded
 
 
-def test_a_move_ends_an_overload_and_keeps_its_target_busy(spark, tmp_path):
+@pytest.mark.parametrize("last_hour", [10, 70])
+def test_a_move_ends_an_overload_however_long_the_log_runs_on(spark, tmp_path, last_hour):
     def logged(seq, kind, vm_id, size, hour):
         return event(seq, kind, size, minute=60 * hour, host_id=1, vm_id=vm_id)
 
@@ -37,24 +38,21 @@ def test_a_move_ends_an_overload_and_keeps_its_target_busy(spark, tmp_path):
         logged(1, "ALLOCATE", 1, 6, hour=0),
         logged(2, "ALLOCATE", 2, 4, hour=1),
         logged(3, "FREE", 2, 4, hour=6),
-        logged(4, "FREE", 1, 6, hour=10),
-        logged(5, "ATTACH", 1, 6, hour=50),
+        logged(4, "FREE", 1, 6, hour=last_hour),
+        logged(5, "ATTACH", 1, 6, hour=99),
     ]
-    fleet = {
-        "hosts": [host(1, 10), host(2, 10), host(3, 10, pool=2)],
-        "vms": [vm(1, 6, 1), vm(2, 4, 1)],
-    }
-    data_dir = write_tables(tmp_path, host_events=log + log[1:2], **fleet)
-    # The second VM moves in hour 1, and its FREE in hour 6 then empties the second host.
-    assert values(rebalancing_backtest(spark, data_dir, periods=2)) == [
-        (1, 3, 1, 10.0, 15.0, 5.0, 0.0),
+    hosts = [host(1, 10), host(2, 10), host(3, 10, pool=2)]
+    data_dir = write_tables(tmp_path, host_events=log + log[1:2], hosts=hosts)
+    # The second VM moves at hour 2, and its FREE at hour 6 then empties the second host.
+    assert values(periodic_rebalancing_backtest(spark, data_dir, every_hours=2)) == [
+        (1, 3, 1, last_hour, last_hour + 4, 5.0, 1.0),
         (2, 0, 0, 0.0, 0.0, 0.0, 0.0),
     ]
 
 
 def test_the_baseline_is_the_log_and_only_moves_depart_from_it(tight_spark, odd_dir):
     busy, overloaded = hours_as_logged(odd_dir)
-    report = rebalancing_backtest(tight_spark, odd_dir, periods=2).collect()
+    report = periodic_rebalancing_backtest(tight_spark, odd_dir, every_hours=48).collect()
     pools = {row["pool_id"] for row in read_rows(odd_dir, "hosts")}
     assert sorted(row.pool_id for row in report) == sorted(pools)
     for row in report:
@@ -66,4 +64,4 @@ def test_the_baseline_is_the_log_and_only_moves_depart_from_it(tight_spark, odd_
 def test_a_log_of_one_instant_has_alerts_but_no_hours(spark, tmp_path):
     log = [event(1, "ALLOCATE", 10, host_id=1, vm_id=1)]
     data_dir = write_tables(tmp_path, host_events=log, hosts=[host(1, 10)])
-    assert values(rebalancing_backtest(spark, data_dir)) == [(1, 1, 0, 0.0, 0.0, 0.0, 0.0)]
+    assert values(periodic_rebalancing_backtest(spark, data_dir)) == [(1, 1, 0, 0.0, 0.0, 0.0, 0.0)]
