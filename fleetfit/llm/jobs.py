@@ -85,7 +85,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(places).alias("first_word"),
         F.array_max(places).alias("last_word"),
         labels(grants).alias("base_labels"),
-        labels(matches).alias("labels"),
+        labels(F.filter(matches, lambda match: ~match["overruled"])).alias("labels"),
         F.coalesce(F.array_max(matches["containment"]), F.lit(0.0)).alias("score"),
     )
 

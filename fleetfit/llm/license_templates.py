@@ -18,6 +18,7 @@ GRANTS = (
 # Licence names, and sentences from the licences' standard notices.
 NOTICES = (
     Template("agpl", "GNU Affero General Public"),
+    Template("agpl", "SPDX-License-Identifier: AGPL"),
     Template("all-rights-reserved", "All rights reserved"),
     Template("apache-2", "SPDX-License-Identifier: Apache"),
     Template(
@@ -31,12 +32,18 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
+    Template("cc-by", "CC BY 3.0"),
+    Template("cc-by", "CC BY 4.0"),
+    Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal"),
     Template("gpl", "GNU General Public License"),
+    Template("gpl", "SPDX-License-Identifier: GPL"),
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms "
@@ -48,6 +55,7 @@ NOTICES = (
         "without fee is hereby granted",
     ),
     Template("lgpl", "GNU Lesser General Public"),
+    Template("lgpl", "SPDX-License-Identifier: LGPL"),
     Template("mit", "SPDX-License-Identifier: MIT"),
     Template(
         "mit",

@@ -8,6 +8,7 @@ filter loses a match. The templates travel to the tasks, and the text is never s
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -32,6 +33,7 @@ MATCHES = pa.list_(
             "stop": pa.int64(),
             "containment": pa.float64(),
             "verbatim": pa.list_(pa.int64()),
+            "overruled": pa.bool_(),
         }
     )
 )
@@ -50,7 +52,11 @@ def scan_licenses(
     Every input row, repeated or not, gives one row of ``doc_id``, ``n_words`` and ``matches``. A
     match has the ``template``'s index and ``label``, the block's ``start`` and ``stop`` in words,
     its ``containment``, and as ``verbatim`` the places in the block's first half at which the
-    template stands word for word. A null or empty text has no words and no matches.
+    template stands word for word. A match without such a place is ``overruled`` if its block
+    quotes a similar template of another label, as a lesser GPL holds all the words of the GPL.
+
+    A null or empty text has no words and no matches, and a very long one is read whole. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     phrases = [template.text.encode().translate(_WORD_BYTES).split() for template in templates]
     if not 0 < containment <= 1:
@@ -127,7 +133,28 @@ class TemplateIndex:
             for row, block in (divmod(key, 1 << 32) for key in around.tolist()):
                 words = ranks[offsets[row] : offsets[row + 1]][block * stride :][: 2 * stride]
                 matches[row] += self._matches(words.tolist(), block * stride, stride)
-        return struct(n_words=np.diff(offsets), matches=pa.array(matches, MATCHES))
+        judged = [self._judged(own) if own else own for own in matches]
+        return struct(n_words=np.diff(offsets), matches=pa.array(judged, MATCHES))
+
+    def _judged(self, matches: list[tuple]) -> list[tuple]:
+        """A text's matches, each with whether it is overruled."""
+        quotes = defaultdict(list)
+        for template, *_, places in matches:
+            quotes[template] += places
+
+        def is_overruled(template: int, start: int, stop: int) -> bool:
+            return any(
+                bisect_left(at, start - len(self._phrases[rival]) + 1) < bisect_left(at, stop)
+                for rival, at in quotes.items()
+                if self._are_rivals(template, rival)
+            )
+
+        return [(*m, not m[-1] and is_overruled(m[0], *m[2:4])) for m in matches]
+
+    def _are_rivals(self, one: int, other: int) -> bool:
+        ours, theirs = self._sets[one], self._sets[other]
+        alike = 2 * len(ours & theirs) >= min(len(ours), len(theirs))
+        return alike and self._labels[one] != self._labels[other]
 
     def _matches(self, words: list[int], start: int, stride: int) -> Iterator[tuple]:
         distinct = set(words) - {OTHER_WORD}

@@ -65,6 +65,9 @@ def test_the_job_tells_grants_from_other_mentions(spark, tmp_path):
         (2, "the license is MIT, under which all rights are reserved"),
         (3, None),
         (4, "x Apache\nLicense, Version 2.0"),
+        (5, "GNU Lesser General Public License"),
+        (6, "CC BY-NC-SA 4.0"),
+        (7, "CC BY 4.0; SPDX-License-Identifier: GPL-3.0-only"),
     ]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     main(["license_scan", "--input", str(tmp_path), "--output", str(tmp_path / "scan")])
@@ -73,6 +76,9 @@ def test_the_job_tells_grants_from_other_mentions(spark, tmp_path):
         (2, 10, 0, None, None, "", "all-rights-reserved,mit", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),
         (4, 6, 1, 1, 1, "apache-2", "apache-2", 1.0),
+        (5, 5, 0, None, None, "", "lgpl", 1.0),
+        (6, 6, 1, 0, 0, "cc-by-nc", "cc-by-nc,cc-by-nc-sa", 1.0),
+        (7, 11, 0, None, None, "", "cc-by,gpl", 1.0),
     }
 
 
