@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, passes: int =
     UTF-8 offsets ``start`` and ``stop``), ``kept`` (the other bytes) and ``text`` (those as a
     string, with U+FFFD for a character cut in two). Passages are judged on the input and never
     span documents. A null text is empty. Rows that share an id do not cut each other, and a row
-    without an id neither cuts nor is cut.
+    without an id neither cuts nor is cut. Texts of any length are compared whole, other columns are
+    ignored whatever their names, and an empty table gives no rows.
 
     The buckets are sorted in ``passes`` turns, each of which reads the documents again and needs
     only its share of the disk. There are more if suffixes have to be shuffled twice, and as many as

@@ -58,7 +58,8 @@ class SentencePiece:
 def encode_documents(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Add ``ids``, ``n_tokens``, ``parity`` and ``round_trip`` to every row, repeated or not.
 
-    They take the place of columns with those names. See ``SentencePiece.encode``.
+    They take the place of columns with those names. Texts of any length are encoded whole, and an
+    empty table stays empty. See ``SentencePiece.encode``.
     """
     encoded = SentencePiece(docs.sparkSession, model_path, threads).encode("text")
     checks = {name: encoded[name] for name in ("parity", "round_trip")}

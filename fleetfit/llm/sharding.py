@@ -27,7 +27,7 @@ def assign_shards(
     with their ``size`` (by default ``stored_size``). The whole is cut into ``n_shards`` equal
     lengths, and a row belongs where its middle falls. So no shard misses the mean size by more
     than the largest row, and a row that is longer than a shard may leave shards empty. Repeated
-    rows take consecutive places.
+    rows take consecutive places, and an empty table fills no shard.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

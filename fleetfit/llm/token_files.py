@@ -48,7 +48,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Rows go in ascending ``doc_id``, nulls first; those that share an id are all written, ordered
     by a hash of their text. A null text is empty. No rows give an empty manifest. Files get their
-    names only when whole, and a repeated task writes the same ones again.
+    names only when whole, and a repeated task writes the same ones again. Texts of any length are
+    encoded whole, and other columns are ignored whatever their names.
     """
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id")

@@ -115,6 +115,7 @@ def test_expected_tokens_meet_the_targets(docs, model):
     assert bag(apply_mixture(docs, mixture), "doc_id") == drawn
 
 
+@pytest.mark.filterwarnings("ignore:unfinished after 12 steps")
 def test_targets_out_of_reach_end_at_the_bounded_least_squares_optimum(docs, model):
     with pytest.warns(UserWarning, match="unfinished after 1 steps"):
         assert not fit_mixture(docs, model, {"bb": 9, "cc": 1}, 30_000, 2, max_steps=1).converged

@@ -30,6 +30,12 @@ def test_the_job_fills_every_shard_evenly(spark, sample_dir):
     assert bag(result, "doc_id", "size", "text_crc32", "law", "grown_shard") == Counter(expected)
     assert_contiguous_and_balanced(bag(result, "shard", "slot", "doc_id", "size"), 24)
     assert len(bag(result, "shard")) == 24
+    total, start, filled, places = sum(row[1] for row in expected), 0, Counter(), Counter()
+    for doc_id, size, *_ in sorted(expected):
+        shard = (2 * start + size) * 24 // (2 * total)
+        places[doc_id, shard, filled[shard]] += 1
+        start, filled[shard] = start + size, filled[shard] + 1
+    assert bag(result, "doc_id", "shard", "slot") == places
 
 
 def test_sums_carry_across_partitions_and_survive_a_filter(cramped_spark):
