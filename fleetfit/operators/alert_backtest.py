@@ -89,7 +89,10 @@ def _managed_log(
         if end is None:
             break
         response = answer_alerts(events, claims, fleet, low, high)
-        claims = pin(response.claims)
+        # A checkpoint would pass on its estimated size, which every round raises to a power.
+        folder = scratch_folder(log.sparkSession)
+        response.claims.write.parquet(folder)
+        claims = log.sparkSession.read.schema(response.claims.schema).parquet(folder)
         shifts = shifted_load(response._replace(claims=claims))
         parts.append(derive(shifts, seq=str(_MOVE_SEQ), ts=end, vm_id="NULL", kind="'ALLOCATE'"))
     return pin(reduce(lambda done, more: done.unionByName(more), parts))
