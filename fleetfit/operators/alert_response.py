@@ -27,7 +27,7 @@ from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin, side_by_side
 
 CLAIM = ["vm_id", "logged_host_id"]
-_OPEN = any_of("$r <> 0")
+OPEN_CLAIM = any_of("$r <> 0")
 
 
 class Response(NamedTuple):
@@ -61,7 +61,7 @@ def answer_alerts(
     alerted = lookup(movable, alerts.selectExpr("source_id AS host_id"), ["host_id"], "semi")
     plans = planned_moves(hosts, alerted, low, high, guard="projected")
     plans = derive(plans, alert="IF(plan_kind = 'RELIEF', 'OVERLOADED', 'UNDERLOADED')")
-    cannot_empty = claims.where(f"{_OPEN} AND NOT movable").selectExpr(
+    cannot_empty = claims.where(f"{OPEN_CLAIM} AND NOT movable").selectExpr(
         "host_id AS source_id", "'UNDERLOADED' AS alert"
     )
     asked = ["source_id", "alert"]
@@ -73,7 +73,7 @@ def answer_alerts(
         derive(answers, outcome="IF(vm_id IS NULL, 'NO_MOVE', 'MOVED')").select(
             "seq", "ts", "pool_id", *asked, "outcome", "vm_id", "target_id"
         ),
-        after.where(f"{_OPEN} OR host_id <> logged_host_id").drop("movable", "state"),
+        after.where(f"{OPEN_CLAIM} OR host_id <> logged_host_id").drop("movable", "state"),
     )
 
 
@@ -89,7 +89,7 @@ def follow_moves(host_events: DataFrame, claims: DataFrame | None) -> DataFrame:
 def shifted_load(response: Response) -> DataFrame:
     """Per host that a round's moves touch, the amounts that it gains and its ``n_moves`` out."""
     moves = response.answers.where("outcome = 'MOVED'").select("vm_id", "source_id", "target_id")
-    sizes = response.claims.where(_OPEN).select("vm_id", *RESOURCES)
+    sizes = response.claims.where(OPEN_CLAIM).select("vm_id", *RESOURCES)
     ends = moves.join(sizes, "vm_id").selectExpr(
         "stack(2, source_id, -1, target_id, 1) AS (host_id, sign)", *RESOURCES
     )
@@ -114,8 +114,8 @@ def _booked(events: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _mark_movable(claims: DataFrame, vms: DataFrame) -> DataFrame:
     """A claim can move if it is the only open one of a living VM, and has a real size."""
-    open_claims = claims.where(_OPEN).groupBy("vm_id").count()
+    open_claims = claims.where(OPEN_CLAIM).groupBy("vm_id").count()
     single = open_claims.where("count = 1").join(vms.where(ALIVE), "vm_id", "semi")
-    movable = f"count IS NOT NULL AND {_OPEN} AND {VALID_AMOUNTS}"
+    movable = f"count IS NOT NULL AND {OPEN_CLAIM} AND {VALID_AMOUNTS}"
     marked = derive(lookup(claims, single, ["vm_id"]), movable=movable, state="'ACTIVE'")
     return marked.drop("count")

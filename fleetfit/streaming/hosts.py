@@ -5,12 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD
-from fleetfit.operators.alert_response import CLAIM, answer_alerts
+from fleetfit.functions.sql import derive
+from fleetfit.operators.alert_response import CLAIM, OPEN_CLAIM, answer_alerts, follow_moves
 from fleetfit.operators.host_log import closing_loads, load_alerts
 from fleetfit.operators.migration import Fleet
+from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
+from fleetfit.sources.store import matching
 from fleetfit.streaming.ordered_log import MAX_DELAY, Change, OrderedLog, Past, Step
 
+_POOL = "concat('pool ', pool_id)"
+
 
 def stream_load_alerts(
     hosts: DataFrame,
@@ -38,17 +43,51 @@ def stream_alert_rebalancing(
     """Answer each batch's alerts with relief and consolidation, and carry on from the moved fleet.
 
     Hosts start empty and follow the log. Every batch of settled events gets one round of
-    :func:`answer_alerts`, so the trigger interval is how soon the fleet reacts. The state is every
-    open or moved reservation with its present host; a round reads all and writes those changed.
+    :func:`answer_alerts`, so the trigger interval is how soon the fleet reacts.
+
+    The state is every open or moved reservation with its present host, kept by pool. No move leaves
+    its pool, so a round reads only the pools that its events name, and writes only what it changes.
+    A VM that also holds capacity elsewhere must stay put; a second table, kept by VM, tells which.
     """
 
     def advance(events: DataFrame, past: Past) -> Step:
-        before = past.state("claims")
-        answers, after = answer_alerts(events, before, Fleet(hosts, vms), low, high)
-        if before is None:
-            return Step(answers, {"claims": Change(after, CLAIM)})
-        after = pin(after.select(*before.columns))
-        closed = before.join(after, CLAIM, "anti")
-        return Step(answers, {"claims": Change(after.subtract(before), CLAIM, closed)})
+        pools = pin(_with_pool(events.select("host_id"), hosts).select("pool").distinct())
+        fleet = Fleet(matching(derive(hosts, pool=_POOL), pools).drop("pool"), vms)
+        if (before := past.state("claims", among=pools)) is not None:
+            before = pin(before)
+            holdings = past.state("holdings", among=_vms_at_stake(events, before))
+            held_elsewhere = lookup(holdings, pools, ["pool"], "anti")
+            fleet = Fleet(fleet.hosts, vms.join(held_elsewhere, "vm_id", "anti"))
+        known = None if before is None else before.drop("pool")
+        answers, after = answer_alerts(events, known, fleet, low, high)
+        after = pin(_with_pool(after, hosts))
+        before = after.limit(0) if before is None else before.select(*after.columns)
+        changes = {
+            "claims": _difference(before, after, ["pool", *CLAIM]),
+            "holdings": _difference(_holdings(before), _holdings(after), ["vm_id", "pool"]),
+        }
+        return Step(answers, changes)
 
     return OrderedLog("alert_answers", advance, max_delay)
+
+
+def _with_pool(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add the ``pool`` of each row's host, as text. An unknown host is a pool of its own."""
+    placed = lookup(rows, hosts.selectExpr("host_id", f"{_POOL} AS pool"), ["host_id"])
+    return derive(placed, pool="coalesce(pool, concat('host ', host_id))")
+
+
+def _vms_at_stake(events: DataFrame, claims: DataFrame) -> DataFrame:
+    """The VMs that a round might move: those on a host where one of its events takes effect."""
+    landed = follow_moves(events, claims).select("host_id").distinct()
+    neighbours = lookup(claims, landed, ["host_id"], "semi")
+    return neighbours.select("vm_id").union(events.select("vm_id"))
+
+
+def _holdings(claims: DataFrame) -> DataFrame:
+    return claims.where(OPEN_CLAIM).select("vm_id", "pool").distinct()
+
+
+def _difference(before: DataFrame, after: DataFrame, keys: list[str]) -> Change:
+    """What turns some rows of a table into others; the table is looked up by its first key."""
+    return Change(after.subtract(before), keys, before.join(after, keys, "anti"), by=keys[:1])
