@@ -1,6 +1,7 @@
 """The text jobs on a text longer than the slices in which tasks work, and on its last words."""
 
 from hashlib import sha256
+from zlib import crc32
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -26,6 +27,9 @@ def run(spark, tmp_path_factory):
     rows = [(1, LONG), (2, ENDING), *((n, prose(n, 50), "aa") for n in range(3, 9))]
     rows += [(n, prose(n, 50, "bb"), "bb") for n in range(9, 15)]
     documents(spark, rows).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+    labels = [(n, int(n < 9), 0) for n in range(3, 15)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return lambda job: sorted(job(spark, str(folder)).collect())
 
 
@@ -41,6 +45,16 @@ def test_a_grant_in_its_last_words_is_found(run):
     assert run(jobs.license_scan)[0].last_word == len(LONG.split()) - 4
 
 
+def test_all_its_bytes_count_towards_its_shard(run):
+    first, second, *_ = run(jobs.byte_balanced_shards)
+    assert (first.size, first.text_crc32) == (len(LONG.encode()) + 8, crc32(LONG.encode()))
+    assert first.shard < second.shard == jobs.SHARDS - 1
+
+
+def test_all_its_words_count_towards_the_mixture(run):
+    assert run(jobs.domain_mixing)[0].n_tokens == len(LONG.split())
+
+
 def test_its_language_is_that_of_the_whole(run):
     assert [row.lang_pred for row in run(jobs.language_identification)[:2]] == ["aa", "bb"]
 
