@@ -38,6 +38,8 @@ BUCKET_SUFFIXES = Limit("spark.fleetfit.bucketSuffixes", 100_000)
 DEALT_RANGES = Limit("spark.fleetfit.dealtRanges", 1_024)
 SAMPLES_PER_BUCKET = 32
 MAX_PASS_BUCKETS = 1 << 20
+# At the default size, a bucket this many times larger takes about 640 MB to sort.
+MAX_BUCKET_GROWTH = 16
 MAX_WINDOW = 1_024
 PARCEL_SUFFIXES = 150_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,8 +60,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, passes: int =
     ignored whatever their names, and an empty table gives no rows.
 
     The buckets are sorted in ``passes`` turns, each of which reads the documents again and needs
-    only its share of the disk. There are more if suffixes have to be shuffled twice, and as many as
-    keep the splitters of one turn to about a million.
+    only its share of the disk. There are more if suffixes have to be shuffled twice. A turn has
+    about a million splitters at most; for a corpus that needs more, buckets first grow up to
+    sixteenfold, and only then are turns added.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_WINDOW or passes < 1:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}, passes positive")
@@ -114,8 +117,11 @@ def _splitters_by_pass(texts: DataFrame, layout: Layout, passes: int) -> Iterato
     ordered, n_drawn = prefix_sums(pin(texts.mapInArrow(sample, "key binary")), F.lit(1), ["key"])
     n_buckets = n_drawn // SAMPLES_PER_BUCKET + 1
     passes *= len(_dealing_spans(texts.sparkSession, min(MAX_PASS_BUCKETS, n_buckets // passes)))
+    growth = min(MAX_BUCKET_GROWTH, -(-n_buckets // (passes * MAX_PASS_BUCKETS)))
+    per_bucket = growth * SAMPLES_PER_BUCKET
+    n_buckets = n_drawn // per_bucket + 1
     per_pass = min(MAX_PASS_BUCKETS, -(-n_buckets // passes))
-    cuts = ordered.selectExpr("row.key", f"(rank + 1) / {SAMPLES_PER_BUCKET} AS bucket")
+    cuts = ordered.selectExpr("row.key", f"(rank + 1) / {per_bucket} AS bucket")
     cuts = pin(cuts.where("bucket = floor(bucket)"))
     beyond_all = b"\xff" * (layout.lead + 5)
     for first in range(0, n_buckets, per_pass):

@@ -80,6 +80,17 @@ def test_the_number_of_buckets_follows_the_text_however_many_partitions_there_ar
     assert 10 < len(sort.call_args.args[1]) < 22
 
 
+def test_buckets_grow_with_the_corpus_before_it_is_read_more_often(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BUCKET_SUFFIXES.setting, "100")
+    monkeypatch.setattr(repeated_passages, "MAX_PASS_BUCKETS", 4)
+    rows = [(n, f"{prose(n, 900)} {prose(n % 3, 40, 'bb')}") for n in range(20)]
+    sort_buckets = repeated_passages._sort_buckets
+    with patch.object(repeated_passages, "_sort_buckets", wraps=sort_buckets) as sort:
+        result = remove_repeated_passages(documents(session, rows), passes=2)
+    assert sort.call_count == 2 and found(result) == brute_force(rows)
+
+
 def test_chance_overlaps_in_a_two_letter_alphabet(cramped_spark):
     chance = random.Random(3)
     rows = [(n, "".join(chance.choices("a\x00", k=chance.randrange(90)))) for n in range(120)]
