@@ -1,4 +1,4 @@
-"""A blocked Bloom filter of strings, built and probed in Spark SQL.
+"""A blocked Bloom filter of keys, built and probed in Spark SQL.
 
 A key sets one bit in each 64-bit word of a single block, which is the size of a cache line (Putze
 et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007). Blocks are rows, so building the

@@ -1,8 +1,19 @@
-"""How a verdict on a document finds its way back to the document's row."""
+"""How a verdict on a document finds its way back to the document's row.
+
+Most rows stay as they are. A Bloom filter of the other keys lets them pass where they are read, and
+only the rest are shuffled, once, to an exact join. An overfull filter costs time, never a row.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetfit.llm.bloom import BlockedBloomFilter
+from fleetfit.partitioning.joins import lookup
+from fleetfit.runtime import pin
+
+# Keys whose fields differ in nullability would be cast for a join, and so shuffled again.
+_JOIN_KEY = "CAST(row_key AS struct<doc_id: long, text_hash: long>) AS row_key"
+
 
 def row_key() -> Column:
     """A row's id, with a hash that tells apart different texts under one id.
@@ -24,9 +35,33 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` for each ``row_key`` in ``chosen``."""
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One unchanged row of ``docs`` for each ``row_key`` that any of its verdicts has ``kept``.
+
+    There must be one verdict for each row of ``docs``.
+    """
+    keys = verdicts.selectExpr(_JOIN_KEY, "kept").groupBy("row_key")
+    keys = keys.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = pin(keys.where("NOT kept OR n_rows > 1"))
+    untouched, suspects = _sift(docs, affected)
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy(other_columns))
-    single = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
-    return single.join(chosen.select("row_key"), "row_key", "left_semi").select("row.*")
+    single = suspects.withColumn("copy", copy).where("copy = 1")
+    kept = single.join(affected.where("NOT kept"), "row_key", "anti")
+    return untouched.union(kept.select("row")).select("row.*")
+
+
+def repeat_rows(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each row of ``docs``, unchanged, as often as the ``copies`` of its ``row_key``; else once."""
+    affected = pin(counts.where("copies <> 1").selectExpr(_JOIN_KEY, "copies"))
+    untouched, suspects = _sift(docs, affected)
+    copies = "explode(array_repeat(0, coalesce(copies, 1)))"
+    repeated = lookup(suspects, affected, ["row_key"]).selectExpr("row", copies)
+    return untouched.union(repeated.select("row")).select("row.*")
+
+
+def _sift(docs: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` whose key is certainly not ``affected``, and the others with their keys."""
+    rows = keyed_rows(docs).selectExpr(_JOIN_KEY, "row")
+    rows = BlockedBloomFilter.of(affected, "row_key").probe(rows, "row_key", "suspect")
+    return rows.where("NOT suspect").select("row"), rows.where("suspect").drop("suspect")

@@ -65,7 +65,7 @@ def drop_exact_duplicates(
     docs: DataFrame, block_bytes: int = 1_024, ignored: bytes = WHITE_SPACE
 ) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged."""
-    return keep_once(docs, exact_duplicates(docs, block_bytes, ignored).where("kept"))
+    return keep_once(docs, exact_duplicates(docs, block_bytes, ignored))
 
 
 def _blocks(texts: DataFrame, block_bytes: int, ignored: bytes) -> DataFrame:

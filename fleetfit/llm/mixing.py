@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfit.llm.corpus import keyed_rows
+from fleetfit.llm.corpus import repeat_rows
 from fleetfit.llm.domains import DomainModel, domain_posteriors
-from fleetfit.partitioning.joins import lookup
 from fleetfit.runtime import pin
 
 STEPS_PER_CHECKPOINT = 10
@@ -81,10 +80,8 @@ def fit_mixture(
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as it was drawn."""
-    drawn = mixture.rates.where("copies > 0").select("row_key", "copies")
-    rows = lookup(keyed_rows(docs), drawn, ["row_key"], "inner")
-    return rows.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
+    """Each row of the ``docs`` that ``mixture`` was fitted to, unchanged, as often as drawn."""
+    return repeat_rows(docs, mixture.rates)
 
 
 def _descend(

@@ -39,10 +39,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """Group documents whose fingerprints are chained by at most ``max_distance`` differing bits.
 
     Every input row, repeated or not, gives one row of ``doc_id``, ``fingerprint`` (64 bits as a
-    long), ``component_id`` (the smallest id in its group), ``component_size`` and ``keep_key``
-    (the ``row_key`` of the row that has this id). Null and blank texts have fingerprint zero and
-    link like any other. A null id ranks after all others. Texts of any length count whole, other
-    columns are ignored whatever their names, and an empty table gives no rows.
+    long), ``component_id`` (the smallest id in its group), ``component_size``, ``row_key`` and
+    ``keep_key`` (that of the row with the smallest id). Null and blank texts have fingerprint zero
+    and link like any other. A null id ranks after all others. Texts of any length count whole,
+    other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
@@ -58,6 +58,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "node AS fingerprint",
         "keep_key.doc_id AS component_id",
         "component_size",
+        "row_key",
         "keep_key",
     )
 
@@ -67,8 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row per group of ``near_duplicates``: that with the smallest id."""
     groups = near_duplicates(docs, shingle_words, max_distance)
-    chosen = groups.where("doc_id <=> component_id").selectExpr("keep_key AS row_key")
-    return keep_once(docs, chosen.distinct())
+    return keep_once(docs, groups.selectExpr("row_key", "row_key = keep_key AS kept"))
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
