@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def unescaped(uri: str) -> Column:
     return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files that Spark has listed for a plain scan."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 class SharedPath:
     """A file or folder, resolved as Spark would resolve it."""
 
@@ -123,7 +129,9 @@ class SharedPath:
             DataFrame(indexed, self._spark).select(unescaped("value"), F.lit(0), F.lit(False))
         )
         if others := self._files_other_than(uris):
-            found = found.union(self._spark.createDataFrame(others, found.schema))
+            # As Arrow, these rows reach Spark without a Python worker on every core.
+            hidden = pa.table(list(map(list, zip(*others))), found.columns)
+            found = found.union(self._spark.createDataFrame(hidden))
         by_path = found.groupBy(self.relative(F.col("path")).alias("path"))
         return by_path.agg(F.max("size").alias("size"), F.bool_and("hidden").alias("hidden"))
 

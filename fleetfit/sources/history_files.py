@@ -1,6 +1,7 @@
 """Folders of usage history text files, such as ``cpu_42_history.txt``."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from fleetfit.functions.resources import RESOURCES
 from fleetfit.functions.sql import derive, is_finite, named, one_of
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.timeline import Timeline, position
-from fleetfit.runtime import pin, shuffle_partitions
+from fleetfit.runtime import pin, shuffle_partitions, side_by_side
 from fleetfit.sources.files import SharedPath
-from fleetfit.sources.text_files import read_lines, write_text_files
+from fleetfit.sources.text_files import LineScan, write_text_files
 
 LINES_PER_BLOCK = 256
 LONGEST_NAME = 200
@@ -87,9 +88,12 @@ def import_files(
     listed: DataFrame, folder: str, by_name: bool = False, paths: Sequence[str] | None = None
 ) -> HistoryImport:
     """Read the ``listed`` files as :func:`read_usage_history` does, opening only any ``paths``."""
+    spark = listed.sparkSession
+    read = partial(LineScan, spark, folder, _MAY_BE_HISTORY, paths, _parse)
+    listed, scan = side_by_side(spark, partial(pin, listed), read)
     is_history = f"(NOT hidden AND {accepted(NAMED_IMPORT_NAME if by_name else IMPORT_NAME)})"
     files = _with_series(listed.where(is_history).drop("hidden"), by_name)
-    lines = pin(_parse(read_lines(files, folder, _MAY_BE_HISTORY, paths).drop("size", "line_no")))
+    lines = _judge(scan.lines_of(files))
     counts = lines.groupBy("path").agg(
         *named(
             n_valid="count_if(valid)",
@@ -108,7 +112,8 @@ def archived_lines(files: DataFrame) -> DataFrame:
     lines = _cut_into_lines(_with_series(files.where(accepted())))
     # Parsing is the costly part, so even the lines of one file are shared out for it.
     block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
-    return _parse(lines.repartition(shuffle_partitions(files.sparkSession), "file_name", block))
+    lines = lines.repartition(shuffle_partitions(files.sparkSession), "file_name", block)
+    return _judge(_parse(lines))
 
 
 def _with_series(files: DataFrame, by_name: bool = False) -> DataFrame:
@@ -124,12 +129,15 @@ def _cut_into_lines(texts: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     fields = derive(lines, _fields=f"IF(line RLIKE r'{LINE}', line, NULL)")
-    typed = derive(
+    return derive(
         fields,
         ts="try_cast(substring_index(_fields, ';', 1) AS timestamp_ntz)",
         usage="try_cast(substring_index(_fields, ';', -1) AS double)",
-    )
-    return derive(typed, valid=f"ts IS NOT NULL AND {is_finite('usage')}").drop("_fields")
+    ).drop("_fields")
+
+
+def _judge(lines: DataFrame) -> DataFrame:
+    return derive(lines, valid=f"ts IS NOT NULL AND {is_finite('usage')}")
 
 
 def valid_samples(lines: DataFrame) -> DataFrame:
@@ -144,7 +152,8 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty lines of an exported folder, each with its ``line_no`` in its file, from 1."""
     files = folder_listing(spark, folder).where(f"NOT hidden AND {accepted(EXPORT_NAME)}")
-    return _parse(read_lines(_with_series(files), folder, _MAY_BE_HISTORY).where("line <> ''"))
+    scan = LineScan(spark, folder, _MAY_BE_HISTORY, parse=_parse)
+    return _judge(scan.lines_of(_with_series(files)).where("line <> ''"))
 
 
 def write_usage_history(usage: DataFrame, folder: str, mode: str = "overwrite") -> None:

@@ -1,80 +1,101 @@
 """Folders of text files, read and written with the session's own file systems and settings."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfit.functions.sql import derive, named
 from fleetfit.partitioning.joins import lookup
 from fleetfit.partitioning.walk import walk_groups
 from fleetfit.runtime import BROADCAST_SPLITS, concurrently, pin, shuffle_partitions
-from fleetfit.sources.files import SharedPath, literal_path, unescaped
+from fleetfit.sources.files import SharedPath, literal_path, scanned_bytes, unescaped
 
 RENAMES_AT_ONCE = 1_000
+# Spark gives a task some thirty files however small they are, which would leave as tiny an output.
+MIN_TASK_BYTES = 16 * 1024 * 1024
 
 _MARK = r"'\uFEFF'"
 _MARK_BYTES = 3
 _SPLIT = ["_uri", "_start"]
+_SCANNED = {
+    "line": r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    "_had_return": r"endswith(value, '\r')",
+    "_uri": "_metadata.file_path",
+    "_start": "_metadata.file_block_start",
+    "_size": "_metadata.file_size",
+    "_serial": "monotonically_increasing_id()",
+}
 
 
-def read_lines(
-    listed: DataFrame, folder: str, name_glob: str = "*", paths: Sequence[str] | None = None
-) -> DataFrame:
-    """Repeat each listed file's row per ``line``, with its ``line_no`` from 1.
+class LineScan:
+    """The lines of a folder's files that fit ``name_glob``, or of just the relative ``paths``.
 
-    Files are ``listed`` by relative ``path`` and ``size``. Spark's text source scans, in splits,
-    those of the folder that fit ``name_glob``, or just the relative ``paths``. Lines end in LF or
-    CRLF. That source drops a byte order mark and does not tell whether the last line was ended, but
-    both show in how far the lines fall short of the file's size, and are put right from that.
+    Spark's text source reads them in splits, ``parse`` adds columns from each ``line`` in the same
+    pass, and the outcome is kept once in the shared folder. Lines end in LF or CRLF.
     """
-    spark = listed.sparkSession
-    sources = [folder] if paths is None else [f"{folder}/{path}" for path in paths]
-    if not sources:
-        return derive(listed.limit(0), line_no="1L", line="''")
-    reader = spark.read.schema("line string").option("pathGlobFilter", name_glob)
-    scan = reader.text(list(map(literal_path, sources)), lineSep="\n", recursiveFileLookup=True)
-    origin = named(
-        _uri="_metadata.file_path",
-        _start="_metadata.file_block_start",
-        _size="_metadata.file_size",
-        _serial="monotonically_increasing_id()",
-    )
-    raw = pin(scan.select("line", *origin))
-
-    path = SharedPath(spark, folder).relative(unescaped("_uri"))
-    splits = pin(listed.join(_describe_splits(raw).withColumn("path", path), "path", "left"))
-    is_small = splits.count() <= BROADCAST_SPLITS.of(spark)
-    lines = lookup(raw, F.broadcast(splits) if is_small else splits, _SPLIT, "inner")
-    lines = derive(lines, line_no="_serial + _shift")
-    ended = f"(line_no < _n_lines OR _unseen IN (0, {_MARK_BYTES}))"
-    bare = rf"IF({ended} AND endswith(line, '\r'), left(line, length(line) - 1), line)"
-    line = f"IF(line_no = 1 AND _unseen > 0, {_MARK}, '') || {bare} AS line"
-    only_mark = splits.where(f"_uri IS NULL AND size = {_MARK_BYTES}")
-    return lines.selectExpr(*listed.columns, "line_no", line).union(
-        only_mark.selectExpr(*listed.columns, "1L", _MARK)
-    )
-
-
-def _describe_splits(raw: DataFrame) -> DataFrame:
-    """What turns a split's serial numbers into line numbers; its file's lines and unseen bytes."""
-    sizes = named(n="count(*)", first="min(_serial)", n_bytes="sum(octet_length(line) + 1L)")
-    file = "PARTITION BY _uri"
-    return (
-        raw.groupBy(*_SPLIT, "_size")
-        .agg(*sizes)
-        .selectExpr(
-            *_SPLIT,
-            f"sum(n) OVER ({file} ORDER BY _start) - n - first + 1 AS _shift",
-            f"sum(n) OVER ({file}) AS _n_lines",
-            f"_size - sum(n_bytes) OVER ({file}) AS _unseen",
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name_glob: str = "*",
+        paths: Sequence[str] | None = None,
+        parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    ):
+        sources = [folder] if paths is None else [f"{folder}/{path}" for path in paths]
+        reader = spark.read.schema("value string").option("pathGlobFilter", name_glob)
+        scan = reader.text(list(map(literal_path, sources)), lineSep="\n", recursiveFileLookup=True)
+        tasks = max(shuffle_partitions(spark), scanned_bytes(scan) // MIN_TASK_BYTES)
+        self._folder = SharedPath(spark, folder)
+        self._lines = pin(parse(scan.select(*named(**_SCANNED))).coalesce(tasks))
+
+    def lines_of(self, listed: DataFrame) -> DataFrame:
+        """Repeat the row of each file ``listed`` by ``path`` and ``size`` for its every ``line``.
+
+        ``line_no`` counts from 1. The text source drops a byte order mark and does not tell whether
+        the last line was ended, but both show in how far the lines fall short of the file's size.
+        A line that gets its mark or a final bare CR back has nulls for what was parsed without it.
+        """
+        splits = pin(listed.join(self._splits(), "path", "left"))
+        is_small = splits.count() <= BROADCAST_SPLITS.of(listed.sparkSession)
+        lines = lookup(self._lines, F.broadcast(splits) if is_small else splits, _SPLIT, "inner")
+        ended = f"(line_no < _n_lines OR _unseen IN (0, {_MARK_BYTES}))"
+        lines = derive(
+            derive(lines, line_no="_serial + _shift"),
+            _lost_mark="line_no = 1 AND _unseen > 0",
+            _lost_return=f"_had_return AND NOT {ended}",
+        )
+        line = rf"IF(_lost_mark, {_MARK}, '') || line || IF(_lost_return, '\r', '')"
+        parsed = self._lines.drop(*_SCANNED).columns
+        fields = {name: f"IF(_lost_mark OR _lost_return, NULL, `{name}`)" for name in parsed}
+        only_mark = splits.where(f"_uri IS NULL AND size = {_MARK_BYTES}")
+        only_mark = only_mark.select(*listed.columns, *named(line_no="1L", line=_MARK))
+        lines = lines.select(*listed.columns, "line_no", *named(line=line, **fields))
+        return lines.unionByName(only_mark, allowMissingColumns=True)
+
+    def _splits(self) -> DataFrame:
+        """Each split's shift from serial to line numbers, and its file's lines and unseen bytes."""
+        n_bytes = "sum(octet_length(line) + int(_had_return) + 1L)"
+        sizes = named(n="count(*)", first="min(_serial)", n_bytes=n_bytes)
+        file = "PARTITION BY path"
+        return (
+            self._lines.groupBy(*_SPLIT, "_size")
+            .agg(*sizes)
+            .withColumn("path", self._folder.relative(unescaped("_uri")))
+            .selectExpr(
+                "path",
+                *_SPLIT,
+                f"sum(n) OVER ({file} ORDER BY _start) - n - first + 1 AS _shift",
+                f"sum(n) OVER ({file}) AS _n_lines",
+                f"_size - sum(n_bytes) OVER ({file}) AS _unseen",
+            )
         )
-    )
 
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:

@@ -15,7 +15,7 @@ from fleetfit.sources import store as store_module
 from fleetfit.sources.files import SharedPath
 from fleetfit.sources.inventory import read_inventory, write_inventory
 from fleetfit.sources.store import Store
-from fleetfit.sources.text_files import read_lines, write_mounted_file
+from fleetfit.sources.text_files import LineScan, write_mounted_file
 from tests.odd_fleet import BAD_LINES, VALID_LINES
 from tests.tables import frame, host, series, task, values, vm
 
@@ -196,11 +196,39 @@ def test_every_ending_and_mark_gives_the_same_lines_however_files_are_split(spar
         expected += [(path, *line) for line in enumerate(lines if lines[-1] else lines[:-1], 1)]
     listed = SharedPath(session, str(tmp_path)).files()
     assert listed.where("NOT hidden").count() == len(texts)
-    found = read_lines(listed, str(tmp_path), paths=[path for (path,) in values(listed, "path")])
+    paths = [path for (path,) in values(listed, "path")]
+    found = LineScan(session, str(tmp_path), paths=paths).lines_of(listed)
     assert values(found, "path", "line_no", "line") == sorted(expected)
     assert tasks_with_rows(found) > 3
 
 
+def test_a_scan_of_no_paths_opens_no_file(spark, tmp_path):
+    (tmp_path / "log").write_text("one line")
+    listed = SharedPath(spark, str(tmp_path)).files()
+    assert values(LineScan(spark, str(tmp_path), paths=[]).lines_of(listed)) == []
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    for number in range(40):
+        (tmp_path / f"log{number}").write_text("first\nsecond\n")
+    found = LineScan(session, str(tmp_path)).lines_of(SharedPath(session, str(tmp_path)).files())
+    assert values(found, "line_no", "line") == [(1, "first")] * 40 + [(2, "second")] * 40
+    assert tasks_with_rows(found) <= runtime.shuffle_partitions(session)
+
+
+def test_all_parts_of_an_import_show_the_files_as_they_were_read(spark, tmp_path):
+    file = tmp_path / "cpu_1_history.txt"
+    # The second line is made up, and torn on purpose.
+    file.write_text("2025-03-01T00:00;2.0\r\n2025-03\r\n")
+    found = history_files.read_usage_history(spark, str(tmp_path))
+    file.write_text("2025-03-01T00:00;7.0\n")
+    assert values(found.samples, "usage") == [(2.0,)]
+    assert values(found.bad_lines, "line") == [("2025-03",)]
+    assert values(found.loaded_files, "n_valid", "n_bad", "last_usage") == [(1, 1, 2.0)]
+
+
 def test_files_are_read_on_a_path_that_only_spark_can_open(spark, tmp_path, remote_dir):
     (tmp_path / "_old").mkdir()
     strays = ["_old/cpu_3_history.txt", ".hidden", "torn.gz"]
