@@ -58,19 +58,29 @@ def vm_candidates(tasks: DataFrame, vms: DataFrame) -> DataFrame:
     return pairs.select("task_id", "vm_id", "tier")
 
 
+def distinct_offers(vms: DataFrame) -> DataFrame:
+    """The room that each owner's VMs have now and, in the state EMPTIED, would have when empty.
+
+    "Large enough when empty" is thus a third tier, and one search answers both questions. Of VMs
+    that offer the same, only the lowest id can be chosen, so a task meets none of the others.
+    """
+    now = f"struct(state, {', '.join(FREE)})"
+    emptied = f"struct('EMPTIED' AS state, {', '.join(each('$r AS free_$r'))})"
+    both = f"inline(IF({USABLE}, array({now}, {emptied}), array({emptied})))"
+    alike = vms.selectExpr(*OWNER, "vm_id", both).groupBy(*OWNER, "state", *FREE)
+    offers = derive(alike.agg(*named(vm_id="min(vm_id)")), **per_resource("$r", "free_$r"))
+    return machine_rows(offers, "vm_id", OWNER)
+
+
 def recommend_vm(tasks: DataFrame, vms: DataFrame) -> DataFrame:
     """The waiting tasks with ``decision``, ``vm_id`` and ``vm_state``, each judged alone.
 
     RUN if a usable VM has room; else QUEUE if some VM, even a DEAD one, would be large enough when
     empty; else REJECT.
     """
-    # "Large enough when empty" is just a third tier, so one search answers both questions.
-    sizes = vms.groupBy(*OWNER, *RESOURCES).agg(*named(machine_id="min(vm_id)"))
-    emptied = derive(sizes, state="'EMPTIED'", **per_resource("free_$r", "$r"))
-    offers = machine_rows(vms.where(USABLE), "vm_id", OWNER).unionByName(emptied)
     needs = task_dominant_resource(tasks.where(WAITING), vms).drop(*each("importance_$r"))
     return derive(
-        best_fit(needs, offers, OWNER, FitRule(states=(*USABLE_STATES, "EMPTIED"))),
+        best_fit(needs, distinct_offers(vms), OWNER, FitRule(states=(*USABLE_STATES, "EMPTIED"))),
         decision="IF(fit IS NULL, 'REJECT', IF(fit.tier < 2, 'RUN', 'QUEUE'))",
         vm_id="IF(fit.tier < 2, fit.machine_id, NULL)",
         vm_state="CASE fit.tier WHEN 0 THEN 'ACTIVE' WHEN 1 THEN 'IDLE' END",

@@ -159,7 +159,7 @@ def attach_vms(hosts: DataFrame, vms: DataFrame) -> DataFrame:
 
 def recovery_plan(vms: DataFrame, hosts: DataFrame, high: float = HIGH_LOAD) -> DataFrame:
     """The stranded VMs, each PLACED on a ``target_id`` by its full size or else LOST."""
-    placed = recommend_host(vms.where(STRANDED).drop("host_id"), hosts, high=high)
+    placed = recommend_host(pin(vms.where(STRANDED).drop("host_id")), hosts, high=high)
     placed = derive(placed, status="IF(status = 'PLACED', status, 'LOST')")
     return placed.withColumnRenamed("host_id", "target_id").drop("host_state")
 

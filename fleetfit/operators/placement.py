@@ -32,7 +32,6 @@ from fleetfit.operators.best_fit import (
 from fleetfit.partitioning.joins import join_in_lanes, lookup
 from fleetfit.partitioning.timeline import Timeline, position
 from fleetfit.partitioning.walk import walk_groups
-from fleetfit.runtime import pin
 
 HAS_ROOM = all_of("free_$r >= $r")
 
@@ -60,6 +59,7 @@ def recommend_host(
     is PLACED, GUARDED, NO_CAPACITY or INVALID. ``exclude`` names a column with a host to pass over.
 
     Without that, equal sizes in a pool get equal answers, so each is placed once and joined back.
+    The sizes are a second, narrow read of ``requests``; pin those that are costly to compute.
     """
     rule = FitRule(guard=guard, high=high, exclude=exclude)
 
@@ -70,7 +70,7 @@ def recommend_host(
     if exclude:
         fitted = with_fit(requests)
     else:
-        requests, size = pin(requests), ["pool_id", *RESOURCES]
+        size = ["pool_id", *RESOURCES]
         fitted = lookup(requests, with_fit(requests.select(*size).distinct()), size)
     return derive(
         fitted,

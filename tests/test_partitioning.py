@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetfit.functions.sql import derive
+from fleetfit.operators import dispatch, placement
 from fleetfit.partitioning import timeline
 from fleetfit.partitioning.joins import lookup, split_into_lanes
 from fleetfit.partitioning.timeline import Timeline
 from fleetfit.partitioning.walk import walk_groups
 from fleetfit.plans import forecasting, load, reports
-from tests.tables import values
+from fleetfit.sources.workspace import read_table
+from tests.tables import frame, task, values, vm
 
 
 def plan_of(rows) -> str:
@@ -122,6 +124,24 @@ def test_scans_get_their_filters_and_only_their_columns(spark, sample_dir):
     assert "EqualTo(state,ACTIVE)" in scans and "user_id" not in scans
 
 
+def test_placement_reads_only_the_sizes_again_and_copies_no_request(spark, sample_dir):
+    requests, hosts = (read_table(spark, sample_dir, name) for name in ("vm_requests", "hosts"))
+    plan = plan_of(placement.recommend_host(requests.distinct(), hosts))
+    assert "struct<pool_id:bigint,cpu:bigint,ram:bigint,disk:bigint>" in plan
+    assert "ExistingRDD" not in plan
+
+
+def test_a_task_meets_only_one_of_many_equal_vms(spark):
+    others = [vm(2, 8, 1, free=3), vm(1, 9, 1, free=3), vm(3, 20, 1, state="DEAD")]
+    vms = frame(spark, "vms", [vm(n, 8, 1) for n in range(10, 400)] + others)
+    offers = values(dispatch.distinct_offers(vms), "state", "free_cpu", "machine_id")
+    emptied = [("EMPTIED", 8, 2), ("EMPTIED", 9, 1), ("EMPTIED", 20, 3)]
+    assert offers == [("ACTIVE", 3, 1), *emptied, ("IDLE", 8, 10)]
+    tasks = frame(spark, "tasks", [task(size, size) for size in (3, 8, 20, 21)])
+    decisions = values(dispatch.recommend_vm(tasks, vms), "task_id", "decision", "vm_id")
+    assert decisions == [(3, "RUN", 1), (8, "RUN", 10), (20, "QUEUE", None), (21, "REJECT", None)]
+
+
 def test_pairing_task_events_takes_one_shuffle(spark, sample_dir):
     assert plan_of(reports.task_outcomes(spark, sample_dir)).count("Exchange") == 1
 
