@@ -35,6 +35,24 @@ def test_pruning_loses_no_hit_among_clusters_copies_and_ties(cramped_spark):
     assert bag(hits, "*") == brute_force(queries, rows, 4)
 
 
+def test_few_pairs_are_scored_where_every_cluster_has_a_pivot(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    centres = chance.normal(0, 100, (40, 64))
+    vectors = (centres[np.arange(3_000) % 40] + chance.normal(0, 10, (3_000, 64))).astype(int)
+    rows = list(enumerate(vectors.tolist()))
+    queries, scored, products = rows[::149], spark.sparkContext.accumulator(0), annuli.products
+
+    def counted_products(some, others):
+        scored.add(len(some) * len(others))
+        return products(some, others)
+
+    monkeypatch.setattr(annuli, "products", counted_products)
+    index = PivotIndex(spark.createDataFrame(rows, SCHEMA), n_pivots=256)
+    hits = bag(index.top_k(spark.createDataFrame(queries, SCHEMA), 5), "*")
+    assert hits == brute_force(queries, rows, 5)
+    assert 0 < scored.value < 0.2 * len(queries) * len(rows)
+
+
 def test_the_search_stops_before_annuli_that_are_out_of_reach(monkeypatch):
     angles = np.linspace(0, np.pi, 20 * annuli.ANNULUS_VECTORS)
     members = np.zeros(len(angles), annuli.member_type(2))
