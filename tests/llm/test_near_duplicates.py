@@ -68,6 +68,13 @@ def test_a_crowd_that_shares_one_half_costs_a_few_comparisons_each(spark):
     assert compared < 10 * 20_000
 
 
+def test_wildcard_variants_are_shuffled_however_small_their_postings_look(spark, capsys):
+    blocks = candidate_blocks(spark.range(2_000).selectExpr("xxhash64(id) AS node"), 3)
+    assert blocks.collect() == []
+    blocks.explain()
+    assert set(re.findall(r"(\w+Join) \[signature", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def test_chains_are_followed_across_tasks(cramped_spark):
     nodes = random.Random(2).sample(range(-500, 500), 180)
     chains = [nodes[:120], nodes[120:]]
