@@ -75,6 +75,13 @@ def test_wildcard_variants_are_shuffled_however_small_their_postings_look(spark,
     assert set(re.findall(r"(\w+Join) \[signature", capsys.readouterr().out)) == {"SortMergeJoin"}
 
 
+def test_the_variants_of_a_crowd_indexed_again_are_shuffled_too(spark, capsys):
+    crowd = spark.range(3_000).selectExpr("shiftleft(xxhash64(id), 32) | 7 AS node")
+    candidate_blocks(crowd, 3).explain()
+    joins = re.findall(r"(\w+Join) \[signature", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"] * 2
+
+
 def test_chains_are_followed_across_tasks(cramped_spark):
     nodes = random.Random(2).sample(range(-500, 500), 180)
     chains = [nodes[:120], nodes[120:]]
