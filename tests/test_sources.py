@@ -6,6 +6,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fleetfit import runtime
 from fleetfit.functions.sql import derive
@@ -202,6 +203,37 @@ def test_every_ending_and_mark_gives_the_same_lines_however_files_are_split(spar
     assert tasks_with_rows(found) > 3
 
 
+def test_a_mounted_export_reads_back_without_an_index_of_its_files(spark, tmp_path, monkeypatch):
+    rows = [row for user in range(50) for row in series([user, 0.5], user, first_seq=2 * user)]
+    history_files.write_usage_history(frame(spark, "usage_samples", rows), str(tmp_path))
+    for indexing_source in ("text", "load"):
+        monkeypatch.delattr(DataFrameReader, indexing_source)
+    lines = history_files.read_exported_lines(spark, str(tmp_path))
+    expected = [line for user in range(50) for line in [(user, 1, 0.5), (user, 2, user)]]
+    assert values(lines, "user_id", "line_no", "usage") == expected
+
+
+def test_tasks_find_the_files_and_lines_that_sparks_own_source_does(spark, tmp_path, remote_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    # Made-up contents, some of them corrupted on purpose.
+    mark = "\ufeff".encode()
+    contents = [b"", mark, mark + b"\n", b"\xff\xfe\r\n\n", mark + b"123\n456789\nover a split\r"]
+    files = {f"in/deep/{number} +%": content for number, content in enumerate(contents)}
+    files |= dict.fromkeys(["_c", "_a=1/b", "_a/b", ".a/b", "a._COPYING_", "a/_metadata"], b"")
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+
+    def found(folder):
+        listed = SharedPath(session, folder).files()
+        lines = derive(LineScan(session, folder).lines_of(listed), line="hex(line)")
+        return values(listed), values(lines)
+
+    assert found(str(tmp_path)) == found(remote_dir)
+
+
 def test_a_scan_of_no_paths_opens_no_file(spark, tmp_path):
     (tmp_path / "log").write_text("one line")
     listed = SharedPath(spark, str(tmp_path)).files()
