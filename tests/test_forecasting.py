@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from fleetfit.catalog import JOBS
 from fleetfit.functions.resources import RESOURCES
 from fleetfit.functions.sql import derive
+from fleetfit.kernels.series_fits import Boosting, fit_boosted_trees
 from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
 from fleetfit.plans.history_sql import HISTORY_FILE_INGEST
@@ -250,6 +251,27 @@ def test_a_series_own_trees_generalise_and_score_the_same_once_saved(spark):
         series_models.check_reloaded(derive(saved, trees="slice(trees, 2, 9)"))
 
 
+def test_the_fits_of_one_series_at_many_lengths_are_shared_out(spark):
+    usage = frame(spark, "usage_samples", series(SINE[:250]))
+    lengths = spark.range(50, 250).selectExpr("1L user_id", "'cpu' resource", "id n_samples")
+    models = series_models.fit_series_trees(features.past_windows(usage, lengths))
+    tasks = derive(models, task="spark_partition_id()").groupBy("task").agg({"trees": "count"})
+    fits = [count for _, count in values(tasks)]
+    assert sum(fits) == 200 and max(fits) <= 50
+
+
+def test_trees_fitted_together_are_exactly_those_fitted_alone():
+    def fits(*many):
+        return list(fit_boosted_trees(many, features.LAGS, Boosting()))
+
+    chance = np.random.default_rng(1)
+    many = [chance.normal(size=size).cumsum().round(size % 3) for size in range(50, 1000, 37)]
+    many += [np.zeros(50), np.arange(70) % 2 * 1e308, np.array(SINE, float)]
+    together = fits(*many)
+    np.testing.assert_equal(together, [fit for own in many for fit in fits(own)])
+    assert all(fit["train_rmse"] <= 0.7 * fit["label_sd"] for fit in together)
+
+
 def test_linear_fits_are_least_squares_even_where_not_unique(spark, tmp_path):
     noisy = list(np.random.default_rng(0).normal(100, 5, 1200))
     shapes = [noisy, [0.1] * 60, list(range(50)), list(range(49))]
