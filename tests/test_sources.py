@@ -6,7 +6,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from fleetfit import runtime
 from fleetfit.functions.sql import derive
@@ -83,6 +83,27 @@ def test_a_tail_that_outgrows_its_table_is_folded_in(spark, tmp_path):
     assert values(store.table("rows", among=narrow_key)) == values(changed.where("id = 7"))
 
 
+def test_folding_changes_into_buckets_shuffles_the_rows_once(spark, tmp_path, monkeypatch, capsys):
+    def explained(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    session = spark.newSession()
+    with Store(session, tmp_path).publish() as draft:
+        for turn, (first, last) in enumerate([(0, 900), (600, 1_200), (800, 1_000)]):
+            rows = derive(session.range(first, last), turn=str(turn))
+            draft.upsert("rows", rows, ["id"], removed=session.range(first - 50, first + 50))
+        session.conf.set(runtime.BUCKET_BYTES.setting, 3_000)
+        monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+        draft.compact("rows")
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    left = [(0, 550, 0), (600, 750, 1), (800, 1_000, 2), (1_000, 1_200, 1)]
+    store = Store(session, tmp_path)
+    assert values(store.table("rows")) == [(n, turn) for *ids, turn in left for n in range(*ids)]
+    assert values(store.table("rows", among=session.range(799, 801))) == [(800, 2)]
+    assert all("_bucket=" in path for path in store.table("rows").inputFiles())
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.publish() as draft:
