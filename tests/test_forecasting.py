@@ -1,7 +1,7 @@
 """Forecasters learn what can be learnt, never see the future, and survive being saved."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import partial, reduce
 from statistics import median, pstdev
@@ -19,7 +19,7 @@ from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
 from fleetfit.plans.history_sql import HISTORY_FILE_INGEST
 from fleetfit.plans.shared_sql import SAMPLES
-from fleetfit.runtime import concurrently
+from fleetfit.runtime import SLICE_ROWS, TASK_ROWS, concurrently
 from fleetfit.sources.workspace import Workspace
 from fleetfit.streaming.forecasting import RECOMMENDATION, stream_right_size
 from fleetfit.streaming.replay import replay_log
@@ -71,6 +71,28 @@ def test_frames_come_from_the_newest_samples_and_look_only_back(spark):
     assert rows == [(11, 10, 1), (12, 11, 2)]
 
 
+def many_series(spark, task_rows, slice_rows=SLICE_ROWS.default) -> DataFrame:
+    """Sixty series of sixty samples and one of three hundred, with some copies."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.setting, task_rows)
+    session.conf.set(SLICE_ROWS.setting, slice_rows)
+    rows = [row for n in range(60) for row in series(SINE[n : n + 60], n, first_seq=60 * n)]
+    rows += series(SINE[:300], 60, first_seq=3_600)
+    return frame(session, "usage_samples", rows + rows[::50])
+
+
+def largest_task(rows: DataFrame) -> int:
+    return max(Counter(values(rows.selectExpr("spark_partition_id()"))).values())
+
+
+@pytest.mark.parametrize("slice_rows", [SLICE_ROWS.default, 100])
+def test_more_samples_are_framed_by_more_tasks_not_by_larger_ones(spark, slice_rows):
+    usage = many_series(spark, 100, slice_rows)
+    framed = features.lag_features(usage, max_samples=200)
+    assert values(framed) == values(features.frames(features.clean_samples(usage), max_samples=200))
+    assert framed.count() == 60 * 50 + 190 and largest_task(framed) < 500
+
+
 def test_without_models_the_newest_value_is_the_forecast(spark):
     forecasts = forecast.forecast_usage(frame(spark, "usage_samples", series(range(1, 60))))
     assert values(forecasts, "n_samples", "method", "forecast") == [(59, "LAST_VALUE", 59)]
