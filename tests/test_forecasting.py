@@ -96,10 +96,20 @@ def test_more_samples_are_framed_by_more_tasks_not_by_larger_ones(spark, slice_r
 def test_the_samples_behind_a_horizon_are_sorted_by_a_task_per_share(spark, capsys):
     ahead = forecast.forecast_horizon(many_series(spark, 100), None, steps=2)
     ahead.explain()
-    assert ", 40), REPARTITION_BY_NUM" in capsys.readouterr().out
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert values(ahead.where("user_id = 60"), "forecast") == [(SINE[299],)] * 2
 
 
+def test_next_samples_are_found_by_a_task_per_share_without_counting_copies(spark, capsys):
+    forecasts = forecast.forecast_usage(many_series(spark, 200))
+    forecasts.explain()
+    tasks = max(20, spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    expected = [*((n, 60, SINE[n + 59]) for n in range(60)), (60, 300, SINE[299])]
+    assert values(forecasts, "user_id", "n_samples", "forecast") == expected
+
+
 def test_without_models_the_newest_value_is_the_forecast(spark):
     forecasts = forecast.forecast_usage(frame(spark, "usage_samples", series(range(1, 60))))
     assert values(forecasts, "n_samples", "method", "forecast") == [(59, "LAST_VALUE", 59)]
