@@ -110,6 +110,13 @@ def test_next_samples_are_found_by_a_task_per_share_without_counting_copies(spar
     assert values(forecasts, "user_id", "n_samples", "forecast") == expected
 
 
+def test_training_frames_stay_in_small_tasks_and_are_the_same_for_it(spark):
+    small, large = (features.lag_features(many_series(spark, rows)) for rows in (100, 100_000))
+    assert largest_task(forecast.training_frames(small)) < 600
+    prints = [forecast.TrainingSets(framed).fingerprints() for framed in (small, large)]
+    assert prints[0] == prints[1] != {}
+
+
 def test_without_models_the_newest_value_is_the_forecast(spark):
     forecasts = forecast.forecast_usage(frame(spark, "usage_samples", series(range(1, 60))))
     assert values(forecasts, "n_samples", "method", "forecast") == [(59, "LAST_VALUE", 59)]
