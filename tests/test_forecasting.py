@@ -297,6 +297,15 @@ def test_a_series_own_trees_generalise_and_score_the_same_once_saved(spark):
         series_models.check_reloaded(derive(saved, trees="slice(trees, 2, 9)"))
 
 
+def test_past_windows_are_plain_arrays_of_the_values_known_by_then(spark):
+    usage = frame(spark, "usage_samples", series(range(47)))
+    lengths = spark.range(1, 48).selectExpr("1L user_id", "'cpu' resource", "id n_samples")
+    windows = features.past_windows(usage, lengths, count=20)
+    assert dict(windows.dtypes)["window"] == "struct<usage:array<double>>"
+    found = {row.n_samples: row.window.usage for row in windows.collect()}
+    assert found == {n: list(range(n))[::-1][:20] for n in range(1, 48)}
+
+
 def test_the_fits_of_one_series_at_many_lengths_are_shared_out(spark):
     usage = frame(spark, "usage_samples", series(SINE[:250]))
     lengths = spark.range(50, 250).selectExpr("1L user_id", "'cpu' resource", "id n_samples")
