@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import RESOURCES
-from fleetfit.operators.forecast import Forecasters, TrainingSets, placed_samples, weekly_frames
+from fleetfit.operators.features import MIN_TRAINING_SAMPLES
+from fleetfit.operators.forecast import (
+    FRAME_SAMPLES,
+    Forecasters,
+    TrainingSets,
+    placed_samples,
+    weekly_frames,
+)
 from fleetfit.sources.store import Draft
 
 
@@ -22,7 +29,8 @@ def weekly_models(
     if not weeks:
         return Forecasters({})
     spark, saved = draft.store.spark, draft.marks.setdefault(name, {})
-    training = TrainingSets(weekly_frames(samples, weeks))
+    frames = weekly_frames(samples, weeks, min_samples=MIN_TRAINING_SAMPLES)
+    training = TrainingSets(frames, min_samples=FRAME_SAMPLES)
     prints, by_folder, models = training.fingerprints(), defaultdict(set), {}
     for model, fingerprint in prints.items():
         if model in saved and saved[model]["fingerprint"] == fingerprint:

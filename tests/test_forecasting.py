@@ -199,6 +199,15 @@ def test_each_weeks_frames_are_the_lag_features_of_the_samples_before_it(tight_s
     assert values(found) == values(reduce(DataFrame.union, by_week), *found.columns)
 
 
+def test_weekly_frames_come_from_long_series_only_and_stay_in_small_tasks(spark):
+    usage, week = many_series(spark, 100), date(2025, 3, 3)
+    found = forecast.weekly_frames(forecast.placed_samples(usage), [week], min_samples=60)
+    assert found.count() == 60 * 50 + 290 and largest_task(found) < 700
+    longer = forecast.weekly_frames(forecast.placed_samples(usage), [week], 45, min_samples=61)
+    expected = features.lag_features(usage.where("user_id = 60"), max_samples=45)
+    assert values(longer.drop("week")) == values(expected)
+
+
 def test_a_rerun_after_late_samples_refits_only_the_models_that_they_reach(spark, tmp_path):
     def backtest(samples, out_dir):
         data_dir = write_tables(tmp_path / f"{len(samples)} samples", usage_samples=samples)
