@@ -1,6 +1,7 @@
 """Forecasters learn what can be learnt, never see the future, and survive being saved."""
 
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from fleetfit.operators import features, forecast, series_models
 from fleetfit.plans import forecasting, placement, streams
 from fleetfit.plans.history_sql import HISTORY_FILE_INGEST
 from fleetfit.plans.shared_sql import SAMPLES
-from fleetfit.runtime import SLICE_ROWS, TASK_ROWS, concurrently
+from fleetfit.runtime import CORE_FRAMES, SLICE_ROWS, TASK_ROWS, concurrently
 from fleetfit.sources.workspace import Workspace
 from fleetfit.streaming.forecasting import RECOMMENDATION, stream_right_size
 from fleetfit.streaming.replay import replay_log
@@ -208,6 +209,24 @@ def test_weekly_frames_come_from_long_series_only_and_stay_in_small_tasks(spark)
     assert values(longer.drop("week")) == values(expected)
 
 
+@pytest.mark.parametrize(("core_frames", "most"), [(1, 1), (1_000, 3)])
+def test_only_as_many_models_are_fitted_at_once_as_their_frames_allow(spark, core_frames, most):
+    session, running, seen = spark.newSession(), [], []
+    session.conf.set(CORE_FRAMES.setting, core_frames)
+
+    def fit(training, summary, algos):
+        running.append(summary)
+        time.sleep(1)
+        seen.append(len(running))
+        running.remove(summary)
+        return [None]
+
+    rows = [row for n, r in enumerate(RESOURCES) for row in series(SINE[:200], 1, r, 200 * n)]
+    with patch.object(forecast, "_fit", fit):
+        forecast.train_forecaster(features.lag_features(frame(session, "usage_samples", rows)))
+    assert len(seen) == 3 and max(seen) == most
+
+
 def test_a_rerun_after_late_samples_refits_only_the_models_that_they_reach(spark, tmp_path):
     def backtest(samples, out_dir):
         data_dir = write_tables(tmp_path / f"{len(samples)} samples", usage_samples=samples)
