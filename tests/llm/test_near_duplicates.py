@@ -82,6 +82,13 @@ def test_the_variants_of_a_crowd_indexed_again_are_shuffled_too(spark, capsys):
     assert joins == ["SortMergeJoin"] * 2
 
 
+def test_no_table_of_documents_or_groups_is_broadcast(spark, capsys):
+    groups = near_duplicates(documents(spark, list(edited_copies(40))))
+    assert len(groups.collect()) == 40
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_chains_are_followed_across_tasks(cramped_spark):
     nodes = random.Random(2).sample(range(-500, 500), 180)
     chains = [nodes[:120], nodes[120:]]
