@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from fleetfit.functions.resources import HIGH_LOAD, LOW_LOAD, RESOURCES
 from fleetfit.functions.sql import derive, named
-from fleetfit.functions.times import EPOCH, exact_seconds
+from fleetfit.functions.times import EPOCH
 from fleetfit.operators.alert_response import answer_alerts, follow_moves, shifted_load
 from fleetfit.operators.host_log import busy_and_overloaded_hours, load_alerts, reservations
 from fleetfit.operators.migration import Fleet
 from fleetfit.partitioning.joins import lookup
-from fleetfit.runtime import pin, scratch_folder
+from fleetfit.runtime import pin, scratch_folder, side_by_side
 
 ANSWER_EVERY = timedelta(days=3)
 _EVENT = ["seq", "ts", "host_id", "vm_id", "kind", *RESOURCES]
@@ -43,19 +43,26 @@ def backtest_alert_answers(
     pools = hosts.select("host_id", "pool_id")
     counted = reservations(host_events, *RESOURCES).select(*_EVENT)
     log, ends, until = _cut_into_periods(lookup(counted, pools, ["host_id"], "semi"), every)
-    fleet = Fleet(hosts, pin(log.selectExpr("vm_id", "'ACTIVE' AS state").distinct()))
-    managed = _managed_log(log, ends, fleet, low, high)
-
-    alerts = load_alerts(managed, fleet.hosts, low, high).where(f"seq <> {_MOVE_SEQ}")
+    # The rounds wait for each other and leave cores idle, which the baseline can use.
+    managed, baseline_hours = side_by_side(
+        hosts.sparkSession,
+        lambda: _managed_log(log, ends, Fleet(hosts, None), low, high),
+        lambda: pin(busy_and_overloaded_hours(log, hosts, until, high)),
+    )
+    alerts, managed_hours = side_by_side(
+        hosts.sparkSession,
+        lambda: load_alerts(managed, hosts, low, high).where(f"seq <> {_MOVE_SEQ}"),
+        lambda: busy_and_overloaded_hours(managed, hosts, until, high),
+    )
     actions = alerts.selectExpr("host_id", "1 AS n_alerts", "0 AS n_moves").unionByName(
         managed.where("n_moves > 0").selectExpr("host_id", "0 AS n_alerts", "n_moves")
     )
     totals = named(n_alerts="sum(n_alerts)", n_moves="sum(n_moves)")
     report = pools.join(actions.groupBy("host_id").agg(*totals), "host_id", "left")
     report = report.groupBy("pool_id").agg(*totals)
-    courses, measures = {"baseline": log, "managed": managed}, ("busy_hours", "overloaded_hours")
-    for course, events in courses.items():
-        hours = busy_and_overloaded_hours(events, fleet.hosts, until, high)
+    courses = {"baseline": baseline_hours, "managed": managed_hours}
+    measures = ("busy_hours", "overloaded_hours")
+    for course, hours in courses.items():
         hours = hours.withColumnsRenamed({name: f"{name}_{course}" for name in measures})
         report = report.join(hours, "pool_id", "left")
     compared = (f"{name}_{course}" for name in measures for course in courses)
@@ -67,7 +74,10 @@ def _cut_into_periods(
 ) -> tuple[DataFrame, dict[int, str | None], str]:
     """The events, stored by ``period``; each period's end if the log reaches it; and the log's."""
     spark, length = events.sparkSession, int(every.total_seconds())
-    events = derive(events, period=f"bigint(floor({exact_seconds(EPOCH, 'ts')} / {length}))")
+    elapsed, span = f"(ts - {EPOCH})", f"INTERVAL {length} SECONDS"
+    # Intervals divide much faster than decimals, but towards zero, which is upwards before 1970.
+    whole = f"({elapsed} DIV {span})"
+    events = derive(events, period=f"{whole} - int(ts < {EPOCH} AND {whole} * {span} > {elapsed})")
     folder = scratch_folder(spark)
     events.write.partitionBy("period").parquet(folder)
     log = spark.read.schema(events.schema).parquet(folder)
@@ -82,17 +92,22 @@ def _managed_log(
     log: DataFrame, ends: dict[int, str | None], fleet: Fleet, low: float, high: float
 ) -> DataFrame:
     """Each event on the host that has its VM by then, and one for each host that moves touch."""
-    parts, claims = [derive(log.select(*_EVENT), n_moves="0L").limit(0)], None
+    parts, shifts, claims = [log.limit(0)], [], None
     for period, end in ends.items():
-        events = log.where(f"period = {period}").select(*_EVENT)
-        parts.append(derive(follow_moves(events, claims).select(*_EVENT), n_moves="0L"))
+        events = follow_moves(log.where(f"period = {period}").select(*_EVENT), claims)
+        parts.append(events if claims is None else _stored(events))
         if end is None:
             break
-        response = answer_alerts(events, claims, fleet, low, high)
-        # A checkpoint would pass on its estimated size, which every round raises to a power.
-        folder = scratch_folder(log.sparkSession)
-        response.claims.write.parquet(folder)
-        claims = log.sparkSession.read.schema(response.claims.schema).parquet(folder)
-        shifts = shifted_load(response._replace(claims=claims))
-        parts.append(derive(shifts, seq=str(_MOVE_SEQ), ts=end, vm_id="NULL", kind="'ALLOCATE'"))
-    return pin(reduce(lambda done, more: done.unionByName(more), parts))
+        response = answer_alerts(parts[-1], claims, fleet, low, high)
+        claims = _stored(response.claims)
+        shifted = shifted_load(response._replace(claims=claims))
+        shifts.append(derive(shifted, seq=str(_MOVE_SEQ), ts=end, vm_id="NULL", kind="'ALLOCATE'"))
+    logged = reduce(DataFrame.union, (part.selectExpr(*_EVENT, "0L AS n_moves") for part in parts))
+    return logged.unionByName(pin(reduce(DataFrame.union, shifts))) if shifts else logged
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint would pass on its estimated size, which every round raises to a power."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -28,6 +28,7 @@ from fleetfit.runtime import pin, side_by_side
 
 CLAIM = ["vm_id", "logged_host_id"]
 OPEN_CLAIM = any_of("$r <> 0")
+_LASTING_CLAIM = f"{OPEN_CLAIM} OR host_id <> logged_host_id"
 
 
 class Response(NamedTuple):
@@ -47,25 +48,30 @@ def answer_alerts(
     Events follow a moved VM to its new host, so each round changes the alerts of the next. Plans
     that are carried out share no host and overload no target. There is one answer per host and
     kind of alert, under the last such alert: a row per VM that is MOVED, or else one with NO_MOVE.
+
+    If the fleet's ``vms`` are None, every VM of the log counts as living.
     """
-    events = follow_moves(host_events, claims)
-    if claims is None:
-        claims = events.select(*CLAIM, "host_id", *RESOURCES).limit(0)
+    spark, events = host_events.sparkSession, follow_moves(host_events, claims)
+    before = events.select(*CLAIM, "host_id", *RESOURCES).limit(0) if claims is None else claims
     alerts, claims = side_by_side(
-        events.sparkSession,
-        lambda: pin(_last_alerts(events, claims, fleet.hosts, low, high)),
-        lambda: pin(_mark_movable(_booked(events, claims), fleet.vms)),
+        spark,
+        lambda: pin(_last_alerts(events, before, fleet.hosts, low, high)),
+        lambda: pin(_mark_movable(_booked(events, before), fleet.vms)),
     )
-    hosts = pin(host_load(fleet.hosts, claims))
-    movable = claims.where("movable")
-    alerted = lookup(movable, alerts.selectExpr("source_id AS host_id"), ["host_id"], "semi")
-    plans = planned_moves(hosts, alerted, low, high, guard="projected")
-    plans = derive(plans, alert="IF(plan_kind = 'RELIEF', 'OVERLOADED', 'UNDERLOADED')")
+    movable, asked = claims.where("movable"), ["source_id", "alert"]
     cannot_empty = claims.where(f"{OPEN_CLAIM} AND NOT movable").selectExpr(
         "host_id AS source_id", "'UNDERLOADED' AS alert"
     )
-    asked = ["source_id", "alert"]
-    wanted = alerts.select(*asked).subtract(cannot_empty)
+    sources = alerts.selectExpr("source_id AS host_id")
+    # The planners read each of these several times.
+    hosts, alerted, wanted = side_by_side(
+        spark,
+        lambda: pin(host_load(fleet.hosts, claims)),
+        lambda: pin(lookup(movable, sources, ["host_id"], "semi")),
+        lambda: pin(alerts.select(*asked).join(cannot_empty, asked, "anti")),
+    )
+    plans = planned_moves(hosts, alerted, low, high, guard="projected")
+    plans = derive(plans, alert="IF(plan_kind = 'RELIEF', 'OVERLOADED', 'UNDERLOADED')")
     moves = pin(compatible_moves(lookup(plans, wanted, asked, "semi")))
     answers = alerts.join(moves.select(*asked, "vm_id", "target_id"), asked, "left")
     after = apply_plan(moves, Fleet(hosts, movable)).vms.unionByName(claims.where("NOT movable"))
@@ -73,12 +79,17 @@ def answer_alerts(
         derive(answers, outcome="IF(vm_id IS NULL, 'NO_MOVE', 'MOVED')").select(
             "seq", "ts", "pool_id", *asked, "outcome", "vm_id", "target_id"
         ),
-        after.where(f"{OPEN_CLAIM} OR host_id <> logged_host_id").drop("movable", "state"),
+        after.where(_LASTING_CLAIM).drop("movable", "state"),
     )
 
 
 def follow_moves(host_events: DataFrame, claims: DataFrame | None) -> DataFrame:
-    """The events with their ``logged_host_id``, and as ``host_id`` the host that has the VM now."""
+    """The events with their ``logged_host_id``, and as ``host_id`` the host that has the VM now.
+
+    Events that have both already are left alone, so a caller can store them and pass them on.
+    """
+    if "logged_host_id" in host_events.columns:
+        return host_events
     events = derive(host_events, logged_host_id="host_id")
     if claims is None:
         return events
@@ -109,13 +120,17 @@ def _last_alerts(
 def _booked(events: DataFrame, claims: DataFrame) -> DataFrame:
     steps = reservations(events, "logged_host_id").distinct()
     steps = steps.selectExpr(*CLAIM, "host_id", *each("step_$r AS $r")).unionByName(claims)
-    return steps.groupBy(*CLAIM, "host_id").agg(*named(**per_resource("$r", "sum($r)")))
+    booked = steps.groupBy(*CLAIM, "host_id").agg(*named(**per_resource("$r", "sum($r)")))
+    return booked.where(_LASTING_CLAIM)
 
 
-def _mark_movable(claims: DataFrame, vms: DataFrame) -> DataFrame:
+def _mark_movable(claims: DataFrame, vms: DataFrame | None) -> DataFrame:
     """A claim can move if it is the only open one of a living VM, and has a real size."""
-    open_claims = claims.where(OPEN_CLAIM).groupBy("vm_id").count()
-    single = open_claims.where("count = 1").join(vms.where(ALIVE), "vm_id", "semi")
-    movable = f"count IS NOT NULL AND {OPEN_CLAIM} AND {VALID_AMOUNTS}"
-    marked = derive(lookup(claims, single, ["vm_id"]), movable=movable, state="'ACTIVE'")
-    return marked.drop("count")
+    living = "vm_id"
+    if vms is not None:
+        known = vms.where(ALIVE).selectExpr("vm_id", "true AS living").distinct()
+        claims, living = claims.join(known, "vm_id", "left"), "living"
+    # A VM has at most one claim per host, however many events it has.
+    single = f"count_if({OPEN_CLAIM}) OVER (PARTITION BY vm_id) = 1"
+    movable = f"{living} IS NOT NULL AND {single} AND {OPEN_CLAIM} AND {VALID_AMOUNTS}"
+    return derive(claims, movable=movable, state="'ACTIVE'").drop("living")

@@ -113,7 +113,8 @@ def busy_and_overloaded_hours(
 
     def hours(after: str, before: str) -> str:
         change = f"int({after}) - int({before})"
-        return f"double(sum(({change}) * {exact_seconds('ts', until)})) / 3600"
+        total = f"sum(({change}) * {exact_seconds('ts', until)}) FILTER (WHERE {change} <> 0)"
+        return f"coalesce(double({total}), 0) / 3600"
 
     hosts = hosts.select("host_id", "pool_id", *RESOURCES)
     loads = _running_loads(host_events, hosts, Timeline.of(host_events, ["host_id"]))

@@ -1,14 +1,17 @@
 """The backtest of alert answers, against hand-computed courses and a walk through the log."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from fleetfit.functions.resources import RESOURCES
+from fleetfit.operators.alert_response import answer_alerts, follow_moves
+from fleetfit.operators.migration import Fleet
 from fleetfit.plans.rebalancing import periodic_rebalancing_backtest
-from tests.tables import event, host, read_rows, values, write_tables
+from tests.tables import event, frame, host, read_rows, values, write_tables
 
 
 def hours_as_logged(data_dir):
@@ -65,3 +68,37 @@ def test_a_log_of_one_instant_has_alerts_but_no_hours(spark, tmp_path):
     log = [event(1, "ALLOCATE", 10, host_id=1, vm_id=1)]
     data_dir = write_tables(tmp_path, host_events=log, hosts=[host(1, 10)])
     assert values(periodic_rebalancing_backtest(spark, data_dir)) == [(1, 1, 0, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_a_round_needs_no_table_of_vms_and_still_moves_none_that_is_on_two_hosts(spark):
+    claimed = [(1, 1, 4), (2, 1, 6), (1, 3, 1)]
+    log = [
+        event(seq, "ALLOCATE", size, vm_id=vm_id, host_id=host_id)
+        for seq, (vm_id, host_id, size) in enumerate(claimed)
+    ]
+    hosts = frame(spark, "hosts", [host(1, 10), host(2, 10), host(3, 10, pool=2)])
+    answers, claims = answer_alerts(frame(spark, "host_events", log), None, Fleet(hosts, None))
+    assert values(answers, "source_id", "outcome", "vm_id", "target_id") == [(1, "MOVED", 2, 2)]
+    assert values(claims, "vm_id", "logged_host_id", "host_id") == [(1, 1, 1), (1, 3, 3), (2, 1, 2)]
+
+
+def test_events_are_joined_to_the_moves_only_once(spark):
+    log = frame(spark, "host_events", [event(1, "FREE", 6, vm_id=2, host_id=1)])
+    claims = spark.sql("SELECT 2L AS vm_id, 1L AS logged_host_id, 2L AS host_id")
+    followed = follow_moves(log, claims)
+    assert values(followed, "logged_host_id", "host_id") == [(1, 2)]
+    assert follow_moves(followed, claims) is followed
+
+
+def test_a_period_ends_at_the_start_of_1970_like_any_other(spark, tmp_path):
+    steps = [("ALLOCATE", 1, 6, -2), ("ALLOCATE", 2, 4, -1), ("FREE", 2, 4, 1)]
+    log = [
+        event(seq, kind, size, host_id=1, vm_id=vm_id)
+        | {"ts": datetime(1970, 1, 1) + timedelta(hours=hour)}
+        for seq, (kind, vm_id, size, hour) in enumerate(steps)
+    ]
+    data_dir = write_tables(tmp_path, host_events=log, hosts=[host(1, 10), host(2, 10)])
+    report = periodic_rebalancing_backtest(spark, data_dir, every_hours=2)
+    assert values(report, "n_moves", "overloaded_hours_baseline", "overloaded_hours_managed") == [
+        (1, 2.0, 1.0)
+    ]
