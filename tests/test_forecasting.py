@@ -94,6 +94,16 @@ def test_more_samples_are_framed_by_more_tasks_not_by_larger_ones(spark, slice_r
     assert framed.count() == 60 * 50 + 190 and largest_task(framed) < 500
 
 
+def test_a_longer_series_is_cut_into_more_slices_not_into_longer_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set(TASK_ROWS.setting, 100)
+    session.conf.set(SLICE_ROWS.setting, 50)
+    placed = forecast.placed_samples(frame(session, "usage_samples", series(SINE * 4)))
+    assert values(placed, "seq", "place") == [(n, n + 1) for n in range(4_000)]
+    assert largest_task(placed) < 500
+
+
 def test_the_samples_behind_a_horizon_are_sorted_by_a_task_per_share(spark, capsys):
     ahead = forecast.forecast_horizon(many_series(spark, 100), None, steps=2)
     ahead.explain()
