@@ -128,6 +128,35 @@ def test_training_frames_stay_in_small_tasks_and_are_the_same_for_it(spark):
     assert prints[0] == prints[1] != {}
 
 
+def rows_aggregated(rows: DataFrame) -> int:
+    """Run ``rows``, and tell the most rows that a hash aggregation held to drop their copies."""
+    rows.collect()
+    most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "HashAggregate" and step.aggregateExpressions().isEmpty():
+            most = max(most, step.longMetric("numOutputRows").value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += (step.children().apply(n) for n in range(step.children().size()))
+    return most
+
+
+def with_hot_copies(usage: DataFrame) -> DataFrame:
+    """Repeat two samples a thousand times: one of a short series, and the long one's newest."""
+    copies = series(SINE[:1], 0) + series(SINE[:300], 60, first_seq=3_600)[-1:]
+    return usage.union(frame(usage.sparkSession, "usage_samples", copies * 1_000))
+
+
+def test_framing_thins_out_hot_copies_without_holding_the_other_samples(spark):
+    usage = many_series(spark, 500, 100)
+    framed = features.lag_features(with_hot_copies(usage))
+    assert 2 <= rows_aggregated(framed) < 100
+    assert values(framed) == values(features.frames(features.clean_samples(usage)))
+
+
 def test_without_models_the_newest_value_is_the_forecast(spark):
     forecasts = forecast.forecast_usage(frame(spark, "usage_samples", series(range(1, 60))))
     assert values(forecasts, "n_samples", "method", "forecast") == [(59, "LAST_VALUE", 59)]
