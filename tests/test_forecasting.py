@@ -157,6 +157,13 @@ def test_framing_thins_out_hot_copies_without_holding_the_other_samples(spark):
     assert values(framed) == values(features.frames(features.clean_samples(usage)))
 
 
+def test_scoring_thins_out_hot_copies_without_holding_the_other_samples(spark):
+    forecasts = forecast.forecast_usage(with_hot_copies(many_series(spark, 500, 100)))
+    assert 2 <= rows_aggregated(forecasts) < 100
+    expected = [*((n, 60, SINE[n + 59]) for n in range(60)), (60, 300, SINE[299])]
+    assert values(forecasts, "user_id", "n_samples", "forecast") == expected
+
+
 def test_without_models_the_newest_value_is_the_forecast(spark):
     forecasts = forecast.forecast_usage(frame(spark, "usage_samples", series(range(1, 60))))
     assert values(forecasts, "n_samples", "method", "forecast") == [(59, "LAST_VALUE", 59)]
